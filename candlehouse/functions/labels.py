@@ -51,14 +51,6 @@ def display_label(name: str) -> Column:
     return F.expr(f"CASE {name} {cases} ELSE {name} END")
 
 
-def rsi_signal(rsi: str, oversold: float = 30, overbought: float = 70) -> Column:
-    """The momentum signal of an RSI. The thresholds themselves and null are neutral."""
-    return F.expr(
-        f"CASE WHEN {rsi} < {oversold} THEN 'oversold'"
-        f" WHEN {rsi} > {overbought} THEN 'overbought' ELSE 'neutral' END"
-    )
-
-
 def trend_key(trend: str, signal: str) -> Column:
     """The key of a trend and signal pair in the trend dimension."""
     cases = " ".join(

@@ -61,7 +61,8 @@ def merge_hourly(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     table.upsert(batch)
     supplied = batch.selectExpr(*FACT_HOURLY.keys, "'updated' AS action")
     action = F.expr(f"IF(fact_key > {last_old_key}, 'inserted', coalesce(action, 'kept'))")
-    return table.read().join(supplied, list(FACT_HOURLY.keys), "left").withColumn("action", action)
+    merged = table.read().join(supplied, list(FACT_HOURLY.keys), "left")
+    return merged.select(*FACT_HOURLY.schema.names, action.alias("action"))
 
 
 def add_model_columns(warehouse: Warehouse) -> list[str]:

@@ -14,7 +14,7 @@ from candlehouse.sources.warehouse import Warehouse
 
 def profile_snapshot(warehouse: Warehouse) -> DataFrame:
     """Store each profile as the table ``profile_<name>``, and return the summary per symbol."""
-    star = warehouse.snapshots.read()
+    star = warehouse.read_newest_snapshot()
     days = denormalize(star, (DIM_ASSET,))
     profiles = {
         "missing": profiling.missing_profile(star[FACT_DAILY.name]),

@@ -58,8 +58,8 @@ class _StarWriter:
 
         run_together(self._spark, calendar, fact)
 
-    def publish(self, run_ts: str) -> None:
-        self._warehouse.snapshots.publish(run_ts, self._draft)
+    def publish(self, run_ts: str, *, incremental: bool = False) -> None:
+        self._warehouse.snapshots.publish(run_ts, self._draft, incremental=incremental)
 
 
 def rebuild_star(
@@ -133,4 +133,24 @@ def transform_run(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
     # Taken from the history, so that a late run can't undo a newer run's revisions.
     current = warehouse.table(catalog.BAR_HISTORY).read(months).where(F.col("run_ts") == run_ts)
     run_together(spark, daily, lambda: writer.write_hourly(current, assets))
+    writer.publish(run_ts, incremental=True)
+
+
+def snapshot_history(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
+    """Build a snapshot of the whole history, such as a backfill leaves it, for a first load."""
+    writer = _StarWriter(warehouse)
+    bars, days, scores = (
+        warehouse.table(spec).read()
+        for spec in (catalog.BAR_HISTORY, catalog.DAY_HISTORY, catalog.SCORE_HISTORY)
+    )
+    assets, _ = run_together(
+        warehouse.spark,
+        lambda: writer.write_assets(listed, days),
+        lambda: writer.write_lookups(scores),
+    )
+    run_together(
+        warehouse.spark,
+        lambda: writer.write_hourly(bars, assets),
+        lambda: writer.write_daily(days, models=True),
+    )
     writer.publish(run_ts)

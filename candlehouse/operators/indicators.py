@@ -1,82 +1,110 @@
 """Technical indicators over daily bars.
 
-Each function adds columns to rows that are unique per ``symbol`` and ``date``. All of them are
-window expressions over the same partitioning, so any combination costs one shuffle, runs without
-Python workers, and is pruned by the optimizer where a query doesn't use it.
+An indicator is a short list of steps, each of which adds columns by SQL. ``add_indicators`` applies
+several side by side. All are window expressions over the same partitioning, so any combination
+costs one shuffle, needs no Python workers, and is pruned where a query doesn't use it.
 """
 
+from collections.abc import Mapping, Sequence
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.functions.labels import rsi_signal
-from candlehouse.functions.numbers import finite
 from candlehouse.functions.windows import BEFORE_TODAY, IN_DATE_ORDER, SO_FAR, trailing
 
+# A step may use the columns of the steps before it. Names with a leading underscore are dropped.
+Indicator = Sequence[Mapping[str, str]]
+
 # RSI weights are rescaled each time they have grown by e**500, well before a double overflows.
 _ERA_GROWTH = 500
 
 
+def add_indicators(days: DataFrame, *indicators: Indicator) -> DataFrame:
+    """Add indicators to rows that are unique per ``symbol`` and ``date``.
+
+    The indicators' first steps share one pass over the sorted rows, their second steps the next,
+    and so on.
+    """
+    working = set()
+    for steps in zip_longest(*indicators, fillvalue={}):
+        columns = {name: F.expr(sql) for step in steps for name, sql in step.items()}
+        if len(columns) < sum(map(len, steps)):
+            raise ValueError("indicators that share column names must be added one after the other")
+        working.update(name for name in columns if name.startswith("_"))
+        days = days.withColumns(columns)
+    return days.drop(*working)
+
+
 def with_indicators(days: DataFrame) -> DataFrame:
     """Add every indicator of the daily fact, at its standard period."""
-    return with_rsi(with_volume_zscore(with_trend(with_volatility(with_return(days)))))
+    return add_indicators(days, returns(), trend(), volume_zscore(), rsi())
 
 
-def with_return(days: DataFrame) -> DataFrame:
-    """Add ``daily_return``. A missing close repeats the last one; a zero base gives null."""
-    change = f"try_divide(last(close, true) {SO_FAR}, last(close, true) {BEFORE_TODAY}) - 1"
-    returns = days.withColumn("daily_return", F.expr(change))
-    return returns.withColumn("daily_return", finite("daily_return"))
+def returns(volatility_rows: int = 7) -> Indicator:
+    """``daily_return``, and its trailing sample deviation ``volatility_<rows>d``, not annualized.
 
-
-def with_volatility(days: DataFrame, rows: int = 7) -> DataFrame:
-    """Add ``volatility_<rows>d``: the sample deviation of the trailing returns, not annualized."""
-    deviation = F.expr(f"stddev_samp(daily_return) {trailing(rows)}")
-    return days.withColumn(f"volatility_{rows}d", deviation)
+    A missing close repeats the last one. A base of zero gives null, never infinity.
+    """
+    ratio = f"try_divide(last(close, true) {SO_FAR}, last(close, true) {BEFORE_TODAY})"
+    return [
+        {"daily_return": f"IF(abs({ratio}) < double('inf'), {ratio} - 1, NULL)"},
+        {f"volatility_{volatility_rows}d": f"stddev(daily_return) {trailing(volatility_rows)}"},
+    ]
 
 
-def with_trend(days: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
-    """Add the moving averages ``ma<fast>`` and ``ma<slow>``, and the ``trend_label`` they give.
+def trend(fast: int = 7, slow: int = 30) -> Indicator:
+    """The moving averages ``ma<fast>`` and ``ma<slow>``, and the ``trend_label`` they give.
 
     Floating-point means of a flat series differ in their last bits, which would invent trends.
     The label therefore compares cross-multiplied decimal sums of the closes at eight places, and
-    falls back on the doubles only around closes too large for that.
+    falls back on the doubles only around closes too large for that. Being exact, those sums can
+    be differences of one running total, which is far cheaper than adding up each window.
     """
     if not 1 <= fast < slow < 10_000:
         raise ValueError(f"need 1 <= fast < slow < 10000, not {fast} and {slow}")
-    short, long = trailing(fast), trailing(slow)
-    sums = days.withColumn("_exact", F.expr("try_cast(close AS DECIMAL(23, 8))")).selectExpr(
-        "*",
-        f"avg(close) {short} AS ma{fast}",
-        f"avg(close) {long} AS ma{slow}",
-        f"sum(_exact) {short} * CAST(count(close) {long} AS DECIMAL(4, 0)) AS _fast",
-        f"sum(_exact) {long} * CAST(count(close) {short} AS DECIMAL(4, 0)) AS _slow",
-        f"count(_exact) {long} = count(close) {long} AS _fits",
-    )
-    label = F.expr(
-        f"CASE WHEN IF(_fits, _fast > _slow, ma{fast} > ma{slow}) THEN 'bullish'"
-        f" WHEN IF(_fits, _fast < _slow, ma{fast} < ma{slow}) THEN 'bearish' ELSE 'neutral' END"
-    )
-    return sums.withColumn("trend_label", label).drop("_exact", "_fast", "_slow", "_fits")
-
-
-def with_volume_zscore(
-    days: DataFrame, rows: int = 30, min_rows: int = 5, threshold: float = 2
-) -> DataFrame:
-    """Add ``volume_zscore`` against the trailing rows, and ``is_volume_anomaly`` beyond it.
+
+    def recent(running: str, rows: int) -> str:
+        return f"({running} - lag({running}, {rows}, 0) {IN_DATE_ORDER})"
+
+    exact = "try_cast(close AS DECIMAL(22, 8))"
+    return [
+        {
+            f"ma{fast}": f"avg(close) {trailing(fast)}",
+            f"ma{slow}": f"avg(close) {trailing(slow)}",
+            "_total": f"sum(coalesce({exact}, 0)) {SO_FAR}",
+            "_closes": f"count(close) {SO_FAR}",
+            "_huge": f"count_if(abs(close) >= 1e14) {SO_FAR}",
+        },
+        {
+            "_fast": f"{recent('_total', fast)} * CAST({recent('_closes', slow)} AS DECIMAL(4, 0))",
+            "_slow": f"{recent('_total', slow)} * CAST({recent('_closes', fast)} AS DECIMAL(4, 0))",
+            "_exact": f"{recent('_huge', slow)} = 0",
+        },
+        {
+            "trend_label": f"""
+                CASE WHEN IF(_exact, _fast > _slow, ma{fast} > ma{slow}) THEN 'bullish'
+                     WHEN IF(_exact, _fast < _slow, ma{fast} < ma{slow}) THEN 'bearish'
+                     ELSE 'neutral' END"""
+        },
+    ]
+
+
+def volume_zscore(rows: int = 30, min_rows: int = 5, threshold: float = 2) -> Indicator:
+    """``volume_zscore`` against the trailing rows, and ``is_volume_anomaly`` beyond a threshold.
 
     The score is null until there are ``min_rows`` rows, and while all their volumes are equal.
     """
     window = trailing(rows)
-    score = f"try_divide(volume - avg(volume) {window}, stddev_samp(volume) {window})"
-    scored = days.withColumn(
-        "volume_zscore", F.expr(f"IF(count(volume) {window} >= {min_rows}, {score}, NULL)")
-    )
-    unusual = F.expr(f"coalesce(abs(volume_zscore) > {threshold}, false)")
-    return scored.withColumn("is_volume_anomaly", unusual)
+    score = f"try_divide(volume - avg(volume) {window}, stddev(volume) {window})"
+    return [
+        {"volume_zscore": f"IF(count(volume) {window} >= {min_rows}, {score}, NULL)"},
+        {"is_volume_anomaly": f"coalesce(abs(volume_zscore) > {threshold}, false)"},
+    ]
 
 
-def with_rsi(days: DataFrame, period: int = 14) -> DataFrame:
-    """Add the relative strength index ``rsi_<period>`` and its ``rsi_signal``.
+def rsi(period: int = 14, oversold: float = 30, overbought: float = 70) -> Indicator:
+    """The relative strength index ``rsi_<period>``, and its ``rsi_signal``.
 
     Gains and losses are smoothed over the whole history, starting from the first change. With
     ``a = 1 / period``, a change ``x`` that comes ``gap`` rows after the last one turns an average
@@ -85,77 +113,64 @@ def with_rsi(days: DataFrame, period: int = 14) -> DataFrame:
 
     The recursion needs no loop. Instead of shrinking all earlier changes at every step, each
     change is weighted up by the shrinkage so far. The averages become running sums with a common
-    factor, and that factor cancels in their ratio.
+    factor, and that factor cancels in their ratio. To keep the weights finite, the sums restart
+    every era (about 18 years of daily rows) and carry over the previous era's total. Anything older
+    than that weighs less than 1e-217.
     """
     if period < 2:
         raise ValueError(f"the period must be at least 2, not {period}")
-    weighted = _weighted_changes(days, period)
-    totals = weighted.withColumns(
-        {
-            "_gains": F.expr(_running_total("greatest(_weighted, 0)")),
-            "_losses": F.expr(_running_total("greatest(-_weighted, 0)")),
-        }
-    )
-    name = f"rsi_{period}"
-    index = f"IF(_seen >= {period} AND _losses > 0, 100 - 100 / (1 + _gains / _losses), NULL)"
-    kept = [column for column in days.columns if column != name]
-    indexed = totals.withColumn(name, F.expr(index)).select(*kept, name)
-    return indexed.withColumn("rsi_signal", rsi_signal(name))
-
-
-def _weighted_changes(days: DataFrame, period: int) -> DataFrame:
-    """Add each change times its smoothing weight, on the scale of its ``_era``."""
-    share, retention = f"(1 / {period})", f"(1 - 1 / {period})"
-    changes = days.selectExpr(
-        "*",
-        f"close - lag(close) {IN_DATE_ORDER} AS _change",
-        f"row_number() {IN_DATE_ORDER} AS _row",
-    ).selectExpr(
-        "*",
-        f"count(_change) {SO_FAR} AS _seen",
-        f"_row - max(IF(_change IS NULL, NULL, _row)) {BEFORE_TODAY} AS _gap",
-    )
+    name, share, retention = f"rsi_{period}", f"(1 / {period})", f"(1 - 1 / {period})"
     divisor = f"(power({retention}, _gap) + {share})"
-    step = f"IF(_change IS NULL, NULL, ln({divisor}) - _gap * ln({retention}))"
-    grown = changes.selectExpr("*", f"coalesce(sum({step}) {SO_FAR}, 0) AS _growth")
-    weight = f"coalesce({share} / {divisor}, 1) * exp(_growth - _era * {_ERA_GROWTH})"
-    eras = grown.selectExpr("*", f"floor(_growth / {_ERA_GROWTH}) AS _era")
-    return eras.selectExpr("*", f"_change * {weight} AS _weighted")
-
+    log_shrinkage = f"IF(_change IS NULL, NULL, ln({divisor}) - _gap * ln({retention}))"
+    weight = f"coalesce({share} / {divisor}, 1) * exp(_growth % {_ERA_GROWTH})"
+    this_era = "OVER (PARTITION BY symbol, _era ORDER BY date ROWS UNBOUNDED PRECEDING)"
+    last_era = "OVER (PARTITION BY symbol ORDER BY _era RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
 
-def _running_total(term: str) -> str:
-    """The sum so far in this era, plus the previous era's sum brought onto this era's scale.
+    def with_carry(total: str) -> str:
+        return f"{total} + coalesce(max({total}) {last_era}, 0) * exp(-{_ERA_GROWTH})"
 
-    An era is about 18 years of daily rows at period 14. Anything older weighs less than 1e-217.
-    """
-    this_era = "PARTITION BY symbol, _era ORDER BY date ROWS UNBOUNDED PRECEDING"
-    last_era = "PARTITION BY symbol ORDER BY _era RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    carried = f"coalesce(sum({term}) OVER ({last_era}), 0) * exp(-{_ERA_GROWTH})"
-    return f"sum({term}) OVER ({this_era}) + {carried}"
+    return [
+        {"_change": f"close - lag(close) {IN_DATE_ORDER}", "_row": f"count(1) {SO_FAR}"},
+        {
+            "_seen": f"count(_change) {SO_FAR}",
+            "_gap": f"_row - max(IF(_change IS NULL, NULL, _row)) {BEFORE_TODAY}",
+        },
+        {"_growth": f"coalesce(sum({log_shrinkage}) {SO_FAR}, 0)"},
+        {
+            "_era": f"bigint((_growth - _growth % {_ERA_GROWTH}) / {_ERA_GROWTH})",
+            "_weighted": f"_change * {weight}",
+        },
+        {
+            "_gains": f"sum(greatest(_weighted, 0)) {this_era}",
+            "_losses": f"sum(greatest(-_weighted, 0)) {this_era}",
+        },
+        {"_gains": with_carry("_gains"), "_losses": with_carry("_losses")},
+        {name: f"IF(_seen >= {period} AND _losses > 0, 100 - 100 / (1 + _gains / _losses), NULL)"},
+        {
+            "rsi_signal": f"""
+                CASE WHEN {name} < {oversold} THEN 'oversold'
+                     WHEN {name} > {overbought} THEN 'overbought'
+                     ELSE 'neutral' END"""
+        },
+    ]
 
 
-def with_rebased_price(days: DataFrame) -> DataFrame:
-    """Add ``rebased``: the close, with the symbol's first day as 100. No later base stands in."""
-    return days.withColumn("rebased", F.expr(f"try_divide(close, first(close) {SO_FAR}) * 100"))
+def rebased_price() -> Indicator:
+    """``rebased``: the close, with the symbol's first day as 100. No later base stands in."""
+    return [{"rebased": f"try_divide(close, first(close) {SO_FAR}) * 100"}]
 
 
-def with_rolling_correlation(
-    days: DataFrame, x: str, y: str, rows: int = 30, min_pairs: int = 5
-) -> DataFrame:
-    """Add ``r``, the Pearson correlation of two columns over the trailing rows, and ``pairs``.
+def rolling_correlation(x: str, y: str, rows: int = 30, min_pairs: int = 5) -> Indicator:
+    """``r``, the Pearson correlation of two columns over the trailing rows, and ``pairs``.
 
-    Only rows that have both values count as pairs. ``r`` is null while a column is constant.
+    Only rows that have both values count as pairs. ``r`` is null while a column is constant, where
+    the built-in ``corr`` would fail on a division by zero.
     """
     window = trailing(rows)
-    paired = days.selectExpr(
-        "*",
-        f"IF({y} IS NULL, NULL, double({x})) AS _x",
-        f"IF({x} IS NULL, NULL, double({y})) AS _y",
-    )
     spread = f"stddev_pop(_x) {window} * stddev_pop(_y) {window}"
     correlation = f"try_divide(covar_pop(_x, _y) {window}, {spread})"
-    return paired.selectExpr(
-        "*",
-        f"count(_x) {window} AS pairs",
-        f"IF(count(_x) {window} >= {min_pairs}, {correlation}, NULL) AS r",
-    ).drop("_x", "_y")
+    return [
+        {"_x": f"IF({y} IS NULL, NULL, double({x}))", "_y": f"IF({x} IS NULL, NULL, double({y}))"},
+        {"pairs": f"count(_x) {window}", "_correlation": correlation},
+        {"r": f"IF(pairs >= {min_pairs}, _correlation, NULL)"},
+    ]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.operators import bars, indicators
+from candlehouse.operators.indicators import add_indicators
 from candlehouse.plans.common import plain_days, scored_days
 from candlehouse.schemas import BAR_KEY, BAR_VALUES, DAY_KEY, OHLCV
 from candlehouse.sources.inputs import read_input
@@ -21,35 +22,35 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's return, and the deviation of the last seven."""
-    days = indicators.with_volatility(indicators.with_return(plain_days(spark, data_dir)))
+    days = add_indicators(plain_days(spark, data_dir), indicators.returns())
     return days.select(*DAY_KEY, "daily_return", "volatility_7d")
 
 
 def moving_average_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 7-row and 30-row moving averages of the close, and the trend they imply."""
-    days = indicators.with_trend(plain_days(spark, data_dir))
+    days = add_indicators(plain_days(spark, data_dir), indicators.trend())
     return days.select(*DAY_KEY, "ma7", "ma30", "trend_label")
 
 
 def rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-period relative strength index, and whether it is oversold or overbought."""
-    return indicators.with_rsi(plain_days(spark, data_dir)).select(*DAY_KEY, "rsi_14", "rsi_signal")
+    days = add_indicators(plain_days(spark, data_dir), indicators.rsi())
+    return days.select(*DAY_KEY, "rsi_14", "rsi_signal")
 
 
 def volume_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume against the last 30 rows, flagged beyond two deviations."""
-    days = indicators.with_volume_zscore(plain_days(spark, data_dir))
+    days = add_indicators(plain_days(spark, data_dir), indicators.volume_zscore())
     return days.select(*DAY_KEY, "volume", "volume_zscore", "is_volume_anomaly")
 
 
 def rebased_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes with each symbol's first day as 100, so that assets of any price can be compared."""
-    days = indicators.with_rebased_price(plain_days(spark, data_dir))
+    days = add_indicators(plain_days(spark, data_dir), indicators.rebased_price())
     return days.select(*DAY_KEY, "close", "rebased")
 
 
 def rolling_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each symbol's returns followed the sentiment score over its last 30 rows."""
-    days = scored_days(spark, data_dir)
-    correlated = indicators.with_rolling_correlation(days, "fng_value", "daily_return")
-    return correlated.select(*DAY_KEY, "pairs", "r")
+    correlation = indicators.rolling_correlation("fng_value", "daily_return")
+    return add_indicators(scored_days(spark, data_dir), correlation).select(*DAY_KEY, "pairs", "r")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlehouse import catalog
 from candlehouse.jobs import history, maintenance
 from candlehouse.jobs.audit import audit_staged_runs
-from candlehouse.jobs.backfill import backfill
+from candlehouse.jobs.backfill import replay_bars
 from candlehouse.jobs.daily_run import DailyRun
 from candlehouse.operators.bars import usable_bars
 from candlehouse.operators.facts import denormalize
@@ -26,16 +26,10 @@ class _Killed(BaseException):
     """Ends a job as the death of its process would: none of its error handling runs."""
 
 
-def daily_job(warehouse: Warehouse, data_dir: str) -> DailyRun:
-    """The daily job over the schedule, raw documents and asset list of a data folder."""
-    names = ("extract_runs", "chart_payloads", "sentiment_payloads", "asset_list")
-    return DailyRun(warehouse, *read_inputs(warehouse.spark, data_dir, *names))
-
-
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every run of raw documents through to a loaded warehouse; each run's audited figures."""
     warehouse = Warehouse.scratch(spark)
-    daily_job(warehouse, data_dir).catch_up()
+    DailyRun.from_folder(warehouse, data_dir).catch_up()
     audited = warehouse.table(catalog.AUDIT).read()
     return audited.select(
         "run_ts",
@@ -54,7 +48,7 @@ def resume_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the final daily fact, with each day's count of stored hourly rows.
     """
-    job = daily_job(Warehouse.scratch(spark), data_dir)
+    job = DailyRun.from_folder(Warehouse.scratch(spark), data_dir)
     passing = [run.run_ts for run in job.stage(job.pending()) if run.status == "SUCCESS"]
 
     def kill_midway(run_ts: str, table: str) -> None:
@@ -65,7 +59,7 @@ def resume_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
         replace(job, on_loaded=kill_midway).catch_up()
 
     warehouse = Warehouse(spark, job.warehouse.root)
-    daily_job(warehouse, data_dir).catch_up()
+    DailyRun.from_folder(warehouse, data_dir).catch_up()
     star = {spec.name: warehouse.table(spec).read() for spec in catalog.STAR}
     day = list(catalog.FACT_DAILY.keys)
     bars = star[catalog.FACT_HOURLY.name].groupBy(day).agg(F.expr("count(*) AS bars"))
@@ -89,7 +83,7 @@ def audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the staged runs through the gate into an empty bar store; what each one changed."""
     staged = read_inputs(spark, data_dir, "staged_bars", "staged_sentiment")
-    return backfill(Warehouse.scratch(spark), *staged, refresh_days=False)
+    return replay_bars(Warehouse.scratch(spark), *staged)
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Indicator windows do much work per byte, so even small shuffles should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A daily run compiles several hundred classes, and the next run needs the same ones.

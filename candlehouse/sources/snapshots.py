@@ -64,8 +64,24 @@ def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     raise NoSnapshotError(f"no complete snapshot under {path}")
 
 
+class Draft:
+    """A star snapshot that is still being written."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+        self.tables: dict[str, DataFrame] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write one table and return it as read back, so that later tables can build on it."""
+        self.tables[name] = write_and_reopen(rows, f"{self.folder}/{name}")
+        return self.tables[name]
+
+
 class StarSnapshots:
-    """The transform's output: several Parquet tables per run, which appear together."""
+    """The transform's output: several Parquet tables per run, which appear together.
+
+    The hourly fact of an incremental snapshot holds only the bars that its run delivered.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
@@ -75,40 +91,34 @@ class StarSnapshots:
         """The runs that have a complete snapshot, in the order in which they were written."""
         return list(self._pointer.read()[1])
 
-    def draft(self) -> "Draft":
+    def draft(self) -> Draft:
         """Start a snapshot. Readers don't see it until it is published."""
         return Draft(f"{self._path}/data/{uuid4().hex}")
 
-    def publish(self, run_ts: str, draft: "Draft") -> None:
+    def publish(self, run_ts: str, draft: Draft, *, incremental: bool = False) -> None:
         """Make a draft the snapshot of a run, in place of any earlier one of that run."""
+        schemas = {name: rows.schema.jsonValue() for name, rows in draft.tables.items()}
+        Pointer(self._spark, draft.folder).publish(0, schemas)
         revision, snapshots = self._pointer.read()
         snapshots.pop(run_ts, None)
-        snapshots[run_ts] = draft.folder.rpartition("/")[2]
-        tables = {name: rows.schema.jsonValue() for name, rows in draft.tables.items()}
-        Pointer(self._spark, draft.folder).publish(0, tables)
+        snapshots[run_ts] = {"folder": draft.folder.rpartition("/")[2], "incremental": incremental}
         self._pointer.publish(revision, snapshots)
 
+    def is_incremental(self, run_ts: str | None = None) -> bool:
+        """Whether a run's snapshot, by default the newest, is incremental."""
+        return self._entry(run_ts)["incremental"]
+
     def read(self, run_ts: str | None = None) -> dict[str, DataFrame]:
         """The tables of a run's snapshot by name; by default, of the greatest run stamp."""
-        snapshots = self._pointer.read()[1]
-        wanted = max(snapshots, default=None) if run_ts is None else run_ts
-        if wanted not in snapshots:
-            raise NoSnapshotError(f"no complete snapshot of {wanted or 'any run'} in {self._path}")
-        folder = f"{self._path}/data/{snapshots[wanted]}"
+        folder = f"{self._path}/data/{self._entry(run_ts)['folder']}"
         return {
             name: self._spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
             for name, schema in Pointer(self._spark, folder).read()[1].items()
         }
 
-
-class Draft:
-    """A star snapshot that is still being written."""
-
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
-        self.tables: dict[str, DataFrame] = {}
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write one table and return it as read back, so that later tables can build on it."""
-        self.tables[name] = write_and_reopen(rows, f"{self.folder}/{name}")
-        return self.tables[name]
+    def _entry(self, run_ts: str | None) -> dict:
+        snapshots = self._pointer.read()[1]
+        wanted = max(snapshots, default=None) if run_ts is None else run_ts
+        if wanted not in snapshots:
+            raise NoSnapshotError(f"no complete snapshot of {wanted or 'any run'} in {self._path}")
+        return snapshots[wanted]

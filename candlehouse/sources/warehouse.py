@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlehouse import schemas
-from candlehouse.catalog import STAR, TableSpec
+from candlehouse.catalog import BAR_HISTORY, DIM_ASSET, FACT_HOURLY, STAR, TableSpec
+from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
 from candlehouse.session import run_together
 from candlehouse.sources.files import list_names
@@ -73,6 +74,14 @@ class Warehouse:
         tables = {name: self.table(TableSpec(name, StructType())) for name in names}
         return {name: table.read() for name, table in tables.items() if table.exists()}
 
+    def read_newest_snapshot(self) -> dict[str, DataFrame]:
+        """The newest snapshot with all hourly facts; an incremental one gets them from the history."""
+        star = self.snapshots.read()
+        if self.snapshots.is_incremental():
+            bars = self.table(BAR_HISTORY).read()
+            star[FACT_HOURLY.name] = hourly_fact(bars, star[DIM_ASSET.name])
+        return star
+
     def read_star(self, specs: Sequence[TableSpec] = STAR) -> StarReading:
         """Read star tables. If any of them can't be read, all come from the newest snapshot.
 
@@ -85,7 +94,7 @@ class Warehouse:
             return StarReading(tables, "warehouse")
         except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
             log.warning("falling back on the newest snapshot: %s", error)
-        snapshot = self.snapshots.read()
+        snapshot = self.read_newest_snapshot()
         if lacking := [spec.name for spec in specs if spec.name not in snapshot]:
             raise NoSnapshotError(f"the newest snapshot lacks {lacking}")
         return StarReading({s.name: conform(snapshot[s.name], s.schema) for s in specs}, "snapshot")

@@ -122,4 +122,4 @@ def assert_matches_sql(
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return its final physical plan."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
