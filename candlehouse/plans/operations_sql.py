@@ -14,6 +14,8 @@ _JUDGED_RUNS = f"""
 WITH prices AS MATERIALIZED ({EXTRACT_PRICES}),
 scores AS MATERIALIZED ({EXTRACT_SENTIMENT}),
 good_runs AS (
+    SELECT run_ts FROM extract_runs
+    INTERSECT
     SELECT run_ts FROM prices GROUP BY ALL HAVING min(least(open, high, low, close, volume)) >= 0
     INTERSECT
     SELECT run_ts FROM scores GROUP BY ALL HAVING bool_and(fng_value BETWEEN 0 AND 100)

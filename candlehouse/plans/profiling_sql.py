@@ -11,11 +11,12 @@ from candlehouse.plans.star_sql import UNROUNDED_DAYS
 
 def _rounded(value: str, places: int) -> str:
     """A double rounded from its shortest decimal form, ties to even."""
-    exact = f"TRY_CAST(CAST({value} AS VARCHAR) AS DECIMAL(38, 20))"
+    exact = f"CAST(CAST(if(abs({value}) < 1e13, {value}, NULL) AS VARCHAR) AS DECIMAL(38, 20))"
     below = f"floor({exact} * {10**places})"
     rest = f"({exact} * {10**places} - {below})"
     up = f"{rest} > 0.5 OR ({rest} = 0.5 AND {below} % 2 != 0)"
-    return f"({below} + if({up}, 1, 0))::DOUBLE / {10**places}"
+    rounded = f"({below} + if({up}, 1, 0))::DOUBLE / {10**places}"
+    return f"if(abs({value}) BETWEEN 1e13 AND 1e308, {value}, {rounded})"
 
 
 def _percent(part: str, whole: str) -> str:

@@ -18,13 +18,15 @@ SELECT * FROM (VALUES
 """
 
 
+def _decimal_cast(name: str, kind: DecimalType) -> str:
+    """Going through text rounds a double from its shortest form, but doesn't check its size."""
+    fitting = f"if(abs({name}) < 1e{kind.precision - kind.scale}, {name}, NULL)"
+    return f"TRY_CAST(CAST({fitting} AS VARCHAR) AS {kind.simpleString()})"
+
+
 def _decimal_casts(schema: StructType) -> dict[str, str]:
-    """Going through text rounds a double from its shortest decimal form."""
-    return {
-        field.name: f"TRY_CAST(CAST({field.name} AS VARCHAR) AS {field.dataType.simpleString()})"
-        for field in schema
-        if isinstance(field.dataType, DecimalType)
-    }
+    decimals = (field for field in schema if isinstance(field.dataType, DecimalType))
+    return {field.name: _decimal_cast(field.name, field.dataType) for field in decimals}
 
 
 _HOURLY_CASTS = _decimal_casts(schemas.FACT_HOURLY)

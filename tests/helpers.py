@@ -122,4 +122,5 @@ def assert_matches_sql(
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return its final physical plan."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    text = result._jdf.queryExecution().executedPlan().toString()
+    return text.partition("\n+- == Initial Plan")[0]
