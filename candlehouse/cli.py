@@ -85,6 +85,13 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return profile.profile_snapshot(Warehouse(spark, args.warehouse))
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the tables' data folders that are no longer in use, for storage housekeeping."""
+    for table in Warehouse(spark, args.warehouse).stored_tables():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
     register_views(Warehouse(spark, args.warehouse).read_all())
@@ -118,6 +125,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "refresh": (_refresh, ("--warehouse", "--summary")),
     "train": (_train, ("--warehouse",)),
     "profile": (_profile, ("--warehouse", "--output")),
+    "superseded": (_superseded, ("--warehouse",)),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
     "query": (_query, ("name", "--data", "--output")),
 }

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def finite(value: str) -> Column:
@@ -9,6 +10,18 @@ def finite(value: str) -> Column:
     return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
 
 
+def to_decimal(double: str, kind: DecimalType) -> Column:
+    """A double rounded from its shortest decimal form, ties away from zero; null if it doesn't fit.
+
+    That is what ``try_cast`` does, by way of text. Unless a value is within floating-point error
+    of a tie, rounding it in binary gives the same result in about a quarter of the time.
+    """
+    units, target = f"({double} * 1e{kind.scale})", kind.simpleString()
+    clear_of_ties = f"abs({units} - rint({units})) + abs({units}) * 1e-15 < 0.5"
+    from_units = f"try_cast(try_cast(rint({units}) AS BIGINT) * 1e-{kind.scale}BD AS {target})"
+    return F.expr(f"IF({clear_of_ties}, {from_units}, try_cast({double} AS {target}))")
+
+
 def exact_mean(decimal: str, places: int | None = None) -> Column:
     """Aggregate: the mean of a decimal column as a double, ties rounded away from zero.
 

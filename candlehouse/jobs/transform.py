@@ -18,6 +18,7 @@ from candlehouse.operators.indicators import with_indicators
 from candlehouse.operators.sentiment import attach_sentiment, current_scores
 from candlehouse.session import run_together
 from candlehouse.sources.scratch import materialize
+from candlehouse.sources.tables import Partition
 from candlehouse.sources.warehouse import Warehouse
 
 SCORES = "scores"
@@ -115,24 +116,25 @@ def transform_run(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
     day_history = warehouse.table(catalog.DAY_HISTORY)
     symbols = bars.select("symbol").union(day_history.read().select("symbol"))
 
-    def scores() -> None:
+    def store_prices() -> set[Partition]:
+        months = history.store_bars(warehouse, bars)
+        history.refresh_days(warehouse, bars, months)
+        return months
+
+    def store_scores() -> None:
         history.store_scores(warehouse, warehouse.staged_scores.read([run_ts]))
         writer.write_lookups(warehouse.table(catalog.SCORE_HISTORY).read())
 
-    months, assets, _ = run_together(
-        spark,
-        lambda: history.store_bars(warehouse, bars),
-        lambda: writer.write_assets(listed, symbols),
-        scores,
+    months, _, assets = run_together(
+        spark, store_prices, store_scores, lambda: writer.write_assets(listed, symbols)
     )
-
-    def daily() -> None:
-        history.refresh_days(warehouse, bars, months)
-        writer.write_daily(day_history.read(), models=True)
-
     # Taken from the history, so that a late run can't undo a newer run's revisions.
     current = warehouse.table(catalog.BAR_HISTORY).read(months).where(F.col("run_ts") == run_ts)
-    run_together(spark, daily, lambda: writer.write_hourly(current, assets))
+    run_together(
+        spark,
+        lambda: writer.write_hourly(current, assets),
+        lambda: writer.write_daily(day_history.read(), models=True),
+    )
     writer.publish(run_ts, incremental=True)
 
 

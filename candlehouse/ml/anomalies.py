@@ -96,13 +96,14 @@ def _tree_grower(
             nodes = np.flatnonzero(varies.any(axis=1))
             chosen = np.argmax(varies[nodes] * (1 + random.random((len(nodes), len(features)))), 1)
             share = random.random(len(nodes))
-            feature[width + nodes] = chosen
-            threshold[width + nodes] = (1 - share) * low[nodes, chosen] + share * high[nodes, chosen]
+            cuts = (1 - share) * low[nodes, chosen] + share * high[nodes, chosen]
+            feature[width + nodes], threshold[width + nodes] = chosen, cuts
             tested = points[np.arange(len(points)), feature[width + place]]
             place = 2 * place + (tested > threshold[width + place])
             splits = np.repeat(splits + varies.any(axis=1), 2)
         path = splits + unfinished_path[np.bincount(place, minlength=2**depth)]
-        return pd.DataFrame([{"tree": tree, "feature": feature, "threshold": threshold, "path": path}])
+        grown = {"tree": tree, "feature": feature, "threshold": threshold, "path": path}
+        return pd.DataFrame([grown])
 
     return grow
 

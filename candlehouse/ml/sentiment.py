@@ -76,7 +76,8 @@ def fit_classifier(
     partitions = max(min(8, math.ceil(count / 5_000)), math.ceil(count / 1_000_000))
     placed = examples.repartition(partitions, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     classes = {"ml_attr": {"type": "nominal", "vals": list(BAND_NAMES)}}
-    label = F.expr(f"double(array_position({_BANDS}, target) - 1)").alias("_label", metadata=classes)
+    position = F.expr(f"double(array_position({_BANDS}, target) - 1)")
+    label = position.alias("_label", metadata=classes)
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",

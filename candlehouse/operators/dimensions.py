@@ -35,10 +35,13 @@ def trend_dimension(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, pairs, schemas.DIM_TREND).coalesce(1)
 
 
-def describe_assets(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add each symbol's listed ``name`` and ``category``, or else the symbol and the default."""
-    descriptions = keep_first(listed, ("symbol",), "asset_key").drop("asset_key")
-    return rows.join(descriptions, "symbol", "left").withColumns(
+def _one_per_symbol(assets: DataFrame) -> DataFrame:
+    most_complete = "asset_key NULLS LAST, name NULLS LAST, category NULLS LAST"
+    return keep_first(assets, ("symbol",), most_complete)
+
+
+def _with_defaults(assets: DataFrame) -> DataFrame:
+    return assets.withColumns(
         {
             "name": F.expr("coalesce(name, symbol)"),
             "category": F.expr(f"coalesce(category, '{DEFAULT_CATEGORY}')"),
@@ -46,18 +49,23 @@ def describe_assets(rows: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def describe_assets(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add each symbol's listed ``name`` and ``category``, or else the symbol and the default."""
+    return _with_defaults(rows.join(_one_per_symbol(listed).drop("asset_key"), "symbol", "left"))
+
+
 def asset_dimension(listed: DataFrame, seen: DataFrame) -> DataFrame:
     """One row per symbol that is listed or occurs in ``seen``.
 
     Listed keys are kept. Symbols without one are numbered on from the greatest key, in code point
     order.
     """
-    keyed = listed.groupBy("symbol").agg(F.expr("min(asset_key) AS asset_key")).dropna()
-    symbols = seen.select("symbol").union(listed.select("symbol")).distinct()
-    last_key = listed.agg(F.max("asset_key")).first()[0] or 0
-    unkeyed = symbols.join(keyed, "symbol", "left_anti")
-    appended = number_rows(unkeyed, ["symbol"], "asset_key", after=last_key)
-    return describe_assets(keyed.unionByName(appended), listed).select(schemas.DIM_ASSET.names)
+    assets = listed.unionByName(seen.select("symbol").distinct(), allowMissingColumns=True)
+    keyless_first = [F.asc_nulls_first("asset_key"), "symbol"]
+    placed = number_rows(_one_per_symbol(assets), keyless_first, "place")
+    last_key = placed.selectExpr("coalesce(max(asset_key), 0)").scalar()
+    keyed = placed.withColumn("asset_key", F.coalesce("asset_key", last_key + F.col("place")))
+    return _with_defaults(keyed).select(schemas.DIM_ASSET.names)
 
 
 def keep_assigned_keys(listed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def keep_assigned_keys(listed: DataFrame, stored: DataFrame) -> DataFrame:
     assigned = stored.selectExpr("symbol", "asset_key AS assigned_key")
     taken = stored.selectExpr("asset_key", "true AS taken")
     relisted = (
-        keep_first(listed, ("symbol",), "asset_key")
+        _one_per_symbol(listed)
         .join(assigned, "symbol", "left")
         .join(taken, "asset_key", "left")
         .withColumn("asset_key", F.expr("coalesce(assigned_key, IF(taken, NULL, asset_key))"))

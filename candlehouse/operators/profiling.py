@@ -7,7 +7,7 @@ Intraday bars and market-wide pools have no such bound and use mergeable sketche
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.labels import BAND_NAMES
@@ -30,7 +30,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 TAILS = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
 # A sketched quantile is off by at most one part in this many of the values.
-SKETCH_ACCURACY = 4000
+SKETCH_ACCURACY = 2000
 
 
 def _stacked(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -48,32 +48,28 @@ def _named(quantiles: Mapping[str, float]) -> list[str]:
 
 
 def _statistics(rows: DataFrame, names: Sequence[str], quartiles: str) -> DataFrame:
-    summary = (
-        _stacked(rows, names)
-        .groupBy("symbol", "column_name")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr("avg(value) AS mean"),
-            F.expr("stddev_samp(value) AS std"),
-            F.expr("min(value) AS min_value"),
-            F.expr(f"{quartiles} AS quantiles"),
-            F.expr("max(value) AS max_value"),
-        )
+    """One row per symbol and column. In the SQL ``quartiles``, ``{}`` stands for the column."""
+    figures = ", ".join(
+        f"""struct('{name}' AS column_name, count({name}) AS n, avg({name}) AS mean,
+                   stddev({name}) AS std, min({name}) AS min_value, max({name}) AS max_value,
+                   {quartiles.format(name)} AS quantiles)"""
+        for name in names
     )
-    return summary.selectExpr(
+    summary = rows.groupBy("symbol").agg(F.expr(f"array({figures}) AS figures"))
+    return summary.selectExpr("symbol", "inline(figures)").selectExpr(
         "symbol", "column_name", "n", "mean", "std", "min_value", *_named(QUARTILES), "max_value"
     )
 
 
 def describe(days: DataFrame, names: Sequence[str] = DESCRIBED) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles per symbol and column, to 4 places."""
-    exact = _statistics(days, names, f"percentile(value, {_shares(QUARTILES)})")
+    exact = _statistics(days, names, f"percentile({{}}, {_shares(QUARTILES)})")
     return exact.withColumns({name: F.expr(f"bround({name}, 4)") for name in exact.columns[3:]})
 
 
 def describe_approx(bars: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like ``describe`` for groups of any size: unrounded, with sketched quartiles."""
-    sketch = f"percentile_approx(value, {_shares(QUARTILES)}, {SKETCH_ACCURACY})"
+    sketch = f"percentile_approx({{}}, {_shares(QUARTILES)}, {SKETCH_ACCURACY})"
     return _statistics(bars, names, sketch)
 
 
@@ -220,13 +216,13 @@ def _pearson(x: str, y: str, places: int) -> str:
 
 def sentiment_correlation(days: DataFrame) -> DataFrame:
     """Each symbol's correlation of the score with the same day's return, to 4 places."""
-    correlation: Column = F.expr(_pearson("fng_value", "daily_return", 4))
+    correlation = F.expr(_pearson("fng_value", "daily_return", 4))
     pairs = _centered(days, ("fng_value", "daily_return")).groupBy("symbol")
     return pairs.agg(F.expr("count(fng_value) AS pairs"), correlation.alias("r"))
 
 
 def correlation_matrix(days: DataFrame, names: Sequence[str] = CORRELATED) -> DataFrame:
-    """The lower triangle of each symbol's correlation matrix over its complete rows, to 2 places."""
+    """Each symbol's correlations over its complete rows, to 2 places: the lower triangle."""
     cells = ", ".join(
         f"struct('{later}' AS feature_a, '{earlier}' AS feature_b,"
         f" count({names[0]}) AS n, {_pearson(later, earlier, 2)} AS r)"

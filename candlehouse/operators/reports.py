@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.functions.numbers import exact_mean, percent
 from candlehouse.functions.windows import WHOLE_SERIES
-from candlehouse.operators.rows import number_rows
+from candlehouse.operators.rows import before_sorting, number_rows
 
 
 def between_days(first_key: int, last_key: int) -> Column:
@@ -107,7 +107,8 @@ def compare_assets(monthly: DataFrame, symbols: Sequence[str]) -> DataFrame:
 def asset_ranking(performance: DataFrame) -> DataFrame:
     """Rank all rows of ``asset_performance`` by mean return: unknown first, then the highest."""
     rated = performance.withColumn("anomaly_pct", percent("anomaly_days", "total_trading_days"))
-    ranked = number_rows(rated, [F.desc_nulls_first("avg_daily_return"), "symbol"], "place")
+    best_first = [F.desc_nulls_first("avg_daily_return"), "symbol"]
+    ranked = number_rows(before_sorting(rated, "symbol"), best_first, "place")
     return ranked.select("place", *rated.columns)
 
 

@@ -1,15 +1,19 @@
 """Keyed operations that know nothing about markets: de-duplicate, conform, merge and number."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
-from candlehouse.schemas import INT, LONG, columns
+from candlehouse.functions.numbers import to_decimal
+from candlehouse.schemas import DOUBLE, INT, LONG, columns
 from candlehouse.session import literal_rows
 from candlehouse.sources.scratch import materialize
 
+# Beyond this many, a stage's generated method gets too long for the JVM to compile.
+_MOST_BINARY_ROUNDINGS = 6
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep, whole, the row of each key that comes first in the SQL ordering ``order_by``.
@@ -28,18 +32,18 @@ def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     finite or doesn't fit becomes null, and its row stays.
     """
     present = {field.name: field.dataType for field in rows.schema}
-    casts = {
-        field.name: F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})")
-        for field in schema
-        if present.get(field.name, field.dataType) != field.dataType
-    }
+    wanted = {f.name: f.dataType for f in schema if present.get(f.name, f.dataType) != f.dataType}
+    casts = {name: F.expr(f"try_cast({name} AS {wanted[name].simpleString()})") for name in wanted}
+    rounded = [n for n in wanted if present[n] == DOUBLE and isinstance(wanted[n], DecimalType)]
+    if len(rounded) <= _MOST_BINARY_ROUNDINGS:
+        casts.update({name: to_decimal(name, wanted[name]) for name in rounded})
     return rows.withColumns(casts) if casts else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``. Those they lack are null."""
     absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    return cast_to(rows.withColumns(absent), schema).select(schema.names)
+    return cast_to(rows.withColumns(absent) if absent else rows, schema).select(schema.names)
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,10 +64,31 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
-) -> DataFrame:
-    """Number rows densely from ``after + 1`` in an order without ties, using every executor.
+def differing_groups(left: DataFrame, right: DataFrame, groups: Mapping[str, str]) -> DataFrame:
+    """The groups, given as SQL by name, in which two sets of rows differ. No rows are shuffled.
+
+    Groups are compared by their row count and by a 64-bit digest of ``left``'s columns.
+    """
+    cells = ", ".join(f"{name} IS NULL, {name}" for name in left.columns)
+    named = [f"{sql} AS {name}" for name, sql in groups.items()]
+    signed = (
+        rows.selectExpr(*named, f"{sign} AS _sign", f"xxhash64({cells}) AS _digest")
+        for rows, sign in ((left, 1), (right, -1))
+    )
+    differs = F.expr("sum(_sign) != 0 OR bit_xor(_digest) != 0 AS _differs")
+    return DataFrame.union(*signed).groupBy(*groups).agg(differs).where("_differs").select(*groups)
+
+
+def before_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+    """Put a shuffle behind rows that were costly to compute and are about to be sorted.
+
+    A global sort first samples its input, and would otherwise run the costly stage twice.
+    """
+    return rows.hint("rebalance", *keys)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number rows densely from 1 in an order without ties, using every executor.
 
     The rows are sorted into ranges and written once, which pins each row to its range. Only the
     size of each range is collected, and sent back as that range's offset.
@@ -74,7 +99,7 @@ def number_rows(
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     )
     sizes = ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    shifts, numbered = [], after
+    shifts, numbered = [], 0
     for range_id, first_id, size in sorted(sizes):
         shifts.append((range_id, numbered + 1 - first_id))
         numbered += size

@@ -64,7 +64,7 @@ def current_scores(staged: DataFrame) -> DataFrame:
 
 
 def with_band(rows: DataFrame) -> DataFrame:
-    """Add the attributes of the band that ``fng_value`` falls in, whatever the provider calls it."""
+    """Add the attributes of the band that ``fng_value`` falls in, whatever its provider says."""
     return rows.withColumns({name: band_attribute("fng_value", name) for name in Band._fields})
 
 

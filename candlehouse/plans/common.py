@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlehouse.jobs.load import load_snapshot
 from candlehouse.jobs.transform import rebuild_star
 from candlehouse.operators.bars import current_bars, daily_bars
 from candlehouse.operators.dimensions import describe_assets
@@ -53,3 +54,10 @@ def transformed_warehouse(
     run_ts = max(runs_in(bars, scores), default="empty")
     rebuild_star(warehouse, run_ts, bars, scores, listed, hourly=hourly, models=models)
     return warehouse
+
+
+def daily_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A fresh warehouse loaded with the dimensions and the daily fact, without model values."""
+    warehouse = transformed_warehouse(spark, data_dir, hourly=False, models=False)
+    load_snapshot(warehouse)
+    return warehouse

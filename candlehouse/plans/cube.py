@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from candlehouse import catalog
 from candlehouse.functions.labels import TRENDS
-from candlehouse.jobs.load import load_snapshot
 from candlehouse.operators import cube
 from candlehouse.operators.facts import as_stored, denormalize
 from candlehouse.plans.common import (
     LEAD_SYMBOL,
     MAJOR_SYMBOLS,
+    daily_warehouse,
     market_days,
     scored_days,
-    transformed_warehouse,
     with_names,
 )
 from candlehouse.schemas import OHLCV
@@ -59,8 +58,7 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and join its daily fact to all four dimensions: the cube's wide table."""
-    warehouse = transformed_warehouse(spark, data_dir, hourly=False, models=False)
-    load_snapshot(warehouse)
+    warehouse = daily_warehouse(spark, data_dir)
     star, source = warehouse.read_star((*catalog.DIMENSIONS, catalog.FACT_DAILY))
     log.info("the cube reads from the %s", source)
     return cube.to_mart(denormalize(star)).select(*MART_LEVELS, *MART_VALUES)
@@ -109,6 +107,12 @@ def trend_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.cube_query(_price_mart(spark, data_dir), ["days"], levels)
 
 
+def trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's trend days by quarter of the year, all years pooled."""
+    levels = ["symbol", "trend_label", "quarter"]
+    return cube.cube_query(_price_mart(spark, data_dir), ["days"], levels)
+
+
 def trend_for_asset(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
     """One asset's trend days per year and quarter. The slice reaches the scan."""
     levels, chosen = ["trend_label", "year", "quarter"], F.col("symbol") == symbol

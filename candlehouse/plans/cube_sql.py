@@ -1,5 +1,6 @@
 """DuckDB SQL for the cube's wide table, its queries and its pivots."""
 
+from candlehouse.operators.cube import column_name
 from candlehouse.plans.common import MAJOR_SYMBOLS
 from candlehouse.plans.star_sql import STORED_DAYS
 
@@ -9,7 +10,7 @@ IS_MAJOR = f"symbol IN {MAJOR_SYMBOLS}"
 def per_major_symbol(cell: str) -> str:
     """One column per major symbol. ``{only}`` in ``cell`` stands for that symbol's filter."""
     return ", ".join(
-        cell.format(only=f"FILTER (symbol = '{symbol}')") + f" AS {symbol.lower().replace('-', '_')}"
+        cell.format(only=f"FILTER (symbol = '{symbol}')") + f" AS {column_name(symbol)}"
         for symbol in MAJOR_SYMBOLS
     )
 
@@ -51,7 +52,8 @@ FROM ({CUBE_MART}) GROUP BY ROLLUP (symbol, year, quarter, month, fng_label) HAV
 CUBE_DASHBOARD = f"""
 {_WITH_MART},
 members AS (
-    SELECT 'volatility_by_period' AS widget, * EXCLUDE (fng_label, trend_label, rsi_signal) FROM mart
+    SELECT 'volatility_by_period' AS widget, * EXCLUDE (fng_label, trend_label, rsi_signal)
+    FROM mart
     UNION ALL BY NAME
     SELECT 'sentiment_by_trend' AS widget, * EXCLUDE (year, quarter, rsi_signal) FROM mart
     UNION ALL BY NAME
@@ -80,6 +82,10 @@ TREND_BY_PERIOD = f"""
 SELECT symbol, trend_label, year, quarter, count(*) AS days FROM ({CUBE_MART}) GROUP BY ALL
 """
 
+TREND_BY_QUARTER = f"""
+SELECT symbol, trend_label, quarter, count(*) AS days FROM ({CUBE_MART}) GROUP BY ALL
+"""
+
 TREND_FOR_ASSET = f"SELECT * EXCLUDE (symbol) FROM ({TREND_BY_PERIOD}) WHERE symbol = 'AVQOR-USD'"
 
 VOLUME_BY_SENTIMENT = f"""

@@ -53,12 +53,29 @@ def extract_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.staged_scores.read()
 
 
-def extract_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive and stage both feeds; the rows and dates that each series delivered in each run."""
+def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive both feeds' raw documents by run; how many, and how large, as read back."""
+    feeds = read_inputs(spark, data_dir, "chart_payloads", "sentiment_payloads")
+    warehouse = Warehouse.scratch(spark)
+    extract.archive_feeds(warehouse, *feeds, runs_in(*feeds))
+    return extract.archive_summary(warehouse)
+
+
+def _extracted_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     feeds = read_inputs(spark, data_dir, "chart_payloads", "sentiment_payloads")
     warehouse = Warehouse.scratch(spark)
     extract.extract_feeds(warehouse, *feeds, runs_in(*feeds))
-    return extract.delivery_summary(warehouse)
+    return warehouse
+
+
+def extract_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and stage both feeds; the rows and dates that each series delivered in each run."""
+    return extract.delivery_summary(_extracted_warehouse(spark, data_dir))
+
+
+def failed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and stage both feeds; the symbols and feeds that delivered nothing, and why."""
+    return extract.failed_series(_extracted_warehouse(spark, data_dir))
 
 
 def scan_bar_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ FROM asked LEFT JOIN delivered USING (run_ts, symbol)
 
 EXTRACT_SENTIMENT = """
 WITH lists AS (
-    SELECT DISTINCT run_ts, json_extract(if(json_valid(payload), payload, NULL), '$.data[*]') AS list
+    SELECT DISTINCT run_ts,
+           json_extract(if(json_valid(payload), payload, NULL), '$.data[*]') AS list
     FROM sentiment_payloads
 ),
 records AS (
@@ -137,6 +138,32 @@ FROM (
 GROUP BY ALL
 """
 
+ARCHIVE_PAYLOADS = """
+SELECT run_ts, feed, count(*) AS documents, count(*) - count(payload) AS unanswered,
+       coalesce(sum(strlen(payload)), 0)::BIGINT AS bytes
+FROM (
+    SELECT run_ts, 'ohlcv' AS feed, payload FROM chart_payloads
+    UNION ALL
+    SELECT run_ts, 'fng', payload FROM sentiment_payloads
+)
+GROUP BY run_ts, feed
+"""
+
+FAILED_SERIES = f"""
+SELECT run_ts, 'ohlcv' AS feed, symbol,
+       if(bool_or(reason = 'fetch_failed'), 'fetch_failed', 'no_data') AS reason
+FROM ({JUDGED_CHARTS}) ANTI JOIN ({EXTRACT_PRICES}) USING (run_ts, symbol) GROUP BY run_ts, symbol
+UNION
+SELECT run_ts, 'fng', '', 'no_usable_record'
+FROM sentiment_payloads ANTI JOIN ({EXTRACT_SENTIMENT}) USING (run_ts)
+UNION
+SELECT run_ts, 'fng', '', 'no_document'
+FROM chart_payloads ANTI JOIN sentiment_payloads USING (run_ts)
+UNION
+SELECT run_ts, 'ohlcv', '', 'no_document'
+FROM sentiment_payloads ANTI JOIN chart_payloads USING (run_ts)
+"""
+
 
 def _number(position: int, name: str) -> str:
     text = f"trim(fields[{position}], ' ')"

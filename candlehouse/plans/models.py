@@ -10,9 +10,11 @@ from candlehouse.jobs.train import Training, fit_and_store, train_from_snapshot
 from candlehouse.ml import anomalies, sentiment
 from candlehouse.ml.sentiment import PREDICTION
 from candlehouse.operators import cube
-from candlehouse.operators.facts import as_stored
+from candlehouse.operators.facts import as_stored, daily_fact
+from candlehouse.operators.rows import cast_to
 from candlehouse.plans.common import MAJOR_SYMBOLS, market_days, scored_days, transformed_warehouse
-from candlehouse.schemas import DAY_KEY, DIM_ASSET
+from candlehouse.plans.star import dim_asset
+from candlehouse.schemas import DAY_KEY, DIM_ASSET, FACT_DAILY
 from candlehouse.session import literal_rows, run_together
 from candlehouse.sources.scratch import materialize
 from candlehouse.sources.warehouse import Warehouse
@@ -26,11 +28,13 @@ def _flagged_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.flag_anomalies(materialize(days))
 
 
+def _labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.with_holdout(sentiment.with_target(scored_days(spark, data_dir)))
+
+
 def _feature_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = sentiment.with_holdout(sentiment.with_target(scored_days(spark, data_dir)))
-    return materialize(
-        days.select(*DAY_KEY, "close", "fng_label", *sentiment.FEATURES, "target", "is_test")
-    )
+    needed = (*DAY_KEY, "close", "fng_label", *sentiment.FEATURES, "target", "is_test")
+    return materialize(_labelled_days(spark, data_dir).select(*needed))
 
 
 def _stored_model(days: DataFrame) -> sentiment.Model | None:
@@ -42,6 +46,13 @@ def _predicted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.predict(days, _stored_model(days))
 
 
+def _with_both_models(days: DataFrame) -> DataFrame:
+    flagged, model = run_together(
+        days.sparkSession, lambda: anomalies.flag_anomalies(days), lambda: _stored_model(days)
+    )
+    return sentiment.predict(flagged, model)
+
+
 def _training(spark: SparkSession, data_dir: str) -> Training:
     unlisted = literal_rows(spark, [], DIM_ASSET)
     return train_from_snapshot(
@@ -93,6 +104,16 @@ def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted_days(spark, data_dir).select(*DAY_KEY, "fng_value", PREDICTION)
 
 
+def fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete daily fact in the warehouse's types, with the columns of both trained models."""
+    days, assets = run_together(
+        spark,
+        lambda: _with_both_models(materialize(_labelled_days(spark, data_dir))),
+        lambda: dim_asset(spark, data_dir),
+    )
+    return cast_to(daily_fact(days, assets), FACT_DAILY)
+
+
 def ml_anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's return, volatility and price on flagged days, and on its other days."""
     mart = _mart(_flagged_days(spark, data_dir))
@@ -131,12 +152,9 @@ def prediction_vs_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models in one cube: by predicted band, today's band, flag, asset and quarter."""
-    days = _feature_days(spark, data_dir)
-    flagged, model = run_together(
-        spark, lambda: anomalies.flag_anomalies(days), lambda: _stored_model(days)
-    )
+    mart = _mart(_with_both_models(_feature_days(spark, data_dir)))
     levels = [PREDICTION, "fng_label", FLAG, "symbol", "quarter"]
-    return cube.cube_query(_mart(sentiment.predict(flagged, model)), IMPACT_MEASURES, levels)
+    return cube.cube_query(mart, IMPACT_MEASURES, levels)
 
 
 def prediction_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,14 +90,15 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history up to the newest run, then apply that run; the daily rows it rewrote."""
     staged = read_input(spark, data_dir, "staged_bars")
     is_newest = F.col("run_ts") == F.lit(staged.agg(F.max("run_ts")).first()[0])
+    earlier, newest = staged.where(~is_newest), staged.where(is_newest)
     warehouse = Warehouse.scratch(spark)
     days = warehouse.table(catalog.DAY_HISTORY)
 
-    history.apply_bars(warehouse, staged.where(~is_newest))
+    history.apply_bars(warehouse, earlier)
     before = days.read().selectExpr(*DAY_KEY, "false AS is_new")
-    history.apply_bars(warehouse, staged.where(is_newest))
+    history.apply_bars(warehouse, newest)
 
-    touched = usable_bars(staged.where(is_newest)).groupBy("symbol").agg(F.expr("min(date) AS since"))
+    touched = usable_bars(newest).groupBy("symbol").agg(F.expr("min(date) AS since"))
     rewritten = days.read().join(touched, "symbol").where("date >= since")
     return rewritten.join(before, list(DAY_KEY), "left").selectExpr(
         *DAY_KEY,

@@ -60,7 +60,8 @@ SELECT audit_key, run_id, execution_date_utc, status, rows_extracted_ohlcv, rows
        rows_transformed, error_message
 FROM audit_history
 UNION ALL
-SELECT (SELECT coalesce(max(audit_key), 0) FROM audit_history) + row_number() OVER (ORDER BY run_ts),
+SELECT (SELECT coalesce(max(audit_key), 0) FROM audit_history)
+           + row_number() OVER (ORDER BY run_ts),
        run_id, execution_date_utc, if(passed, 'SUCCESS', 'FAILED'),
        (SELECT count(*) FROM staged_bars WHERE run_ts = run.run_ts),
        (SELECT count(*) FROM staged_sentiment WHERE run_ts = run.run_ts),

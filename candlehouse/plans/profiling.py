@@ -21,7 +21,8 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the daily fact that have missing values, and how many."""
     days = scored_days(spark, data_dir)
-    return profiling.missing_profile(days.select([c for c in FACT_DAILY.names if c in days.columns]))
+    in_the_fact = [name for name in FACT_DAILY.names if name in days.columns]
+    return profiling.missing_profile(days.select(in_the_fact))
 
 
 def describe_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

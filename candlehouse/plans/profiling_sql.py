@@ -70,7 +70,8 @@ WITH series AS (
 )
 SELECT symbol, column_name, bin::INTEGER AS bin,
        len([x FOR x IN sample
-            IF least(floor(bins * (x - range_low) / (range_high - range_low)) + 1, bins) = bin]) AS n,
+            IF least(floor(bins * (x - range_low) / (range_high - range_low)) + 1, bins) = bin])
+           AS n,
        range_low, range_high, mean
 FROM (SELECT *, unnest(range(1, bins + 1)) AS bin FROM series)
 """
@@ -82,7 +83,8 @@ SELECT symbol, len(sample) AS n, q1, median, q3,
        list_min(inside) AS whisker_low, list_max(inside) AS whisker_high,
        len(sample) - len(inside) AS outliers
 FROM (
-    SELECT *, [x FOR x IN sample IF x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)] AS inside
+    SELECT *, 1.5 * (q3 - q1) AS reach,
+           [x FOR x IN sample IF x BETWEEN q1 - reach AND q3 + reach] AS inside
     FROM (
         SELECT symbol, list({name}) AS sample, quantile_cont({name}, 0.25) AS q1,
                quantile_cont({name}, 0.5) AS median, quantile_cont({name}, 0.75) AS q3

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.jobs.load import load_snapshot
-from candlehouse.jobs.summaries import read_summary, refresh_summary
+from candlehouse.jobs.summaries import read_summary, reconcile_summary, refresh_summary
 from candlehouse.operators import reports
 from candlehouse.operators.facts import as_stored
+from candlehouse.operators.rows import before_sorting
 from candlehouse.plans.common import (
     LEAD_SYMBOL,
     MAJOR_SYMBOLS,
+    daily_warehouse,
     market_days,
     scored_days,
-    transformed_warehouse,
     with_names,
 )
 from candlehouse.sources.inputs import read_input, read_inputs
@@ -43,21 +43,25 @@ def _named_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_names(_stored_days(spark, data_dir), data_dir)
 
 
+def _ordered(report: DataFrame, *keys: str) -> DataFrame:
+    return before_sorting(report, *keys).orderBy(*keys)
+
+
 def monthly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How volatile each asset was, month by month."""
     months = reports.monthly_volatility(_named_days(spark, data_dir))
-    return months.orderBy("year", "month", "symbol")
+    return _ordered(months, "year", "month", "symbol")
 
 
 def sentiment_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's returns and volatility within every sentiment band, from fear to greed."""
     bands = reports.sentiment_vs_return(as_stored(scored_days(spark, data_dir)))
-    return bands.orderBy("fng_min", "symbol")
+    return _ordered(bands, "fng_min", "symbol")
 
 
 def asset_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's lifetime price range, return, volatility and unusual-volume days."""
-    return reports.asset_performance(_named_days(spark, data_dir)).orderBy("symbol")
+    return _ordered(reports.asset_performance(_named_days(spark, data_dir)), "symbol")
 
 
 def asset_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +75,23 @@ def period_averages(
 ) -> DataFrame:
     """Each asset's means over a range of days, whose indicators reflect the whole history."""
     averages = reports.period_averages(_stored_days(spark, data_dir), first_key, last_key)
-    return averages.orderBy("symbol")
+    return _ordered(averages, "symbol")
 
 
 def anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which an asset's volume was unusual."""
-    return reports.anomaly_days(_stored_days(spark, data_dir)).orderBy("date_key", "symbol")
+    return _ordered(reports.anomaly_days(_stored_days(spark, data_dir)), "date_key", "symbol")
 
 
 def anomaly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's unusual-volume days per calendar month."""
     months = reports.anomaly_calendar(_stored_days(spark, data_dir))
-    return months.orderBy("year", "month", "symbol")
+    return _ordered(months, "year", "month", "symbol")
 
 
 def rsi_signal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its days that each asset spent oversold, neutral and overbought."""
-    return reports.rsi_signal_share(_stored_days(spark, data_dir)).orderBy("symbol", "rsi_signal")
+    return _ordered(reports.rsi_signal_share(_stored_days(spark, data_dir)), "symbol", "rsi_signal")
 
 
 def compare_assets(
@@ -100,11 +104,16 @@ def compare_assets(
     return months.orderBy("year", "month", "symbol")
 
 
+def monthly_direct_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary from storage and from the fact's star join; where each row is found."""
+    warehouse = daily_warehouse(spark, data_dir)
+    refresh_summary(warehouse, "monthly_volatility")
+    return reconcile_summary(warehouse, "monthly_volatility").orderBy("year", "month", "symbol")
+
+
 def sentiment_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of returns per band and asset, asked in SQL of the warehouse's tables."""
-    warehouse = transformed_warehouse(spark, data_dir, hourly=False, models=False)
-    load_snapshot(warehouse)
-    register_views(warehouse.read_all())
+    register_views(daily_warehouse(spark, data_dir).read_all())
     return spark.sql(RETURNS_BY_BAND)
 
 

@@ -81,6 +81,8 @@ SELECT year, month, symbol, avg_volatility_7d, avg_daily_return, trading_days
 FROM ({MONTHLY_VOLATILITY}) WHERE symbol IN ('AVQOR-USD', 'BEXUL-USD') ORDER BY year, month, symbol
 """
 
+MONTHLY_DIRECT_VS_STORED = f"SELECT *, 'both' AS found_in FROM ({MONTHLY_VOLATILITY})"
+
 SENTIMENT_RETURN_STATS = f"""
 SELECT fng_label, symbol, avg_return, stddev_return AS return_std, observation_count AS n
 FROM ({SENTIMENT_VS_RETURN}) ORDER BY fng_min, symbol

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlehouse.catalog import Layout, TableSpec
-from candlehouse.operators.rows import cast_to, conform, merge_rows
+from candlehouse.operators.rows import cast_to, conform, differing_groups, merge_rows
 from candlehouse.schemas import INT, TEXT, columns
 from candlehouse.session import literal_rows
 from candlehouse.sources.files import Pointer, list_names
@@ -62,11 +62,14 @@ class _Revision:
             for name, text in zip(self.layout, texts)
         )
 
+    def partitions(self) -> set[Partition]:
+        return {self.partition(folder) for folder in self.folders}
+
     def only(self, partitions: Collection[Partition]) -> "_Revision":
         return replace(self, folders=[f for f in self.folders if self.partition(f) in partitions])
 
     def without(self, partitions: Collection[Partition]) -> "_Revision":
-        return self.only({self.partition(f) for f in self.folders} - set(partitions))
+        return self.only(self.partitions() - set(partitions))
 
 
 class Table:
@@ -79,8 +82,8 @@ class Table:
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet"
     ) -> None:
-        self.spark, self.path, self.spec = spark, path, spec
-        self._format = file_format
+        self.spark, self.spec = spark, spec
+        self._data, self._format = f"{path}/data", file_format
         self._pointer = Pointer(spark, path)
 
     def exists(self) -> bool:
@@ -93,8 +96,7 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        current = self._current()
-        return {current.partition(folder) for folder in current.folders}
+        return self._current().partitions()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong in: at most one per month or run."""
@@ -113,9 +115,9 @@ class Table:
         current = self._current()
         first, last = (divmod(key // 100, 100) for key in (first_key, last_key))
         depth = len(current.layout)
-        stored = map(current.partition, current.folders)
-        wanted = {partition for partition in stored if first[:depth] <= partition <= last[:depth]}
-        return self._rows(current.only(wanted)).where(F.col("date_key").between(first_key, last_key))
+        wanted = {part for part in current.partitions() if first[:depth] <= part <= last[:depth]}
+        in_range = F.col("date_key").between(first_key, last_key)
+        return self._rows(current.only(wanted)).where(in_range)
 
     def replace(
         self,
@@ -125,7 +127,7 @@ class Table:
         arranged: bool = False,
         marks: Marks | None = None,
     ) -> None:
-        """Make these rows the whole table. ``arranged`` rows are written as they are distributed."""
+        """Make these rows the whole table. ``arranged`` rows are written without a shuffle."""
         current = self._current()
         layout = current.layout if layout is None else layout
         empty = replace(current, schema=self.spec.schema, layout=layout, folders=[])
@@ -156,23 +158,28 @@ class Table:
     ) -> None:
         """Insert rows, or overwrite the supplied columns where the keys match. Never deletes.
 
-        Only the batch's partitions are read and rewritten; pass them if they are known. A batch
-        with repeated or null keys is refused, unless the caller has ``checked`` that already.
+        Only partitions that the batch changes are rewritten. If they are known, passing them saves
+        computing the batch more than once. A batch with repeated or null keys is refused, unless
+        the caller has ``checked`` that already.
         """
         current = self._current()
-        unknown = set(batch.columns) - set(current.schema.names)
-        if unknown:
+        if unknown := set(batch.columns) - set(current.schema.names):
             raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
-        batch = cast_to(batch.drop(*filter(None, [self.spec.surrogate])), current.schema)
+        if self.spec.surrogate:
+            batch = batch.drop(self.spec.surrogate)
+        batch = cast_to(batch, current.schema)
         if not checked:
             require_unique_keys(batch, self.spec)
-        if current.folders:
-            if current.marks.get("misfiled"):
-                partitions = {current.partition(folder) for folder in current.folders}
-            elif partitions is None:
-                partitions = self.partitions_of(batch)
-            batch = merge_rows(self._rows(current.only(partitions)), batch, self.spec.keys)
-        self._add(current.without(partitions or ()), batch, marks)
+        if not current.folders:
+            self._add(current, batch, marks)
+            return
+        if current.marks.get("misfiled"):
+            partitions = current.partitions()
+        elif partitions is None:
+            partitions, batch = self._changes(current, batch)
+        if partitions or marks:
+            merged = merge_rows(self._rows(current.only(partitions)), batch, self.spec.keys)
+            self._add(current.without(partitions), merged, marks)
 
     def add_columns(self, schema: StructType) -> list[str]:
         """Add the nullable columns that are absent, and name them. No data is rewritten."""
@@ -182,6 +189,17 @@ class Table:
             self._publish(replace(current, schema=columns(current.schema, absent)))
         return absent.names
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current revision doesn't use, left by earlier or failed writes.
+
+        They may be expired once no job that began before this call is still running.
+        """
+        current = self._current().folders
+        in_use = {f.rsplit("/", up)[0] for f in current for up in range(f.count("/") + 1)}
+        parents = ["", *(f"{folder}/" for folder in in_use.difference(current))]
+        found = (p + name for p in parents for name in list_names(self.spark, f"{self._data}/{p}"))
+        return sorted(f"{self._data}/{folder}" for folder in found if folder not in in_use)
+
     def _current(self) -> _Revision:
         number, stored = self._pointer.read()
         if not number:
@@ -204,24 +222,34 @@ class Table:
             return literal_rows(self.spark, [], schema)
         derived = {name: INT for name in revision.layout if name not in schema.names}
         rows = self.spark.read.load(
-            [f"{self.path}/data/{folder}" for folder in revision.folders],
+            [f"{self._data}/{folder}" for folder in revision.folders],
             format=self._format,
             schema=columns(schema, write=TEXT, **derived),
-            basePath=f"{self.path}/data",
+            basePath=self._data,
             **_OPTIONS[self._format],
         )
         return rows.select(schema.names)
 
+    def _changes(self, current: _Revision, batch: DataFrame) -> tuple[set[Partition], DataFrame]:
+        """The batch's partitions and rows, less the partitions that it merely repeats in full."""
+        layout, touched = current.layout, self.partitions_of(batch)
+        differing = differing_groups(batch, self._rows(current.only(touched)), layout)
+        changed = {tuple(row) for row in differing.collect()}
+        if layout and changed != touched:
+            wanted = F.broadcast(literal_rows(self.spark, changed, differing.schema))
+            batch = _located(batch, layout).join(wanted, list(layout)).select(batch.columns)
+        return changed, batch if changed else batch.limit(0)
+
     def _add(
         self, kept: _Revision, rows: DataFrame, marks: Marks | None, arranged: bool = False
     ) -> None:
         """Write rows to a new folder, then publish them together with the ``kept`` folders."""
         surrogate, layout = self.spec.surrogate, kept.layout
         marks = {**kept.marks, **(marks or {})}
-        rows = conform(rows, kept.schema).withColumns({n: F.expr(sql) for n, sql in layout.items()})
+        rows = _located(conform(rows, kept.schema), layout)
         if not arranged:
             # Rebalancing merges small partitions and splits large ones into files of even size.
-            rows = rows.hint("rebalance", *layout)
+            rows = rows.hint("rebalance", *(layout or self.spec.keys))
             if self.spec.keys:
                 rows = rows.sortWithinPartitions(*layout, *self.spec.keys)
         if surrogate:
@@ -229,13 +257,13 @@ class Table:
             rows = rows.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {unused})"))
 
         folders = [f"write={uuid4().hex}"]
-        target = f"{self.path}/data/{folders[0]}"
+        target = f"{self._data}/{folders[0]}"
         rows.write.save(target, self._format, partitionBy=list(layout), **_OPTIONS[self._format])
         for _ in layout:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
-                for name in list_names(self.spark, f"{self.path}/data/{folder}")
+                for name in list_names(self.spark, f"{self._data}/{folder}")
             ]
         if surrogate and folders:
             written = self._rows(replace(kept, folders=folders)).agg(F.max(surrogate)).first()[0]
@@ -243,6 +271,10 @@ class Table:
         self._publish(replace(kept, folders=kept.folders + folders, marks=marks))
 
 
+def _located(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in layout.items()})
+
+
 def require_unique_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``KeyViolationError``, naming an example, if a key is repeated or holds a null."""
     missing = " OR ".join(f"{name} IS NULL" for name in spec.keys)

@@ -63,19 +63,22 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table by name. One that was never written is an error."""
-        table = self.table(TableSpec(name, StructType()))
+        table = self._named(name)
         if not table.exists():
             raise FileNotFoundError(f"the warehouse at {self.root} has no table {name}")
         return table.read()
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written."""
+        tables = map(self._named, list_names(self.spark, f"{self.root}/tables"))
+        return [table for table in tables if table.exists()]
+
     def read_all(self) -> dict[str, DataFrame]:
         """Every stored table by name."""
-        names = list_names(self.spark, f"{self.root}/tables")
-        tables = {name: self.table(TableSpec(name, StructType())) for name in names}
-        return {name: table.read() for name, table in tables.items() if table.exists()}
+        return {table.spec.name: table.read() for table in self.stored_tables()}
 
     def read_newest_snapshot(self) -> dict[str, DataFrame]:
-        """The newest snapshot with all hourly facts; an incremental one gets them from the history."""
+        """The newest snapshot. An incremental one gets its whole hourly fact from the history."""
         star = self.snapshots.read()
         if self.snapshots.is_incremental():
             bars = self.table(BAR_HISTORY).read()
@@ -99,6 +102,10 @@ class Warehouse:
             raise NoSnapshotError(f"the newest snapshot lacks {lacking}")
         return StarReading({s.name: conform(snapshot[s.name], s.schema) for s in specs}, "snapshot")
 
+    def _named(self, name: str) -> Table:
+        """A stored table knows its own schema and layout, so reading needs only its name."""
+        return self.table(TableSpec(name, StructType()))
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables available to ``spark.sql`` under their names."""

@@ -54,7 +54,9 @@ def asset_list(spark: SparkSession, *symbols: str) -> DataFrame:
     return frame(spark, schemas.DIM_ASSET, records)
 
 
-def chart(times: Sequence[dt.datetime | int | None], adjclose: object = None, **quote: object) -> str:
+def chart(
+    times: Sequence[dt.datetime | float | None], adjclose: object = None, **quote: object
+) -> str:
     """A made-up answer of the price feed."""
     seconds = [int(time.timestamp()) if isinstance(time, dt.datetime) else time for time in times]
     indicators = {"quote": [quote], "adjclose": adjclose}

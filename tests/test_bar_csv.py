@@ -11,7 +11,8 @@ def line(time="2025-01-01T23:00:00Z", symbol="A", close="1"):
 
 
 def parse(spark, lines, *names):
-    numbered = frame(spark, "n int, line string", ({"n": n, "line": t} for n, t in enumerate(lines)))
+    records = ({"n": n, "line": text} for n, text in enumerate(lines))
+    numbered = frame(spark, "n int, line string", records)
     return [row[1:] for row in rows_of(parse_bar_lines(numbered), "n", *names)]
 
 

@@ -2,25 +2,32 @@
 
 from candlehouse import schemas
 from candlehouse.cli import main
-from tests.helpers import asset_list, at, chart, day, frame, mood, rows_of, staged_bars, staged_scores
+from tests.helpers import (
+    asset_list,
+    at,
+    chart,
+    day,
+    frame,
+    mood,
+    rows_of,
+    staged_bars,
+    staged_scores,
+)
 
 
 def write_inputs(spark, folder):
     closes = ({"datetime_utc": at(n), "close": 50.0 + n * 7 % 11} for n in range(40))
-    charts = {"r2": chart([at(40)], close=[60]), "r3": chart([at(41)], close=[-1])}
+    scores = ({"date": day(n), "fng_value": 60} for n in range(40))
+    prices = {"r2": chart([at(40)], close=[60]), "r3": chart([at(41)], close=[-1])}
+    charts = ({"run_ts": r, "symbol": "A", "chunk_idx": 0, "payload": p} for r, p in prices.items())
+    moods = ({"run_ts": run, "payload": mood({40: 5})} for run in prices)
     tables = {
         "asset_list": asset_list(spark, "A"),
         "staged_bars": staged_bars(spark, *closes),
-        "staged_sentiment": staged_scores(spark, *({"date": day(n), "fng_value": 60} for n in range(40))),
+        "staged_sentiment": staged_scores(spark, *scores),
         "extract_runs": frame(spark, schemas.EXTRACT_RUNS, [{"run_ts": "r3", "run_id": "nightly"}]),
-        "chart_payloads": frame(
-            spark,
-            schemas.CHART_PAYLOADS,
-            ({"run_ts": r, "symbol": "A", "chunk_idx": 0, "payload": p} for r, p in charts.items()),
-        ),
-        "sentiment_payloads": frame(
-            spark, schemas.SENTIMENT_PAYLOADS, ({"run_ts": r, "payload": mood({40: 5})} for r in charts)
-        ),
+        "chart_payloads": frame(spark, schemas.CHART_PAYLOADS, charts),
+        "sentiment_payloads": frame(spark, schemas.SENTIMENT_PAYLOADS, moods),
     }
     for name, rows in tables.items():
         rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
@@ -49,6 +56,7 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
         (["transform", "r3", data, warehouse], 1),
         (["sql", last_day, warehouse, f"--output={tmp_path}/answer"], 0),
         (["profile", warehouse, f"--output={tmp_path}/profile"], 0),
+        (["superseded", warehouse], 0),
         (["query", "star.dim_asset", data], 0),
     ]
     for arguments, status in steps:
@@ -59,3 +67,4 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
     assert rows_of(profile, "daily_rows", "hourly_rows") == [(41, 41)]
     printed = capsys.readouterr().out
     assert "r3 FAILED" in printed and "Cryptocurrency" in printed
+    assert "/tables/fact_market_daily/data/write=" in printed

@@ -102,10 +102,11 @@ def test_trend_is_neutral_without_closes_and_copes_with_enormous_ones(spark):
 
 
 def test_rsi_is_null_without_losses_and_zero_without_gains(spark):
-    rising, falling = (
-        in_date_order(add_indicators(series(spark, close=c), indicators.rsi()), "rsi_14", "rsi_signal")
-        for c in (range(1, 21), range(20, 0, -1))
-    )
+    def signals(closes):
+        days = add_indicators(series(spark, close=closes), indicators.rsi())
+        return in_date_order(days, "rsi_14", "rsi_signal")
+
+    rising, falling = signals(range(1, 21)), signals(range(20, 0, -1))
     assert rising == [(None, "neutral")] * 20
     assert falling == [(None, "neutral")] * 14 + [(0, "oversold")] * 6
 

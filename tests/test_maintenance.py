@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from operator import itemgetter
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -52,7 +53,7 @@ def test_clustered_files_are_sorted_disjoint_and_split_a_hot_asset(spark, wareho
         pq.ParquetFile(urlparse(file).path).read(maintenance.CLUSTER_ORDER).to_pylist()
         for file in sorted(clustered.inputFiles())
     ]
-    order = [tuple(row[name] for name in maintenance.CLUSTER_ORDER) for rows in files for row in rows]
+    order = [itemgetter(*maintenance.CLUSTER_ORDER)(row) for rows in files for row in rows]
     assert order == sorted(order)
     assert max(map(len, files)) < 200
     assert rows_of(clustered) == rows_of(old)
@@ -84,7 +85,7 @@ def test_a_merge_finds_bars_wherever_they_were_filed(spark, warehouse, stored_da
 
 def test_model_columns_are_added_once_and_filled_on_latest_days_only(spark, warehouse):
     old = replace(catalog.FACT_DAILY, schema=schemas.FACT_DAILY_WITHOUT_MODELS)
-    records = [fact(1, -1, close=Decimal(1)), fact(2, 0, close=Decimal(2)), fact(3, -1, asset_key=2)]
+    records = [fact(1, -1, close=Decimal(1)), fact(2, 0, close=Decimal(2)), fact(3, -1, 2)]
     warehouse.table(old).replace(frame(spark, old.schema, records))
     before = rows_of(warehouse.read(old.name))
 

@@ -7,6 +7,7 @@ from candlehouse.plans import models
 from candlehouse.plans.cube_sql import CUBE_MART, IS_MAJOR, per_major_symbol
 from candlehouse.plans.indicators_sql import MARKET_DAYS
 from candlehouse.plans.models_sql import SENTIMENT_TRAINING_SET
+from candlehouse.plans.star_sql import DATE_KEY, LOAD_STAR
 from tests.helpers import assert_matches_sql, rows_of, sql_database
 
 FLAG, PREDICTION = models.FLAG, models.PREDICTION
@@ -26,10 +27,15 @@ BAND_CELLS = ", ".join(
 
 def side_by_side(measure, column, rows):
     cells = per_major_symbol(f"avg({column}) {{only}}")
-    return f"SELECT '{measure}' AS measure, {FLAG}, {cells} FROM {rows} WHERE {IS_MAJOR} GROUP BY ALL"
+    levels = f"'{measure}' AS measure, {FLAG}"
+    return f"SELECT {levels}, {cells} FROM {rows} WHERE {IS_MAJOR} GROUP BY ALL"
 
 
-CUBES = {
+EXPECTED = {
+    "fact_daily": f"""
+        SELECT fact.* EXCLUDE (symbol), {FLAG} = 'True' AS {FLAG}, {PREDICTION}
+        FROM ({LOAD_STAR}) AS fact JOIN mart ON fact.symbol = mart.symbol AND date_key = {DATE_KEY}
+    """,
     "ml_anomaly_impact": f"SELECT {FLAG}, symbol, {IMPACT}",
     "ml_anomaly_by_quarter": BY_QUARTER,
     "prediction_vs_label": VS_LABEL,
@@ -63,9 +69,9 @@ def database(spark, data_dir):
     return database
 
 
-@pytest.mark.parametrize("name", CUBES)
-def test_cube_on_model_output(spark, data_dir, database, name):
-    assert_matches_sql(getattr(models, name)(spark, data_dir).toArrow(), database, CUBES[name])
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_on_model_output(spark, data_dir, database, name):
+    assert_matches_sql(getattr(models, name)(spark, data_dir).toArrow(), database, EXPECTED[name])
 
 
 def test_about_one_percent_of_days_is_flagged_mostly_in_the_tails(database):

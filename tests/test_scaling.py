@@ -66,7 +66,7 @@ def test_a_hot_symbol_is_split_when_the_assets_are_too_many_to_broadcast(spark,
 )
 def test_indicators_and_their_analysis_share_one_shuffle_of_daily_rows(spark, data_dir, query):
     plan = executed_plan(query(spark, data_dir))
-    shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), 8", plan)]
+    shuffles = re.findall(r"hashpartitioning\((.*?), 8", re.sub(r"#\w+", "", plan))
     assert [keys for keys in shuffles if keys != "date"] == [
         "symbol",
         "symbol, date",

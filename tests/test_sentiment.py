@@ -70,7 +70,8 @@ def test_band_edges(spark):
 
 
 def test_the_newest_delivery_counts_even_without_a_score(spark):
-    staged = staged_scores(spark, {"fng_value": 1}, {"run_ts": "r2"}, {"run_ts": "r2", "fng_value": 3})
+    deliveries = [{"fng_value": 1}, {"run_ts": "r2"}, {"run_ts": "r2", "fng_value": 3}]
+    staged = staged_scores(spark, *deliveries)
     assert rows_of(sentiment.current_scores(staged), "run_ts", "fng_value") == [("r2", None)]
 
 

@@ -4,10 +4,12 @@ import random
 from decimal import Decimal
 from math import inf, nan
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlehouse import catalog, schemas
 from candlehouse.functions.labels import trend_key
+from candlehouse.functions.numbers import to_decimal
 from candlehouse.operators import dimensions
 from candlehouse.operators.bars import current_bars
 from candlehouse.operators.constraints import constraint_violations
@@ -79,12 +81,22 @@ def test_prices_round_from_their_shortest_form_and_misfits_become_null(spark):
     assert stored == [*map(Decimal, rounded.values()), *[None] * 6]
 
 
+@pytest.mark.parametrize("kind", [schemas.PRICE, schemas.VOLUME, schemas.RATIO], ids=str)
+def test_binary_rounding_agrees_with_the_cast_at_ties_and_every_magnitude(spark, kind):
+    values = spark.range(300_000).selectExpr(
+        "floor((rand(1) - 0.5) * power(10, id % 19)) AS units",
+        "array(0.5D, 0.5 + 1e-9, 0.5 - 1e-13, rand(2), 0D, 1e20)[int(id % 6)] AS rest",
+    )
+    doubles = values.selectExpr(f"(units + rest) / 1e{kind.scale} AS x")
+    assert doubles.where(~to_decimal("x", kind).eqNullSafe(F.col("x").try_cast(kind))).isEmpty()
+
+
 def test_rows_are_numbered_densely_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = random.Random(1).sample(range(10**6), 3000)
     rows = frame(spark, "value int", ({"value": value} for value in [*values, None]))
-    numbered = number_rows(rows, [F.desc_nulls_first("value")], "n", after=10)
-    expected = enumerate([None, *sorted(values, reverse=True)], start=11)
+    numbered = number_rows(rows, [F.desc_nulls_first("value")], "n")
+    expected = enumerate([None, *sorted(values, reverse=True)], start=1)
     assert rows_of(numbered, "n", "value") == list(expected)
 
 

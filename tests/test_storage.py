@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ def test_an_upsert_leaves_other_partitions_files_alone(spark, table):
     assert "year=2024" in kept
 
 
+def test_a_partition_that_is_merely_delivered_again_is_not_rewritten(spark, table):
+    files = set(table.read().inputFiles())
+    table.upsert(closes(spark, {20240101: 1.0, 20250101: 2.0, 20250102: 3.0}))
+    assert set(table.read().inputFiles()) == files
+
+    table.upsert(closes(spark, {20240101: 1.0, 20250101: 3.0, 20250102: 2.0}))
+    (kept,) = files & set(table.read().inputFiles())
+    assert "year=2024" in kept
+    assert [close for _, close in rows_of(table.read(), "date_key", "close")] == [1, 3, 2]
+
+
 def test_batches_with_bad_keys_or_unknown_columns_are_refused(spark, table):
     batch = closes(spark, {20250101: 1.0})
     for refused in (batch.union(batch), closes(spark, {None: 1.0})):
@@ -100,6 +112,17 @@ def test_a_partition_can_be_emptied(spark, table):
     assert table.partitions() == {(2024,)}
 
 
+def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(spark, table, warehouse):
+    for close in (8.0, 9.0):
+        table.upsert(closes(spark, {20250101: close}))
+
+    stored = set(Path(warehouse.root).rglob("*.parquet"))
+    folders = map(Path, table.superseded_folders())
+    superseded = {file for folder in folders for file in folder.rglob("*.parquet")}
+    assert len(superseded) == 2
+    assert stored - superseded == {Path(urlparse(file).path) for file in table.read().inputFiles()}
+
+
 def test_of_two_writers_from_one_revision_the_second_is_refused(spark, tmp_path):
     pointer = Pointer(spark, str(tmp_path))
     pointer.publish(0, {"writer": 1})

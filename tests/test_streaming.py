@@ -62,14 +62,17 @@ def test_a_revision_replaces_its_share_of_the_day(spark, warehouse, deliver):
 def test_a_late_bar_withdraws_an_alert_of_a_later_month(spark, warehouse, deliver):
     job = partial(live_tables.maintain_alerts, warehouse)
     volumes = {0: 10, 1: 10, 2: 10, 3: 10, 4: 10, 45: 100}
-    deliver(job, staged_bars(spark, *({"datetime_utc": at(n), "volume": v} for n, v in volumes.items())))
+    bars = ({"datetime_utc": at(n), "volume": volume} for n, volume in volumes.items())
+    deliver(job, staged_bars(spark, *bars))
     assert rows_of(warehouse.read(catalog.ALERTS.name), "date") == [(day(45),)]
 
     deliver(job, staged_bars(spark, {"run_ts": "r2", "volume": 100.0}))
     assert warehouse.read(catalog.ALERTS.name).isEmpty()
 
 
-def test_a_crash_between_two_tables_neither_loses_nor_doubles(spark, warehouse, deliver, monkeypatch):
+def test_a_crash_between_two_writes_loses_and_doubles_nothing(
+    spark, warehouse, deliver, monkeypatch
+):
     def crash(*_, **__):
         raise OSError("executor lost")
 
