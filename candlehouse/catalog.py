@@ -69,9 +69,10 @@ STAR = (*DIMENSIONS, *FACTS)
 
 AUDIT = TableSpec("fact_etl_audit", schemas.AUDIT, ("audit_key",))
 
+# May hold superseded versions of a bar; ``jobs.history.read_bars`` gives the current ones.
 BAR_HISTORY = TableSpec("bar_history", schemas.BAR_HISTORY, BAR_KEY, BY_MONTH_OF_DATE)
 DAY_HISTORY = TableSpec("day_history", schemas.DAY_HISTORY, DAY_KEY, BY_MONTH_OF_DATE)
-SCORE_HISTORY = TableSpec("score_history", schemas.STAGED_SCORES, ("date",))
+SCORE_HISTORY = TableSpec("score_history", schemas.SCORE_HISTORY, ("date",))
 BACKFILL_LOG = TableSpec(
     "backfill_log",
     schemas.columns(

@@ -1,5 +1,6 @@
 """The command line: one command per job, for a scheduler or a person to call."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlehouse.jobs import extract, load, profile, summaries, train, transform, validate
 from candlehouse.jobs.backfill import backfill
 from candlehouse.jobs.daily_run import DailyRun
+from candlehouse.jobs.reporting import REPORTS, run_report
 from candlehouse.session import build_session
 from candlehouse.sources.inputs import read_input, read_inputs
 from candlehouse.sources.snapshots import NoSnapshotError, runs_in
@@ -92,6 +94,11 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report, cube view or profile on the warehouse."""
+    return run_report(Warehouse(spark, args.warehouse), args.report, **args.parameters)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
     register_views(Warehouse(spark, args.warehouse).read_all())
@@ -111,6 +118,8 @@ _ARGUMENTS = {
     "--run": {"help": "a run stamp, such as 20260705T020000"},
     "--symbols": {"nargs": "+", "help": "extract only these symbols"},
     "--summary": {"choices": list(summaries.SUMMARIES)},
+    "--parameters": {"type": json.loads, "default": {}, "help": "the report's, as a JSON object"},
+    "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "run": {"help": "a run stamp, such as 20260705T020000"},
     "statement": {"help": "a query in Spark SQL"},
     "name": {"help": "a module and function of candlehouse.plans: reports.monthly_volatility"},
@@ -126,6 +135,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "train": (_train, ("--warehouse",)),
     "profile": (_profile, ("--warehouse", "--output")),
     "superseded": (_superseded, ("--warehouse",)),
+    "report": (_report, ("report", "--warehouse", "--parameters", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
     "query": (_query, ("name", "--data", "--output")),
 }

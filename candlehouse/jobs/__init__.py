@@ -1 +1 @@
-"""Batch jobs that change a warehouse. Every one of them is safe to run again."""
+"""Batch jobs on a warehouse. Every one that writes is safe to run again."""

@@ -9,7 +9,7 @@ from candlehouse.catalog import BY_YEAR, FACT_DAILY, FACT_HOURLY, UNPARTITIONED,
 from candlehouse.functions.dates import date_key, utc_date
 from candlehouse.ml.sentiment import predict
 from candlehouse.operators.rows import keep_first
-from candlehouse.schemas import MODEL_COLUMNS
+from candlehouse.schemas import ANOMALY_FLAG, MODEL_COLUMNS
 from candlehouse.sources.warehouse import Warehouse
 
 CLUSTER_ORDER = ("asset_key", "date_key", "datetime_utc")
@@ -74,5 +74,5 @@ def mark_latest_days_unscored(warehouse: Warehouse) -> None:
     """Set the model columns of each asset's latest day to their no-model values, and no others."""
     table = warehouse.table(FACT_DAILY)
     latest = table.read().groupBy("asset_key").agg(F.expr("max(date_key) AS date_key"))
-    batch = predict(latest.withColumn("is_market_anomaly_ml", F.lit(False)), model=None)
+    batch = predict(latest.withColumn(ANOMALY_FLAG, F.lit(False)), model=None)
     table.upsert(batch, checked=True)

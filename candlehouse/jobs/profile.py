@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from candlehouse.catalog import DIM_ASSET, DIM_TIME, FACT_DAILY, FACT_HOURLY
+from candlehouse.jobs.star_access import read_newest_snapshot
 from candlehouse.jobs.transform import SCORES
 from candlehouse.operators import profiling
 from candlehouse.operators.facts import denormalize
@@ -14,7 +15,7 @@ from candlehouse.sources.warehouse import Warehouse
 
 def profile_snapshot(warehouse: Warehouse) -> DataFrame:
     """Store each profile as the table ``profile_<name>``, and return the summary per symbol."""
-    star = warehouse.read_newest_snapshot()
+    star = read_newest_snapshot(warehouse)
     days = denormalize(star, (DIM_ASSET,))
     profiles = {
         "missing": profiling.missing_profile(star[FACT_DAILY.name]),

@@ -129,7 +129,7 @@ def transform_run(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
         spark, store_prices, store_scores, lambda: writer.write_assets(listed, symbols)
     )
     # Taken from the history, so that a late run can't undo a newer run's revisions.
-    current = warehouse.table(catalog.BAR_HISTORY).read(months).where(F.col("run_ts") == run_ts)
+    current = history.read_bars(warehouse, months, since=run_ts).where(F.col("run_ts") == run_ts)
     run_together(
         spark,
         lambda: writer.write_hourly(current, assets),
@@ -141,10 +141,8 @@ def transform_run(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
 def snapshot_history(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
     """Build a snapshot of the whole history, such as a backfill leaves it, for a first load."""
     writer = _StarWriter(warehouse)
-    bars, days, scores = (
-        warehouse.table(spec).read()
-        for spec in (catalog.BAR_HISTORY, catalog.DAY_HISTORY, catalog.SCORE_HISTORY)
-    )
+    bars, days = history.read_bars(warehouse), warehouse.table(catalog.DAY_HISTORY).read()
+    scores = warehouse.table(catalog.SCORE_HISTORY).read()
     assets, _ = run_together(
         warehouse.spark,
         lambda: writer.write_assets(listed, days),

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.schemas import DAY_KEY
+from candlehouse.schemas import ANOMALY_FLAG, DAY_KEY
 from candlehouse.sources.scratch import materialize
 
 FEATURES = ("daily_return", "volatility_7d", "rsi_14", "volume_zscore")
@@ -158,4 +158,4 @@ def flag_anomalies(
     scored = materialize(days.withColumn("anomaly_score", score))
     frequencies = scored.groupBy("anomaly_score").count()
     cut = frequencies.agg(F.percentile("anomaly_score", 1 - contamination, F.col("count")))
-    return scored.withColumn("is_market_anomaly_ml", F.col("anomaly_score") > cut.scalar())
+    return scored.withColumn(ANOMALY_FLAG, F.col("anomaly_score") > cut.scalar())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.functions.labels import BAND_NAMES, band_attribute
 from candlehouse.functions.windows import IN_DATE_ORDER
-from candlehouse.schemas import DATE, DAY_KEY, DOUBLE, LONG, columns
+from candlehouse.schemas import DATE, DAY_KEY, DOUBLE, LONG, PREDICTION, columns
 from candlehouse.session import literal_rows
 from candlehouse.sources.files import Pointer
 
@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 Model = RandomForestClassificationModel
 
 FEATURES = ("daily_return", "volatility_7d", "rsi_14", "volume_zscore", "fng_value")
-PREDICTION = "predicted_fng_label_tomorrow"
 NO_PREDICTION = "unknown"
 FEW_EXAMPLES = 100
 

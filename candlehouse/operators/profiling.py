@@ -26,6 +26,7 @@ CORRELATED = (
     "fng_value",
     "volume_zscore",
 )
+BINS = {"daily_return": 60, "rsi_14": 40}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 TAILS = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
@@ -95,7 +96,7 @@ def missing_profile(rows: DataFrame) -> DataFrame:
     return counts.where("missing > 0").withColumn("pct", share).drop("total")
 
 
-def histograms(days: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+def histograms(days: DataFrame, bins: Mapping[str, int] = BINS) -> DataFrame:
     """Equal-width histograms over each symbol's own range, empty bins included.
 
     ``bins`` gives each column's number of bins. The last bin includes the greatest value, and the

@@ -1,15 +1,12 @@
 """Cube queries and pivots over the stored, rounded daily fact."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlehouse import catalog
-from candlehouse.functions.labels import TRENDS
-from candlehouse.operators import cube
-from candlehouse.operators.facts import as_stored, denormalize
+from candlehouse.jobs import reporting
+from candlehouse.operators import cube, cube_views
+from candlehouse.operators.facts import as_stored
 from candlehouse.plans.common import (
     LEAD_SYMBOL,
     MAJOR_SYMBOLS,
@@ -20,8 +17,6 @@ from candlehouse.plans.common import (
 )
 from candlehouse.schemas import OHLCV
 
-log = logging.getLogger(__name__)
-
 MART_LEVELS = (
     *("symbol", "date", "name", "category"),
     *("year", "quarter", "month", "week", "day_of_week", "day_name", "is_weekend"),
@@ -31,21 +26,6 @@ MART_VALUES = (
     *(*OHLCV, "fng_value", "daily_return", "ma7", "ma30"),
     *("volatility_7d", "rsi_14", "volume_zscore", "is_volume_anomaly"),
 )
-WIDGETS = {
-    "volatility_by_period": ("symbol", "year", "quarter"),
-    "sentiment_by_trend": ("symbol", "fng_label", "trend_label"),
-    "trend_return_by_period": ("symbol", "trend_label", "year", "quarter"),
-    "volume_by_sentiment_quarter": ("symbol", "fng_label", "quarter"),
-    "rsi_by_trend_quarter": ("symbol", "rsi_signal", "trend_label", "quarter"),
-}
-WIDGET_MEASURES = (
-    "days",
-    "total_volume",
-    "avg_daily_return",
-    "avg_volatility_7d",
-    "avg_rsi_14",
-    "avg_fng_value",
-)
 
 
 def _price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +38,7 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and join its daily fact to all four dimensions: the cube's wide table."""
-    warehouse = daily_warehouse(spark, data_dir)
-    star, source = warehouse.read_star((*catalog.DIMENSIONS, catalog.FACT_DAILY))
-    log.info("the cube reads from the %s", source)
-    return cube.to_mart(denormalize(star)).select(*MART_LEVELS, *MART_VALUES)
+    return reporting.mart(daily_warehouse(spark, data_dir)).select(*MART_LEVELS, *MART_VALUES)
 
 
 def cube_query(
@@ -77,86 +54,56 @@ def cube_query(
 
 def cube_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal from the whole market through asset, year, quarter and month to band."""
-    return cube.cube_rollup(
-        _mart(spark, data_dir),
-        ["days", "total_volume", "avg_daily_return", "avg_volatility_7d"],
-        ["symbol", "year", "quarter", "month", "fng_label"],
-    )
+    return cube_views.market_rollup(_mart(spark, data_dir))
 
 
 def cube_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's five widgets, each at its own grain, in one pass."""
-    return cube.cube_grains(_mart(spark, data_dir), WIDGET_MEASURES, WIDGETS, "widget")
+    return cube_views.dashboard(_mart(spark, data_dir))
 
 
 def volatility_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's volatility and return by quarter of the year, all years pooled."""
-    measures = ["avg_volatility_7d", "avg_daily_return"]
-    return cube.cube_query(_price_mart(spark, data_dir), measures, ["symbol", "quarter"])
+    return cube_views.volatility_by_quarter(_price_mart(spark, data_dir))
 
 
 def return_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's return and volatility per band; days without a score are a null band."""
-    measures = ["avg_daily_return", "avg_fng_value", "avg_volatility_7d"]
-    return cube.cube_query(_mart(spark, data_dir), measures, ["fng_label", "symbol"])
+    return cube_views.return_by_sentiment(_mart(spark, data_dir))
 
 
 def trend_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's bullish, bearish and neutral days per year and quarter."""
-    levels = ["symbol", "trend_label", "year", "quarter"]
-    return cube.cube_query(_price_mart(spark, data_dir), ["days"], levels)
+    return cube_views.trend_by_period(_price_mart(spark, data_dir))
 
 
 def trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's trend days by quarter of the year, all years pooled."""
-    levels = ["symbol", "trend_label", "quarter"]
-    return cube.cube_query(_price_mart(spark, data_dir), ["days"], levels)
+    return cube_views.trend_by_quarter(_price_mart(spark, data_dir))
 
 
 def trend_for_asset(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
     """One asset's trend days per year and quarter. The slice reaches the scan."""
-    levels, chosen = ["trend_label", "year", "quarter"], F.col("symbol") == symbol
-    return cube.cube_query(_price_mart(spark, data_dir), ["days"], levels, chosen)
+    return cube_views.trend_for_asset(_price_mart(spark, data_dir), symbol)
 
 
 def volume_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each asset traded, and its mean return, under each sentiment band."""
-    measures = ["total_volume", "avg_daily_return", "days"]
-    return cube.cube_query(_mart(spark, data_dir), measures, ["symbol", "fng_label"])
+    return cube_views.volume_by_sentiment(_mart(spark, data_dir))
 
 
 def rsi_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's momentum signal crossed with its trend."""
-    return cube.cube_query(
-        _price_mart(spark, data_dir),
-        ["days", "avg_rsi_14", "avg_daily_return"],
-        ["symbol", "rsi_signal", "trend_label"],
-    )
+    return cube_views.rsi_by_trend(_price_mart(spark, data_dir))
 
 
 def pivot_by_symbol(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] = MAJOR_SYMBOLS
 ) -> DataFrame:
     """Some assets side by side: volatility by quarter, and return and volume by band."""
-    measures = ["avg_volatility_7d", "avg_daily_return", "total_volume"]
-    grains = {"quarter": ("symbol", "quarter"), "band": ("symbol", "fng_label")}
-    mart = _mart(spark, data_dir).where(F.col("symbol").isin(*symbols))
-    cells = (
-        cube.stack_measures(cube.cube_grains(mart, measures, grains, "grain"), measures)
-        .where("grain = IF(measure = 'avg_volatility_7d', 'quarter', 'band')")
-        .withColumn("member", F.expr("coalesce(quarter, fng_label)"))
-        .where("member IS NOT NULL")
-    )
-    return cube.pivot(cells, ["measure", "member"], "symbol", symbols, F.max("value"))
+    return cube_views.pivot_by_symbol(_mart(spark, data_dir), symbols)
 
 
 def pivot_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's bearish, bullish and neutral days: by quarter, by signal and overall."""
-    days = _price_mart(spark, data_dir).selectExpr(
-        "symbol",
-        "trend_label",
-        "stack(3, 'quarter', quarter, 'rsi_signal', rsi_signal, 'all', 'all')"
-        " AS (breakdown, member)",
-    )
-    rows = ["breakdown", "symbol", "member"]
-    return cube.pivot(days, rows, "trend_label", TRENDS, F.count(F.lit(1))).fillna(0)
+    return cube_views.pivot_trend_counts(_price_mart(spark, data_dir))

@@ -5,23 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.functions.labels import BANDS, display_label
 from candlehouse.jobs.train import Training, fit_and_store, train_from_snapshot
 from candlehouse.ml import anomalies, sentiment
-from candlehouse.ml.sentiment import PREDICTION
-from candlehouse.operators import cube
+from candlehouse.operators import cube, cube_views
 from candlehouse.operators.facts import as_stored, daily_fact
 from candlehouse.operators.rows import cast_to
 from candlehouse.plans.common import MAJOR_SYMBOLS, market_days, scored_days, transformed_warehouse
 from candlehouse.plans.star import dim_asset
-from candlehouse.schemas import DAY_KEY, DIM_ASSET, FACT_DAILY
+from candlehouse.schemas import ANOMALY_FLAG, DAY_KEY, DIM_ASSET, FACT_DAILY, PREDICTION
 from candlehouse.session import literal_rows, run_together
 from candlehouse.sources.scratch import materialize
 from candlehouse.sources.warehouse import Warehouse
 
-FLAG = "is_market_anomaly_ml"
-IMPACT_MEASURES = ("avg_daily_return", "avg_volatility_7d", "avg_close", "days")
-
 
 def _flagged_days(spark: SparkSession, data_dir: str) -> DataFrame:
     days = market_days(spark, data_dir).select(*DAY_KEY, "close", *anomalies.FEATURES)
@@ -67,7 +62,7 @@ def _mart(days: DataFrame) -> DataFrame:
 def market_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset-day's isolation score, with the most unusual one percent flagged."""
     days = _flagged_days(spark, data_dir).fillna(0, list(anomalies.FEATURES))
-    return days.select(*DAY_KEY, *anomalies.FEATURES, "anomaly_score", FLAG)
+    return days.select(*DAY_KEY, *anomalies.FEATURES, "anomaly_score", ANOMALY_FLAG)
 
 
 def sentiment_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,50 +111,31 @@ def fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's return, volatility and price on flagged days, and on its other days."""
-    mart = _mart(_flagged_days(spark, data_dir))
-    return cube.cube_query(mart, IMPACT_MEASURES, [FLAG, "symbol"])
+    return cube_views.ml_anomaly_impact(_mart(_flagged_days(spark, data_dir)))
 
 
 def ml_anomaly_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of flagged days by asset and quarter of the year."""
-    mart = _mart(_flagged_days(spark, data_dir))
-    return cube.cube_query(mart, IMPACT_MEASURES, [FLAG, "symbol", "quarter"])
+    return cube_views.ml_anomaly_by_quarter(_mart(_flagged_days(spark, data_dir)))
 
 
 def anomaly_return_matrix(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] = MAJOR_SYMBOLS
 ) -> DataFrame:
     """Some assets side by side on flagged and ordinary days, from one model of all symbols."""
-    mart = _mart(_flagged_days(spark, data_dir)).where(F.col("symbol").isin(*symbols))
-    levels, means = [FLAG, "symbol"], ["avg_daily_return", "avg_volatility_7d"]
-    quarters = cube.cube_query(mart, ["avg_daily_return"], [*levels, "quarter"])
-    unweighted = quarters.groupBy(levels).agg(
-        F.expr("avg(avg_daily_return) AS mean_of_quarter_returns")
-    )
-    figures = cube.cube_query(mart, means, levels).join(unweighted, levels)
-    cells = cube.stack_measures(figures, [*means, "mean_of_quarter_returns"])
-    return cube.pivot(cells, ["measure", FLAG], "symbol", symbols, F.max("value"))
+    return cube_views.anomaly_return_matrix(_mart(_flagged_days(spark, data_dir)), symbols)
 
 
 def prediction_vs_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band predicted for tomorrow crossed with today's, per asset."""
-    return cube.cube_query(
-        _mart(_predicted_days(spark, data_dir)),
-        ["avg_daily_return", "avg_volatility_7d", "avg_fng_value", "days"],
-        [PREDICTION, "fng_label", "symbol"],
-    )
+    return cube_views.prediction_vs_label(_mart(_predicted_days(spark, data_dir)))
 
 
 def prediction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models in one cube: by predicted band, today's band, flag, asset and quarter."""
-    mart = _mart(_with_both_models(_feature_days(spark, data_dir)))
-    levels = [PREDICTION, "fng_label", FLAG, "symbol", "quarter"]
-    return cube.cube_query(mart, IMPACT_MEASURES, levels)
+    return cube_views.prediction_impact(_mart(_with_both_models(_feature_days(spark, data_dir))))
 
 
 def prediction_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return by predicted band and today's band, with every asset weighing the same."""
-    cells = prediction_vs_label(spark, data_dir).where("avg_daily_return IS NOT NULL")
-    labelled = cells.withColumn("predicted_label", display_label(PREDICTION))
-    today = [band.fng_label for band in BANDS]
-    return cube.pivot(labelled, ["predicted_label"], "fng_label", today, F.avg("avg_daily_return"))
+    return cube_views.prediction_return_matrix(_mart(_predicted_days(spark, data_dir)))

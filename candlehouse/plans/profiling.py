@@ -32,7 +32,7 @@ def describe_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's histograms of return, in 60 bins, and of RSI, in 40."""
-    return profiling.histograms(market_days(spark, data_dir), {"daily_return": 60, "rsi_14": 40})
+    return profiling.histograms(market_days(spark, data_dir))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

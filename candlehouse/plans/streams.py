@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse import catalog
+from candlehouse.jobs.history import read_bars
 from candlehouse.operators.charts import REQUEST_KEY
 from candlehouse.operators.sentiment import current_scores
 from candlehouse.schemas import BAR_KEY, BAR_VALUES
@@ -19,7 +20,7 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     job = partial(live_tables.ingest_payloads, warehouse)
     replay(read_input(spark, data_dir, "chart_payloads"), REQUEST_KEY, job)
-    return warehouse.table(catalog.BAR_HISTORY).read().select(*BAR_KEY, "run_ts", *BAR_VALUES)
+    return read_bars(warehouse).select(*BAR_KEY, "run_ts", *BAR_VALUES)
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ SKIPPED_SCORES = columns(run_ts=TEXT, position=INT, record=TEXT, reason=TEXT)
 FAILED_SYMBOLS = columns(run_ts=TEXT, symbol=TEXT, reason=TEXT)
 MALFORMED_LINES = columns(folder=TEXT, source_file=TEXT, status=TEXT, bad_line=TEXT)
 
-# Unrounded history, from which indicators are recomputed.
-BAR_HISTORY = columns(STAGED_BARS, date=DATE)
+# Unrounded history, from which indicators are recomputed. Deliveries are numbered as they arrive.
+BAR_HISTORY = columns(STAGED_BARS, date=DATE, delivery=LONG)
+SCORE_HISTORY = columns(STAGED_SCORES, delivery=LONG)
 DAILY_BARS = columns(symbol=TEXT, date=DATE, **dict.fromkeys(OHLCV, DOUBLE), bars=LONG)
 DAY_HISTORY = columns(
     DAILY_BARS,
@@ -120,6 +121,7 @@ FACT_DAILY_WITHOUT_MODELS = columns(
     is_volume_anomaly=BOOL,
 )
 MODEL_COLUMNS = columns(is_market_anomaly_ml=BOOL, predicted_fng_label_tomorrow=TEXT)
+ANOMALY_FLAG, PREDICTION = MODEL_COLUMNS.names
 FACT_DAILY = columns(FACT_DAILY_WITHOUT_MODELS, MODEL_COLUMNS)
 
 # The audit trail. Rows taken over from an older trail leave the last three columns null.

@@ -5,6 +5,7 @@ ordinary Spark write of the affected partitions into a new folder, followed by a
 table's pointer. Nothing is deleted: a DataFrame that was read earlier keeps its contents.
 """
 
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -98,12 +99,19 @@ class Table:
         """The partitions that hold rows."""
         return self._current().partitions()
 
+    def writes(self) -> Counter[Partition]:
+        """How many separate writes each partition's rows come from."""
+        current = self._current()
+        return Counter(map(current.partition, current.folders))
+
+    def sizes_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of these rows belong in each partition: at most one entry per month or run."""
+        located = rows.groupBy(*map(F.expr, self._current().layout.values()))
+        return {tuple(partition): size for *partition, size in located.count().collect()}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that these rows belong in: at most one per month or run."""
-        layout = self._current().layout
-        if not layout:
-            return {()}
-        return {tuple(row) for row in rows.selectExpr(*layout.values()).distinct().collect()}
+        """The partitions that these rows belong in."""
+        return set(self.sizes_of(rows)) if self._current().layout else {()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""

@@ -1,33 +1,17 @@
 """Where a warehouse keeps what, under one root folder."""
 
-import logging
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlehouse import schemas
-from candlehouse.catalog import BAR_HISTORY, DIM_ASSET, FACT_HOURLY, STAR, TableSpec
-from candlehouse.operators.facts import hourly_fact
-from candlehouse.operators.rows import conform
-from candlehouse.session import run_together
+from candlehouse.catalog import TableSpec
 from candlehouse.sources.files import list_names
 from candlehouse.sources.scratch import scratch_folder
-from candlehouse.sources.snapshots import NoSnapshotError, RunSnapshots, StarSnapshots
+from candlehouse.sources.snapshots import RunSnapshots, StarSnapshots
 from candlehouse.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
-
-class StarReading(NamedTuple):
-    """Star tables by name, and whether they came from the 'warehouse' or a 'snapshot'."""
-
-    tables: dict[str, DataFrame]
-    source: str
-
 
 class Warehouse:
     """The archive, quarantine, staged files, snapshots, tables and model of one warehouse."""
@@ -77,31 +61,6 @@ class Warehouse:
         """Every stored table by name."""
         return {table.spec.name: table.read() for table in self.stored_tables()}
 
-    def read_newest_snapshot(self) -> dict[str, DataFrame]:
-        """The newest snapshot. An incremental one gets its whole hourly fact from the history."""
-        star = self.snapshots.read()
-        if self.snapshots.is_incremental():
-            bars = self.table(BAR_HISTORY).read()
-            star[FACT_HOURLY.name] = hourly_fact(bars, star[DIM_ASSET.name])
-        return star
-
-    def read_star(self, specs: Sequence[TableSpec] = STAR) -> StarReading:
-        """Read star tables. If any of them can't be read, all come from the newest snapshot.
-
-        The two sources are never mixed, since their keys might not belong together. Counting rows
-        opens every file's footer, which finds missing and cut-off files without reading data.
-        """
-        try:
-            tables = {spec.name: self.read(spec.name) for spec in specs}
-            run_together(self.spark, *(rows.count for rows in tables.values()))
-            return StarReading(tables, "warehouse")
-        except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
-            log.warning("falling back on the newest snapshot: %s", error)
-        snapshot = self.read_newest_snapshot()
-        if lacking := [spec.name for spec in specs if spec.name not in snapshot]:
-            raise NoSnapshotError(f"the newest snapshot lacks {lacking}")
-        return StarReading({s.name: conform(snapshot[s.name], s.schema) for s in specs}, "snapshot")
-
     def _named(self, name: str) -> Table:
         """A stored table knows its own schema and layout, so reading needs only its name."""
         return self.table(TableSpec(name, StructType()))

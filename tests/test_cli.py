@@ -56,6 +56,7 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
         (["transform", "r3", data, warehouse], 1),
         (["sql", last_day, warehouse, f"--output={tmp_path}/answer"], 0),
         (["profile", warehouse, f"--output={tmp_path}/profile"], 0),
+        (["report", "trend_for_asset", '--parameters={"symbol": "A"}', warehouse], 0),
         (["superseded", warehouse], 0),
         (["query", "star.dim_asset", data], 0),
     ]

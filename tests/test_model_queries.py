@@ -8,9 +8,10 @@ from candlehouse.plans.cube_sql import CUBE_MART, IS_MAJOR, per_major_symbol
 from candlehouse.plans.indicators_sql import MARKET_DAYS
 from candlehouse.plans.models_sql import SENTIMENT_TRAINING_SET
 from candlehouse.plans.star_sql import DATE_KEY, LOAD_STAR
+from candlehouse.schemas import ANOMALY_FLAG as FLAG
+from candlehouse.schemas import PREDICTION
 from tests.helpers import assert_matches_sql, rows_of, sql_database
 
-FLAG, PREDICTION = models.FLAG, models.PREDICTION
 MEANS = "avg(daily_return) AS avg_daily_return, avg(volatility_7d) AS avg_volatility_7d"
 IMPACT = f"{MEANS}, avg(close) AS avg_close, count(*) AS days FROM mart GROUP BY ALL"
 BY_QUARTER = f"SELECT {FLAG}, symbol, quarter, {IMPACT}"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlehouse import catalog, schemas
+from candlehouse.jobs.history import read_bars
 from candlehouse.sources.tables import Table
 from candlehouse.streaming import live_tables
 from candlehouse.streaming.inbox import follow
@@ -37,7 +38,7 @@ def test_an_older_run_that_arrives_later_overwrites_nothing(spark, warehouse, de
     deliver(job, newer)
     deliver(job, newer.union(documents("r1", chart([at(0), at(40)], open=[1, 1], close=[1, 1]))))
 
-    assert rows_of(warehouse.read(catalog.BAR_HISTORY.name), "date", "run_ts", "open", "close") == [
+    assert rows_of(read_bars(warehouse), "date", "run_ts", "open", "close") == [
         (day(0), "r2", None, 2),
         (day(40), "r1", 1, 1),
     ]
