@@ -10,6 +10,29 @@ def finite(value: str) -> Column:
     return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
 
 
+def or_zero(value: str) -> Column:
+    """The value as a double that a model can take: 0 where it is null or not finite."""
+    return F.coalesce(finite(f"double({value})"), F.lit(0.0))
+
+
+def steady_sum(value: str) -> Column:
+    """Aggregate: a sum of doubles that doesn't depend on the order in which they are added.
+
+    A plain sum differs in its last bit with the way rows fall into partitions. Here each value is
+    cut into its whole part, its next 32 bits and the rest. Those add up without rounding for values
+    of at least 1e-6 and totals below 9e15; beyond that, this is as good as a plain sum.
+    """
+    fraction = f"({value} - rint({value}))"
+    leading = f"rint({fraction} * {2**32}D) * {2**-32!r}D"
+    return F.expr(f"sum(rint({value})) + (sum({leading}) + sum({fraction} - {leading}))")
+
+
+def chosen_at_random(share: float, *hashed: str | int) -> Column:
+    """A condition that holds for this share of rows, and for the same rows on every run."""
+    draw = f"shiftrightunsigned(xxhash64({', '.join(map(str, hashed))}), 11)"
+    return F.expr(f"{draw} < {int(share * 2**53)}")
+
+
 def to_decimal(double: str, kind: DecimalType) -> Column:
     """A double rounded from its shortest decimal form, ties away from zero; null if it doesn't fit.
 

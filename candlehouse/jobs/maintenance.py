@@ -1,7 +1,5 @@
 """One-off migrations and rewrites of the stored facts."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +40,6 @@ def cluster_hourly(warehouse: Warehouse, hourly: DataFrame) -> None:
     warehouse.table(FACT_HOURLY).replace(clustered, layout=UNPARTITIONED, arranged=True)
 
 
-def read_hourly(
-    warehouse: Warehouse, first_key: int, last_key: int, asset_keys: Collection[int] | None = None
-) -> DataFrame:
-    """The hourly facts of an inclusive range of days, optionally of some assets only."""
-    rows = warehouse.table(FACT_HOURLY).read_days(first_key, last_key)
-    return rows if asset_keys is None else rows.where(F.col("asset_key").isin(list(asset_keys)))
-
-
 def merge_hourly(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert bars into the hourly fact; return it with the ``action`` that each row saw.
 

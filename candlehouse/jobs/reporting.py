@@ -6,9 +6,10 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from candlehouse.catalog import DIMENSIONS, FACT_DAILY
-from candlehouse.jobs.star_access import read_star
+from candlehouse.catalog import DIM_ASSET, DIMENSIONS, FACT_DAILY
+from candlehouse.jobs.star_access import read_hourly, read_star
 from candlehouse.jobs.summaries import read_summary
 from candlehouse.operators import cube, cube_views, profiling, reports
 from candlehouse.operators.facts import denormalize
@@ -16,6 +17,8 @@ from candlehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Report = Callable[..., DataFrame]
+
 
 def stored_days(warehouse: Warehouse) -> DataFrame:
     """The stored daily fact with all its attributes; from the newest snapshot if need be."""
@@ -34,7 +37,22 @@ def unrounded_days(warehouse: Warehouse) -> DataFrame:
     return denormalize(warehouse.snapshots.read())
 
 
-_BY_INPUT: dict[Callable[[Warehouse], DataFrame], tuple[Callable[..., DataFrame], ...]] = {
+def hourly_totals(warehouse: Warehouse, first_key: int = 0, last_key: int = 99991231) -> DataFrame:
+    """The count and mean close of the hourly facts in a range of days, by default of all."""
+    hourly = read_hourly(warehouse, first_key, last_key)
+    return reports.hourly_totals(hourly, {"range": F.lit(True)}).drop("scope")
+
+
+def asset_daily_profile(
+    warehouse: Warehouse, symbol: str, first_key: int, last_key: int
+) -> DataFrame:
+    """One asset's mean hourly close and total volume on each day of a range."""
+    chosen = reports.of_symbol(warehouse.read(DIM_ASSET.name), symbol)
+    return reports.daily_profile(read_hourly(warehouse, first_key, last_key).where(chosen))
+
+
+# The other reports are operators, listed under the function that reads their input.
+_BY_INPUT: dict[Callable[[Warehouse], DataFrame], tuple[Report, ...]] = {
     stored_days: (
         reports.monthly_volatility,
         reports.sentiment_vs_return,
@@ -81,10 +99,19 @@ _BY_INPUT: dict[Callable[[Warehouse], DataFrame], tuple[Callable[..., DataFrame]
         profiling.correlation_matrix,
     ),
 }
-REPORTS = {report.__name__: (read, report) for read, group in _BY_INPUT.items() for report in group}
+
+
+def _bound(read: Callable[[Warehouse], DataFrame], operator: Report) -> Report:
+    return lambda warehouse, **parameters: operator(read(warehouse), **parameters)
+
+
+REPORTS: dict[str, Report] = {
+    "hourly_totals": hourly_totals,
+    "asset_daily_profile": asset_daily_profile,
+    **{op.__name__: _bound(read, op) for read, operators in _BY_INPUT.items() for op in operators},
+}
 
 
 def run_report(warehouse: Warehouse, name: str, /, **parameters: Any) -> DataFrame:
-    """One of the ``REPORTS`` by name, with whatever further parameters its operator takes."""
-    read, report = REPORTS[name]
-    return report(read(warehouse), **parameters)
+    """One of the ``REPORTS`` by name, with whatever further parameters it takes."""
+    return REPORTS[name](warehouse, **parameters)

@@ -81,7 +81,7 @@ def rebuild_star(
     writer = _StarWriter(warehouse)
 
     def days_via_hourly_fact() -> DataFrame:
-        # Rolling up the written fact means that bars, by far the largest table, are shuffled once.
+        # The written fact doubles as a checkpoint, so versions are resolved only once.
         assets = writer.write_assets(listed, usable_bars(staged_bars))
         facts = writer.write_hourly(current_bars(staged_bars), assets)
         days = daily_bars(facts.withColumn("date", utc_date("datetime_utc")), "asset_key")

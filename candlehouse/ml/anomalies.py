@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.functions.numbers import chosen_at_random, or_zero
 from candlehouse.schemas import ANOMALY_FLAG, DAY_KEY
 from candlehouse.sources.scratch import materialize
 
@@ -22,7 +24,7 @@ FEATURES = ("daily_return", "volatility_7d", "rsi_14", "volume_zscore")
 # cut is an exact percentile at any row count, and the same on every run.
 SCORE_PLACES = 6
 
-_TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, path array<double>"
+_TREE_SCHEMA = "tree long, feature array<int>, threshold array<double>, path array<double>"
 
 
 def expected_path(rows: int) -> float:
@@ -70,19 +72,17 @@ class IsolationForest:
 
 
 def _filled(features: Sequence[str]) -> list[Column]:
-    return [F.expr(f"coalesce(double({name}), 0) AS {name}") for name in features]
+    return [or_zero(name).alias(name) for name in features]
 
 
-def _tree_grower(
-    features: Sequence[str], size: int, seed: int
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _tree_grower(features: Sequence[str], size: int, seed: int) -> Callable[[pa.Table], pa.Table]:
     """The task that grows one tree, level by level, from the first ``size`` of its candidates."""
     depth = math.ceil(math.log2(size))
     unfinished_path = np.array([expected_path(rows) for rows in range(size + 1)])
 
-    def grow(candidates: pd.DataFrame) -> pd.DataFrame:
-        tree = int(candidates["tree"].iloc[0])
-        points = candidates.nsmallest(size, "draw")[list(features)].to_numpy()
+    def grow(candidates: pa.Table) -> pa.Table:
+        tree, sample = candidates["tree"][0].as_py(), candidates.sort_by("draw").slice(0, size)
+        points = np.column_stack([sample[name].to_numpy() for name in features])
         random = np.random.default_rng([seed, tree])
         feature, threshold = np.zeros(2**depth, dtype=np.int32), np.full(2**depth, np.inf)
         # Each point's position within the current level, and the splits above each position.
@@ -92,6 +92,7 @@ def _tree_grower(
             high = -low
             np.minimum.at(low, place, points)
             np.maximum.at(high, place, points)
+            # Each node cuts a random feature that varies in it, at a random point of its range.
             varies = high > low
             nodes = np.flatnonzero(varies.any(axis=1))
             chosen = np.argmax(varies[nodes] * (1 + random.random((len(nodes), len(features)))), 1)
@@ -103,16 +104,11 @@ def _tree_grower(
             splits = np.repeat(splits + varies.any(axis=1), 2)
         path = splits + unfinished_path[np.bincount(place, minlength=2**depth)]
         grown = {"tree": tree, "feature": feature, "threshold": threshold, "path": path}
-        return pd.DataFrame([grown])
+        return pa.Table.from_pylist([grown])
 
     return grow
 
 
-def _chance(share: float, *hashed: str | int) -> str:
-    """A condition that holds for this share of rows, and for the same rows on every run."""
-    return f"shiftrightunsigned(xxhash64({', '.join(map(str, hashed))}), 11) < {int(share * 2**53)}"
-
-
 def fit_forest(
     rows: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -132,16 +128,16 @@ def fit_forest(
         return None
     size, offered = min(sample_size, count), 2 * sample_size + 64
     pooled = min(count, offered * trees)
-    pool = rows.where(_chance(pooled / count, seed, *keys)).select(
+    pool = rows.where(chosen_at_random(pooled / count, seed, *keys)).select(
         F.xxhash64(*keys).alias("identity"), *_filled(features)
     )
     candidates = (
         pool.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
-        .where(_chance(min(1, offered / pooled), seed, "tree", "identity"))
+        .where(chosen_at_random(min(1, offered / pooled), seed, "tree", "identity"))
         .withColumn("draw", F.expr(f"xxhash64(identity, tree, {seed})"))
     )
     grow = _tree_grower(features, size, seed)
-    grown = sorted(candidates.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect())
+    grown = sorted(candidates.groupBy("tree").applyInArrow(grow, _TREE_SCHEMA).collect())
     _, feature, threshold, path = map(np.array, zip(*grown))
     return IsolationForest(features, feature, threshold, path, size)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.functions.labels import BAND_NAMES, band_attribute
+from candlehouse.functions.numbers import chosen_at_random, or_zero
 from candlehouse.functions.windows import IN_DATE_ORDER
 from candlehouse.schemas import DATE, DAY_KEY, DOUBLE, LONG, PREDICTION, columns
 from candlehouse.session import literal_rows
@@ -51,14 +52,12 @@ def training_examples(days: DataFrame) -> DataFrame:
 
 def with_holdout(examples: DataFrame, share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``is_test`` for a random share of rows. A row's side depends only on its key."""
-    draw = f"shiftrightunsigned(xxhash64(symbol, date, {seed}), 11)"
-    return examples.withColumn("is_test", F.expr(f"{draw} < {int(share * 2**53)}"))
+    return examples.withColumn("is_test", chosen_at_random(share, *DAY_KEY, seed))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     """Training and scoring both see a missing feature as 0."""
-    filled = ", ".join(f"coalesce(double({name}), 0)" for name in FEATURES)
-    return rows.withColumn("_features", array_to_vector(F.expr(f"array({filled})")))
+    return rows.withColumn("_features", array_to_vector(F.array(*map(or_zero, FEATURES))))
 
 
 def fit_classifier(

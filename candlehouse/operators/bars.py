@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.dates import utc_date
-from candlehouse.functions.numbers import finite
+from candlehouse.functions.numbers import finite, steady_sum
 from candlehouse.operators.rows import keep_first
 from candlehouse.schemas import BAR_KEY, BAR_VALUES, OHLCV
 
@@ -35,14 +35,15 @@ def current_bars(staged: DataFrame) -> DataFrame:
 def daily_bars(bars: DataFrame, series: str = "symbol") -> DataFrame:
     """Roll bars up to one row per ``series`` and date; ``bars`` counts them.
 
-    The open and the close are each the day's earliest or latest value that is present. Every
-    aggregate combines before the shuffle, so a day of any density costs one row per map task.
+    The open and the close are each the day's earliest or latest value that is present. Days with
+    the same volumes get the very same total, or a z-score would take the noise for an anomaly.
+    Every aggregate combines before the shuffle, so a day of any density costs one row per map task.
     """
     return bars.groupBy(series, "date").agg(
         F.expr("min_by(open, IF(open IS NULL, NULL, datetime_utc)) AS open"),
         F.expr("max(high) AS high"),
         F.expr("min(low) AS low"),
         F.expr("max_by(close, IF(close IS NULL, NULL, datetime_utc)) AS close"),
-        F.expr("coalesce(sum(volume), 0) AS volume"),
+        F.coalesce(steady_sum("volume"), F.lit(0.0)).alias("volume"),
         F.expr("count(*) AS bars"),
     )

@@ -74,13 +74,13 @@ def keep_assigned_keys(listed: DataFrame, stored: DataFrame) -> DataFrame:
     The list supplies names and categories. A newly listed symbol whose key is already taken is
     left without one, for ``asset_dimension`` to append.
     """
-    assigned = stored.selectExpr("symbol", "asset_key AS assigned_key")
-    taken = stored.selectExpr("asset_key", "true AS taken")
-    relisted = (
-        _one_per_symbol(listed)
-        .join(assigned, "symbol", "left")
-        .join(taken, "asset_key", "left")
-        .withColumn("asset_key", F.expr("coalesce(assigned_key, IF(taken, NULL, asset_key))"))
+    entries = stored.withColumn("stored", F.lit(True)).unionByName(
+        listed.withColumn("stored", F.lit(False))
+    )
+    is_taken = "bool_or(stored) OVER (PARTITION BY asset_key)"
+    claims = entries.withColumn("claim", F.expr(f"IF(stored OR NOT {is_taken}, asset_key, NULL)"))
+    return claims.groupBy("symbol").agg(
+        F.expr("coalesce(min(claim) FILTER (WHERE stored), min(claim)) AS asset_key"),
+        F.expr("min_by(name, struct(stored, asset_key)) AS name"),
+        F.expr("min_by(category, struct(stored, asset_key)) AS category"),
     )
-    unlisted = stored.join(listed, "symbol", "left_anti")
-    return relisted.select(schemas.DIM_ASSET.names).unionByName(unlisted)

@@ -19,6 +19,12 @@ def between_days(first_key: int, last_key: int) -> Column:
     return F.col("date_key").between(first_key, last_key)
 
 
+def of_symbol(assets: DataFrame, symbol: str) -> Column:
+    """The condition that ``asset_key`` is a symbol's. Unlike a join, it is pushed into the scan."""
+    key = assets.where(F.col("symbol") == symbol).agg(F.min("asset_key"))
+    return F.col("asset_key") == key.scalar()
+
+
 def _calendar_month() -> list[Column]:
     return [F.expr("int(year) AS year"), F.expr("int(month) AS month")]
 

@@ -43,7 +43,7 @@ def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of ``schema``. Those they lack are null."""
     absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    return cast_to(rows.withColumns(absent) if absent else rows, schema).select(schema.names)
+    return cast_to(rows.withColumns(absent) if absent else rows, schema).selectExpr(*schema.names)
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

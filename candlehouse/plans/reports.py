@@ -133,7 +133,5 @@ def asset_daily_profile(
 ) -> DataFrame:
     """One asset's mean hourly close and total volume on each day of a range."""
     hourly, listed = read_inputs(spark, data_dir, "stored_hourly_facts", "asset_list")
-    # As a scalar the key is pushed into the scan, which a join would not be.
-    asset_key = listed.where(F.col("symbol") == symbol).agg(F.min("asset_key")).scalar()
-    chosen = (F.col("asset_key") == asset_key) & reports.between_days(first_key, last_key)
+    chosen = reports.of_symbol(listed, symbol) & reports.between_days(first_key, last_key)
     return reports.daily_profile(hourly.where(chosen)).orderBy("date_key")

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A daily run compiles several hundred classes, and the next run needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for each column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

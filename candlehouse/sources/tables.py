@@ -177,7 +177,7 @@ class Table:
             batch = batch.drop(self.spec.surrogate)
         batch = cast_to(batch, current.schema)
         if not checked:
-            require_unique_keys(batch, self.spec)
+            _require_unique_keys(batch, self.spec)
         if not current.folders:
             self._add(current, batch, marks)
             return
@@ -236,7 +236,7 @@ class Table:
             basePath=self._data,
             **_OPTIONS[self._format],
         )
-        return rows.select(schema.names)
+        return rows.selectExpr(*schema.names)
 
     def _changes(self, current: _Revision, batch: DataFrame) -> tuple[set[Partition], DataFrame]:
         """The batch's partitions and rows, less the partitions that it merely repeats in full."""
@@ -283,7 +283,7 @@ def _located(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in layout.items()})
 
 
-def require_unique_keys(rows: DataFrame, spec: TableSpec) -> None:
+def _require_unique_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``KeyViolationError``, naming an example, if a key is repeated or holds a null."""
     missing = " OR ".join(f"{name} IS NULL" for name in spec.keys)
     example = rows.groupBy(*spec.keys).count().where(f"count > 1 OR {missing}").first()

@@ -1,6 +1,6 @@
 """Choosing each bar's current version, and rolling bars up to days."""
 
-from math import inf, nan
+from math import fsum, inf, nan
 
 from candlehouse.operators.bars import current_bars, daily_bars
 from candlehouse.schemas import OHLCV
@@ -53,3 +53,14 @@ def test_days_end_at_utc_midnight_and_missing_volume_sums_to_zero(spark):
         (day(0), 0),
         (day(1), 0),
     ]
+
+
+def test_equal_days_have_equal_volumes_however_their_bars_are_partitioned(spark):
+    volumes = [0.1, 1234.567, 1e-5, 3e9, 0.3] * 4
+    records = (
+        {"datetime_utc": at(offset, hour), "volume": volume}
+        for offset in range(60)
+        for hour, volume in enumerate(volumes)
+    )
+    bars = current_bars(staged_bars(spark, *records)).repartition(7, "datetime_utc")
+    assert set(rows_of(daily_bars(bars), "volume")) == {(fsum(volumes),)}

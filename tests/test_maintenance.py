@@ -10,6 +10,7 @@ import pytest
 
 from candlehouse import catalog, schemas
 from candlehouse.jobs import maintenance
+from candlehouse.jobs.star_access import read_hourly
 from tests.helpers import at, executed_plan, frame, rows_of
 
 HOURLY = catalog.FACT_HOURLY.name
@@ -29,7 +30,7 @@ def test_any_year_gets_a_partition_and_range_reads_touch_only_theirs(spark, ware
 
     assert rows_of(warehouse.read(HOURLY)) == rows_of(old)
     assert warehouse.table(catalog.FACT_HOURLY).partitions() == {(1999,), (2025,), (2038,)}
-    first_half = maintenance.read_hourly(warehouse, 20250101, 20250630)
+    first_half = read_hourly(warehouse, 20250101, 20250630)
     assert rows_of(first_half, "fact_key") == [(1,), (2,)]
     assert all("/year=2025/" in file for file in first_half.inputFiles())
 
@@ -37,7 +38,7 @@ def test_any_year_gets_a_partition_and_range_reads_touch_only_theirs(spark, ware
 def test_range_reads_skip_months_too(spark, warehouse):
     old = frame(spark, schemas.FACT_HOURLY, [fact(n, 20 * n - 50) for n in range(7)])
     maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR_AND_MONTH)
-    winter = maintenance.read_hourly(warehouse, 20241222, 20250131)
+    winter = read_hourly(warehouse, 20241222, 20250131)
     assert rows_of(winter, "date_key") == [(20241222,), (20250111,), (20250131,)]
     assert len(winter.inputFiles()) == 2
 
@@ -59,7 +60,7 @@ def test_clustered_files_are_sorted_disjoint_and_split_a_hot_asset(spark, wareho
     assert rows_of(clustered) == rows_of(old)
 
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = executed_plan(maintenance.read_hourly(warehouse, 20250101, 20250131, [3, 5]))
+    plan = executed_plan(read_hourly(warehouse, 20250101, 20250131, [3, 5]))
     assert "In(asset_key, [3,5])" in plan and "LessThanOrEqual(date_key,20250131)" in plan
 
 

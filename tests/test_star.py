@@ -12,7 +12,7 @@ from candlehouse.functions.labels import trend_key
 from candlehouse.functions.numbers import to_decimal
 from candlehouse.operators import dimensions
 from candlehouse.operators.bars import current_bars
-from candlehouse.operators.constraints import constraint_violations
+from candlehouse.operators.constraints import Checked, constraint_violations
 from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import cast_to, number_rows
 from tests.helpers import asset_list, at, day, frame, rows_of, staged_bars
@@ -114,7 +114,8 @@ def test_a_fact_row_counts_once_per_rule(spark):
         {"asset_key": 9, "date_key": 9, "sentiment_key": 9},
         {"asset_key": None, "date_key": 1},
     ]
-    found = constraint_violations(frame(spark, schema, records), catalog.FACT_DAILY, star)
+    facts = Checked("facts", frame(spark, schema, records), catalog.FACT_DAILY)
+    found = constraint_violations([facts], star)
     assert dict(rows_of(found, "rule", "violations")) == {
         "unique": 2,
         "not_null": 1,
@@ -125,5 +126,7 @@ def test_a_fact_row_counts_once_per_rule(spark):
 
 
 def test_lengths_count_code_points(spark):
-    found = constraint_violations(asset_list(spark, "😀" * 20, "x" * 21), catalog.DIM_ASSET, {})
+    assets = Checked("dim_asset", asset_list(spark, "😀" * 20, "x" * 21), catalog.DIM_ASSET)
+    found = constraint_violations([assets, Checked("none", asset_list(spark), assets.spec)], {})
+    assert found.count() == 10
     assert rows_of(found.where("violations > 0")) == [("dim_asset", "length", 1)]
