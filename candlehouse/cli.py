@@ -2,21 +2,26 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlehouse.jobs import extract, load, profile, summaries, train, transform, validate
+from candlehouse import catalog, schemas
+from candlehouse.jobs import extract, load, maintenance, summaries, train, transform, validate
 from candlehouse.jobs.backfill import backfill
 from candlehouse.jobs.daily_run import DailyRun
+from candlehouse.jobs.profile import profile_snapshot
 from candlehouse.jobs.reporting import REPORTS, run_report
 from candlehouse.session import build_session
 from candlehouse.sources.inputs import read_input, read_inputs
-from candlehouse.sources.snapshots import NoSnapshotError, runs_in
+from candlehouse.sources.snapshots import runs_in
 from candlehouse.sources.tables import KeyViolationError
 from candlehouse.sources.warehouse import Warehouse, register_views
+from candlehouse.streaming import live_tables
+from candlehouse.streaming.inbox import follow
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +89,37 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the statistical profiles of the newest snapshot."""
-    return profile.profile_snapshot(Warehouse(spark, args.warehouse))
+    return profile_snapshot(Warehouse(spark, args.warehouse))
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Change the hourly fact's layout, or give an old daily fact its model columns."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.migration == "model-columns":
+        print("added", maintenance.add_model_columns(warehouse))
+        return
+    if args.old_facts:
+        hourly = spark.read.schema(schemas.FACT_HOURLY).parquet(args.old_facts)
+    else:
+        hourly = warehouse.read(catalog.FACT_HOURLY.name)
+    if args.migration == "partition-hourly":
+        maintenance.partition_hourly(warehouse, hourly)
+    else:
+        maintenance.cluster_hourly(warehouse, hourly)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    warehouse = Warehouse(spark, args.warehouse)
+    scores = warehouse.table(catalog.SCORE_HISTORY).read()
+    daily_bars = partial(live_tables.maintain_daily_bars, scores=scores)
+    job, schema = {
+        "payloads": (live_tables.ingest_payloads, schemas.CHART_PAYLOADS),
+        "daily-bars": (daily_bars, schemas.STAGED_BARS),
+        "alerts": (live_tables.maintain_alerts, schemas.STAGED_BARS),
+        "quality": (live_tables.monitor_quality, schemas.STAGED_BARS),
+    }[args.stream]
+    job(warehouse, follow(spark, args.inbox, schema), every=args.every).awaitTermination()
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
@@ -107,8 +142,15 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a data folder."""
-    module, _, function = args.name.partition(".")
-    return getattr(import_module(f"candlehouse.plans.{module}"), function)(spark, args.data)
+    return args.query(spark, args.data)
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"candlehouse.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ArgumentTypeError(f"candlehouse.plans has no query {name}") from error
 
 
 _ARGUMENTS = {
@@ -118,11 +160,16 @@ _ARGUMENTS = {
     "--run": {"help": "a run stamp, such as 20260705T020000"},
     "--symbols": {"nargs": "+", "help": "extract only these symbols"},
     "--summary": {"choices": list(summaries.SUMMARIES)},
+    "--old-facts": {"help": "Parquet hourly facts that are to replace the warehouse's own"},
+    "--inbox": {"required": True, "help": "the folder in which documents or staged bars arrive"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes', once caught up"},
     "--parameters": {"type": json.loads, "default": {}, "help": "the report's, as a JSON object"},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "run": {"help": "a run stamp, such as 20260705T020000"},
     "statement": {"help": "a query in Spark SQL"},
-    "name": {"help": "a module and function of candlehouse.plans: reports.monthly_volatility"},
+    "query": {"type": _named_query, "help": "a module and name: reports.monthly_volatility"},
+    "migration": {"choices": ["partition-hourly", "cluster-hourly", "model-columns"]},
+    "stream": {"choices": ["payloads", "daily-bars", "alerts", "quality"]},
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "run": (_run, ("--warehouse", "--data", "--run")),
@@ -134,10 +181,12 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "refresh": (_refresh, ("--warehouse", "--summary")),
     "train": (_train, ("--warehouse",)),
     "profile": (_profile, ("--warehouse", "--output")),
+    "migrate": (_migrate, ("migration", "--warehouse", "--old-facts")),
+    "stream": (_stream, ("stream", "--warehouse", "--inbox", "--every")),
     "superseded": (_superseded, ("--warehouse",)),
     "report": (_report, ("report", "--warehouse", "--parameters", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
-    "query": (_query, ("name", "--data", "--output")),
+    "query": (_query, ("query", "--data", "--output")),
 }
 
 
@@ -159,7 +208,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("candlehouse").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (validate.DataQualityError, KeyViolationError, NoSnapshotError) as error:
+    except (validate.DataQualityError, KeyViolationError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if not isinstance(result, DataFrame):

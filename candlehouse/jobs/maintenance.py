@@ -13,19 +13,20 @@ from candlehouse.sources.warehouse import Warehouse
 CLUSTER_ORDER = ("asset_key", "date_key", "datetime_utc")
 
 
-def collapse_repeats(hourly: DataFrame) -> DataFrame:
-    """Of bars that older loads stored more than once, keep the one loaded last."""
-    return keep_first(hourly, FACT_HOURLY.keys, "fact_key DESC")
-
-
-def partition_hourly(warehouse: Warehouse, hourly: DataFrame, layout: Layout = BY_YEAR) -> None:
+def partition_hourly(
+    warehouse: Warehouse, hourly: DataFrame, layout: Layout = BY_YEAR, *, collapse: bool = False
+) -> None:
     """Make these rows, unchanged, the hourly fact, partitioned by the year of their ``date_key``.
 
+    ``collapse`` keeps only the last loaded copy of bars that older loads stored more than once.
+
     If some ``date_key`` names another month than the bar's time, a later load couldn't find that
     bar by its month. The table is then marked, and upserts search all of it.
     """
     dated = hourly.withColumn("_day", utc_date("datetime_utc")).withColumn("_key", date_key("_day"))
     misfiled = not dated.where("_key DIV 100 != date_key DIV 100").isEmpty()
+    if collapse:
+        hourly = keep_first(hourly, FACT_HOURLY.keys, "fact_key DESC")
     warehouse.table(FACT_HOURLY).replace(hourly, layout=layout, marks={"misfiled": misfiled})
 
 

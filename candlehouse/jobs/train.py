@@ -38,7 +38,7 @@ def train_from_snapshot(warehouse: Warehouse) -> Training:
     days = denormalize(warehouse.snapshots.read(), (DIM_TIME, DIM_SENTIMENT, DIM_ASSET))
     examples = materialize(sentiment.with_holdout(sentiment.training_examples(days)))
     model = fit_and_store(warehouse, examples)
-    scored = sentiment.predict(examples if model else examples.limit(0), model, "predicted")
+    scored = sentiment.predict(examples if model else examples.where("false"), model, "predicted")
     accuracy = sentiment.holdout_accuracy(scored)
     log.info("hold-out accuracy: %s", accuracy)
     return Training(scored, accuracy)

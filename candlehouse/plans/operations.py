@@ -133,10 +133,10 @@ def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current bars into the old hourly fact; every row, with what the merge did to it."""
     warehouse = Warehouse.scratch(spark)
-    old = maintenance.collapse_repeats(read_input(spark, data_dir, "stored_hourly_facts"))
+    old, layout = read_input(spark, data_dir, "stored_hourly_facts"), catalog.FACT_HOURLY.layout
     batch, _ = run_together(
         spark,
         lambda: materialize(fact_hourly(spark, data_dir)),
-        lambda: maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR_AND_MONTH),
+        lambda: maintenance.partition_hourly(warehouse, old, layout, collapse=True),
     )
     return maintenance.merge_hourly(warehouse, batch).select(*HOURLY_COLUMNS, "action")

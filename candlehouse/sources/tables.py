@@ -246,7 +246,7 @@ class Table:
         if layout and changed != touched:
             wanted = F.broadcast(literal_rows(self.spark, changed, differing.schema))
             batch = _located(batch, layout).join(wanted, list(layout)).select(batch.columns)
-        return changed, batch if changed else batch.limit(0)
+        return changed, batch if changed else batch.where("false")
 
     def _add(
         self, kept: _Revision, rows: DataFrame, marks: Marks | None, arranged: bool = False
@@ -256,10 +256,7 @@ class Table:
         marks = {**kept.marks, **(marks or {})}
         rows = _located(conform(rows, kept.schema), layout)
         if not arranged:
-            # Rebalancing merges small partitions and splits large ones into files of even size.
-            rows = rows.hint("rebalance", *(layout or self.spec.keys))
-            if self.spec.keys:
-                rows = rows.sortWithinPartitions(*layout, *self.spec.keys)
+            rows = _arranged(rows, layout, self.spec)
         if surrogate:
             unused = f"{marks.get('last_key', 0)} + 1 + monotonically_increasing_id()"
             rows = rows.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {unused})"))
@@ -283,6 +280,17 @@ def _located(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in layout.items()})
 
 
+def _arranged(rows: DataFrame, layout: Layout, spec: TableSpec) -> DataFrame:
+    """Spread rows evenly over the writing tasks, in key order.
+
+    Ranges are cut by row count, so a hot month takes many tasks while quiet ones share one. Each
+    file also gets a narrow range of keys, which lets a read of one asset skip the others.
+    """
+    order = [*layout, *spec.keys, *([spec.surrogate] if spec.surrogate else [])]
+    spread = rows.repartitionByRange(*order) if layout else rows.hint("rebalance", *order)
+    return spread.sortWithinPartitions(*order) if order else spread
+
+
 def _require_unique_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``KeyViolationError``, naming an example, if a key is repeated or holds a null."""
     missing = " OR ".join(f"{name} IS NULL" for name in spec.keys)

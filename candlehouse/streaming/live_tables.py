@@ -5,7 +5,7 @@ therefore lives in partitioned tables instead of the executors, and a batch read
 runs that it touches. Applying a batch twice changes nothing, which makes restarts exact.
 
 Every job works off what has arrived and stops, or with ``every`` (such as '5 minutes') keeps
-running. Jobs that maintain bars all write the bar history, so run only one of them per warehouse.
+running. All but the quality monitor write the bar history, so each needs a warehouse of its own.
 """
 
 from collections.abc import Callable

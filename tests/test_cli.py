@@ -39,13 +39,17 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
     last_day = """
         SELECT rsi_14 IS NOT NULL AS has_rsi, predicted_fng_label_tomorrow,
                (SELECT count(*) FROM fact_market_hourly) AS bars,
-               (SELECT sum(total_trading_days) FROM mv_asset_performance) AS days
+               (SELECT sum(total_trading_days) FROM mv_asset_performance) AS days,
+               (SELECT sum(missing_cells) FROM quality_counts) AS missing
         FROM fact_market_daily WHERE date_key = 20250210
     """
     steps = [
         (["load", warehouse], 1),
+        (["refresh", warehouse], 1),
         (["backfill", data, warehouse], 0),
         (["load", warehouse], 0),
+        (["migrate", "cluster-hourly", warehouse], 0),
+        (["migrate", "model-columns", warehouse], 0),
         (["train", warehouse], 0),
         (["validate", "r2", warehouse], 1),
         (["extract", "r2", data, warehouse], 0),
@@ -54,6 +58,7 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
         (["refresh", warehouse], 0),
         (["run", data, warehouse], 1),
         (["transform", "r3", data, warehouse], 1),
+        (["stream", "quality", f"--inbox={tmp_path}/data/staged_bars.parquet", warehouse], 0),
         (["sql", last_day, warehouse, f"--output={tmp_path}/answer"], 0),
         (["profile", warehouse, f"--output={tmp_path}/profile"], 0),
         (["report", "trend_for_asset", '--parameters={"symbol": "A"}', warehouse], 0),
@@ -63,7 +68,7 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
     for arguments, status in steps:
         assert main(arguments) == status, arguments
 
-    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(True, "greed", 41, 41)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(True, "greed", 41, 41, 40)]
     profile = spark.read.parquet(f"{tmp_path}/profile")
     assert rows_of(profile, "daily_rows", "hourly_rows") == [(41, 41)]
     printed = capsys.readouterr().out

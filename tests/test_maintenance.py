@@ -35,6 +35,14 @@ def test_any_year_gets_a_partition_and_range_reads_touch_only_theirs(spark, ware
     assert all("/year=2025/" in file for file in first_half.inputFiles())
 
 
+def test_a_hot_year_is_written_by_many_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = [fact(n, 0 if n < 700 else n) for n in range(800)]
+    maintenance.partition_hourly(warehouse, frame(spark, schemas.FACT_HOURLY, records))
+    files = (urlparse(file).path for file in warehouse.read(HOURLY).inputFiles())
+    assert max(pq.read_metadata(file).num_rows for file in files) < 200
+
+
 def test_range_reads_skip_months_too(spark, warehouse):
     old = frame(spark, schemas.FACT_HOURLY, [fact(n, 20 * n - 50) for n in range(7)])
     maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR_AND_MONTH)
@@ -72,8 +80,7 @@ def test_a_merge_finds_bars_wherever_they_were_filed(spark, warehouse, stored_da
         fact(4, 400, close=Decimal(3)),
         fact(5, 400, close=Decimal(4)),
     ]
-    collapsed = maintenance.collapse_repeats(frame(spark, schemas.FACT_HOURLY, old))
-    maintenance.partition_hourly(warehouse, collapsed)
+    maintenance.partition_hourly(warehouse, frame(spark, schemas.FACT_HOURLY, old), collapse=True)
     batch = frame(spark, schemas.FACT_HOURLY, [fact(5, 0), fact(9, 1, close=Decimal(5))])
 
     merged = maintenance.merge_hourly(warehouse, batch)
