@@ -1,8 +1,9 @@
-"""Each streaming job, fed a whole input table out of order and restarted between deliveries."""
+"""Each streaming job, fed a whole input table in several deliveries and restarted between them."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlehouse import catalog
 from candlehouse.jobs.history import read_bars
@@ -16,10 +17,10 @@ from candlehouse.streaming.inbox import replay
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current bars after all raw price documents have streamed in."""
+    """The current bars after all raw price documents have streamed in, in no order."""
     warehouse = Warehouse.scratch(spark)
     job = partial(live_tables.ingest_payloads, warehouse)
-    replay(read_input(spark, data_dir, "chart_payloads"), REQUEST_KEY, job)
+    replay(read_input(spark, data_dir, "chart_payloads"), F.hash(*REQUEST_KEY), job)
     return read_bars(warehouse).select(*BAR_KEY, "run_ts", *BAR_VALUES)
 
 
@@ -28,7 +29,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     scores = current_scores(read_input(spark, data_dir, "staged_sentiment"))
     job = partial(live_tables.maintain_daily_bars, warehouse, scores=scores)
-    replay(read_input(spark, data_dir, "staged_bars"), ["line_id"], job)
+    replay(read_input(spark, data_dir, "staged_bars"), F.col("line_id"), job)
     return warehouse.table(catalog.LIVE_DAYS).read()
 
 
@@ -36,7 +37,7 @@ def stream_indicator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual-volume, oversold and overbought days after all staged bars have streamed in."""
     warehouse = Warehouse.scratch(spark)
     job = partial(live_tables.maintain_alerts, warehouse)
-    replay(read_input(spark, data_dir, "staged_bars"), ["line_id"], job)
+    replay(read_input(spark, data_dir, "staged_bars"), F.col("line_id"), job)
     return warehouse.table(catalog.ALERTS).read()
 
 
@@ -44,5 +45,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of bad values per run and symbol after all staged bars have streamed in."""
     warehouse = Warehouse.scratch(spark)
     job = partial(live_tables.monitor_quality, warehouse)
-    replay(read_input(spark, data_dir, "staged_bars"), ["line_id"], job)
+    replay(read_input(spark, data_dir, "staged_bars"), F.col("line_id"), job)
     return warehouse.table(catalog.QUALITY_COUNTS).read()

@@ -1,8 +1,8 @@
 """File streams: follow a folder of deliveries, or replay a stored table as one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,18 +24,20 @@ def follow(
 
 def replay(
     rows: DataFrame,
-    keys: Sequence[str],
+    arrival: Column,
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Feed all of a table to a streaming job in several deliveries, dealt out by hashing ``keys``.
+    """Feed all of a table to a streaming job, in deliveries of about equal size.
 
-    That is the worst order for the job: every delivery holds late and revised rows of every period.
-    The job is stopped after each delivery, and resumes from its checkpoint for the next.
+    Rows arrive in the order of the number ``arrival``. The job is stopped after each delivery, and
+    resumes from its checkpoint for the next.
     """
-    spark = rows.sparkSession
+    spark, timed = rows.sparkSession, rows.withColumn("_arrival", arrival)
+    cuts = timed.approxQuantile("_arrival", [n / deliveries for n in range(1, deliveries)], 0.01)
+    delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
+    dealt = timed.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0")).drop("_arrival")
     waiting, inbox = f"{scratch_folder(spark, 'replay')}/data", scratch_folder(spark, "inbox")
-    dealt = rows.withColumn("delivery", F.pmod(F.hash(*keys), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(waiting)
     for name in list_names(spark, waiting):
         move(spark, f"{waiting}/{name}", f"{inbox}/{name}")

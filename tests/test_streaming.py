@@ -4,13 +4,26 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from candlehouse import catalog, schemas
 from candlehouse.jobs.history import read_bars
+from candlehouse.plans import streams_sql
+from candlehouse.sources.inputs import read_input
 from candlehouse.sources.tables import Table
 from candlehouse.streaming import live_tables
-from candlehouse.streaming.inbox import follow
-from tests.helpers import at, chart, day, frame, rows_of, staged_bars, staged_scores
+from candlehouse.streaming.inbox import follow, replay
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    chart,
+    day,
+    frame,
+    rows_of,
+    sql_database,
+    staged_bars,
+    staged_scores,
+)
 
 
 @pytest.fixture
@@ -87,3 +100,23 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(
         ("r1", "A", 3, 1, 3, 2),
         ("r2", "A", 1, 0, 1, 0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (live_tables.maintain_alerts, catalog.ALERTS, streams_sql.STREAM_INDICATOR_ALERTS),
+        (live_tables.monitor_quality, catalog.QUALITY_COUNTS, streams_sql.STREAM_QUALITY_MONITOR),
+    ],
+    ids=["alerts", "quality"],
+)
+def test_a_shuffled_stream_ends_like_an_ordered_one(spark, data_dir, warehouse, job, table, sql):
+    queries = []
+
+    def start(stream):
+        queries.append(job(warehouse, stream))
+        return queries[-1]
+
+    replay(read_input(spark, data_dir, "staged_bars"), F.hash("line_id"), start, deliveries=4)
+    assert [query.lastProgress["batchId"] for query in queries] == [0, 1, 2, 3]
+    assert_matches_sql(warehouse.read(table.name).toArrow(), sql_database(data_dir), sql)
