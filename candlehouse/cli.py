@@ -111,7 +111,8 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
-    scores = warehouse.table(catalog.SCORE_HISTORY).read()
+    scored = Warehouse(spark, args.scores_from or args.warehouse)
+    scores = scored.table(catalog.SCORE_HISTORY).read()
     daily_bars = partial(live_tables.maintain_daily_bars, scores=scores)
     job, schema = {
         "payloads": (live_tables.ingest_payloads, schemas.CHART_PAYLOADS),
@@ -163,6 +164,7 @@ _ARGUMENTS = {
     "--old-facts": {"help": "Parquet hourly facts that are to replace the warehouse's own"},
     "--inbox": {"required": True, "help": "the folder in which documents or staged bars arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes', once caught up"},
+    "--scores-from": {"help": "another warehouse, whose scores the daily bars are to get"},
     "--parameters": {"type": json.loads, "default": {}, "help": "the report's, as a JSON object"},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "run": {"help": "a run stamp, such as 20260705T020000"},
@@ -182,7 +184,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "train": (_train, ("--warehouse",)),
     "profile": (_profile, ("--warehouse", "--output")),
     "migrate": (_migrate, ("migration", "--warehouse", "--old-facts")),
-    "stream": (_stream, ("stream", "--warehouse", "--inbox", "--every")),
+    "stream": (_stream, ("stream", "--warehouse", "--inbox", "--every", "--scores-from")),
     "superseded": (_superseded, ("--warehouse",)),
     "report": (_report, ("report", "--warehouse", "--parameters", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),

@@ -51,8 +51,10 @@ def exact_mean(decimal: str, places: int | None = None) -> Column:
     ``avg`` goes through a double for narrow decimals and keeps only four extra digits for wide
     ones. Either can push a mean across a tie, so the exact sum is divided instead.
     """
+    if places is None:
+        return F.expr(f"try_divide(double(sum({decimal})), count({decimal}))")
     mean = f"try_divide(sum({decimal}), CAST(count({decimal}) AS DECIMAL(15, 0)))"
-    return F.expr(f"double({mean})" if places is None else f"double(round({mean}, {places}))")
+    return F.expr(f"double(round({mean}, {places}))")
 
 
 def percent(part: str, whole: str, *, ties_to_even: bool = False) -> Column:

@@ -76,7 +76,8 @@ def rebuild_star(
     """Build a snapshot from scratch out of the rows of any number of staged runs.
 
     ``hourly=False`` leaves out the hourly fact and ``models=False`` the two model columns. A load
-    leaves alone whatever a snapshot doesn't have.
+    leaves alone whatever a snapshot doesn't have. The history isn't touched: to start a warehouse
+    that daily runs continue, use a backfill and ``snapshot_history``.
     """
     writer = _StarWriter(warehouse)
 

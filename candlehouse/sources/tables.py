@@ -8,6 +8,7 @@ table's pointer. Nothing is deleted: a DataFrame that was read earlier keeps its
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -149,7 +150,7 @@ class Table:
         arranged: bool = False,
         marks: Marks | None = None,
     ) -> None:
-        """Make these rows the contents of the given partitions, even if some end up empty."""
+        """Empty the given partitions and add these rows, in one step."""
         self._add(self._current().without(partitions), rows, marks, arranged)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
@@ -182,6 +183,7 @@ class Table:
             self._add(current, batch, marks)
             return
         if current.marks.get("misfiled"):
+            # Adopted rows lie in other partitions than their keys imply, so all are searched.
             partitions = current.partitions()
         elif partitions is None:
             partitions, batch = self._changes(current, batch)
@@ -202,11 +204,14 @@ class Table:
 
         They may be expired once no job that began before this call is still running.
         """
-        current = self._current().folders
-        in_use = {f.rsplit("/", up)[0] for f in current for up in range(f.count("/") + 1)}
-        parents = ["", *(f"{folder}/" for folder in in_use.difference(current))]
-        found = (p + name for p in parents for name in list_names(self.spark, f"{self._data}/{p}"))
-        return sorted(f"{self._data}/{folder}" for folder in found if folder not in in_use)
+        current = {PurePosixPath(folder) for folder in self._current().folders}
+        parents = {PurePosixPath(), *(parent for folder in current for parent in folder.parents)}
+        present = {
+            parent / name
+            for parent in parents
+            for name in list_names(self.spark, f"{self._data}/{parent}")
+        }
+        return sorted(f"{self._data}/{folder}" for folder in present - parents - current)
 
     def _current(self) -> _Revision:
         number, stored = self._pointer.read()
