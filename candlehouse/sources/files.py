@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden; none if it is missing."""
     system, location = _locate(spark, folder)
