@@ -7,7 +7,7 @@ no text can forge a turn. Renderer and parser are plain column expressions.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from candlehouse.llm.frames import Carried, let, or_empty
 
 # "&ctl0;" stands for a template's first control string, and so on; "&ctl;" stands for "&ctl".
 _ESCAPE = "&ctl"
-_NOTHING, _CONTROLS, _LOOKALIKES = range(3)
+# What is escaped, from the least to the most. The last leaves no character that starts a marker.
+_NOTHING, _MARKERS, _LOOKALIKES, _INITIALS = range(4)
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,15 @@ class ChatTemplate:
     text_end: str = "<|endoftext|>"
 
     def __post_init__(self) -> None:
-        markers = {self.turn_start, self.turn_end, self.text_end}
+        markers = set(astuple(self))
         if len(markers) < 3 or not all(re.fullmatch(r"[^&;\n\w][^&;\n]*", m) for m in markers):
             raise ValueError("markers must differ, start with a symbol and hold no &, ; or newline")
 
     def render(self, turn: Column, escaping: int) -> Column:
         """One turn as text, with its role and content escaped to the given degree."""
-        role = self._escape(turn["role"], escaping, self._controls())
-        text = self._escape(turn["text"], escaping, self._controls()[:-1])
-        return F.concat(F.lit(self.turn_start), role, F.lit("\n"), text, F.lit(self.turn_end + "\n"))
+        role, text = self._escape(turn["role"], escaping, "\n"), self._escape(turn["text"], escaping)
+        start, end = F.lit(self.turn_start), F.lit(self.turn_end + "\n")
+        return F.concat(start, role, F.lit("\n"), text, end)
 
     def parse(self, text: Column) -> Column:
         """The turns of any text, as an array of unescaped ``role`` and ``text``."""
@@ -59,15 +60,19 @@ class ChatTemplate:
         return F.replace(text, F.lit(f"{_ESCAPE};"), F.lit(_ESCAPE))
 
     def _controls(self) -> tuple[str, ...]:
-        """What has a meaning in the grammar. The last has one only within a role."""
-        return self.turn_start, self.turn_end, self.text_end, "\n"
+        """Every string that has an escape, in the order of their numbers."""
+        markers = astuple(self)
+        return tuple(dict.fromkeys([*markers, "\n", *(marker[0] for marker in markers)]))
 
-    def _escape(self, text: Column, escaping: int, controls: Sequence[str]) -> Column:
+    def _escape(self, text: Column, escaping: int, *also: str) -> Column:
+        if escaping == _NOTHING:
+            return text
         if escaping >= _LOOKALIKES:
             text = F.replace(text, F.lit(_ESCAPE), F.lit(f"{_ESCAPE};"))
-        if escaping >= _CONTROLS:
-            for number, control in enumerate(controls):
-                text = F.replace(text, F.lit(control), F.lit(f"{_ESCAPE}{number};"))
+        markers = (marker[0] if escaping == _INITIALS else marker for marker in astuple(self))
+        for control in (*markers, *also):
+            code = f"{_ESCAPE}{self._controls().index(control)};"
+            text = F.replace(text, F.lit(control), F.lit(code))
         return text
 
 
@@ -171,7 +176,7 @@ def _render_until_identical(
     A rendering ends with a newline, which no marker holds, so turns that read back alone also
     read back side by side.
     """
-    if escaping > _LOOKALIKES:
+    if escaping > _INITIALS:
         return F.raise_error("a turn does not read back under this chat template")
 
     def checked(text: Column) -> Column:
