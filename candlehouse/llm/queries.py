@@ -5,8 +5,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlehouse.llm.decontamination import find_contamination
+from candlehouse.llm.domain_classifier import fit_domain_classifier
 from candlehouse.llm.frames import or_empty
+from candlehouse.llm.html_extraction import extract_main_text
 from candlehouse.llm.line_dedup import dedup_lines
+from candlehouse.llm.mixing import Mixture, fit_mixture, rate_documents, tempered_source_weights
+from candlehouse.llm.near_dedup import near_duplicate_classes
 from candlehouse.llm.quality_rules import assess_quality
 from candlehouse.llm.substring_dedup import dedup_substrings
 from candlehouse.llm.token_encoder import TokenEncoder
@@ -16,6 +21,7 @@ from candlehouse.sources.scratch import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +59,46 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class, which is the smallest id among its exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the article's text, without the site around it."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def training_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """Rates that give languages their ``LANGUAGE_WEIGHTS`` and rein in the largest sources.
+
+    The classifier learns the languages from the documents that ``labels`` covers. It then places
+    every document, also those whose ``lang`` is missing or that change language midway.
+    """
+    reviewed = docs.select("doc_id", "lang").join(labels.select("doc_id"), "doc_id", "left_semi")
+    classifier = fit_domain_classifier(docs, reviewed.toDF("doc_id", "domain"), [*LANGUAGE_WEIGHTS])
+    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS, tempered_source_weights(docs))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its likeliest language, and its rate and copies in the training mixture."""
+    docs = read_table(spark, data_dir, "documents")
+    rated = rate_documents(docs, training_mixture(docs, read_table(spark, data_dir, "labels")))
+    return rated.select("doc_id", "source", "n_tokens", "domain", "posterior", "rate", "copies")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, and the closest one's distance."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_min("matches.distance").alias("edit_distance"),
+    )
+
+
 def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write documents as token records, and give each one's place, size and CRC-32 as read back.
 
