@@ -57,9 +57,10 @@ def trend(fast: int = 7, slow: int = 30) -> Indicator:
     """The moving averages ``ma<fast>`` and ``ma<slow>``, and the ``trend_label`` they give.
 
     Floating-point means of a flat series differ in their last bits, which would invent trends.
-    The label therefore compares cross-multiplied decimal sums of the closes at eight places, and
-    falls back on the doubles only around closes too large for that. Being exact, those sums can
-    be differences of one running total, which is far cheaper than adding up each window.
+    The label therefore compares cross-multiplied sums of the closes in whole units of 1e-8. Being
+    exact, those sums can be differences of one running total, which is far cheaper than adding up
+    each window. No decimal holds them for closes of 1e22 or more. There the doubles are compared,
+    and a flat window is neutral all the same.
     """
     if not 1 <= fast < slow < 10_000:
         raise ValueError(f"need 1 <= fast < slow < 10000, not {fast} and {slow}")
@@ -67,14 +68,15 @@ def trend(fast: int = 7, slow: int = 30) -> Indicator:
     def recent(running: str, rows: int) -> str:
         return f"({running} - lag({running}, {rows}, 0) {IN_DATE_ORDER})"
 
-    exact = "try_cast(close AS DECIMAL(22, 8))"
+    exact = "CAST(try_cast(close AS DECIMAL(30, 8)) * 100000000 AS DECIMAL(30, 0))"
     return [
         {
             f"ma{fast}": f"avg(close) {trailing(fast)}",
             f"ma{slow}": f"avg(close) {trailing(slow)}",
             "_total": f"sum(coalesce({exact}, 0)) {SO_FAR}",
             "_closes": f"count(close) {SO_FAR}",
-            "_huge": f"count_if(abs(close) >= 1e14) {SO_FAR}",
+            "_huge": f"count_if(abs(close) >= 1e22) {SO_FAR}",
+            "_flat": f"min(close) {trailing(slow)} = max(close) {trailing(slow)}",
         },
         {
             "_fast": f"{recent('_total', fast)} * CAST({recent('_closes', slow)} AS DECIMAL(4, 0))",
@@ -83,7 +85,8 @@ def trend(fast: int = 7, slow: int = 30) -> Indicator:
         },
         {
             "trend_label": f"""
-                CASE WHEN IF(_exact, _fast > _slow, ma{fast} > ma{slow}) THEN 'bullish'
+                CASE WHEN _flat THEN 'neutral'
+                     WHEN IF(_exact, _fast > _slow, ma{fast} > ma{slow}) THEN 'bullish'
                      WHEN IF(_exact, _fast < _slow, ma{fast} < ma{slow}) THEN 'bearish'
                      ELSE 'neutral' END"""
         },

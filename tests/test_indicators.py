@@ -81,6 +81,17 @@ def test_a_flat_series_has_no_trend_no_volatility_and_no_rsi(spark):
     assert set(rows[2:]) == {("neutral", 0, None, None)}
 
 
+@pytest.mark.parametrize("close", [123456789012345.67, 9.87654321e21, 1.23456789e25, 1.1e300])
+def test_a_flat_series_has_no_trend_at_any_magnitude(spark, close):
+    days = with_indicators(series(spark, close=[close] * 40, volume=[1.0] * 40))
+    assert {row.trend_label for row in days.collect()} == {"neutral"}
+
+
+def test_the_least_rise_of_a_huge_close_is_a_trend(spark):
+    days = with_indicators(series(spark, close=[1e15] * 39 + [1e15 + 0.125], volume=[1.0] * 40))
+    assert days.orderBy("date").tail(1)[0].trend_label == "bullish"
+
+
 def test_trend_matches_exact_fractions(spark):
     closes = random_walk(400, seed=1)
     exact = [None if close is None else Fraction(str(close)) for close in closes]
