@@ -61,9 +61,16 @@ def _with_vector(rows: DataFrame) -> DataFrame:
 
 
 def fit_classifier(
-    examples: DataFrame, trees: int = 100, max_depth: int = 5, seed: int = 42
+    examples: DataFrame,
+    trees: int = 100,
+    max_depth: int = 5,
+    seed: int = 42,
+    rows_per_task: int = 10_000,
 ) -> Model | None:
-    """Fit the forest on all the given examples; there is no model without any."""
+    """Fit the forest on all the given examples; there is no model without any.
+
+    Each task takes about ``rows_per_task`` of them. Raise it for hundreds of millions of examples.
+    """
     count = examples.count()
     if count < FEW_EXAMPLES:
         log.warning("only %d examples to train on", count)
@@ -71,7 +78,7 @@ def fit_classifier(
         return None
     # MLlib seeds its bagging per partition. Placing and ordering the rows by their keys makes the
     # model independent of the input's layout and of the cluster's size.
-    partitions = max(min(8, math.ceil(count / 5_000)), math.ceil(count / 1_000_000))
+    partitions = math.ceil(count / rows_per_task)
     placed = examples.repartition(partitions, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     classes = {"ml_attr": {"type": "nominal", "vals": list(BAND_NAMES)}}
     position = F.expr(f"double(array_position({_BANDS}, target) - 1)")
