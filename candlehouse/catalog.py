@@ -1,7 +1,7 @@
 """What the warehouse stores: each table's schema, keys, layout and rules."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,8 @@ class TableSpec:
     # The columns on which an upsert matches rows.
     keys: tuple[str, ...] = ()
     layout: Layout = field(default_factory=dict)
+    # The order of the rows within a partition, where that isn't ``keys``.
+    order: tuple[str, ...] = ()
     # A column that is filled with an unused number on insert and never changes.
     surrogate: str | None = None
     # What identifies a row to its users, where that isn't ``keys``.
@@ -48,14 +50,17 @@ DIM_SENTIMENT = TableSpec(
 DIM_TREND = TableSpec(
     "dim_trend", schemas.DIM_TREND, ("trend_key",), natural_key=("trend_label", "rsi_signal")
 )
-# Years are subdivided, so that a daily load rewrites a month of bars and not a year of them.
+# Years are subdivided, so that a daily load reads a month of bars and not a year of them.
 FACT_HOURLY = TableSpec(
     "fact_market_hourly",
     schemas.FACT_HOURLY,
     ("asset_key", "datetime_utc"),
     BY_YEAR_AND_MONTH,
+    order=("asset_key", "date_key", "datetime_utc"),
     surrogate="fact_key",
 )
+# A copy of the hourly fact in one order across all years, for reading whole series.
+HOURLY_BY_ASSET = replace(FACT_HOURLY, name="hourly_by_asset", layout=UNPARTITIONED)
 FACT_DAILY = TableSpec(
     "fact_market_daily",
     schemas.FACT_DAILY,
@@ -69,10 +74,9 @@ STAR = (*DIMENSIONS, *FACTS)
 
 AUDIT = TableSpec("fact_etl_audit", schemas.AUDIT, ("audit_key",))
 
-# May hold superseded versions of a bar; ``jobs.history.read_bars`` gives the current ones.
 BAR_HISTORY = TableSpec("bar_history", schemas.BAR_HISTORY, BAR_KEY, BY_MONTH_OF_DATE)
 DAY_HISTORY = TableSpec("day_history", schemas.DAY_HISTORY, DAY_KEY, BY_MONTH_OF_DATE)
-SCORE_HISTORY = TableSpec("score_history", schemas.SCORE_HISTORY, ("date",))
+SCORE_HISTORY = TableSpec("score_history", schemas.STAGED_SCORES, ("date",))
 BACKFILL_LOG = TableSpec(
     "backfill_log",
     schemas.columns(

@@ -46,6 +46,14 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     return extract.delivery_summary(warehouse, [args.run])
 
 
+def _retry(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extract some symbols of a run again, leaving the other symbols and the scores alone."""
+    warehouse = Warehouse(spark, args.warehouse)
+    answers = read_input(spark, args.data, "chart_payloads")
+    extract.retry_symbols(warehouse, answers, [args.run], args.symbols)
+    return extract.delivery_summary(warehouse, [args.run])
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check a staged run, and fail with its first error."""
     validate.validate_run(Warehouse(spark, args.warehouse), args.run)
@@ -68,7 +76,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a run's snapshot, by default the newest, into the warehouse."""
+    """Upsert the newest snapshot, and with it every transformed run, into the warehouse."""
     load.load_snapshot(Warehouse(spark, args.warehouse), args.run)
 
 
@@ -99,21 +107,39 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
         print("added", maintenance.add_model_columns(warehouse))
         return
     if args.old_facts:
-        hourly = spark.read.schema(schemas.FACT_HOURLY).parquet(args.old_facts)
-    else:
+        old = spark.read.schema(schemas.FACT_HOURLY).parquet(args.old_facts)
+        maintenance.partition_hourly(warehouse, old)
+    elif args.migration == "partition-hourly":
         hourly = warehouse.read(catalog.FACT_HOURLY.name)
-    if args.migration == "partition-hourly":
-        maintenance.partition_hourly(warehouse, hourly)
+        maintenance.partition_hourly(warehouse, hourly, catalog.FACT_HOURLY.layout)
     else:
-        maintenance.cluster_hourly(warehouse, hourly)
+        maintenance.cluster_hourly(warehouse)
+
+
+def _take_over(spark: SparkSession, args: Namespace) -> int:
+    """Start an empty warehouse from the assets, daily facts and summary of an older one."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if warehouse.stored_tables():
+        log.error("%s already has tables", args.warehouse)
+        return 1
+    older = ("stored_assets", "stored_daily_facts", "stored_monthly_volatility")
+    maintenance.take_over(warehouse, *read_inputs(spark, args.data, *older))
+    maintenance.add_model_columns(warehouse)
+    return 0
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold every table's corrections and small writes into their partitions."""
+    for name, count in maintenance.compact_tables(Warehouse(spark, args.warehouse)).items():
+        print(name, count)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
     scored = Warehouse(spark, args.scores_from or args.warehouse)
-    scores = scored.table(catalog.SCORE_HISTORY).read()
-    daily_bars = partial(live_tables.maintain_daily_bars, scores=scores)
+    scores = scored.table(catalog.SCORE_HISTORY)
+    daily_bars = partial(live_tables.maintain_daily_bars, read_scores=scores.read)
     job, schema = {
         "payloads": (live_tables.ingest_payloads, schemas.CHART_PAYLOADS),
         "daily-bars": (daily_bars, schemas.STAGED_BARS),
@@ -159,7 +185,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--output": {"help": "a new folder to write the result to as Parquet, instead of showing it"},
     "--run": {"help": "a run stamp, such as 20260705T020000"},
-    "--symbols": {"nargs": "+", "help": "extract only these symbols"},
+    "--symbols": {"nargs": "+", "help": "stage only these symbols"},
     "--summary": {"choices": list(summaries.SUMMARIES)},
     "--old-facts": {"help": "Parquet hourly facts that are to replace the warehouse's own"},
     "--inbox": {"required": True, "help": "the folder in which documents or staged bars arrive"},
@@ -168,6 +194,7 @@ _ARGUMENTS = {
     "--parameters": {"type": json.loads, "default": {}, "help": "the report's, as a JSON object"},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "run": {"help": "a run stamp, such as 20260705T020000"},
+    "symbols": {"nargs": "+", "help": "the symbols to extract again"},
     "statement": {"help": "a query in Spark SQL"},
     "query": {"type": _named_query, "help": "a module and name: reports.monthly_volatility"},
     "migration": {"choices": ["partition-hourly", "cluster-hourly", "model-columns"]},
@@ -176,6 +203,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "run": (_run, ("--warehouse", "--data", "--run")),
     "extract": (_extract, ("run", "--warehouse", "--data", "--symbols", "--output")),
+    "retry": (_retry, ("run", "symbols", "--warehouse", "--data", "--output")),
     "validate": (_validate, ("run", "--warehouse")),
     "transform": (_transform, ("run", "--warehouse", "--data")),
     "backfill": (_backfill, ("--warehouse", "--data", "--output")),
@@ -184,6 +212,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "train": (_train, ("--warehouse",)),
     "profile": (_profile, ("--warehouse", "--output")),
     "migrate": (_migrate, ("migration", "--warehouse", "--old-facts")),
+    "take-over": (_take_over, ("--warehouse", "--data")),
+    "compact": (_compact, ("--warehouse",)),
     "stream": (_stream, ("stream", "--warehouse", "--inbox", "--every", "--scores-from")),
     "superseded": (_superseded, ("--warehouse",)),
     "report": (_report, ("report", "--warehouse", "--parameters", "--output")),

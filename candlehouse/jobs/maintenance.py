@@ -1,59 +1,111 @@
-"""One-off migrations and rewrites of the stored facts."""
+"""Migrations and housekeeping of the stored tables."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.catalog import BY_YEAR, FACT_DAILY, FACT_HOURLY, UNPARTITIONED, Layout
+from candlehouse import catalog
+from candlehouse.catalog import FACT_DAILY, FACT_HOURLY, Layout, TableSpec
 from candlehouse.functions.dates import date_key, utc_date
+from candlehouse.jobs.load import load_snapshot
+from candlehouse.jobs.summaries import refresh_summaries, store_summary
 from candlehouse.ml.sentiment import predict
-from candlehouse.operators.rows import keep_first
+from candlehouse.operators.dimensions import time_dimension
 from candlehouse.schemas import ANOMALY_FLAG, MODEL_COLUMNS
+from candlehouse.session import run_together
 from candlehouse.sources.warehouse import Warehouse
 
-CLUSTER_ORDER = ("asset_key", "date_key", "datetime_utc")
-
 
-def partition_hourly(
-    warehouse: Warehouse, hourly: DataFrame, layout: Layout = BY_YEAR, *, collapse: bool = False
-) -> None:
-    """Make these rows, unchanged, the hourly fact, partitioned by the year of their ``date_key``.
+def partition_hourly(warehouse: Warehouse, hourly: DataFrame, layout: Layout | None = None) -> None:
+    """Make these rows, unchanged, the hourly fact, divided by the year of their ``date_key``.
 
-    ``collapse`` keeps only the last loaded copy of bars that older loads stored more than once.
-
-    If some ``date_key`` names another month than the bar's time, a later load couldn't find that
-    bar by its month. The table is then marked, and upserts search all of it.
+    Without a ``layout`` the table keeps its own, which at first also divides years into months.
+    Bars that older loads stored twice stay twice, until the next merge or load collapses them.
     """
     dated = hourly.withColumn("_day", utc_date("datetime_utc")).withColumn("_key", date_key("_day"))
-    misfiled = not dated.where("_key DIV 100 != date_key DIV 100").isEmpty()
-    if collapse:
-        hourly = keep_first(hourly, FACT_HOURLY.keys, "fact_key DESC")
-    warehouse.table(FACT_HOURLY).replace(hourly, layout=layout, marks={"misfiled": misfiled})
+    misfiled = "_key DIV 100 != date_key DIV 100"
+    warehouse.table(FACT_HOURLY).adopt(dated, layout=layout, misfiled=misfiled)
 
 
-def cluster_hourly(warehouse: Warehouse, hourly: DataFrame) -> None:
-    """Make these rows, unchanged, the hourly fact, sorted by asset and time across its files.
+def cluster_hourly(warehouse: Warehouse) -> None:
+    """Rewrite each partition of the hourly fact in asset and time order. No row changes.
 
     Parquet statistics then let a read by asset or day skip the rest. Ranges are cut by row count
     and ``fact_key`` breaks ties, so a large asset, or even one bar's copies, spans many files.
     """
-    order = (*CLUSTER_ORDER, "fact_key")
+    warehouse.table(FACT_HOURLY).replace(warehouse.read(FACT_HOURLY.name))
+
+
+def copy_hourly_by_asset(warehouse: Warehouse, hourly: DataFrame) -> None:
+    """Store these rows, unchanged, as an undivided table in asset and time order across files."""
+    order = (*FACT_HOURLY.order, FACT_HOURLY.surrogate)
     clustered = hourly.repartitionByRange(*order).sortWithinPartitions(*order)
-    warehouse.table(FACT_HOURLY).replace(clustered, layout=UNPARTITIONED, arranged=True)
+    warehouse.table(catalog.HOURLY_BY_ASSET).replace(clustered, arranged=True)
+
+
+def compact_tables(warehouse: Warehouse) -> dict[str, int]:
+    """Fold corrections and small writes into their partitions; how many each table rewrote."""
+    return {table.spec.name: len(table.compact()) for table in warehouse.stored_tables()}
 
 
 def merge_hourly(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert bars into the hourly fact; return it with the ``action`` that each row saw.
 
-    The action is 'inserted', 'updated' or 'kept'. The batch is read more than once, so it should
-    be stored rows.
+    Stored copies of a bar first collapse to the last loaded. The action is 'inserted', 'updated'
+    or 'kept'. The batch is read more than once, so it should be stored rows.
+    """
+    last_old_key = _last_key(warehouse, FACT_HOURLY)
+    warehouse.table(FACT_HOURLY).upsert(batch)
+    return _with_actions(warehouse, FACT_HOURLY, batch, last_old_key)
+
+
+def take_over(
+    warehouse: Warehouse, assets: DataFrame, daily: DataFrame, monthly_volatility: DataFrame
+) -> None:
+    """Start an empty warehouse from the tables of one filled under another list and schema.
+
+    Their asset keys hold from now on. No key that they use, even one that only facts have, is ever
+    given to a new symbol.
+    """
+    reserved = assets.select("asset_key").union(daily.select("asset_key")).agg(F.max("asset_key"))
+    marks = {"reserved_keys": reserved.first()[0] or 0}
+    parts = "date_key DIV 10000, date_key DIV 100 % 100, date_key % 100"
+    days = daily.select("date_key").distinct()
+    dates = days.selectExpr(f"date(try_make_timestamp_ntz({parts}, 0, 0, 0)) AS date")
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(catalog.DIM_ASSET).replace(assets, marks=marks),
+        lambda: warehouse.table(catalog.DIM_TIME).replace(time_dimension(dates.dropna())),
+        lambda: warehouse.table(replace(FACT_DAILY, schema=daily.schema)).adopt(daily),
+        lambda: store_summary(warehouse, "monthly_volatility", monthly_volatility),
+    )
+
+
+def upgrade(warehouse: Warehouse) -> DataFrame:
+    """Give a warehouse today's schema, load the newest snapshot and refresh the summaries.
+
+    Returns the daily fact with the ``action`` that each row saw, as ``merge_hourly`` does.
     """
-    table = warehouse.table(FACT_HOURLY)
-    last_old_key = table.marks().get("last_key", 0)
-    table.upsert(batch)
-    supplied = batch.selectExpr(*FACT_HOURLY.keys, "'updated' AS action")
+    add_model_columns(warehouse)
+    last_old_key = _last_key(warehouse, FACT_DAILY)
+    load_snapshot(warehouse)
+    refresh_summaries(warehouse)
+    loaded = warehouse.snapshots.read()[FACT_DAILY.name]
+    return _with_actions(warehouse, FACT_DAILY, loaded, last_old_key)
+
+
+def _last_key(warehouse: Warehouse, fact: TableSpec) -> int:
+    return warehouse.table(fact).marks().get("last_key", 0)
+
+
+def _with_actions(
+    warehouse: Warehouse, fact: TableSpec, batch: DataFrame, last_old_key: int
+) -> DataFrame:
+    supplied = batch.selectExpr(*fact.keys, "'updated' AS action")
     action = F.expr(f"IF(fact_key > {last_old_key}, 'inserted', coalesce(action, 'kept'))")
-    merged = table.read().join(supplied, list(FACT_HOURLY.keys), "left")
-    return merged.select(*FACT_HOURLY.schema.names, action.alias("action"))
+    merged = warehouse.table(fact).read().join(supplied, list(fact.keys), "left")
+    return merged.select(*fact.schema.names, action.alias("action"))
 
 
 def add_model_columns(warehouse: Warehouse) -> list[str]:

@@ -28,17 +28,21 @@ class StarReading(NamedTuple):
 
 
 def read_hourly(
-    warehouse: Warehouse, first_key: int, last_key: int, asset_keys: Collection[int] | None = None
+    warehouse: Warehouse,
+    first_key: int,
+    last_key: int,
+    asset_keys: Collection[int] | None = None,
+    table: TableSpec = FACT_HOURLY,
 ) -> DataFrame:
     """The hourly facts of an inclusive range of days, optionally of some assets only."""
-    rows = warehouse.table(FACT_HOURLY).read_days(first_key, last_key)
+    rows = warehouse.table(table).read_days(first_key, last_key)
     return rows if asset_keys is None else rows.where(F.col("asset_key").isin(list(asset_keys)))
 
 
 def read_newest_snapshot(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The newest snapshot. An incremental one gets its whole hourly fact from the history."""
+    """The newest snapshot. One taken of the history gets its whole hourly fact from there."""
     star = warehouse.snapshots.read()
-    if warehouse.snapshots.is_incremental():
+    if warehouse.snapshots.history() is not None:
         star[FACT_HOURLY.name] = hourly_fact(read_bars(warehouse), star[DIM_ASSET.name])
     return star
 

@@ -4,7 +4,6 @@ Snapshots are unrounded. Besides the star they hold ``scores``, with the provide
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlehouse import catalog
 from candlehouse.functions.dates import utc_date
@@ -18,7 +17,6 @@ from candlehouse.operators.indicators import with_indicators
 from candlehouse.operators.sentiment import attach_sentiment, current_scores
 from candlehouse.session import run_together
 from candlehouse.sources.scratch import materialize
-from candlehouse.sources.tables import Partition
 from candlehouse.sources.warehouse import Warehouse
 
 SCORES = "scores"
@@ -30,6 +28,7 @@ class _StarWriter:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._draft = warehouse.snapshots.draft()
+        self._assets: DataFrame | None = None
 
     def write_lookups(self, scores: DataFrame) -> None:
         self._draft.write(SCORES, scores.select("date", "fng_value", "fng_classification"))
@@ -37,16 +36,23 @@ class _StarWriter:
         self._draft.write(catalog.DIM_TREND.name, dimensions.trend_dimension(self._spark))
 
     def write_assets(self, listed: DataFrame, seen: DataFrame) -> DataFrame:
-        stored = self._warehouse.table(catalog.DIM_ASSET)
-        if stored.exists():
-            listed = dimensions.keep_assigned_keys(listed, stored.read())
-        return self._draft.write(catalog.DIM_ASSET.name, dimensions.asset_dimension(listed, seen))
+        """Write the asset dimension, and return the one row per symbol that facts refer to."""
+        stored, name = self._warehouse.table(catalog.DIM_ASSET), catalog.DIM_ASSET.name
+        if (reserved := stored.marks().get("reserved_keys")) is not None:
+            wanted = dimensions.asset_dimension(listed, seen)
+            extended = dimensions.extend_foreign_assets(stored.read(), wanted, reserved)
+            self._assets = dimensions.one_per_symbol(self._draft.write(name, extended))
+        else:
+            if stored.exists():
+                listed = dimensions.keep_assigned_keys(listed, stored.read())
+            self._assets = self._draft.write(name, dimensions.asset_dimension(listed, seen))
+        return self._assets
 
     def write_hourly(self, bars: DataFrame, assets: DataFrame) -> DataFrame:
         return self._draft.write(catalog.FACT_HOURLY.name, with_fact_key(hourly_fact(bars, assets)))
 
     def write_daily(self, days: DataFrame, models: bool) -> None:
-        scores, assets = self._draft.tables[SCORES], self._draft.tables[catalog.DIM_ASSET.name]
+        scores, assets = self._draft.tables[SCORES], self._assets
 
         def calendar() -> None:
             self._draft.write(catalog.DIM_TIME.name, dimensions.time_dimension(days, scores))
@@ -59,8 +65,8 @@ class _StarWriter:
 
         run_together(self._spark, calendar, fact)
 
-    def publish(self, run_ts: str, *, incremental: bool = False) -> None:
-        self._warehouse.snapshots.publish(run_ts, self._draft, incremental=incremental)
+    def publish(self, run_ts: str, revision: int | None = None) -> None:
+        self._warehouse.snapshots.publish(run_ts, self._draft, history=revision)
 
 
 def rebuild_star(
@@ -107,51 +113,34 @@ def rebuild_star(
 
 
 def transform_run(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
-    """Add one validated run's staged files to the history, and build that run's snapshot.
-
-    The snapshot's hourly fact holds only the run's own bars. Its daily fact covers the whole
-    history, because the anomaly model is fitted anew and may change its mind about any day.
-    """
-    spark, writer = warehouse.spark, _StarWriter(warehouse)
-    bars = materialize(usable_bars(warehouse.staged_bars.read([run_ts])))
-    day_history = warehouse.table(catalog.DAY_HISTORY)
-    symbols = bars.select("symbol").union(day_history.read().select("symbol"))
-
-    def store_prices() -> set[Partition]:
-        months = history.store_bars(warehouse, bars)
-        history.refresh_days(warehouse, bars, months)
-        return months
-
-    def store_scores() -> None:
-        history.store_scores(warehouse, warehouse.staged_scores.read([run_ts]))
-        writer.write_lookups(warehouse.table(catalog.SCORE_HISTORY).read())
-
-    months, _, assets = run_together(
-        spark, store_prices, store_scores, lambda: writer.write_assets(listed, symbols)
-    )
-    # Taken from the history, so that a late run can't undo a newer run's revisions.
-    current = history.read_bars(warehouse, months, since=run_ts).where(F.col("run_ts") == run_ts)
+    """Add one validated run's staged files to the history, and take that run's snapshot of it."""
     run_together(
-        spark,
-        lambda: writer.write_hourly(current, assets),
-        lambda: writer.write_daily(day_history.read(), models=True),
+        warehouse.spark,
+        lambda: history.apply_bars(warehouse, warehouse.staged_bars.read([run_ts])),
+        lambda: history.store_scores(warehouse, warehouse.staged_scores.read([run_ts])),
     )
-    writer.publish(run_ts, incremental=True)
+    snapshot_history(warehouse, run_ts, listed)
 
 
 def snapshot_history(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
-    """Build a snapshot of the whole history, such as a backfill leaves it, for a first load."""
+    """Build the snapshot that brings the warehouse's tables level with the history.
+
+    Its hourly fact holds every bar that has changed since the last load, whichever runs or
+    backfills brought them, and in whatever order. Its daily fact covers the whole history, because
+    the anomaly model is fitted anew and may change its mind about any day.
+    """
     writer = _StarWriter(warehouse)
-    bars, days = history.read_bars(warehouse), warehouse.table(catalog.DAY_HISTORY).read()
-    scores = warehouse.table(catalog.SCORE_HISTORY).read()
+    loaded = warehouse.table(catalog.FACT_HOURLY).marks().get("history", 0)
+    bars, revision = warehouse.table(catalog.BAR_HISTORY).read_since(loaded)
+    days = warehouse.table(catalog.DAY_HISTORY).read()
     assets, _ = run_together(
         warehouse.spark,
         lambda: writer.write_assets(listed, days),
-        lambda: writer.write_lookups(scores),
+        lambda: writer.write_lookups(warehouse.table(catalog.SCORE_HISTORY).read()),
     )
     run_together(
         warehouse.spark,
         lambda: writer.write_hourly(bars, assets),
         lambda: writer.write_daily(days, models=True),
     )
-    writer.publish(run_ts)
+    writer.publish(run_ts, revision)

@@ -35,7 +35,8 @@ def trend_dimension(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, pairs, schemas.DIM_TREND).coalesce(1)
 
 
-def _one_per_symbol(assets: DataFrame) -> DataFrame:
+def one_per_symbol(assets: DataFrame) -> DataFrame:
+    """Each symbol's row with the lowest key, whole."""
     most_complete = "asset_key NULLS LAST, name NULLS LAST, category NULLS LAST"
     return keep_first(assets, ("symbol",), most_complete)
 
@@ -51,7 +52,7 @@ def _with_defaults(assets: DataFrame) -> DataFrame:
 
 def describe_assets(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Add each symbol's listed ``name`` and ``category``, or else the symbol and the default."""
-    return _with_defaults(rows.join(_one_per_symbol(listed).drop("asset_key"), "symbol", "left"))
+    return _with_defaults(rows.join(one_per_symbol(listed).drop("asset_key"), "symbol", "left"))
 
 
 def asset_dimension(listed: DataFrame, seen: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def asset_dimension(listed: DataFrame, seen: DataFrame) -> DataFrame:
     """
     assets = listed.unionByName(seen.select("symbol").distinct(), allowMissingColumns=True)
     keyless_first = [F.asc_nulls_first("asset_key"), "symbol"]
-    placed = number_rows(_one_per_symbol(assets), keyless_first, "place")
+    placed = number_rows(one_per_symbol(assets), keyless_first, "place")
     last_key = placed.selectExpr("coalesce(max(asset_key), 0)").scalar()
     keyed = placed.withColumn("asset_key", F.coalesce("asset_key", last_key + F.col("place")))
     return _with_defaults(keyed).select(schemas.DIM_ASSET.names)
@@ -84,3 +85,20 @@ def keep_assigned_keys(listed: DataFrame, stored: DataFrame) -> DataFrame:
         F.expr("min_by(name, struct(stored, asset_key)) AS name"),
         F.expr("min_by(category, struct(stored, asset_key)) AS category"),
     )
+
+
+def extend_foreign_assets(stored: DataFrame, wanted: DataFrame, reserved: int) -> DataFrame:
+    """Add the ``wanted`` assets to a dimension that was numbered under another list.
+
+    Every stored row keeps its key and symbol, and takes a wanted symbol's name and category. The
+    other wanted symbols are numbered, in code point order, after all stored and ``reserved`` keys.
+    """
+    described = wanted.drop("asset_key")
+    last_key = stored.selectExpr(f"greatest(max(asset_key), {reserved:d}L)").scalar()
+    unknown = number_rows(described.join(stored, "symbol", "left_anti"), ["symbol"], "place")
+    parts = (
+        stored.join(described, "symbol", "left_anti"),
+        stored.select("asset_key", "symbol").join(described, "symbol"),
+        unknown.withColumn("asset_key", last_key + F.col("place")),
+    )
+    return reduce(DataFrame.union, (part.select(schemas.DIM_ASSET.names) for part in parts))

@@ -1,6 +1,6 @@
 """Keyed operations that know nothing about markets: de-duplicate, conform, merge and number."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,37 +46,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return cast_to(rows.withColumns(absent) if absent else rows, schema).selectExpr(*schema.names)
 
 
-def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert a batch with unique keys into stored rows.
+def changed_rows(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], replaces: str = "true"
+) -> DataFrame:
+    """The rows that upserting a batch would add or alter, each with its match as struct ``old``.
 
     A matched row takes every column the batch has, nulls included, and keeps its other columns.
-    Unmatched rows of both sides stay.
+    It stays as it is unless the SQL ``replaces`` holds.
     """
-    supplied = [name for name in batch.columns if name not in keys]
-    incoming = batch.selectExpr(
-        *keys, "true AS _in_batch", *(f"{name} AS _new_{name}" for name in supplied)
+    matches = stored.selectExpr(*keys, "struct(*) AS old")
+    same = " AND ".join(f"{name} <=> old.{name}" for name in batch.columns)
+    joined = batch.join(matches, list(keys), "left")
+    return joined.where(f"old IS NULL OR NOT ({same}) AND ({replaces})").selectExpr(
+        *(name if name in batch.columns else f"old.{name}" for name in stored.columns), "old"
     )
-    return stored.join(incoming, list(keys), "full").selectExpr(
-        *(
-            f"IF(_in_batch, _new_{name}, {name}) AS {name}" if name in supplied else name
-            for name in stored.columns
-        )
-    )
-
-
-def differing_groups(left: DataFrame, right: DataFrame, groups: Mapping[str, str]) -> DataFrame:
-    """The groups, given as SQL by name, in which two sets of rows differ. No rows are shuffled.
-
-    Groups are compared by their row count and by a 64-bit digest of ``left``'s columns.
-    """
-    cells = ", ".join(f"{name} IS NULL, {name}" for name in left.columns)
-    named = [f"{sql} AS {name}" for name, sql in groups.items()]
-    signed = (
-        rows.selectExpr(*named, f"{sign} AS _sign", f"xxhash64({cells}) AS _digest")
-        for rows, sign in ((left, 1), (right, -1))
-    )
-    differs = F.expr("sum(_sign) != 0 OR bit_xor(_digest) != 0 AS _differs")
-    return DataFrame.union(*signed).groupBy(*groups).agg(differs).where("_differs").select(*groups)
 
 
 def before_sorting(rows: DataFrame, *keys: str) -> DataFrame:

@@ -45,12 +45,13 @@ def transformed_warehouse(
     hourly: bool = True,
     models: bool = True,
     listed: DataFrame | None = None,
+    warehouse: Warehouse | None = None,
 ) -> Warehouse:
-    """A fresh warehouse with one star snapshot of all staged runs, named after the newest."""
+    """A warehouse, by default fresh, with a snapshot of all staged runs named after the newest."""
     bars, scores = read_inputs(spark, data_dir, "staged_bars", "staged_sentiment")
     if listed is None:
         listed = read_input(spark, data_dir, "asset_list")
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     run_ts = max(runs_in(bars, scores), default="empty")
     rebuild_star(warehouse, run_ts, bars, scores, listed, hourly=hourly, models=models)
     return warehouse

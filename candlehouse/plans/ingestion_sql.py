@@ -73,23 +73,30 @@ WHERE datetime_utc IS NOT NULL AND coalesce(open, high, low, close, volume) IS N
 """
 
 
-_UNINTERRUPTED = f"""
-SELECT * FROM ({JUDGED_CHARTS})
+def _staged_bars_of(charts: str) -> str:
+    uninterrupted = f"""
+SELECT * FROM ({charts})
 QUALIFY count(*) FILTER (reason = 'fetch_failed') OVER (PARTITION BY run_ts, symbol) = 0
 """
-
-EXTRACT_PRICES = f"""
-SELECT * EXCLUDE (chunk_idx, place), {BAR_DATE} AS date FROM ({bars_of(_UNINTERRUPTED)})
+    return f"""
+SELECT * EXCLUDE (chunk_idx, place), {BAR_DATE} AS date FROM ({bars_of(uninterrupted)})
 QUALIFY row_number() OVER (PARTITION BY run_ts, symbol, datetime_utc ORDER BY chunk_idx, place) = 1
 """
 
+
+EXTRACT_PRICES = _staged_bars_of(JUDGED_CHARTS)
+
+_ANSWERS = f"""
+SELECT * REPLACE (if(answered, reason, 'fetch_failed') AS reason)
+FROM ({PLAN_FETCH_CHUNKS})
+LEFT JOIN (SELECT *, true AS answered FROM ({JUDGED_CHARTS})) USING (run_ts, symbol, chunk_idx)
+WHERE run_ts IN (SELECT run_ts FROM chart_payloads)
+"""
+
+FETCHED_PRICES = _staged_bars_of(_ANSWERS)
+
 RANGE_INGEST = f"""
-WITH answers AS MATERIALIZED (
-    SELECT * REPLACE (if(answered, reason, 'fetch_failed') AS reason)
-    FROM ({PLAN_FETCH_CHUNKS})
-    LEFT JOIN (SELECT *, true AS answered FROM ({JUDGED_CHARTS})) USING (run_ts, symbol, chunk_idx)
-    WHERE run_ts IN (SELECT run_ts FROM chart_payloads)
-),
+WITH answers AS MATERIALIZED ({_ANSWERS}),
 asked AS (
     SELECT run_ts, symbol, count(*) AS chunks, count(reason) AS rejected,
            count(*) FILTER (reason = 'fetch_failed') > 0 AS failed

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlehouse.catalog import FACT_DAILY
+from candlehouse.jobs.load import load_snapshot
 from candlehouse.jobs.train import Training, fit_and_store, train_from_snapshot
 from candlehouse.ml import anomalies, sentiment
 from candlehouse.operators import cube, cube_views
-from candlehouse.operators.facts import as_stored, daily_fact
-from candlehouse.operators.rows import cast_to
+from candlehouse.operators.facts import as_stored
 from candlehouse.plans.common import MAJOR_SYMBOLS, market_days, scored_days, transformed_warehouse
-from candlehouse.plans.star import dim_asset
-from candlehouse.schemas import ANOMALY_FLAG, DAY_KEY, DIM_ASSET, FACT_DAILY, PREDICTION
+from candlehouse.schemas import ANOMALY_FLAG, DAY_KEY, DIM_ASSET, PREDICTION
 from candlehouse.session import literal_rows, run_together
 from candlehouse.sources.scratch import materialize
 from candlehouse.sources.warehouse import Warehouse
@@ -100,13 +100,11 @@ def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete daily fact in the warehouse's types, with the columns of both trained models."""
-    days, assets = run_together(
-        spark,
-        lambda: _with_both_models(materialize(_labelled_days(spark, data_dir))),
-        lambda: dim_asset(spark, data_dir),
-    )
-    return cast_to(daily_fact(days, assets), FACT_DAILY)
+    """Train the classifier, transform again with it, and load; the complete stored daily fact."""
+    warehouse = transformed_warehouse(spark, data_dir, hourly=False, models=False)
+    train_from_snapshot(warehouse)
+    load_snapshot(transformed_warehouse(spark, data_dir, hourly=False, warehouse=warehouse))
+    return warehouse.read(FACT_DAILY.name)
 
 
 def ml_anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:

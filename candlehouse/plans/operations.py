@@ -9,40 +9,85 @@ from pyspark.sql import functions as F
 from candlehouse import catalog
 from candlehouse.jobs import history, maintenance
 from candlehouse.jobs.audit import audit_staged_runs
-from candlehouse.jobs.backfill import replay_bars
-from candlehouse.jobs.daily_run import DailyRun
-from candlehouse.operators.bars import usable_bars
-from candlehouse.operators.facts import denormalize
+from candlehouse.jobs.backfill import backfill, replay_bars
+from candlehouse.jobs.daily_run import DailyRun, FetchedFeeds
+from candlehouse.jobs.extract import fetch_outcomes
+from candlehouse.jobs.load import load_snapshot
+from candlehouse.jobs.summaries import refresh_summaries
+from candlehouse.jobs.transform import snapshot_history
+from candlehouse.operators.bars import current_bars, usable_bars
+from candlehouse.operators.facts import denormalize, hourly_fact
 from candlehouse.operators.reports import control_totals
-from candlehouse.plans.star import HOURLY_COLUMNS, fact_hourly
-from candlehouse.schemas import AUDIT_HISTORY, DAY_KEY
+from candlehouse.plans.common import transformed_warehouse
+from candlehouse.plans.star import DAILY_COLUMNS, HOURLY_COLUMNS, dim_asset, fact_hourly
+from candlehouse.schemas import AUDIT_HISTORY, DAY_KEY, PREDICTION
 from candlehouse.session import run_together
+from candlehouse.sources.feeds import recorded_source
 from candlehouse.sources.inputs import read_input, read_inputs
 from candlehouse.sources.scratch import materialize
 from candlehouse.sources.warehouse import Warehouse
 
+_FIGURES = (
+    "rows_extracted_ohlcv",
+    "rows_extracted_fng",
+    "rows_transformed",
+    "hourly_total",
+    "daily_total",
+)
+
 
 class _Killed(BaseException):
     """Ends a job as the death of its process would: none of its error handling runs."""
 
 
+def _days_with_bars(warehouse: Warehouse) -> DataFrame:
+    """The stored daily fact with its symbols, and each day's count of stored hourly rows."""
+    star = {spec.name: warehouse.table(spec).read() for spec in catalog.STAR}
+    day = list(catalog.FACT_DAILY.keys)
+    bars = star[catalog.FACT_HOURLY.name].groupBy(day).agg(F.expr("count(*) AS bars"))
+    return denormalize(star, [catalog.DIM_ASSET]).join(bars, day, "left")
+
+
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every run of raw documents through to a loaded warehouse; each run's audited figures."""
     warehouse = Warehouse.scratch(spark)
     DailyRun.from_folder(warehouse, data_dir).catch_up()
-    audited = warehouse.table(catalog.AUDIT).read()
-    return audited.select(
+    return warehouse.table(catalog.AUDIT).read().select("run_ts", "run_id", "status", *_FIGURES)
+
+
+def fetch_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job from its requests on, against recorded feeds; each run's figures."""
+    job = DailyRun.from_folder(Warehouse.scratch(spark), data_dir)
+    recordings = job.feeds.chart_payloads, job.feeds.sentiment_payloads
+    fetched = FetchedFeeds(*map(recorded_source, recordings))
+    replace(job, schedule=job.feeds.due(job.schedule), feeds=fetched).catch_up()
+
+    fetches = fetch_outcomes(job.warehouse).groupBy("run_ts")
+    counts = fetches.agg(F.expr("sum(chunks) AS asked"), F.expr("count_if(status != 'ok') AS bad"))
+    audited = job.warehouse.table(catalog.AUDIT).read()
+    return audited.join(counts, "run_ts", "left").selectExpr(
         "run_ts",
         "run_id",
         "status",
-        "rows_extracted_ohlcv",
-        "rows_extracted_fng",
-        "rows_transformed",
-        "hourly_total",
-        "daily_total",
+        "nullif(error_message, '') AS failed_check",
+        "coalesce(asked, 0) AS requests",
+        "coalesce(bad, 0) AS failed_symbols",
+        *_FIGURES,
     )
 
 
+def backfill_then_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill and load the staged runs, then run the raw ones on top; the final daily fact."""
+    job = DailyRun.from_folder(Warehouse.scratch(spark), data_dir)
+    staged = read_inputs(spark, data_dir, "staged_bars", "staged_sentiment")
+    for newest in runs_in(backfill(job.warehouse, *staged))[-1:]:
+        snapshot_history(job.warehouse, newest, job.assets)
+        load_snapshot(job.warehouse)
+        refresh_summaries(job.warehouse)
+    job.catch_up()
+    return _days_with_bars(job.warehouse).select(*DAILY_COLUMNS, "bars").drop("asset_key")
+
+
 def resume_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: kill the last good run between its two fact loads, then restart the job.
 
@@ -60,11 +105,7 @@ def resume_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = Warehouse(spark, job.warehouse.root)
     DailyRun.from_folder(warehouse, data_dir).catch_up()
-    star = {spec.name: warehouse.table(spec).read() for spec in catalog.STAR}
-    day = list(catalog.FACT_DAILY.keys)
-    bars = star[catalog.FACT_HOURLY.name].groupBy(day).agg(F.expr("count(*) AS bars"))
-    days = denormalize(star, [catalog.DIM_ASSET]).join(bars, day, "left")
-    return days.select(
+    return _days_with_bars(warehouse).select(
         "symbol", "date_key", "close", "volume", "daily_return", "rsi_14", "fng_value", "bars"
     )
 
@@ -114,29 +155,60 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partition_hourly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the old hourly fact to one partition per year; control totals per year and asset."""
-    warehouse = Warehouse.scratch(spark)
-    maintenance.partition_hourly(warehouse, read_input(spark, data_dir, "stored_hourly_facts"))
+def _yearly_totals(warehouse: Warehouse) -> DataFrame:
     year = F.expr(catalog.BY_YEAR["year"]).alias("year")
     return control_totals(warehouse.read(catalog.FACT_HOURLY.name), year, "asset_key")
 
 
+def partition_hourly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the old hourly fact to one partition per year; control totals per year and asset."""
+    warehouse, old = Warehouse.scratch(spark), read_input(spark, data_dir, "stored_hourly_facts")
+    maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR)
+    return _yearly_totals(warehouse)
+
+
 def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the old hourly fact in asset and time order; control totals per asset and day."""
-    warehouse = Warehouse.scratch(spark)
-    maintenance.cluster_hourly(warehouse, read_input(spark, data_dir, "stored_hourly_facts"))
-    totals = control_totals(warehouse.read(catalog.FACT_HOURLY.name), "asset_key", "date_key")
+    warehouse, old = Warehouse.scratch(spark), read_input(spark, data_dir, "stored_hourly_facts")
+    maintenance.copy_hourly_by_asset(warehouse, old)
+    totals = control_totals(warehouse.read(catalog.HOURLY_BY_ASSET.name), "asset_key", "date_key")
     return totals.drop("sum_close")
 
 
 def upsert_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current bars into the old hourly fact; every row, with what the merge did to it."""
-    warehouse = Warehouse.scratch(spark)
-    old, layout = read_input(spark, data_dir, "stored_hourly_facts"), catalog.FACT_HOURLY.layout
+    warehouse, old = Warehouse.scratch(spark), read_input(spark, data_dir, "stored_hourly_facts")
     batch, _ = run_together(
         spark,
         lambda: materialize(fact_hourly(spark, data_dir)),
-        lambda: maintenance.partition_hourly(warehouse, old, layout, collapse=True),
+        lambda: maintenance.partition_hourly(warehouse, old),
     )
     return maintenance.merge_hourly(warehouse, batch).select(*HOURLY_COLUMNS, "action")
+
+
+def maintain_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide and order the old hourly fact, then merge two deliveries; totals by year and asset."""
+    warehouse = Warehouse.scratch(spark)
+    old, staged = read_inputs(spark, data_dir, "stored_hourly_facts", "staged_bars")
+    maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR)
+    maintenance.cluster_hourly(warehouse)
+    keys = ["year", "asset_key"]
+    migrated = _yearly_totals(warehouse).selectExpr(*keys, "row_count AS migrated_rows")
+
+    bars, assets = materialize(current_bars(staged)), dim_asset(spark, data_dir)
+    is_newest = F.col("run_ts") == F.lit(staged.agg(F.max("run_ts")).first()[0])
+    for delivery in (bars.where(~is_newest), bars.where(is_newest)):
+        maintenance.merge_hourly(warehouse, hourly_fact(delivery, assets))
+    totals = migrated.join(_yearly_totals(warehouse), keys, "full")
+    return totals.fillna(0, ["migrated_rows", "row_count"])
+
+
+def upgrade_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over an older warehouse and load today's star into it; each day and what it saw."""
+    warehouse = Warehouse.scratch(spark)
+    older = ("stored_assets", "stored_daily_facts", "stored_monthly_volatility")
+    maintenance.take_over(warehouse, *read_inputs(spark, data_dir, *older))
+    days = maintenance.upgrade(transformed_warehouse(spark, data_dir, warehouse=warehouse))
+    named = days.join(warehouse.read(catalog.DIM_ASSET.name), "asset_key", "left")
+    keys_first = dict.fromkeys(["asset_key", "date_key", "symbol", "name", *DAILY_COLUMNS])
+    return named.select(*keys_first, PREDICTION, "action")

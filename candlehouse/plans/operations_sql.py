@@ -7,11 +7,30 @@ from candlehouse.plans.indicators_sql import (
     days_of,
     indicators_of,
 )
-from candlehouse.plans.ingestion_sql import EXTRACT_PRICES, EXTRACT_SENTIMENT, QUALITY_GATE
-from candlehouse.plans.star_sql import DATE_KEY, FACT_HOURLY, stored_form
+from candlehouse.plans.ingestion_sql import (
+    EXTRACT_PRICES,
+    EXTRACT_SENTIMENT,
+    FETCHED_PRICES,
+    QUALITY_GATE,
+    RANGE_INGEST,
+)
+from candlehouse.plans.star_sql import (
+    BANDS,
+    DATE_KEY,
+    DIM_ASSET,
+    FACT_HOURLY,
+    LOAD_STAR,
+    TREND_KEY,
+    stored_form,
+)
+from candlehouse.schemas import FACT_DAILY_WITHOUT_MODELS, OHLCV
+
+_DAILY_VALUES = ", ".join(FACT_DAILY_WITHOUT_MODELS.names[3:])
+
 
-_JUDGED_RUNS = f"""
-WITH prices AS MATERIALIZED ({EXTRACT_PRICES}),
+def _judged_runs(prices: str) -> str:
+    return f"""
+WITH prices AS MATERIALIZED ({prices}),
 scores AS MATERIALIZED ({EXTRACT_SENTIMENT}),
 good_runs AS (
     SELECT run_ts FROM extract_runs
@@ -23,10 +42,10 @@ good_runs AS (
 loaded AS MATERIALIZED (SELECT * FROM prices SEMI JOIN good_runs USING (run_ts))
 """
 
-DAILY_WAREHOUSE_RUN = f"""
-{_JUDGED_RUNS}
-SELECT run_ts, run_id,
-       if(run_ts IN (SELECT run_ts FROM good_runs), 'SUCCESS', 'FAILED') AS status,
+
+_JUDGED_RUNS = _judged_runs(EXTRACT_PRICES)
+_STATUS = "if(run_ts IN (SELECT run_ts FROM good_runs), 'SUCCESS', 'FAILED') AS status"
+_FIGURES_OF_RUNS = """
        (SELECT count(*) FROM prices WHERE run_ts = run.run_ts) AS rows_extracted_ohlcv,
        (SELECT count(*) FROM scores WHERE run_ts = run.run_ts) AS rows_extracted_fng,
        (SELECT count(DISTINCT (symbol, date)) FROM loaded WHERE run_ts = run.run_ts)
@@ -38,6 +57,52 @@ FROM extract_runs AS run
 WHERE run_ts IN (SELECT run_ts FROM chart_payloads UNION SELECT run_ts FROM sentiment_payloads)
 """
 
+DAILY_WAREHOUSE_RUN = f"{_JUDGED_RUNS} SELECT run_ts, run_id, {_STATUS}, {_FIGURES_OF_RUNS}"
+
+_NEGATIVE_VALUES = " ".join(
+    f"WHEN run_ts IN (SELECT run_ts FROM prices WHERE {name} < 0) THEN '{name}_non_negative'"
+    for name in OHLCV
+)
+
+FETCH_AND_LOAD = f"""
+{_judged_runs(FETCHED_PRICES)},
+fetches AS MATERIALIZED ({RANGE_INGEST})
+SELECT run_ts, run_id, {_STATUS},
+       CASE WHEN run_ts NOT IN (SELECT run_ts FROM prices) THEN 'bars_present'
+            {_NEGATIVE_VALUES}
+            WHEN run_ts NOT IN (SELECT run_ts FROM scores) THEN 'scores_present'
+            WHEN run_ts NOT IN (SELECT run_ts FROM good_runs) THEN 'score_in_range'
+       END AS failed_check,
+       (SELECT coalesce(sum(chunks), 0) FROM fetches WHERE run_ts = run.run_ts)::BIGINT AS requests,
+       (SELECT count(*) FROM fetches WHERE run_ts = run.run_ts AND fetches.status != 'ok')
+           AS failed_symbols,
+{_FIGURES_OF_RUNS}
+"""
+
+BACKFILL_THEN_DAILY_RUN = f"""
+{_JUDGED_RUNS},
+released AS MATERIALIZED (SELECT run_ts FROM ({QUALITY_GATE}) WHERE passed),
+all_bars AS (
+    FROM (FROM loaded UNION ALL BY NAME FROM ({USABLE_BARS}) SEMI JOIN released USING (run_ts))
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, datetime_utc ORDER BY run_ts DESC, line_id NULLS FIRST) = 1
+),
+all_scores AS (
+    SELECT date, fng_value
+    FROM (
+        FROM scores SEMI JOIN good_runs USING (run_ts)
+        UNION ALL BY NAME
+        FROM staged_sentiment SEMI JOIN released USING (run_ts)
+    )
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY run_ts DESC, line_id NULLS FIRST) = 1
+),
+all_days AS (
+    SELECT *, {TREND_KEY} AS trend_key FROM ({indicators_of(days_of("FROM all_bars"))})
+    LEFT JOIN all_scores USING (date) LEFT JOIN ({BANDS}) ON fng_value BETWEEN fng_min AND fng_max
+)
+SELECT symbol, {DATE_KEY} AS date_key, {_DAILY_VALUES}, bars FROM ({stored_form("FROM all_days")})
+"""
+
 _LOADED_BARS = """
 SELECT * FROM loaded QUALIFY run_ts = max(run_ts) OVER (PARTITION BY symbol, datetime_utc)
 """
@@ -127,3 +192,43 @@ UNION ALL BY NAME
 SELECT * EXCLUDE (fact_key), 'kept' AS action
 FROM stored ANTI JOIN batch USING (asset_key, datetime_utc)
 """
+
+MAINTAIN_HOURLY_FACT = f"""
+WITH merged AS (
+    SELECT floor(date_key / 10000)::INTEGER AS year, asset_key, {_SPAN},
+           sum(close)::DECIMAL(28, 8) AS sum_close, sum(volume)::DECIMAL(34, 2) AS total_volume
+    FROM ({UPSERT_HOURLY_FACTS}) GROUP BY ALL
+)
+SELECT year, asset_key, coalesce(migrated.row_count, 0) AS migrated_rows,
+       coalesce(merged.row_count, 0) AS row_count, merged.* EXCLUDE (year, asset_key, row_count)
+FROM ({PARTITION_HOURLY_BY_YEAR}) AS migrated FULL JOIN merged USING (year, asset_key)
+"""
+
+UPGRADE_WAREHOUSE = f"""
+WITH wanted AS MATERIALIZED ({DIM_ASSET}),
+used AS (SELECT asset_key FROM stored_assets UNION SELECT asset_key FROM stored_daily_facts),
+assets AS MATERIALIZED (
+    SELECT older.asset_key, symbol, coalesce(wanted.name, older.name) AS name
+    FROM stored_assets AS older LEFT JOIN wanted USING (symbol)
+    UNION ALL
+    SELECT (SELECT coalesce(max(asset_key), 0) FROM used) + row_number() OVER (ORDER BY symbol),
+           symbol, name
+    FROM wanted ANTI JOIN stored_assets USING (symbol)
+),
+stored AS (
+    FROM stored_daily_facts QUALIFY fact_key = max(fact_key) OVER (PARTITION BY asset_key, date_key)
+),
+batch AS MATERIALIZED (
+    SELECT lowest AS asset_key, date_key, {_DAILY_VALUES} FROM ({LOAD_STAR})
+    JOIN (SELECT symbol, min(asset_key) AS lowest FROM assets GROUP BY symbol) USING (symbol)
+),
+merged AS (
+    SELECT batch.*, if(fact_key IS NULL, 'inserted', 'updated') AS action
+    FROM batch LEFT JOIN stored USING (asset_key, date_key)
+    UNION ALL BY NAME
+    SELECT *, 'kept' AS action FROM stored ANTI JOIN batch USING (asset_key, date_key)
+)
+SELECT asset_key, date_key, symbol, name, {_DAILY_VALUES},
+       if(action = 'kept', NULL, 'unknown') AS predicted_fng_label_tomorrow, action
+FROM merged LEFT JOIN assets USING (asset_key)
+"""

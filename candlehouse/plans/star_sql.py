@@ -66,7 +66,7 @@ FROM (SELECT date FROM ({CURRENT_BARS}) UNION SELECT date FROM staged_sentiment)
 DIM_ASSET = f"""
 SELECT asset_key, symbol, coalesce(name, symbol) AS name,
        coalesce(category, 'Cryptocurrency') AS category
-FROM asset_list
+FROM asset_list QUALIFY asset_key = min(asset_key) OVER (PARTITION BY symbol)
 UNION ALL
 SELECT (SELECT coalesce(max(asset_key), 0) FROM asset_list) + row_number() OVER (ORDER BY symbol),
        symbol, symbol, 'Cryptocurrency'
@@ -91,11 +91,15 @@ SELECT 'daily', symbol, to_timestamp(epoch(date)), row_number() OVER (ORDER BY s
 FROM ({DAILY_BARS})
 """
 
+TREND_KEY = """
+3 * (list_position(['bearish', 'bullish', 'neutral'], trend_label) - 1)
+    + list_position(['neutral', 'overbought', 'oversold'], rsi_signal)
+"""
+
 # The daily fact with the attributes of its dimensions, before and after rounding.
 UNROUNDED_DAYS = f"""
 SELECT *, {DATE_KEY} AS date_key, year(date)::INTEGER AS year, month(date)::INTEGER AS month,
-       3 * (list_position(['bearish', 'bullish', 'neutral'], trend_label) - 1)
-           + list_position(['neutral', 'overbought', 'oversold'], rsi_signal) AS trend_key
+       {TREND_KEY} AS trend_key
 FROM ({MARKET_DAYS})
 JOIN ({DIM_ASSET}) USING (symbol)
 LEFT JOIN ({_BANDED_SCORES}) USING (date)

@@ -28,7 +28,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars, with their sentiment score, after all staged bars have streamed in."""
     warehouse = Warehouse.scratch(spark)
     scores = current_scores(read_input(spark, data_dir, "staged_sentiment"))
-    job = partial(live_tables.maintain_daily_bars, warehouse, scores=scores)
+    job = partial(live_tables.maintain_daily_bars, warehouse, read_scores=lambda: scores)
     replay(read_input(spark, data_dir, "staged_bars"), F.col("line_id"), job)
     return warehouse.table(catalog.LIVE_DAYS).read()
 

@@ -53,6 +53,8 @@ EXTRACT_RUNS = columns(
 )
 
 # What extraction leaves behind. The run is a folder name, not a column of the files.
+CHART_ANSWERS = columns(CHART_PAYLOADS, error=TEXT)
+SENTIMENT_ANSWERS = columns(SENTIMENT_PAYLOADS, error=TEXT)
 EXTRACTED_BARS = columns(run_ts=TEXT, datetime_utc=INSTANT, symbol=TEXT, **_BAR_DOUBLES, date=DATE)
 EXTRACTED_SCORES = columns(run_ts=TEXT, date=DATE, fng_value=INT, fng_classification=TEXT)
 REJECTED_CHARTS = columns(CHART_PAYLOADS, reason=TEXT)
@@ -60,9 +62,8 @@ SKIPPED_SCORES = columns(run_ts=TEXT, position=INT, record=TEXT, reason=TEXT)
 FAILED_SYMBOLS = columns(run_ts=TEXT, symbol=TEXT, reason=TEXT)
 MALFORMED_LINES = columns(folder=TEXT, source_file=TEXT, status=TEXT, bad_line=TEXT)
 
-# Unrounded history, from which indicators are recomputed. Deliveries are numbered as they arrive.
-BAR_HISTORY = columns(STAGED_BARS, date=DATE, delivery=LONG)
-SCORE_HISTORY = columns(STAGED_SCORES, delivery=LONG)
+# Unrounded history, from which indicators are recomputed.
+BAR_HISTORY = columns(STAGED_BARS, date=DATE)
 DAILY_BARS = columns(symbol=TEXT, date=DATE, **dict.fromkeys(OHLCV, DOUBLE), bars=LONG)
 DAY_HISTORY = columns(
     DAILY_BARS,
@@ -123,6 +124,17 @@ FACT_DAILY_WITHOUT_MODELS = columns(
 MODEL_COLUMNS = columns(is_market_anomaly_ml=BOOL, predicted_fng_label_tomorrow=TEXT)
 ANOMALY_FLAG, PREDICTION = MODEL_COLUMNS.names
 FACT_DAILY = columns(FACT_DAILY_WITHOUT_MODELS, MODEL_COLUMNS)
+OLD_MONTHLY_VOLATILITY = columns(
+    symbol=TEXT,
+    year=INT,
+    month=INT,
+    name=TEXT,
+    avg_volatility_7d=RATIO,
+    avg_daily_return=RATIO,
+    avg_rsi_14=DecimalType(8, 4),
+    avg_close=DecimalType(14, 4),
+    trading_days=LONG,
+)
 
 # The audit trail. Rows taken over from an older trail leave the last three columns null.
 AUDIT_HISTORY = columns(

@@ -1,9 +1,11 @@
 """Folder listings and small files, on any file system Spark can write to."""
 
 import json
+from contextlib import closing, suppress
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,32 +54,55 @@ class Pointer:
     """A small JSON document that says which data folders are current.
 
     Data is always written to a new folder first and made visible by publishing the next numbered
-    revision of its pointer. A job that dies midway leaves only files that nothing points to.
+    revision of its pointer. A job that dies midway leaves only files that nothing points to. A hint
+    names a recent revision, so that a lookup costs the same however many there have been.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = f"{path}/revisions"
+        self._hint = f"{self._folder}/_hint"
 
     def read(self) -> tuple[int, dict[str, Any]]:
         """The newest revision number and its document; ``(0, {})`` before the first."""
-        names = list_names(self._spark, self._folder)
-        if not names:
+        number = self._recent()
+        if not number:
             return 0, {}
-        system, location = _locate(self._spark, f"{self._folder}/{names[-1]}")
-        stream = system.open(location)
-        try:
-            return int(names[-1].removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        while _exists(self._spark, self._file(number + 1)):
+            number += 1
+        return number, json.loads(_read_bytes(self._spark, self._file(number)))
 
     def publish(self, based_on: int, document: dict[str, Any]) -> None:
         """Publish the revision after ``based_on``, unless someone else already has."""
         draft = f"{self._folder}/_{uuid4().hex}"
-        system, location = _locate(self._spark, draft)
-        stream = system.create(location, False)
-        try:
-            stream.write(json.dumps(document, indent=1).encode())
-        finally:
-            stream.close()
-        move(self._spark, draft, f"{self._folder}/{based_on + 1:010d}.json")
+        _write_bytes(self._spark, draft, json.dumps(document, indent=1).encode())
+        move(self._spark, draft, self._file(based_on + 1))
+        with suppress(Py4JJavaError):
+            _write_bytes(self._spark, self._hint, json.dumps([based_on + 1]).encode())
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _recent(self) -> int:
+        """The hinted revision. Only while the hint is missing or half written are all listed."""
+        with suppress(Py4JJavaError, ValueError):
+            if _exists(self._spark, self._hint):
+                return json.loads(_read_bytes(self._spark, self._hint))[0]
+        return int(max(list_names(self._spark, self._folder), default="0").removesuffix(".json"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def _read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes()
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(data)

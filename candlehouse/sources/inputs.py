@@ -13,7 +13,10 @@ INPUT_SCHEMAS = {
     "sentiment_payloads": schemas.SENTIMENT_PAYLOADS,
     "staged_bars": schemas.STAGED_BARS,
     "staged_sentiment": schemas.STAGED_SCORES,
+    "stored_assets": schemas.DIM_ASSET,
+    "stored_daily_facts": schemas.FACT_DAILY_WITHOUT_MODELS,
     "stored_hourly_facts": schemas.FACT_HOURLY,
+    "stored_monthly_volatility": schemas.OLD_MONTHLY_VOLATILITY,
 }
 
 

@@ -1,16 +1,20 @@
 """Snapshots named by run. A snapshot exists only once all of it is written."""
 
 from collections.abc import Collection
+from itertools import product
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlehouse.catalog import BY_RUN, TableSpec
+from candlehouse.catalog import BY_RUN, Layout, TableSpec
+from candlehouse.operators.rows import conform
+from candlehouse.schemas import TEXT, columns
+from candlehouse.session import literal_rows
 from candlehouse.sources.files import Pointer
 from candlehouse.sources.scratch import write_and_reopen
-from candlehouse.sources.tables import Table
+from candlehouse.sources.tables import Partition, Table
 
 
 class NoSnapshotError(FileNotFoundError):
@@ -26,12 +30,21 @@ def runs_in(*tables: DataFrame) -> list[str]:
 
 
 class RunSnapshots:
-    """The snapshots of one data set, one per ``run_ts``, as Parquet or as CSV with a header."""
+    """The snapshots of one data set, one per ``run_ts``, as Parquet or as CSV with a header.
+
+    A ``layout`` may divide each run further by a function of the symbol. Reading or replacing some
+    symbols then opens only their shards.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        layout: Layout = BY_RUN,
     ) -> None:
-        spec = TableSpec(path, schema, layout=BY_RUN)
+        spec = TableSpec(path, schema, layout=layout)
         self._table = Table(spark, f"{path}/{file_format}", spec, file_format)
         self._is_csv = file_format == "csv"
 
@@ -39,20 +52,34 @@ class RunSnapshots:
         """The runs that have a complete snapshot, even an empty one, oldest first."""
         return self._table.marks().get("runs", [])
 
-    def write(self, rows: DataFrame, runs: Collection[str]) -> None:
-        """Write or replace the snapshots of these runs, all in one pass and without a shuffle."""
-        self._table.replace_partitions(
-            rows.where(F.col("run_ts").isin(list(runs))),
-            {(run,) for run in runs},
-            arranged=True,
-            marks={"runs": sorted({*self.runs(), *runs})},
-        )
-
-    def read(self, runs: Collection[str] | None = None) -> DataFrame:
-        """The rows of these runs, or of all. A run without a snapshot has no rows."""
-        rows = self._table.read(None if runs is None else {(run,) for run in runs})
+    def write(
+        self, rows: DataFrame, runs: Collection[str], symbols: Collection[str] | None = None
+    ) -> None:
+        """Write or replace these runs' snapshots in one pass, or only some symbols in them."""
+        rows, partitions = rows.where(F.col("run_ts").isin(list(runs))), self._find(runs, symbols)
+        if symbols is not None:
+            is_named = F.col("symbol").isin(list(symbols))
+            others = self._read(partitions).where(~is_named)
+            rows = others.union(conform(rows.where(is_named), others.schema))
+        marks = {"runs": sorted({*self.runs(), *runs})}
+        self._table.replace_partitions(rows, partitions, arranged=True, marks=marks)
+
+    def read(
+        self, runs: Collection[str] | None = None, symbols: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of these runs and symbols, or of all. A run without a snapshot has no rows."""
+        rows = self._read(self._find(self.runs() if runs is None else runs, symbols))
+        return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
+
+    def _find(self, runs: Collection[str], symbols: Collection[str] | None) -> set[Partition]:
+        if symbols is None:
+            return {partition for partition in self._table.partitions() if partition[0] in runs}
+        series = product(runs, symbols), columns(run_ts=TEXT, symbol=TEXT)
+        return self._table.partitions_of(literal_rows(self._table.spark, *series))
+
+    def _read(self, partitions: Collection[Partition]) -> DataFrame:
         # Neither a CSV field nor a folder name can tell empty text from null.
-        return rows.fillna("", None if self._is_csv else ["run_ts"])
+        return self._table.read(partitions).fillna("", None if self._is_csv else ["run_ts"])
 
 
 def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -80,7 +107,8 @@ class Draft:
 class StarSnapshots:
     """The transform's output: several Parquet tables per run, which appear together.
 
-    The hourly fact of an incremental snapshot holds only the bars that its run delivered.
+    A snapshot is either rebuilt from staged rows, or taken of the stored history. In the second
+    kind, the hourly fact holds only the bars that had not been loaded when it was taken.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -95,18 +123,29 @@ class StarSnapshots:
         """Start a snapshot. Readers don't see it until it is published."""
         return Draft(f"{self._path}/data/{uuid4().hex}")
 
-    def publish(self, run_ts: str, draft: Draft, *, incremental: bool = False) -> None:
-        """Make a draft the snapshot of a run, in place of any earlier one of that run."""
+    def publish(self, run_ts: str, draft: Draft, *, history: int | None = None) -> None:
+        """Make a draft the snapshot of a run, in place of any earlier one of that run.
+
+        ``history`` is the revision of the bar history that it was taken of. Such a snapshot also
+        replaces that of the greatest run so far, which a late run would leave out of date.
+        """
         schemas = {name: rows.schema.jsonValue() for name, rows in draft.tables.items()}
         Pointer(self._spark, draft.folder).publish(0, schemas)
         revision, snapshots = self._pointer.read()
-        snapshots.pop(run_ts, None)
-        snapshots[run_ts] = {"folder": draft.folder.rpartition("/")[2], "incremental": incremental}
+        greatest = run_ts if history is None else max([run_ts, *_of_history(snapshots)])
+        for stamp in (greatest, run_ts):
+            snapshots.pop(stamp, None)
+            snapshots[stamp] = {"folder": draft.folder.rpartition("/")[2], "history": history}
         self._pointer.publish(revision, snapshots)
 
-    def is_incremental(self, run_ts: str | None = None) -> bool:
-        """Whether a run's snapshot, by default the newest, is incremental."""
-        return self._entry(run_ts)["incremental"]
+    def history(self, run_ts: str | None = None) -> int | None:
+        """The revision of the history in a run's snapshot, by default the newest, if it has one."""
+        return self._entry(run_ts)["history"]
+
+    def including(self, run_ts: str | None = None) -> str | None:
+        """The run whose snapshot includes this one's and is up to date."""
+        is_rebuilt = self.history(run_ts) is None
+        return run_ts if is_rebuilt else max(_of_history(self._pointer.read()[1]))
 
     def read(self, run_ts: str | None = None) -> dict[str, DataFrame]:
         """The tables of a run's snapshot by name; by default, of the greatest run stamp."""
@@ -122,3 +161,7 @@ class StarSnapshots:
         if wanted not in snapshots:
             raise NoSnapshotError(f"no complete snapshot of {wanted or 'any run'} in {self._path}")
         return snapshots[wanted]
+
+
+def _of_history(snapshots: dict[str, dict]) -> list[str]:
+    return [run_ts for run_ts, entry in snapshots.items() if entry["history"] is not None]

@@ -1,12 +1,14 @@
 """Stored tables that change all at once or not at all.
 
 Plain Parquet has no ``MERGE`` and can't be overwritten while it is read. So every change is an
-ordinary Spark write of the affected partitions into a new folder, followed by a switch of the
-table's pointer. Nothing is deleted: a DataFrame that was read earlier keeps its contents.
+ordinary Spark write into a new folder, followed by a switch of the table's pointer. An upsert
+writes only the rows that it changes: new keys as ``added`` rows, all else as corrections, which
+every reader applies by an anti-join until ``compact`` folds them in. Nothing is deleted: a
+DataFrame that was read earlier keeps its contents.
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 from typing import Any
@@ -18,14 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlehouse.catalog import Layout, TableSpec
-from candlehouse.operators.rows import cast_to, conform, differing_groups, merge_rows
+from candlehouse.operators.rows import cast_to, changed_rows, conform, keep_first
 from candlehouse.schemas import INT, TEXT, columns
 from candlehouse.session import literal_rows
 from candlehouse.sources.files import Pointer, list_names
+from candlehouse.sources.scratch import materialize
 
 Partition = tuple[int | str, ...]
 Marks = Mapping[str, Any]
 
+# The keys of a batch of up to so many rows are broadcast, so that no stored row is shuffled.
+_MOST_BROADCAST_KEYS = 1_000_000
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CSV_OPTIONS = {
     "header": "true",
@@ -53,12 +58,13 @@ class _Revision:
     number: int
     schema: StructType
     layout: Layout
+    keys: Sequence[str]
     folders: list[str]
     marks: Marks
 
     def partition(self, folder: str) -> Partition:
-        """The partition values in a folder name such as ``write=.../year=2025/month=3``."""
-        texts = [unquote(part.partition("=")[2]) for part in folder.split("/")[1:]]
+        """The partition values in a name such as ``write=.../change=added/year=2025/month=3``."""
+        texts = [unquote(part.partition("=")[2]) for part in folder.split("/")[2:]]
         return tuple(
             text.replace(_UNNAMED_PARTITION, "") if name in self.schema.names else int(text)
             for name, text in zip(self.layout, texts)
@@ -100,19 +106,9 @@ class Table:
         """The partitions that hold rows."""
         return self._current().partitions()
 
-    def writes(self) -> Counter[Partition]:
-        """How many separate writes each partition's rows come from."""
-        current = self._current()
-        return Counter(map(current.partition, current.folders))
-
-    def sizes_of(self, rows: DataFrame) -> dict[Partition, int]:
-        """How many of these rows belong in each partition: at most one entry per month or run."""
-        located = rows.groupBy(*map(F.expr, self._current().layout.values()))
-        return {tuple(partition): size for *partition, size in located.count().collect()}
-
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong in."""
-        return set(self.sizes_of(rows)) if self._current().layout else {()}
+        return set(_sizes(rows, self._current().layout))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -128,6 +124,12 @@ class Table:
         in_range = F.col("date_key").between(first_key, last_key)
         return self._rows(current.only(wanted)).where(in_range)
 
+    def read_since(self, revision: int) -> tuple[DataFrame, int]:
+        """The current rows that were written after a revision, and the current revision."""
+        current = self._current()
+        later = [folder for folder in current.folders if folder > _write_name(revision + 1)]
+        return self._rows(replace(current, folders=later)), current.number
+
     def replace(
         self,
         rows: DataFrame,
@@ -157,19 +159,32 @@ class Table:
         """Add rows without reading or rewriting those already stored."""
         self._add(self._current(), rows, marks)
 
+    def adopt(self, rows: DataFrame, *, layout: Layout | None = None, misfiled: str = "") -> None:
+        """Make rows from elsewhere, unchanged, the whole table, even if their keys repeat.
+
+        The next upsert first collapses repeated keys to the row with the greatest surrogate.
+        ``misfiled`` is SQL for rows that lie in another partition than their keys imply. Upserts
+        look for matches in those partitions too.
+        """
+        layout = self._current().layout if layout is None else layout
+        strays = sorted(_sizes(rows.where(misfiled), layout)) if misfiled else []
+        self.replace(rows, layout=layout, marks={"may_repeat": True, "strays": strays})
+
     def upsert(
         self,
         batch: DataFrame,
         *,
-        partitions: Collection[Partition] | None = None,
+        replaces: str = "true",
+        withdraws: str = "false",
         checked: bool = False,
         marks: Marks | None = None,
     ) -> None:
-        """Insert rows, or overwrite the supplied columns where the keys match. Never deletes.
+        """Insert rows, or overwrite the supplied columns where the keys match.
 
-        Only partitions that the batch changes are rewritten. If they are known, passing them saves
-        computing the batch more than once. A batch with repeated or null keys is refused, unless
-        the caller has ``checked`` that already.
+        Only rows that change are written, whatever the size of the batch. A row overwrites its
+        match, the struct ``old``, if the SQL ``replaces`` holds. One for which ``withdraws`` holds
+        takes its match out of the table instead. A batch with repeated or null keys is refused,
+        unless the caller has ``checked`` that. The batch is read several times.
         """
         current = self._current()
         if unknown := set(batch.columns) - set(current.schema.names):
@@ -179,17 +194,23 @@ class Table:
         batch = cast_to(batch, current.schema)
         if not checked:
             _require_unique_keys(batch, self.spec)
-        if not current.folders:
-            self._add(current, batch, marks)
-            return
-        if current.marks.get("misfiled"):
-            # Adopted rows lie in other partitions than their keys imply, so all are searched.
-            partitions = current.partitions()
-        elif partitions is None:
-            partitions, batch = self._changes(current, batch)
-        if partitions or marks:
-            merged = merge_rows(self._rows(current.only(partitions)), batch, self.spec.keys)
-            self._add(current.without(partitions), merged, marks)
+        if current.marks.get("may_repeat"):
+            self._add(current, self._collapsed(current), {"may_repeat": False}, is_change=True)
+            current = self._current()
+        if current.folders:
+            changes = self._changes(current, batch, replaces, withdraws)
+            self._add(current, changes, marks, is_change=True)
+        else:
+            self._add(current, batch.where(f"NOT ({withdraws})"), marks)
+
+    def compact(self) -> set[Partition]:
+        """Rewrite the partitions that have corrections or several writes, and name them."""
+        current = self._current()
+        counts = Counter(map(current.partition, current.folders + _corrections(current)))
+        due = {partition for partition, count in counts.items() if count > 1}
+        if due:
+            self._add(current.without(due), self._rows(current.only(due)), None)
+        return due
 
     def add_columns(self, schema: StructType) -> list[str]:
         """Add the nullable columns that are absent, and name them. No data is rewritten."""
@@ -216,57 +237,94 @@ class Table:
     def _current(self) -> _Revision:
         number, stored = self._pointer.read()
         if not number:
-            return _Revision(0, self.spec.schema, self.spec.layout, [], {})
-        schema = StructType.fromJson(stored["schema"])
-        return _Revision(number, schema, stored["layout"], stored["folders"], stored["marks"])
+            return _Revision(0, self.spec.schema, self.spec.layout, self.spec.keys, [], {})
+        return _Revision(number, **{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _publish(self, changed: _Revision) -> None:
-        document = {
-            "schema": changed.schema.jsonValue(),
-            "layout": changed.layout,
-            "folders": changed.folders,
-            "marks": changed.marks,
-        }
-        self._pointer.publish(changed.number, document)
-
-    def _rows(self, revision: _Revision) -> DataFrame:
-        schema = revision.schema
-        if not revision.folders:
+        document = {**vars(changed), "schema": changed.schema.jsonValue()}
+        self._pointer.publish(document.pop("number"), document)
+
+    def _scan(self, revision: _Revision, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders as they were written, with their ``write`` and partition."""
+        derived = {name: INT for name in revision.layout if name not in revision.schema.names}
+        schema = columns(revision.schema, write=TEXT, change=TEXT, **derived)
+        if not folders:
             return literal_rows(self.spark, [], schema)
-        derived = {name: INT for name in revision.layout if name not in schema.names}
-        rows = self.spark.read.load(
-            [f"{self._data}/{folder}" for folder in revision.folders],
+        return self.spark.read.load(
+            [f"{self._data}/{folder}" for folder in sorted(folders)],
             format=self._format,
-            schema=columns(schema, write=TEXT, **derived),
+            schema=schema,
             basePath=self._data,
             **_OPTIONS[self._format],
         )
-        return rows.selectExpr(*schema.names)
-
-    def _changes(self, current: _Revision, batch: DataFrame) -> tuple[set[Partition], DataFrame]:
-        """The batch's partitions and rows, less the partitions that it merely repeats in full."""
-        layout, touched = current.layout, self.partitions_of(batch)
-        differing = differing_groups(batch, self._rows(current.only(touched)), layout)
-        changed = {tuple(row) for row in differing.collect()}
-        if layout and changed != touched:
-            wanted = F.broadcast(literal_rows(self.spark, changed, differing.schema))
-            batch = _located(batch, layout).join(wanted, list(layout)).select(batch.columns)
-        return changed, batch if changed else batch.where("false")
+
+    def _rows(self, revision: _Revision) -> DataFrame:
+        """The rows with their corrections applied. Partitions that have none are only scanned."""
+        names, corrections = revision.schema.names, _corrections(revision)
+        corrected = set(map(revision.partition, corrections))
+        settled = self._scan(revision, revision.without(corrected).folders).selectExpr(*names)
+        if not corrections:
+            return settled
+        base = self._scan(revision, set(revision.only(corrected).folders) - set(corrections))
+        later = self._scan(revision, corrections)
+        identity = list(dict.fromkeys([*revision.keys, *revision.layout]))
+        same = " AND ".join(f"base.{name} = later.{name}" for name in identity)
+        outdated = F.expr(f"{same} AND base.write < later.write")
+        standing = base.alias("base").join(later.alias("later"), outdated, "left_anti")
+        revised = keep_first(later, identity, "write DESC").where("change = 'revised'")
+        return settled.union(standing.selectExpr(*names)).union(revised.selectExpr(*names))
+
+    def _changes(
+        self, current: _Revision, batch: DataFrame, replaces: str, withdraws: str
+    ) -> DataFrame:
+        """The rows that an upsert must write, each with the kind of its ``change``."""
+        keys, sizes = list(current.keys), _sizes(batch, current.layout)
+        strays = set(map(tuple, current.marks.get("strays", ())))
+        stored = self._rows(current.only(strays | set(sizes)))
+        if sum(sizes.values()) <= _MOST_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(batch.select(keys)), keys, "left_semi")
+        kind = F.expr(f"IF({withdraws}, 'withdrawn', IF(old IS NULL, 'added', 'revised'))")
+        changed = changed_rows(stored, batch, keys, replaces).withColumn("change", kind)
+        changed = changed.where("old IS NOT NULL OR change = 'added'")
+        if not (strays and current.layout):
+            return changed
+        home = f"array({', '.join(current.layout.values())})"
+        before = changed.where("old IS NOT NULL").selectExpr("old.*", f"{home} AS _home")
+        moved = before.where(f"{home} != _home").withColumn("change", F.lit("withdrawn"))
+        return changed.drop("old").unionByName(moved.drop("_home"))
+
+    def _collapsed(self, current: _Revision) -> DataFrame:
+        """Corrections that leave one row of each repeated key, and none in other partitions."""
+        keys, surrogate, rows = list(current.keys), self.spec.surrogate, self._rows(current)
+        counts = rows.groupBy(keys).agg(F.count("*").alias("_n"), F.max(surrogate).alias("_last"))
+        copies = _located(rows.join(materialize(counts.where("_n > 1")), keys), current.layout)
+        kind = F.expr(f"IF({surrogate} = _last, 'revised', 'withdrawn')")
+        last = keep_first(copies, [*keys, *current.layout], f"{surrogate} DESC")
+        return last.withColumn("change", kind)
 
     def _add(
-        self, kept: _Revision, rows: DataFrame, marks: Marks | None, arranged: bool = False
+        self,
+        kept: _Revision,
+        rows: DataFrame,
+        marks: Marks | None,
+        arranged: bool = False,
+        *,
+        is_change: bool = False,
     ) -> None:
         """Write rows to a new folder, then publish them together with the ``kept`` folders."""
-        surrogate, layout = self.spec.surrogate, kept.layout
-        marks = {**kept.marks, **(marks or {})}
-        rows = _located(conform(rows, kept.schema), layout)
+        surrogate, marks = self.spec.surrogate, {**kept.marks, **(marks or {})}
+        write = f"{_write_name(kept.number + 1)}-{uuid4().hex}"
+        schema, layout, folders = kept.schema, kept.layout, [f"{write}/change=added"]
+        if is_change:
+            schema, layout = columns(schema, change=TEXT), {"change": "change", **layout}
+            folders = [write]
+        rows = _located(conform(rows, schema), layout)
         if not arranged:
-            rows = _arranged(rows, layout, self.spec)
+            rows = _arranged(rows, layout, replace(self.spec, keys=kept.keys))
         if surrogate:
-            unused = f"{marks.get('last_key', 0)} + 1 + monotonically_increasing_id()"
+            unused = f"{marks.get('last_key', 0)}L + 1 + monotonically_increasing_id()"
             rows = rows.withColumn(surrogate, F.expr(f"coalesce({surrogate}, {unused})"))
 
-        folders = [f"write={uuid4().hex}"]
         target = f"{self._data}/{folders[0]}"
         rows.write.save(target, self._format, partitionBy=list(layout), **_OPTIONS[self._format])
         for _ in layout:
@@ -276,9 +334,25 @@ class Table:
                 for name in list_names(self.spark, f"{self._data}/{folder}")
             ]
         if surrogate and folders:
-            written = self._rows(replace(kept, folders=folders)).agg(F.max(surrogate)).first()[0]
+            written = self._scan(kept, folders).agg(F.max(surrogate)).first()[0]
             marks["last_key"] = max(written or 0, marks.get("last_key", 0))
-        self._publish(replace(kept, folders=kept.folders + folders, marks=marks))
+        if folders or marks != kept.marks or not is_change:
+            self._publish(replace(kept, folders=kept.folders + folders, marks=marks))
+
+
+def _write_name(revision: int) -> str:
+    """How the folder names of a revision's write begin. They sort in the order of the writes."""
+    return f"write={revision:010d}"
+
+
+def _corrections(revision: _Revision) -> list[str]:
+    return [folder for folder in revision.folders if folder.split("/")[1] != "change=added"]
+
+
+def _sizes(rows: DataFrame, layout: Layout) -> dict[Partition, int]:
+    """How many of these rows belong in each partition: a few entries per month or run."""
+    located = rows.groupBy(*map(F.expr, layout.values()))
+    return {tuple(partition): size for *partition, size in located.count().collect()}
 
 
 def _located(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -291,7 +365,7 @@ def _arranged(rows: DataFrame, layout: Layout, spec: TableSpec) -> DataFrame:
     Ranges are cut by row count, so a hot month takes many tasks while quiet ones share one. Each
     file also gets a narrow range of keys, which lets a read of one asset skip the others.
     """
-    order = [*layout, *spec.keys, *([spec.surrogate] if spec.surrogate else [])]
+    order = [*layout, *(spec.order or spec.keys), *([spec.surrogate] if spec.surrogate else [])]
     spread = rows.repartitionByRange(*order) if layout else rows.hint("rebalance", *order)
     return spread.sortWithinPartitions(*order) if order else spread
 

@@ -1,34 +1,43 @@
 """Where a warehouse keeps what, under one root folder."""
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlehouse import schemas
-from candlehouse.catalog import TableSpec
-from candlehouse.sources.files import list_names
+from candlehouse.catalog import BY_RUN, FACTS, TableSpec
+from candlehouse.sources.files import Pointer, list_names
 from candlehouse.sources.scratch import scratch_folder
 from candlehouse.sources.snapshots import RunSnapshots, StarSnapshots
 from candlehouse.sources.tables import Table
 
 
 class Warehouse:
-    """The archive, quarantine, staged files, snapshots, tables and model of one warehouse."""
+    """The archive, quarantine, staged files, snapshots, tables and model of one warehouse.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A run's price documents and staged bars are divided into ``symbol_shards``, so that one symbol
+    can be read or retried without the rest. The first extraction fixes that number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, symbol_shards: int = 4) -> None:
         self.spark, self.root = spark, root.rstrip("/")
 
-        def per_run(folder: str, schema: StructType, file_format: str = "parquet") -> RunSnapshots:
-            return RunSnapshots(spark, f"{self.root}/{folder}", schema, file_format)
+        def per_run(folder: str, schema: StructType, **options: Any) -> RunSnapshots:
+            return RunSnapshots(spark, f"{self.root}/{folder}", schema, **options)
 
-        self.raw_charts = per_run("raw/charts", schemas.CHART_PAYLOADS)
-        self.raw_sentiment = per_run("raw/sentiment", schemas.SENTIMENT_PAYLOADS)
+        sharded = {**BY_RUN, "shard": f"pmod(hash(symbol), {symbol_shards:d})"}
+        self.raw_charts = per_run("raw/charts", schemas.CHART_ANSWERS, layout=sharded)
+        self.raw_sentiment = per_run("raw/sentiment", schemas.SENTIMENT_ANSWERS)
         self.rejected_charts = per_run("quarantine/charts", schemas.REJECTED_CHARTS)
         self.failed_symbols = per_run("quarantine/symbols", schemas.FAILED_SYMBOLS)
         self.skipped_scores = per_run("quarantine/scores", schemas.SKIPPED_SCORES)
-        self.staged_bars = per_run("staged/bars", schemas.EXTRACTED_BARS, "csv")
-        self.staged_scores = per_run("staged/scores", schemas.EXTRACTED_SCORES, "csv")
+        self.staged_bars = per_run(
+            "staged/bars", schemas.EXTRACTED_BARS, file_format="csv", layout=sharded
+        )
+        self.staged_scores = per_run("staged/scores", schemas.EXTRACTED_SCORES, file_format="csv")
+        self.finished_runs = Pointer(spark, f"{self.root}/finished")
         self.snapshots = StarSnapshots(spark, f"{self.root}/snapshots")
         self.model_path = f"{self.root}/models/sentiment"
 
@@ -62,8 +71,9 @@ class Warehouse:
         return {table.spec.name: table.read() for table in self.stored_tables()}
 
     def _named(self, name: str) -> Table:
-        """A stored table knows its own schema and layout, so reading needs only its name."""
-        return self.table(TableSpec(name, StructType()))
+        """A stored table knows its own schema, keys and layout. Only the facts have more rules."""
+        facts = {spec.name: spec for spec in FACTS}
+        return self.table(facts.get(name) or TableSpec(name, StructType()))
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

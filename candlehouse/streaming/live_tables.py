@@ -22,6 +22,7 @@ from candlehouse.operators.bars import usable_bars
 from candlehouse.operators.quality import bar_faults
 from candlehouse.operators.sentiment import attach_sentiment
 from candlehouse.session import run_together
+from candlehouse.sources.scratch import materialize
 from candlehouse.sources.warehouse import Warehouse
 
 
@@ -62,16 +63,21 @@ def ingest_payloads(
 
 
 def maintain_daily_bars(
-    warehouse: Warehouse, staged: DataFrame, scores: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    read_scores: Callable[[], DataFrame],
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep daily bars, with the score of their date, current from a stream of staged bars."""
+    """Keep daily bars, with the score of their date, current from a stream of staged bars.
+
+    The scores are read anew for each batch, so a stream that runs for months sees the later ones.
+    """
 
     def apply(batch: DataFrame, _: int) -> None:
-        bars = usable_bars(batch)
-        months = history.store_bars(warehouse, bars)
-        days = attach_sentiment(history.touched_days(warehouse, bars, months), scores)
+        bars = history.store_bars(warehouse, usable_bars(batch))
+        days = attach_sentiment(history.touched_days(warehouse, bars), read_scores())
         table = warehouse.table(catalog.LIVE_DAYS)
-        table.upsert(days.select(table.spec.schema.names), partitions=months, checked=True)
+        table.upsert(materialize(days.select(table.spec.schema.names)), checked=True)
 
     return _start(warehouse, "daily_bars", staged, apply, every)
 
@@ -81,14 +87,14 @@ def maintain_alerts(
 ) -> StreamingQuery:
     """Keep the unusual-volume, oversold and overbought days current from a stream of staged bars.
 
-    The alerts of every recomputed month are replaced, which withdraws those that no longer hold.
+    Only recomputed days are looked at. Their alerts are added, revised, or withdrawn.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        months = history.apply_bars(warehouse, batch)
-        days = warehouse.table(catalog.DAY_HISTORY).read(months)
-        alerts = days.where("is_volume_anomaly OR rsi_signal != 'neutral'")
-        warehouse.table(catalog.ALERTS).replace_partitions(alerts, months)
+        alerts = warehouse.table(catalog.ALERTS)
+        days = history.apply_bars(warehouse, batch).select(alerts.spec.schema.names)
+        is_calm = "NOT is_volume_anomaly AND rsi_signal = 'neutral'"
+        alerts.upsert(days, withdraws=is_calm, checked=True)
 
     return _start(warehouse, "alerts", staged, apply, every)
 

@@ -3,17 +3,21 @@
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlehouse import schemas
+from candlehouse.catalog import TableSpec
 from candlehouse.session import literal_rows
 from candlehouse.sources.inputs import INPUT_SCHEMAS
+from candlehouse.sources.warehouse import Warehouse
 
 FIRST_DAY = dt.date(2025, 1, 1)
 
@@ -126,3 +130,12 @@ def executed_plan(result: DataFrame) -> str:
     result.collect()
     text = result._jdf.queryExecution().executedPlan().toString()
     return text.partition("\n+- == Initial Plan")[0]
+
+
+def rows_written(warehouse: Warehouse, spec: TableSpec, action: Callable[[], object]) -> list[dict]:
+    """Every row of the Parquet files that an action adds to a table."""
+    folder = Path(warehouse.root, "tables", spec.name)
+    before = set(folder.rglob("*.parquet"))
+    action()
+    added = set(folder.rglob("*.parquet")) - before
+    return [row for file in added for row in pq.ParquetFile(file).read().to_pylist()]

@@ -48,17 +48,21 @@ def test_backfill_train_and_continue_step_by_step(spark, tmp_path, capsys):
         (["refresh", warehouse], 1),
         (["backfill", data, warehouse], 0),
         (["load", warehouse], 0),
+        (["take-over", data, warehouse], 1),
+        (["migrate", "partition-hourly", warehouse], 0),
         (["migrate", "cluster-hourly", warehouse], 0),
         (["migrate", "model-columns", warehouse], 0),
         (["train", warehouse], 0),
         (["validate", "r2", warehouse], 1),
         (["extract", "r2", data, warehouse], 0),
+        (["retry", "r2", "A", data, warehouse], 0),
         (["transform", "r2", data, warehouse], 0),
         (["load", warehouse], 0),
         (["refresh", warehouse], 0),
         (["run", data, warehouse], 1),
         (["transform", "r3", data, warehouse], 1),
         (["stream", "quality", f"--inbox={tmp_path}/data/staged_bars.parquet", warehouse], 0),
+        (["compact", warehouse], 0),
         (["sql", last_day, warehouse, f"--output={tmp_path}/answer"], 0),
         (["profile", warehouse, f"--output={tmp_path}/profile"], 0),
         (["report", "trend_for_asset", '--parameters={"symbol": "A"}', warehouse], 0),

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 from operator import itemgetter
 from urllib.parse import urlparse
 
@@ -11,7 +12,17 @@ import pytest
 from candlehouse import catalog, schemas
 from candlehouse.jobs import maintenance
 from candlehouse.jobs.star_access import read_hourly
-from tests.helpers import at, executed_plan, frame, rows_of
+from candlehouse.jobs.transform import rebuild_star
+from tests.helpers import (
+    asset_list,
+    at,
+    executed_plan,
+    frame,
+    rows_of,
+    rows_written,
+    staged_bars,
+    staged_scores,
+)
 
 HOURLY = catalog.FACT_HOURLY.name
 
@@ -25,7 +36,7 @@ def fact(fact_key, offset, asset_key=1, **values):
 def test_any_year_gets_a_partition_and_range_reads_touch_only_theirs(spark, warehouse):
     records = [fact(1, 0), fact(2, 0), fact(3, 200), fact(4, 5000), fact(5, 0, date_key=19991231)]
     old = frame(spark, schemas.FACT_HOURLY, records)
-    maintenance.partition_hourly(warehouse, old)
+    maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR)
     maintenance.partition_hourly(warehouse, warehouse.read(HOURLY))
 
     assert rows_of(warehouse.read(HOURLY)) == rows_of(old)
@@ -55,20 +66,21 @@ def test_clustered_files_are_sorted_disjoint_and_split_a_hot_asset(spark, wareho
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = [fact(n, n * 7 % 90, asset_key=n % 10) if n % 2 else fact(n, 0) for n in range(800)]
     old = frame(spark, schemas.FACT_HOURLY, records)
-    maintenance.cluster_hourly(warehouse, old)
+    maintenance.copy_hourly_by_asset(warehouse, old)
 
-    clustered = warehouse.read(HOURLY)
+    copy = catalog.HOURLY_BY_ASSET
+    clustered = warehouse.read(copy.name)
     files = [
-        pq.ParquetFile(urlparse(file).path).read(maintenance.CLUSTER_ORDER).to_pylist()
+        pq.ParquetFile(urlparse(file).path).read(copy.order).to_pylist()
         for file in sorted(clustered.inputFiles())
     ]
-    order = [itemgetter(*maintenance.CLUSTER_ORDER)(row) for rows in files for row in rows]
+    order = [itemgetter(*copy.order)(row) for rows in files for row in rows]
     assert order == sorted(order)
     assert max(map(len, files)) < 200
     assert rows_of(clustered) == rows_of(old)
 
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = executed_plan(read_hourly(warehouse, 20250101, 20250131, [3, 5]))
+    plan = executed_plan(read_hourly(warehouse, 20250101, 20250131, [3, 5], copy))
     assert "In(asset_key, [3,5])" in plan and "LessThanOrEqual(date_key,20250131)" in plan
 
 
@@ -80,7 +92,7 @@ def test_a_merge_finds_bars_wherever_they_were_filed(spark, warehouse, stored_da
         fact(4, 400, close=Decimal(3)),
         fact(5, 400, close=Decimal(4)),
     ]
-    maintenance.partition_hourly(warehouse, frame(spark, schemas.FACT_HOURLY, old), collapse=True)
+    maintenance.partition_hourly(warehouse, frame(spark, schemas.FACT_HOURLY, old))
     batch = frame(spark, schemas.FACT_HOURLY, [fact(5, 0), fact(9, 1, close=Decimal(5))])
 
     merged = maintenance.merge_hourly(warehouse, batch)
@@ -91,6 +103,55 @@ def test_a_merge_finds_bars_wherever_they_were_filed(spark, warehouse, stored_da
     assert rows_of(warehouse.read(HOURLY)) == rows_of(merged.drop("action"))
 
 
+def test_migrations_keep_their_years_and_later_merges_stay_small(spark, warehouse):
+    records = [fact(n, 4 * n - 200, n % 3) for n in range(100)]
+    records += [fact(200, -200, 0, close=Decimal(7)), fact(201, 1, date_key=20230505)]
+    old, table = frame(spark, schemas.FACT_HOURLY, records), warehouse.table(catalog.FACT_HOURLY)
+    maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR)
+    maintenance.cluster_hourly(warehouse)
+    assert rows_of(table.read()) == rows_of(old)
+    assert table.partitions() == {(2023,), (2024,), (2025,)}
+
+    def merged_keys(record):
+        batch = frame(spark, schemas.FACT_HOURLY, [record])
+        merge = partial(maintenance.merge_hourly, warehouse, batch)
+        return sorted(row["fact_key"] for row in rows_written(warehouse, table.spec, merge))
+
+    assert merged_keys(fact(0, 0, 2, close=Decimal(1))) == [50, 200]
+    assert merged_keys(fact(0, 0, 2, close=Decimal(2))) == [50]
+    assert merged_keys(fact(0, 1)) == [201, 201]
+    assert merged_keys(fact(0, 1)) == []
+    keys = rows_of(warehouse.read(HOURLY), *table.spec.keys)
+    assert len(keys) == len(set(keys)) == 101
+    assert read_hourly(warehouse, 20230101, 20231231).isEmpty()
+
+    before = rows_of(table.read())
+    assert maintenance.compact_tables(warehouse) == {HOURLY: 3}
+    assert rows_of(table.read()) == before and table.partitions() == {(2024,), (2025,)}
+
+
+def test_an_older_warehouse_keeps_its_keys_and_days(spark, warehouse):
+    days = [fact(1, 0, 2), fact(2, 0, 2), fact(3, -400, 9), fact(4, 0, 3, date_key=20251399)]
+    daily = frame(spark, schemas.FACT_DAILY_WITHOUT_MODELS, days)
+    stale = frame(spark, schemas.OLD_MONTHLY_VOLATILITY, [{"symbol": "GONE"}])
+    maintenance.take_over(warehouse, asset_list(spark, "GONE", "A", "A"), daily, stale)
+    bars = staged_bars(spark, {"close": 1.0}, {"symbol": "NEW", "close": 2.0})
+    rebuild_star(warehouse, "r1", bars, staged_scores(spark), asset_list(spark, "A", "Z", "NEW"))
+
+    upgraded = rows_of(maintenance.upgrade(warehouse), "asset_key", "action", "fact_key")
+    assert upgraded[:3] == [(2, "updated", 2), (3, "kept", 4), (9, "kept", 3)]
+    assert upgraded[3][:2] == (10, "inserted") and upgraded[3][2] > 4
+    tables = {name: rows_of(rows) for name, rows in warehouse.read_all().items()}
+    assets = [row[:2] for row in tables["dim_asset"]]
+    assert assets == [(1, "GONE"), (2, "A"), (3, "A"), (10, "NEW"), (11, "Z")]
+    assert rows_of(warehouse.read(HOURLY), "asset_key") == [(2,), (10,)]
+    assert [row[0] for row in tables["dim_time"]] == [20231128, 20250101]
+    assert tables["mv_monthly_volatility"] == []
+
+    maintenance.upgrade(warehouse)
+    assert {name: rows_of(rows) for name, rows in warehouse.read_all().items()} == tables
+
+
 def test_model_columns_are_added_once_and_filled_on_latest_days_only(spark, warehouse):
     old = replace(catalog.FACT_DAILY, schema=schemas.FACT_DAILY_WITHOUT_MODELS)
     records = [fact(1, -1, close=Decimal(1)), fact(2, 0, close=Decimal(2)), fact(3, -1, 2)]

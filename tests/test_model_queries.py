@@ -7,9 +7,9 @@ from candlehouse.plans import models
 from candlehouse.plans.cube_sql import CUBE_MART, IS_MAJOR, per_major_symbol
 from candlehouse.plans.indicators_sql import MARKET_DAYS
 from candlehouse.plans.models_sql import SENTIMENT_TRAINING_SET
-from candlehouse.plans.star_sql import DATE_KEY, LOAD_STAR
+from candlehouse.plans.star_sql import DATE_KEY, LOAD_STAR, SENTIMENT_BANDS
 from candlehouse.schemas import ANOMALY_FLAG as FLAG
-from candlehouse.schemas import PREDICTION
+from candlehouse.schemas import FACT_DAILY, PREDICTION
 from tests.helpers import assert_matches_sql, rows_of, sql_database
 
 MEANS = "avg(daily_return) AS avg_daily_return, avg(volatility_7d) AS avg_volatility_7d"
@@ -33,10 +33,6 @@ def side_by_side(measure, column, rows):
 
 
 EXPECTED = {
-    "fact_daily": f"""
-        SELECT fact.* EXCLUDE (symbol), {FLAG} = 'True' AS {FLAG}, {PREDICTION}
-        FROM ({LOAD_STAR}) AS fact JOIN mart ON fact.symbol = mart.symbol AND date_key = {DATE_KEY}
-    """,
     "ml_anomaly_impact": f"SELECT {FLAG}, symbol, {IMPACT}",
     "ml_anomaly_by_quarter": BY_QUARTER,
     "prediction_vs_label": VS_LABEL,
@@ -75,6 +71,41 @@ def test_query_on_model_output(spark, data_dir, database, name):
     assert_matches_sql(getattr(models, name)(spark, data_dir).toArrow(), database, EXPECTED[name])
 
 
+def test_the_stored_daily_fact_has_all_columns_and_the_stored_models_predictions(
+    spark, data_dir, database
+):
+    fact = models.fact_daily(spark, data_dir).toArrow()
+    expected = f"""
+        SELECT fact.* EXCLUDE (symbol), {FLAG} = 'True' AS {FLAG}, {PREDICTION}
+        FROM ({LOAD_STAR}) AS fact JOIN mart ON fact.symbol = mart.symbol AND date_key = {DATE_KEY}
+    """
+    assert fact.column_names == FACT_DAILY.names
+    assert len(fact["fact_key"].drop_null().unique()) == fact.num_rows
+    assert_matches_sql(fact.drop_columns("fact_key"), database, expected)
+
+
+def test_the_evaluation_on_later_dates_has_the_right_sides_and_baselines(spark, data_dir, database):
+    result = models.evaluate_by_date(spark, data_dir).toArrow()
+    expected = f"""
+        WITH examples AS MATERIALIZED (
+            SELECT *, dense_rank() OVER (ORDER BY date DESC)
+                <= ceil(count(DISTINCT date) OVER () / 5) AS is_late
+            FROM ({SENTIMENT_TRAINING_SET}) LEFT JOIN ({SENTIMENT_BANDS}) USING (date)),
+        commonest AS (
+            SELECT target FROM examples WHERE NOT is_late
+            GROUP BY ALL ORDER BY count(*) DESC, target LIMIT 1)
+        SELECT min(date) AS cutoff_date,
+               (SELECT count(*) FROM examples WHERE NOT is_late) AS train_rows,
+               count(*) AS test_rows,
+               count_if(target = (FROM commonest)) / count(*) AS majority_accuracy,
+               count_if(target = fng_classification) / count(*) AS persistence_accuracy
+        FROM examples WHERE is_late
+    """
+    assert_matches_sql(result.drop_columns("accuracy"), database, expected)
+    [scores] = result.to_pylist()
+    assert scores["accuracy"] >= scores["majority_accuracy"] + 0.1
+
+
 def test_about_one_percent_of_days_is_flagged_mostly_in_the_tails(database):
     features = ("daily_return", "volatility_7d", "rsi_14", "volume_zscore")
     filled = ", ".join(f"coalesce({name}, 0) AS {name}" for name in features)

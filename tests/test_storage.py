@@ -1,5 +1,6 @@
 """Stored tables, snapshots and scratch space."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from candlehouse.catalog import BY_YEAR, TableSpec
 from candlehouse.schemas import DOUBLE, INT, LONG, STAGED_BARS, TEXT, columns
+from candlehouse.sources import files as file_access
+from candlehouse.sources import tables
 from candlehouse.sources.files import ConcurrentWriteError, Pointer
 from candlehouse.sources.scratch import scratch_folder
 from candlehouse.sources.snapshots import NoSnapshotError, RunSnapshots, read_latest
 from candlehouse.sources.tables import KeyViolationError
-from tests.helpers import frame, rows_of, staged_bars
+from tests.helpers import executed_plan, frame, rows_of, rows_written, staged_bars
 
 PRICES = TableSpec(
     "prices",
@@ -60,22 +63,32 @@ def test_an_upsert_overwrites_supplied_columns_only_and_can_be_repeated(spark, t
     assert len({row[0] for row in once}) == 4
 
 
-def test_an_upsert_leaves_other_partitions_files_alone(spark, table):
-    files = set(table.read().inputFiles())
-    table.upsert(closes(spark, {20250101: 9.0}))
-    (kept,) = files & set(table.read().inputFiles())
-    assert "year=2024" in kept
+@pytest.mark.parametrize("most_broadcast_keys", [0, 100])
+def test_an_upsert_writes_only_what_it_changes(
+    spark, table, warehouse, monkeypatch, most_broadcast_keys
+):
+    def written(by_day):
+        rows = rows_written(warehouse, PRICES, lambda: table.upsert(closes(spark, by_day)))
+        return [row["date_key"] for row in rows]
 
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", most_broadcast_keys)
+    assert written({20250101: 2.0}) == []
+    assert written({20240101: 1.0, 20250101: 9.0, 20250102: 3.0}) == [20250101]
+    assert [close for _, close in rows_of(table.read(), "date_key", "close")] == [1, 9, 3]
+    assert "Join" not in executed_plan(table.read({(2024,)}))
 
-def test_a_partition_that_is_merely_delivered_again_is_not_rewritten(spark, table):
-    files = set(table.read().inputFiles())
-    table.upsert(closes(spark, {20240101: 1.0, 20250101: 2.0, 20250102: 3.0}))
-    assert set(table.read().inputFiles()) == files
 
-    table.upsert(closes(spark, {20240101: 1.0, 20250101: 3.0, 20250102: 2.0}))
-    (kept,) = files & set(table.read().inputFiles())
-    assert "year=2024" in kept
-    assert [close for _, close in rows_of(table.read(), "date_key", "close")] == [1, 3, 2]
+def test_any_run_of_upserts_withdrawals_and_compactions_acts_like_a_dictionary(spark, warehouse):
+    table, source, expected = warehouse.table(PRICES), random.Random(8), {}
+    for step in range(12):
+        days = source.sample([20240101, 20240102, 20250101, 20250102], 3)
+        batch = {key: source.choice([1.0, 2.0, None]) for key in days}
+        table.upsert(closes(spark, batch), withdraws="close IS NULL", checked=True)
+        expected = {key: close for key, close in (expected | batch).items() if close}
+        if step % 6 == 5:
+            assert table.compact() and not table.compact()
+            assert "Join" not in executed_plan(table.read())
+        assert rows_of(warehouse.read(PRICES.name), "date_key", "close") == sorted(expected.items())
 
 
 def test_batches_with_bad_keys_or_unknown_columns_are_refused(spark, table):
@@ -115,11 +128,12 @@ def test_a_partition_can_be_emptied(spark, table):
 def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(spark, table, warehouse):
     for close in (8.0, 9.0):
         table.upsert(closes(spark, {20250101: close}))
+    table.compact()
 
     stored = set(Path(warehouse.root).rglob("*.parquet"))
     folders = map(Path, table.superseded_folders())
     superseded = {file for folder in folders for file in folder.rglob("*.parquet")}
-    assert len(superseded) == 2
+    assert len(superseded) == 3
     assert stored - superseded == {Path(urlparse(file).path) for file in table.read().inputFiles()}
 
 
@@ -131,6 +145,30 @@ def test_of_two_writers_from_one_revision_the_second_is_refused(spark, tmp_path)
     assert pointer.read() == (1, {"writer": 1})
 
 
+def test_a_lookup_takes_as_many_calls_after_thousands_of_revisions(spark, tmp_path, monkeypatch):
+    pointer, locate, calls, counts = Pointer(spark, str(tmp_path)), file_access._locate, [], []
+    monkeypatch.setattr(file_access, "_locate", lambda *args: calls.append(args) or locate(*args))
+    monkeypatch.delattr(file_access, "list_names")
+    (tmp_path / "revisions").mkdir()
+    for newest in (1, 9000):
+        for number in range(2, newest):
+            (tmp_path / "revisions" / f"{number:010d}.json").write_text("{}")
+        pointer.publish(newest - 1, {"is": "newest"})
+        calls.clear()
+        assert pointer.read() == (newest, {"is": "newest"})
+        counts.append(len(calls))
+    assert counts == [4, 4]
+
+
+@pytest.mark.parametrize("hint", ["[1]", "[2", ""])
+def test_a_stale_or_half_written_hint_does_no_harm(spark, tmp_path, hint):
+    pointer = Pointer(spark, str(tmp_path))
+    for revision in range(3):
+        pointer.publish(revision, {"after": revision})
+    file_access._write_bytes(spark, f"{tmp_path}/revisions/_hint", hint.encode())
+    assert pointer.read() == (3, {"after": 2})
+
+
 def test_the_latest_snapshot_is_the_greatest_complete_one(spark, tmp_path):
     snapshots = RunSnapshots(spark, str(tmp_path), STAGED_BARS)
     snapshots.write(staged_bars(spark, {"run_ts": "9"}, {"run_ts": "10"}), ["9", "10"])

@@ -59,9 +59,11 @@ def test_an_older_run_that_arrives_later_overwrites_nothing(spark, warehouse, de
     assert rows_of(quarantine, "run_ts", "chunk_idx", "reason") == [("r2", 1, "fetch_failed")]
 
 
-def test_a_revision_replaces_its_share_of_the_day(spark, warehouse, deliver):
-    scores = staged_scores(spark, {"fng_value": 30})
-    job = partial(live_tables.maintain_daily_bars, warehouse, scores=scores)
+def test_a_revision_replaces_its_share_of_the_day_and_gets_the_score_of_then(
+    spark, warehouse, deliver
+):
+    readings = iter([staged_scores(spark), staged_scores(spark, {"fng_value": 30})])
+    job = partial(live_tables.maintain_daily_bars, warehouse, read_scores=lambda: next(readings))
     first = [{"high": 99.0, "volume": 10.0}, {"datetime_utc": at(0, 1), "high": 5.0, "volume": 1.0}]
     deliver(job, staged_bars(spark, *first, {"datetime_utc": at(1), "high": 7.0}))
     deliver(job, staged_bars(spark, {"run_ts": "r2", "high": 4.0, "volume": 2.0}))
@@ -102,6 +104,17 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(
     ]
 
 
+def test_the_bars_seen_can_be_compacted_between_batches(spark, warehouse, deliver):
+    job, seen = partial(live_tables.monitor_quality, warehouse), warehouse.table(catalog.SEEN_BARS)
+    for offset in (0, 1):
+        deliver(job, staged_bars(spark, {"datetime_utc": at(offset)}))
+    assert seen.compact() == {("r1",)} and len(seen.read().inputFiles()) == 1
+
+    deliver(job, staged_bars(spark, {"datetime_utc": at(1)}))
+    counts = warehouse.read(catalog.QUALITY_COUNTS.name)
+    assert rows_of(counts, "row_count", "surplus_rows") == [(3, 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
     [
