@@ -1,12 +1,14 @@
 """Find documents that hold a benchmark item, exactly or lightly edited.
 
-Items are indexed in blocks of bounded size. Each block is broadcast and searched for where the
-documents lie, so no text is shuffled and no frequent passage can overload a task.
+Items are indexed in blocks of bounded size. One block at a time is broadcast and searched for where
+the documents lie, so no frequent passage can overload a task. A single block takes no shuffle;
+with several, the stored matches of the earlier ones are joined to the last pass.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from candlehouse.llm.arrays import text_chunks
 from candlehouse.llm.edit_index import EditIndex
 from candlehouse.llm.frames import Carried, broadcast, let, with_fields
+from candlehouse.sources.scratch import materialize
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 _ITEM_BYTES = 256
@@ -42,15 +45,28 @@ def find_contamination(
     """
     if not (0 <= edit_share <= 0.3 and 0 < recall < 1):
         raise ValueError("edit_share must be from 0 to 0.3, and recall between 0 and 1")
-    searches = [
-        _search(broadcast(docs.sparkSession, (ids, EditIndex(texts, edit_share, recall))))
-        for ids, texts in _blocks(benchmark, block_bytes)
-    ]
+    carried = Carried(docs, "text")
+    rows, content = carried.rows, F.unhex(F.sha2("text", 256)).alias("content")
+    *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
+
+    def stored_matches(block: DataFrame) -> DataFrame:
+        index = _index(block, edit_share, recall)
+        found = materialize(rows.select(content, F.explode(_search(index)).alias("match")))
+        index.destroy()
+        return found
 
     def verdict(matches: Column) -> Column:
         return F.struct((F.size(matches) > 0).alias("contaminated"), matches.alias("matches"))
 
-    return with_fields(docs, let(F.sort_array(F.concat(*searches)), verdict), "text")
+    earlier = F.array()
+    if earlier_blocks:
+        found = reduce(DataFrame.union, map(stored_matches, earlier_blocks)).groupBy("content")
+        found = materialize(found.agg(F.collect_set("match").alias("earlier")))
+        rows = rows.select("*", content).join(found, "content", "left")
+        earlier = F.coalesce("earlier", earlier)
+    matches = F.sort_array(F.concat(earlier, _search(_index(last_block, edit_share, recall))))
+    checked = with_fields(rows, let(matches, verdict), "text", "earlier")
+    return carried.restore(checked, "contaminated", "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -60,16 +76,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return carried.restore(checked.where("NOT contaminated"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[int], pa.Array]]:
-    """The items' ids and texts, measured first and then fetched one block at a time."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, measured and then dealt into one or more blocks."""
     items = Carried(benchmark, "item_id", "text").rows.where("text IS NOT NULL")
     items = items.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0]
     count = math.ceil((size or 1) / block_bytes)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
-        block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        yield block["item_id"].to_pylist(), block["text"].combine_chunks()
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(block == number) for number in range(count)]
+
+
+def _index(block: DataFrame, edit_share: float, recall: float) -> Broadcast:
+    """The ids of a block's items, and their index."""
+    items = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+    index = EditIndex(items["text"].combine_chunks(), edit_share, recall)
+    return broadcast(block.sparkSession, (items["item_id"].to_pylist(), index))
 
 
 def _search(block: Broadcast) -> Column:

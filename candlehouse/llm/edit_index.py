@@ -8,6 +8,7 @@ sensitive hash, and independent repetitions raise its recall.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from candlehouse.llm.arrays import GOLDEN, mix, offsets_of, places_in
 from candlehouse.llm.words import Words, letter_or_digit
 
+_LONGEST_WINDOW = 64
 _SAMPLED_STEPS = 3
 _TRIALS = 500
 _MOST_CELLS = 1 << 18
@@ -67,31 +69,61 @@ def substring_distance(pattern: list[int], text: list[int]) -> int:
 class EditIndex:
     """Items, each to be found within ``edit_share`` of its number of words in word edits.
 
-    For every item length, repetitions are added until ``recall`` is reached on copies with the
-    greatest number of edits allowed. Closer copies are found more surely, exact ones always.
+    Windows have the size of an item. For every size, repetitions are added until ``recall`` is
+    reached on copies with the greatest number of edits allowed. Closer copies are found more
+    surely, exact ones always. Walks lose each other for good after very many edits, so an item of
+    over 64 words is sought by all its pieces, of which a match leaves at least one as intact as
+    the whole. It is still verified whole.
     """
 
     def __init__(self, items: pa.Array, edit_share: float, recall: float) -> None:
         words = plain_words(items)
-        # Which lengths, modulo 64, have an item with a word pair of this hash. Mostly zeros.
+        self._hashes, self._bounds, self._edit_share = words.hashes, words.bounds, edit_share
+        counts = -(-words.counts // _LONGEST_WINDOW)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        lengths = (words.counts[owners] + places_in(counts)) // counts[owners]
+        starts = offsets_of(lengths)[:-1]
+
+        # One bit for each window length that has a word pair of this hash. Mostly zeros.
         self._pair_lengths = np.zeros(1 << min(len(words).bit_length() + 5, 23), np.uint64)
-        lengths = np.repeat(words.counts, words.counts).astype(np.uint64)
-        np.bitwise_or.at(self._pair_lengths, self._pair_slots(words), 1 << lengths[:-1] % 64)
-        self._shelves = [
-            _Shelf(words, length, int(edit_share * length + 1e-9), recall)
-            for length in np.unique(words.counts[words.counts > 0]).tolist()
-        ]
+        bits = 1 << np.repeat(lengths - 1, lengths).astype(np.uint64)
+        np.bitwise_or.at(self._pair_lengths, self._pair_slots(words), bits[:-1])
+        self._shelves = []
+        for length in np.unique(lengths).tolist():
+            pieces = words.hashes[starts[lengths == length, None] + np.arange(length)]
+            shelf = _Shelf(pieces, owners[lengths == length], self._most_edits(length), recall)
+            self._shelves.append(shelf)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """Every match as the number of the text, the number of the item, and their distance."""
-        words = plain_words(texts)
-        pair_lengths = np.append(self._pair_lengths[self._pair_slots(words)], np.uint64(0))
+        words, found = plain_words(texts), []
+        pair_lengths = self._pair_lengths[self._pair_slots(words)]
         known = np.flatnonzero(pair_lengths)
         known_lengths, room = pair_lengths[known], words.room()
         for shelf in self._shelves:
-            starts = shelf.screen(known[known_lengths >> shelf.length % 64 & 1 > 0], room)
-            if len(starts):
-                yield from shelf.verify(words, *shelf.candidates(words, starts, room))
+            starts = shelf.screen(known[known_lengths >> shelf.length - 1 & 1 > 0], room)
+            found.extend(shelf.candidates(words, starts, room))
+        if found:
+            yield from self._verify(words, *np.divmod(np.unique(np.concatenate(found)), len(words)))
+
+    def _verify(
+        self, words: Words, items: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Compute exact distances, once for each stretch of overlapping candidates of an item."""
+        texts = np.searchsorted(words.bounds, starts, "right") - 1
+        reach = 2 * (self._bounds[items + 1] - self._bounds[items])
+        begins = np.maximum(starts - reach, words.bounds[texts])
+        ends = np.minimum(starts + reach, words.bounds[texts + 1])
+        opens = (np.diff(items, prepend=-1) > 0) | (begins >= np.roll(ends, 1))
+        stretches = zip(texts[opens], items[opens], begins[opens], ends[np.roll(opens, -1)])
+        for text, item, begin, end in stretches:
+            pattern = self._hashes[self._bounds[item] : self._bounds[item + 1]].tolist()
+            distance = substring_distance(pattern, words.hashes[begin:end].tolist())
+            if distance <= self._most_edits(len(pattern)):
+                yield int(text), int(item), distance
+
+    def _most_edits(self, length: int) -> int:
+        return int(Fraction(str(self._edit_share)) * length)
 
     def _pair_slots(self, words: Words) -> np.ndarray:
         pairs = words.hashes[:-1] * GOLDEN + words.hashes[1:]
@@ -99,16 +131,15 @@ class EditIndex:
 
 
 class _Shelf:
-    """The items of one length, and the hash tables in which windows of that length are sought."""
-
-    def __init__(self, words: Words, length: int, edits: int, recall: float) -> None:
-        self.length, self._edits = length, edits
-        self._numbers = np.flatnonzero(words.counts == length)
-        self._items = words.hashes[words.bounds[self._numbers, None] + np.arange(length)]
-        self._repetitions = self._calibrate(recall)
-        keys = sampled_walks(self._items, self._repetitions).ravel()
+    """The items or pieces of one length, and the hash tables in which such windows are sought."""
+
+    def __init__(self, items: np.ndarray, numbers: np.ndarray, edits: int, recall: float) -> None:
+        self.length, self._edits = items.shape[1], edits
+        self._repetitions = self._calibrate(items, recall)
+        keys = sampled_walks(items, self._repetitions).ravel()
         order = np.argsort(keys)
-        self._keys, self._holders = keys[order], (order // len(self._repetitions)).astype(np.int32)
+        self._keys = keys[order]
+        self._holders = numbers.astype(np.int32)[order // len(self._repetitions)]
 
     def screen(self, known: np.ndarray, room: np.ndarray) -> np.ndarray:
         """The windows worth embedding, given where the word pairs of these items occur.
@@ -128,38 +159,24 @@ class _Shelf:
 
     def candidates(
         self, words: Words, starts: np.ndarray, room: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The items and window starts that collide in any repetition, sorted by both."""
-        found, inside = [], np.arange(self.length)
+    ) -> Iterator[np.ndarray]:
+        """The items and windows that collide in any repetition, as ``item * words + start``."""
+        inside = np.arange(self.length)
         at_once = max(1, _MOST_CELLS // max(len(self._repetitions), self.length))
-        for some in np.split(starts, range(at_once, len(starts), at_once)):
+        for done in range(0, len(starts), at_once):
+            some = starts[done : done + at_once]
             windows = words.hashes.take(some[:, None] + inside, mode="clip")
             keys = sampled_walks(windows * (inside < room[some, None]), self._repetitions).ravel()
             first = np.searchsorted(self._keys, keys)
             counts = np.searchsorted(self._keys, keys, "right") - first
             items = self._holders[np.repeat(first, counts) + places_in(counts)].astype(np.int64)
             places = np.repeat(np.repeat(some, len(self._repetitions)), counts)
-            found.append(np.unique(items * len(words) + places))
-        return np.divmod(np.sort(np.concatenate(found)), len(words))
-
-    def verify(
-        self, words: Words, items: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """Compute exact distances, once for each stretch of overlapping candidates of an item."""
-        texts = np.searchsorted(words.bounds, starts, "right") - 1
-        begins = np.maximum(starts - self.length, words.bounds[texts])
-        ends = np.minimum(starts + 2 * self.length, words.bounds[texts + 1])
-        opens = (np.diff(items, prepend=-1) > 0) | (begins >= np.roll(ends, 1))
-        stretches = zip(texts[opens], items[opens], begins[opens], ends[np.roll(opens, -1)])
-        for text, item, begin, end in stretches:
-            stretch = words.hashes[begin:end].tolist()
-            if (distance := substring_distance(self._items[item].tolist(), stretch)) <= self._edits:
-                yield int(text), int(self._numbers[item]), distance
+            yield np.unique(items * len(words) + places)
 
-    def _calibrate(self, recall: float) -> range:
+    def _calibrate(self, items: np.ndarray, recall: float) -> range:
         """Repetitions enough for that share of randomly edited items to collide with their item."""
         random = np.random.default_rng(self.length)
-        originals = self._items[random.integers(len(self._items), size=_TRIALS)]
+        originals = items[random.integers(len(items), size=_TRIALS)]
         edited, count = self._edited(originals, random), 0
         while len(originals) > (1 - recall) * _TRIALS:
             more = range(count, count := max(count + 1, count * 3 // 2))

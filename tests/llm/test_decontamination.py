@@ -50,13 +50,21 @@ def test_recall_at_the_greatest_distance_and_nothing_beyond_it():
     texts, expected = [], set()
     for number, item in enumerate(items * 4):
         edited = with_edits(item, len(item.split()) // 5 + (number >= 660), number)
-        texts.append(f"{prose(-number - 1, number % 3 * 9)} {edited} {prose((number,), number % 4)}")
+        before, after = prose(-number - 1, number % 3 * 9), prose((number,), number % 4)
+        texts.append(f"{before} {edited} {after}")
         if (distance := brute_force(item.split(), texts[-1].split())) <= len(item.split()) // 5:
             expected.add((number, number % len(items), distance))
     found = set(index.search(pa.array(texts)))
     assert found <= expected and len(found) >= 0.97 * len(expected) >= 640
 
 
+def test_a_very_long_item_is_found_and_judged_whole():
+    item = prose("long", 5003)
+    close, far = (with_edits(item, edits, 0, "r") for edits in (1000, 1001))
+    texts = pa.array([item, f"{prose(1, 50)} {close}", far, item[: len(item) // 2]])
+    assert set(EditIndex(pa.array([item]), 0.2, 0.99).search(texts)) == {(0, 0, 0), (1, 0, 1000)}
+
+
 def test_any_place_case_and_spacing_in_several_blocks(spark):
     first, second, long = prose(1, 30), prose(2, 12), prose(3, 100_000)
     items = [(1, first), (1, first), (2, second), (None, "Ünïque"), (4, None), (5, " ... ")]
@@ -71,8 +79,8 @@ def test_any_place_case_and_spacing_in_several_blocks(spark):
         long: [],
         **{text: [] for text in ODD_TEXTS},
     }
-    result = find_contamination(documents(spark, cases), table(spark, ITEMS, items), block_bytes=500)
-    for row in result.collect():
+    docs, benchmark = documents(spark, cases), table(spark, ITEMS, items)
+    for row in find_contamination(docs, benchmark, block_bytes=500).collect():
         assert (row.matches, row.contaminated) == (cases[row.text], bool(cases[row.text]))
 
 
