@@ -60,7 +60,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> BlockFeatures:
 def _path(element: Element | None) -> tuple:
     path = []
     while element and len(path) < _PATH_ELEMENTS:
-        path.append((element.tag, element.names))
+        path.append((element.kind, element.names))
         element = element.parent
     return tuple(path)
 

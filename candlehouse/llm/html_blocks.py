@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import filterfalse
 
 # Element categories of the HTML standard: text-level, without content, and never shown as prose.
 _INLINE = frozenset(
@@ -36,19 +37,27 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Classes such as "has-sidebar" or "comments-open" give a state or topic, not what an element is.
+_STATE_CLASS = re.compile(r"(has|with|no|is|tag|category)[-_].*|.*[-_](open|closed|enabled)")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element:
-    """A block-level element. ``chars`` ends up as the text in it and in its children."""
+    """A block-level element. ``chars`` ends up as the text in it and in its children.
+
+    Its ``kind`` is its tag, except that a form around a whole article is a nameless division.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None") -> None:
         self.tag, self.parent, self.chars, self.names = tag, parent, 0, ()
+        self.kind = tag
         self.depth = parent.depth + 1 if parent else 0
         self.is_hidden = tag in _UNSHOWN or bool(parent and parent.is_hidden)
         if attributes:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            self.names = tuple(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", naming)))
+            classes = filterfalse(_STATE_CLASS.fullmatch, re.findall(r"[\w-]+", naming))
+            self.names = tuple(map(str.lower, _NAME_WORD.findall(" ".join(classes))))
             style = values.get("style", "").replace(" ", "").lower()
             self.is_hidden |= "hidden" in values or "display:none" in style
 
@@ -87,6 +96,7 @@ class _Page:
         self.blocks: list[Block] = []
         self.in_link = False
         self._element, self._open_tags = Element("", "", None), Counter()
+        self._form: Element | None = None
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -109,6 +119,9 @@ class _Page:
         if tag not in _VOID and not attributes.endswith("/"):
             self._element = Element(tag, attributes, self._element)
             self._open_tags[tag] += 1
+            self._form = self._element if tag == "form" else self._form
+        if tag in ("article", "main", "h1") and self._open_tags["form"]:
+            self._form.kind, self._form.names = "div", ()
 
     def close(self, tag: str) -> None:
         """End an element and all that are open within it. A stray end tag is ignored."""

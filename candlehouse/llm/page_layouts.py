@@ -18,7 +18,7 @@ _MARKUP = {
     "sidebar": ("aside", "sidebar side widget aside rail complementary related popular trending"),
     "share": ("aside nav", "share social sharing related-posts recommended more tools toolbar"),
     "advert": ("aside div", "ad ads advert advertisement ad-slot sponsor sponsored promo banner"),
-    "notice": ("dialog div", "cookie cookies consent notice alert popup modal gdpr disclaimer"),
+    "notice": ("dialog div", "cookie cookies consent notice alert dialog modal gdpr disclaimer"),
     "form": ("form", "form newsletter subscribe signup login search comment-form contact"),
     "byline": ("footer address", "byline meta author date dateline post-meta author-bio"),
     "comments": ("section div", "comments comment-list discussion replies responses feedback"),
@@ -61,7 +61,10 @@ class _Site:
         below = self._some(self._share, self._advert, self._comments, self._form, self._sidebar)
         middle = self._rarely(self._sidebar) + self._frame(self._article() + below)
         end = self._some(self._sidebar, self._menu, self._footer, self._footer, self._notice)
-        body = self._frame(above + self._rarely(self._form) + self._frame(middle) + end)
+        rows = (above + self._rarely(self._form), self._frame(middle), end)
+        body = self._frame("".join(rows))
+        if self._chance(0.08):
+            body = f"<table><tr><td>{'</td></tr><tr><td>'.join(rows)}</td></tr></table>"
         return f"<html><body>{body}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
@@ -110,7 +113,8 @@ class _Site:
     def _header(self) -> str:
         tag = self._random.choice(("h1", "div", "p"))
         name = f"<{tag}>{self._link(4) if self._chance(0.5) else self._text(4)}</{tag}>"
-        return self._part("header", name + self._some(self._menu, lambda: self._lines("header", 12)))
+        rest = self._some(self._menu, lambda: self._lines("header", 12))
+        return self._part("header", name + rest)
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))
@@ -125,7 +129,8 @@ class _Site:
         return self._part("sidebar", heading + about + links)
 
     def _advert(self) -> str:
-        return self._part("advert", self._link(12) if self._chance(0.3) else self._lines("advert", 30))
+        offer = self._link(12) if self._chance(0.3) else self._lines("advert", 30)
+        return self._part("advert", offer)
 
     def _notice(self) -> str:
         return self._part("notice", self._lines("notice", 40) + self._some(lambda: self._link(2)))
@@ -198,7 +203,8 @@ class _Site:
     def _text(self, most_words: int, stops: str = " ") -> str:
         words = self._random.choices(self._words, k=self._random.randint(1, most_words))
         # The number keeps blocks apart, since labels are given as the text of the main ones.
-        return f"{' '.join(words)}{self._random.randrange(1000)}{self._random.choice(stops)}".strip()
+        ending = f"{self._random.randrange(1000)}{self._random.choice(stops)}"
+        return " ".join(words) + ending.strip()
 
     def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance(self._busyness))

@@ -34,6 +34,9 @@ LAYOUTS = [
     "<table><tr><td><ul>{links}</ul></td><td>{article}</td></tr></table>"
     "<form><p>{other}</p><input name=mail></form>",
     "<article>{article}<div class='ad'>{other}</div><aside>{other}</aside></article>",
+    "<form id=pageForm><ul>{links}</ul><div>{article}</div><footer>{other}</footer></form>",
+    '<div class="has-sidebar"><div class="post comments-open">{article}</div>'
+    '<div class="sidebar">{other}</div></div>',
     "{article}",
 ]
 
@@ -96,7 +99,8 @@ def test_own_labels_teach_another_notion_of_main_text(spark):
 def test_nulls_long_pages_repeated_rows_and_clashing_columns(spark):
     lines = [f"{prose(n, 12)} 🙂." for n in range(15_000)]
     long = f"<nav><ul>{LINKS}</ul></nav><article><p>{'<p>'.join(lines)}</article><footer>x</footer>"
-    rows = [(1, None), (2, ""), (3, f"<nav><ul>{LINKS}</ul></nav>"), (4, long), (4, long), (None, "")]
+    menu = f"<nav><ul>{LINKS}</ul></nav>"
+    rows = [(1, None), (2, ""), (3, menu), (4, long), (4, long), (None, "")]
     pages = with_clashing_columns(table(spark, "page_id long, html string", rows), "TEXT")
     whole = "\n".join(lines)
     expected = [(i, whole, len(whole)) if i == 4 else (i, "", 0) for i, _ in rows]
