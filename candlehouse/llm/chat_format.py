@@ -35,7 +35,8 @@ class ChatTemplate:
 
     def render(self, turn: Column, escaping: int) -> Column:
         """One turn as text, with its role and content escaped to the given degree."""
-        role, text = self._escape(turn["role"], escaping, "\n"), self._escape(turn["text"], escaping)
+        role = self._escape(turn["role"], escaping, "\n")
+        text = self._escape(turn["text"], escaping)
         start, end = F.lit(self.turn_start), F.lit(self.turn_end + "\n")
         return F.concat(start, role, F.lit("\n"), text, end)
 

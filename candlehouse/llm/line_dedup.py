@@ -61,7 +61,7 @@ class LineIndex:
         return _keep_owned(docs, lines, self.claim(lines, batch))
 
     def claim(self, lines: DataFrame, batch: str) -> DataFrame:
-        """Store and return the ``line_hash`` values that no run has, with their least ``doc_id``."""
+        """Store and return each ``line_hash`` that no run has, with its least ``doc_id``."""
         revision, stored = self._pointer.read()
         levels, batches = stored.get("levels", [[]]), stored.get("batches", {})
         if batch not in batches:
@@ -141,8 +141,8 @@ def _id_ranges(lines: DataFrame, count: int) -> list[Column]:
     """Conditions that divide all ids into ascending ranges with about equally many lines."""
     shares = [number / count for number in range(count)]
     cuts = lines.agg(F.percentile_approx("doc_id", shares, 100)).first()[0] or []
-    reached = [F.lit(True), *(F.col("doc_id") >= cut for cut in sorted(set(cuts[1:]))), F.lit(False)]
-    return [begun & ~ended for begun, ended in pairwise(reached)]
+    reached = (F.col("doc_id") >= cut for cut in sorted(set(cuts[1:])))
+    return [begun & ~ended for begun, ended in pairwise([F.lit(True), *reached, F.lit(False)])]
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -36,7 +36,8 @@ repeats AS (
         size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_late
     FROM windows),
 judged AS (
-    SELECT *, bool_or(is_late) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+        bool_or(is_late) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256

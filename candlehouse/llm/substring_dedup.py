@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlehouse.llm.arrays import blobs, flat_bytes, number_distinct, offsets_of
@@ -73,11 +74,13 @@ def dedup_substrings(
     for shorter, longer in zip(levels, levels[1:]):
         answers = _answer(_ask_about_survivors(blocks, answers, shorter, longer), longer)
 
+    schema = StructType([*carried.rows.schema.toNullable(), *StructType.fromDDL(_ADDED)])
+    arrow_schema = to_arrow_schema(schema)
+
     def cut(rows: pa.Table, answered: pa.Table) -> pa.Table:
         block = _Block(rows)
-        return block.without(block.repeats(answered, levels[-1]), window)
+        return block.without(block.repeats(answered, levels[-1]), window).cast(arrow_schema)
 
-    schema = StructType([*carried.rows.schema.toNullable(), *StructType.fromDDL(_ADDED)])
     result = blocks.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
     return carried.restore(result, "n_words", "n_removed", "removed_spans")
 
@@ -190,8 +193,8 @@ class _Block:
 
         cut_from = words.starts[first]
         cut_to = np.minimum(np.append(words.starts, len(words.data))[end], words.offsets[texts + 1])
-        edges = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(words.data)]])
-        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+        sizes = np.diff(np.ravel([cut_from, cut_to], "F"), prepend=0, append=len(words.data))
+        stays = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         spans_before = np.searchsorted(texts, np.arange(len(words.bounds)))
         offsets = words.offsets - offsets_of(cut_to - cut_from)[spans_before]
         original = self.rows["text"]

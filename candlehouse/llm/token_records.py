@@ -81,7 +81,7 @@ def write_token_records(
 
     texts = Carried(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     written = ranged.sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
     written.write.parquet(f"{folder}/index")
 

@@ -47,9 +47,9 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: object, count: int, vocabulary: int = 50_000, stem: str = "w") -> str:
     """Random words, every fifth a stop word."""
-    source = random.Random(str(seed))
+    source, stop_words = random.Random(str(seed)), ("the", "of", "and")
     return " ".join(
-        f"{stem}{source.randrange(vocabulary)}" if place % 5 else source.choice(("the", "of", "and"))
+        f"{stem}{source.randrange(vocabulary)}" if place % 5 else source.choice(stop_words)
         for place in range(1, count + 1)
     )
 

@@ -1,5 +1,7 @@
 """The pipeline's stages, one after another. All texts built here are made up."""
 
+from itertools import count, cycle
+
 import pytest
 
 import corpus_pipeline
@@ -27,7 +29,7 @@ def folder(spark, tmp_path):
 def docs(spark):
     texts = [prose(n, 200, stem="aaab"[n % 4]) for n in range(40)] + [prose("long", 20_000)]
     texts += [texts[0], with_edits(texts[1], 1, 0), f"{prose('leak', 90)} {ITEM}", *ODD_TEXTS]
-    rows = [(n, t, ["en", "en", None, "de"][n % 4], ["a", None][n % 2]) for n, t in enumerate(texts)]
+    rows = list(zip(count(), texts, cycle(["en", "en", None, "de"]), cycle(["a", None])))
     schema = "doc_id long, text string, lang string, source string"
     return with_clashing_columns(table(spark, schema, rows + rows[:1]), "kept", "rate", "matches")
 

@@ -22,8 +22,8 @@ def brute_force(texts):
 
 def mixed_texts(count):
     source = random.Random(1)
-    lines = ["ninechars", "ten  chars", " TEN  Chars\r", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "ééééééééé", ""]
-    lines += [f"common line {number}" for number in range(60)]
+    lines = ["ninechars", "ten  chars", " TEN  Chars\r", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "ééééééééé"]
+    lines += ["", *(f"common line {number}" for number in range(60))]
     return ["\n".join(source.choices(lines, k=source.randint(1, 6))) for _ in range(count)]
 
 

@@ -14,7 +14,8 @@ def brute_force(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = len({i + n for i, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeats = len({start + shift for start in starts for shift in range(3)})
     return (
         len(words),
         sum(map(len, words)),

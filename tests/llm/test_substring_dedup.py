@@ -36,10 +36,12 @@ def test_matches_brute_force(spark, window, doublings):
     source = random.Random(2)
     passages = [prose(size, size, 40) for size in (4, 5, 9, 10, 19, 20, 21, 39, 60)]
     texts = ["\n".join(source.choices(passages, k=source.randint(1, 4))) for _ in range(60)]
-    texts += [*ODD_TEXTS, "echo " * 50, "tick tock " * 30, prose("long", 40_000, 30) * 2, *ODD_TEXTS]
+    texts += [*ODD_TEXTS, "echo " * 50, "tick tock " * 30]
+    texts += [prose("long", 40_000, 30) * 2, *ODD_TEXTS]
     result = dedup_substrings(documents(spark, texts), window, doublings=doublings)
     actual = rows_of(result, "doc_id", "text", "n_words", "n_removed")
-    assert [(i, words_of(text), *counts) for i, text, *counts in actual] == brute_force(texts, window)
+    by_words = [(doc_id, words_of(text), *counts) for doc_id, text, *counts in actual]
+    assert by_words == brute_force(texts, window)
 
 
 def test_layout_spans_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -54,6 +56,12 @@ def test_layout_spans_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_other_columns_of_any_type_pass_through(spark):
+    others = ("timestamp_seconds(5)", "map('a', array(1.5))", "struct(1, 'b')", "null", "X'00'")
+    docs = spark.range(3).selectExpr("int(id) AS doc_id", "string(id) AS text", *others)
+    assert [row[:-3] for row in sorted(dedup_substrings(docs).collect())] == docs.collect()
+
+
 def test_no_rows(spark):
     assert dedup_substrings(documents(spark, [])).count() == 0
 

@@ -15,8 +15,8 @@ from tests.llm.samples import words_of
 def test_words_and_windows_are_equal_exactly_when_their_hashes_are(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words_of(text)]
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
-    assert found == expected
+    data = words.data.tobytes()
+    assert [data[start:end].decode() for start, end in zip(words.starts, words.ends)] == expected
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     for length in (1, 3):
         starts = np.flatnonzero(words.room() >= length)
