@@ -57,6 +57,7 @@ RULES = (
     Rule("repeated_phrases", "n_repeat_words", per="n_words", most=0.5, base=True),
     Rule("word_length", "word_chars", per="n_words", least=3, most=10),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
+    Rule("shouting", "n_capital_runs", per="n_words", most=0.5),
     Rule("few_stop_words", "n_stop_words", per="n_words", least=0.02),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
@@ -95,6 +96,7 @@ def measure(
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
+        "n_capital_runs": F.regexp_count(text, F.lit(r"\p{Lu}{2,}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_lines": F.size(lines),
         "n_bullet_lines": F.size(F.filter(lines, _is_bullet)),

@@ -43,6 +43,7 @@ def test_each_rule_and_its_boundary(spark):
         prose(3, 80, stem="w" * 12): ["word_length"],
         prose(4, 80) + "#" * 8: [],
         prose(4, 80) + "#" * 9: ["symbols"],
+        prose(4, 80, stem="WOW"): ["shouting"],
         " ".join(f"word{n}" for n in range(80)): ["few_stop_words"],
         prose(5, 80) + "\nagain" * 5: ["repeated_lines"],
         "\n".join(f"• {line}" for line in lines): ["bullet_lines"],
