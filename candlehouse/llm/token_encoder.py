@@ -1,5 +1,6 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -9,16 +10,18 @@ from tokenizers import Tokenizer
 
 from candlehouse.llm.arrays import flat_bytes
 
+_WORDS_PER_CALL = 512
+
 
 class TokenEncoder:
     """Encodes whole texts without adding special tokens. It carries its vocabulary along.
 
     Set ``by_word`` for a tokenizer that splits at white space and drops it. Each distinct word is
-    then encoded once and remembered, up to ``most_words`` of them, which gives the same ids many
-    times faster. A tokenizer that visibly minds white space is refused.
+    then encoded once and remembered, up to about ``most_words`` of them, which gives the same ids
+    several times faster. A tokenizer that visibly minds white space is refused.
     """
 
-    def __init__(self, path: str, *, by_word: bool = False, most_words: int = 600_000) -> None:
+    def __init__(self, path: str, *, by_word: bool = False, most_words: int = 1_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -26,35 +29,44 @@ class TokenEncoder:
         self._known: dict[str, bytes] = {}
         greatest = max(self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest < 2**16 else "<u4")
-        sample = " Two words,\tthen it's\n\n3  more. "
-        if by_word and self._encode([sample]) != [b"".join(self._encode(sample.split()))]:
-            raise ValueError(f"{path} can't be applied word by word")
+        if by_word:
+            sample = " Two words,\tthen it's\n\n3  more. "
+            expected = self._ids(sample).astype(self.id_type).tobytes()
+            # No word holds a newline, so as a token of its own it can separate many in one call.
+            self._tokenizer.add_special_tokens(["\n"])
+            if self.encode(pa.array([sample])) != [expected]:
+                raise ValueError(f"{path} can't be applied word by word")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, packed as ``id_type``. A null text has none."""
         texts = texts.fill_null("")
         if not self._by_word:
-            return self._encode(texts.to_pylist())
+            return [self._ids(text).astype(self.id_type).tobytes() for text in texts.to_pylist()]
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-        bounds = offsets[split.offsets.to_numpy()].tolist()
-        return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+        return _pieces(data, offsets[split.offsets.to_numpy()])
 
     def _recall(self, words: list[str]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(unknown) > self._most_words:
+        if len(self._known) > self._most_words:
             self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for place, ids in zip(unknown, self._encode([words[place] for place in unknown])):
-            encoded[place] = self._known[words[place]] = ids
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        for places in batched(unknown, _WORDS_PER_CALL):
+            ids = self._ids("\n".join(["", *(words[place] for place in places), ""]))
+            separators = np.flatnonzero(ids == ids[0])
+            packed = np.delete(ids, separators).astype(self.id_type)
+            for place, piece in zip(places, _pieces(packed, separators - range(len(separators)))):
+                encoded[place] = self._known[words[place]] = piece
         return encoded
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        """One call per text: batch calls start threads, and a task has only one core."""
-        encode = self._tokenizer.encode
-        return [
-            np.array(encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
-            for text in texts
-        ]
+    def _ids(self, text: str) -> np.ndarray:
+        """One text per batch, since a task has only one core. The fast call tracks no offsets."""
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+def _pieces(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    data, bounds = values.tobytes(), (offsets * values.itemsize).tolist()
+    return [data[start:end] for start, end in zip(bounds, bounds[1:])]
