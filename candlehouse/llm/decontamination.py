@@ -7,7 +7,6 @@ with several, the stored matches of the earlier ones are joined to the last pass
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
