@@ -65,8 +65,8 @@ class _StarWriter:
 
         run_together(self._spark, calendar, fact)
 
-    def publish(self, run_ts: str, revision: int | None = None) -> None:
-        self._warehouse.snapshots.publish(run_ts, self._draft, history=revision)
+    def publish(self, run_ts: str, **revisions: int | None) -> None:
+        self._warehouse.snapshots.publish(run_ts, self._draft, **revisions)
 
 
 def rebuild_star(
@@ -114,15 +114,27 @@ def rebuild_star(
 
 def transform_run(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
     """Add one validated run's staged files to the history, and take that run's snapshot of it."""
+    staged = _staged_revision(warehouse)
     run_together(
         warehouse.spark,
         lambda: history.apply_bars(warehouse, warehouse.staged_bars.read([run_ts])),
         lambda: history.store_scores(warehouse, warehouse.staged_scores.read([run_ts])),
     )
-    snapshot_history(warehouse, run_ts, listed)
+    snapshot_history(warehouse, run_ts, listed, staged)
 
 
-def snapshot_history(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> None:
+def is_transformed(warehouse: Warehouse, run_ts: str) -> bool:
+    """Whether a run has a snapshot, and nothing has been staged since."""
+    return warehouse.snapshots.staged(run_ts) == _staged_revision(warehouse)
+
+
+def _staged_revision(warehouse: Warehouse) -> int:
+    return warehouse.staged_bars.revision() + warehouse.staged_scores.revision()
+
+
+def snapshot_history(
+    warehouse: Warehouse, run_ts: str, listed: DataFrame, staged: int | None = None
+) -> None:
     """Build the snapshot that brings the warehouse's tables level with the history.
 
     Its hourly fact holds every bar that has changed since the last load, whichever runs or
@@ -143,4 +155,4 @@ def snapshot_history(warehouse: Warehouse, run_ts: str, listed: DataFrame) -> No
         lambda: writer.write_hourly(bars, assets),
         lambda: writer.write_daily(days, models=True),
     )
-    writer.publish(run_ts, revision)
+    writer.publish(run_ts, history=revision, staged=staged)

@@ -199,7 +199,7 @@ def maintain_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     bars, assets = materialize(current_bars(staged)), dim_asset(spark, data_dir)
     is_newest = F.col("run_ts") == F.lit(staged.agg(F.max("run_ts")).first()[0])
     for delivery in (bars.where(~is_newest), bars.where(is_newest)):
-        maintenance.merge_hourly(warehouse, hourly_fact(delivery, assets))
+        maintenance.merge_hourly(warehouse, materialize(hourly_fact(delivery, assets)))
     totals = migrated.join(_yearly_totals(warehouse), keys, "full")
     return totals.fillna(0, ["migrated_rows", "row_count"])
 

@@ -52,6 +52,10 @@ class RunSnapshots:
         """The runs that have a complete snapshot, even an empty one, oldest first."""
         return self._table.marks().get("runs", [])
 
+    def revision(self) -> int:
+        """A number that rises with every write."""
+        return self._table.revision()
+
     def write(
         self, rows: DataFrame, runs: Collection[str], symbols: Collection[str] | None = None
     ) -> None:
@@ -115,27 +119,30 @@ class StarSnapshots:
         self._spark, self._path = spark, path
         self._pointer = Pointer(spark, path)
 
-    def runs(self) -> list[str]:
-        """The runs that have a complete snapshot, in the order in which they were written."""
-        return list(self._pointer.read()[1])
+    def staged(self, run_ts: str) -> int | None:
+        """The revision of the staged files that a run was last transformed from, if any."""
+        return self._pointer.read()[1].get(run_ts, {}).get("staged")
 
     def draft(self) -> Draft:
         """Start a snapshot. Readers don't see it until it is published."""
         return Draft(f"{self._path}/data/{uuid4().hex}")
 
-    def publish(self, run_ts: str, draft: Draft, *, history: int | None = None) -> None:
+    def publish(
+        self, run_ts: str, draft: Draft, *, history: int | None = None, staged: int | None = None
+    ) -> None:
         """Make a draft the snapshot of a run, in place of any earlier one of that run.
 
         ``history`` is the revision of the bar history that it was taken of. Such a snapshot also
         replaces that of the greatest run so far, which a late run would leave out of date.
+        ``staged`` is the revision of the staged files that the run was transformed from, if it was.
         """
         schemas = {name: rows.schema.jsonValue() for name, rows in draft.tables.items()}
         Pointer(self._spark, draft.folder).publish(0, schemas)
         revision, snapshots = self._pointer.read()
         greatest = run_ts if history is None else max([run_ts, *_of_history(snapshots)])
-        for stamp in (greatest, run_ts):
-            snapshots.pop(stamp, None)
-            snapshots[stamp] = {"folder": draft.folder.rpartition("/")[2], "history": history}
+        entry = {"folder": draft.folder.rpartition("/")[2], "history": history}
+        snapshots[greatest] = {**snapshots.get(greatest, {}), **entry}
+        snapshots[run_ts] = {**entry, "staged": staged}
         self._pointer.publish(revision, snapshots)
 
     def history(self, run_ts: str | None = None) -> int | None:

@@ -98,6 +98,10 @@ class Table:
         """Whether any write has completed."""
         return self._current().number > 0
 
+    def revision(self) -> int:
+        """A number that rises with every change."""
+        return self._current().number
+
     def marks(self) -> Marks:
         """The latest value of every mark published so far."""
         return self._current().marks

@@ -20,6 +20,7 @@ from tests.helpers import (
     day,
     frame,
     rows_of,
+    rows_written,
     sql_database,
     staged_bars,
     staged_scores,
@@ -75,15 +76,23 @@ def test_a_revision_replaces_its_share_of_the_day_and_gets_the_score_of_then(
     ]
 
 
-def test_a_late_bar_withdraws_an_alert_of_a_later_month(spark, warehouse, deliver):
+def test_a_late_bar_withdraws_an_alert_of_a_later_month_and_writes_no_other(
+    spark, warehouse, deliver
+):
     job = partial(live_tables.maintain_alerts, warehouse)
     volumes = {0: 10, 1: 10, 2: 10, 3: 10, 4: 10, 45: 100}
-    bars = ({"datetime_utc": at(n), "volume": volume} for n, volume in volumes.items())
+    bars = (
+        {"symbol": symbol, "datetime_utc": at(n), "volume": volume}
+        for symbol in "AB"
+        for n, volume in volumes.items()
+    )
     deliver(job, staged_bars(spark, *bars))
-    assert rows_of(warehouse.read(catalog.ALERTS.name), "date") == [(day(45),)]
+    assert rows_of(warehouse.read(catalog.ALERTS.name), "date") == [(day(45),)] * 2
 
-    deliver(job, staged_bars(spark, {"run_ts": "r2", "volume": 100.0}))
-    assert warehouse.read(catalog.ALERTS.name).isEmpty()
+    late = staged_bars(spark, {"run_ts": "r2", "volume": 100.0})
+    written = rows_written(warehouse, catalog.ALERTS, partial(deliver, job, late))
+    assert [row["symbol"] for row in written] == ["A"]
+    assert rows_of(warehouse.read(catalog.ALERTS.name), "symbol") == [("B",)]
 
 
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(
