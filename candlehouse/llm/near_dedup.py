@@ -218,7 +218,9 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similari
 
     queries = dealt(placed.where("class_id != largest"), True, "row", "column")
     both = queries.unionByName(dealt(placed, False, "column", "row"))
-    return both.groupBy("area", "row", "column").applyInArrow(compare, "doc_id long, root long")
+    # With the area as a key of its own, Spark could keep all its tiles where the join put them.
+    tiled = both.withColumn("tile", F.concat_ws(" ", "area", "row", "column"))
+    return tiled.groupBy("tile").applyInArrow(compare, "doc_id long, root long")
 
 
 def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.Table:

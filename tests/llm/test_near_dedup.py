@@ -76,7 +76,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert rows_of(connect(table(spark, "a long, b long", links))) == expected
 
 
-def test_classes_match_brute_force(spark):
+def test_classes_match_brute_force_without_any_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MOST_BROADCAST_IDS: "0"})
     base, passage, chain = prose("base", 150), prose("passage", 100), [prose("chain", 200)]
     for step in range(8):
         chain.append(with_edits(chain[-1], 3, step))
