@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has a few folders per month, and listing those is quicker than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A daily run compiles several hundred classes, and the next run needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for each column expression slows down building plans.

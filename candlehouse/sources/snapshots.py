@@ -65,6 +65,10 @@ class RunSnapshots:
             is_named = F.col("symbol").isin(list(symbols))
             others = self._read(partitions).where(~is_named)
             rows = others.union(conform(rows.where(is_named), others.schema))
+        if len(layout := self._table.spec.layout) > 1:
+            # Otherwise every task would write a small file for every shard.
+            located = rows.withColumns({name: F.expr(sql) for name, sql in layout.items()})
+            rows = located.hint("rebalance", *layout)
         marks = {"runs": sorted({*self.runs(), *runs})}
         self._table.replace_partitions(rows, partitions, arranged=True, marks=marks)
 

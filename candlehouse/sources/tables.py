@@ -299,12 +299,17 @@ class Table:
 
     def _collapsed(self, current: _Revision) -> DataFrame:
         """Corrections that leave one row of each repeated key, and none in other partitions."""
-        keys, surrogate, rows = list(current.keys), self.spec.surrogate, self._rows(current)
-        counts = rows.groupBy(keys).agg(F.count("*").alias("_n"), F.max(surrogate).alias("_last"))
-        copies = _located(rows.join(materialize(counts.where("_n > 1")), keys), current.layout)
-        kind = F.expr(f"IF({surrogate} = _last, 'revised', 'withdrawn')")
-        last = keep_first(copies, [*keys, *current.layout], f"{surrogate} DESC")
-        return last.withColumn("change", kind)
+        keys, surrogate = current.keys, self.spec.surrogate
+        rows = _located(self._rows(current), current.layout)
+        places = rows.groupBy(*keys, *current.layout)
+        last = places.agg(F.count("*").alias("n"), F.max(surrogate).alias(surrogate))
+        of_key = f"OVER (PARTITION BY {', '.join(keys)})"
+        kinds = last.selectExpr(
+            surrogate,
+            f"sum(n) {of_key} AS copies",
+            f"IF({surrogate} = max({surrogate}) {of_key}, 'revised', 'withdrawn') AS change",
+        )
+        return rows.join(materialize(kinds.where("copies > 1")), surrogate)
 
     def _add(
         self,

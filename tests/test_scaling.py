@@ -3,15 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from candlehouse.jobs import history
 from candlehouse.operators import charts
 from candlehouse.operators.bars import current_bars
 from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
 from candlehouse.plans import cube, indicators, ingestion, profiling, reports
-from candlehouse.schemas import BAR_HISTORY, STAGED_BARS
+from candlehouse.schemas import BAR_HISTORY, CHART_PAYLOADS, STAGED_BARS
 from candlehouse.sources.inputs import read_input
-from tests.helpers import executed_plan
+from tests.helpers import chart, executed_plan, staged_bars
+
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -44,14 +53,7 @@ def test_copies_of_one_bar_are_dropped_before_the_shuffle(spark, configure):
 
 
 def test_a_hot_symbol_is_split_when_the_assets_are_too_many_to_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
+    configure(SPLIT_EARLY)
     bars = spark.range(0, 90_000, numPartitions=8).selectExpr(
         "string(IF(id % 3 = 0, 0, id % 1000)) AS symbol", "timestamp_seconds(id) AS datetime_utc"
     )
@@ -59,6 +61,31 @@ def test_a_hot_symbol_is_split_when_the_assets_are_too_many_to_broadcast(spark,
     assert "skew=true" in executed_plan(hourly_fact(conform(bars, BAR_HISTORY), assets))
 
 
+def test_a_hot_symbols_bars_are_staged_by_several_tasks(spark, configure):
+    configure(SPLIT_EARLY)
+    # The documents are made up, and a few fetches have failed.
+    document = chart([7], close=[1]).replace("7", "%d")
+    payloads = spark.range(0, 90_000, numPartitions=8).select(
+        F.expr("string(IF(id % 3 = 0, 0, id)) AS symbol"),
+        F.expr("string(id DIV 90000) AS run_ts"),
+        F.expr("int(id) AS chunk_idx"),
+        F.when(F.expr("id % 300 != 1"), F.format_string(document, "id")),
+    )
+    parsed = charts.parse_charts(payloads.toDF(*CHART_PAYLOADS.names))
+    assert "skew=true" in executed_plan(charts.run_bars(parsed))
+
+
+@pytest.mark.parametrize(("limit", "is_filtered_first"), [("10m", True), ("-1", False)])
+def test_touched_days_are_rolled_up_without_shuffling_bars(
+    spark, warehouse, configure, limit, is_filtered_first
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    bars = history.store_bars(warehouse, current_bars(staged_bars(spark, {"close": 1.0})))
+    plan = executed_plan(history.touched_days(warehouse, bars))
+    assert (plan.index("partial_") < plan.index("LeftSemi")) == is_filtered_first
+    assert ("BroadcastHashJoin" in plan) == is_filtered_first
+
+
 @pytest.mark.parametrize(
     "query",
     [cube.rsi_by_trend, profiling.correlation_matrix, profiling.indicator_histograms],
