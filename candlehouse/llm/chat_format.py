@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlehouse.llm.frames import Carried, let, or_empty
+from candlehouse.sources.scratch import materialize
 
 # "&ctl0;" stands for a template's first control string, and so on; "&ctl;" stands for "&ctl".
 _ESCAPE = "&ctl"
@@ -145,27 +146,38 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = CHAT_ML) -> Data
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, newline, text, newline per turn),
     ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. A SHA-256 can't be computed in pieces,
-    so this, unlike the formatting, needs all parts of a conversation in one row.
+    so this, unlike the formatting, needs all parts of a conversation in one row. Only those that
+    have several are shuffled for it.
     """
-    parts = formatted.withColumn("turns", template.parse(F.col("text"))).select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.length("text").alias("n_chars"),
-        F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')) AS said"),
-        masked_texts(F.col("text"), F.col("loss_spans"), template).alias("masked"),
-    )
+    counts = formatted.groupBy(F.col("conv_id").alias("split_id")).count()
+    split, is_split = materialize(counts.where("count > 1")), F.expr("conv_id <=> split_id")
+
+    def read(parts: DataFrame) -> DataFrame:
+        said = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
+        masked = masked_texts(F.col("text"), F.col("loss_spans"), template)
+        return parts.withColumn("turns", template.parse(F.col("text"))).select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.length("text").cast("long").alias("formatted_chars"),
+            F.array_join(said, "").alias("said"),
+            F.array_join(masked, "").alias("masked"),
+        )
 
-    def whole(name: str) -> Column:
+    def in_order(name: str) -> Column:
         ordered = F.sort_array(F.collect_list(F.struct("part", name)))
-        return F.array_join(F.flatten(ordered[name]), "")
-
-    return parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sha2(whole("said"), 256).alias("turns_sha256"),
-        F.length(whole("masked")).cast("long").alias("loss_chars"),
-        F.sha2(whole("masked"), 256).alias("loss_sha256"),
-        F.sum("n_chars").alias("formatted_chars"),
+        return F.array_join(ordered[name], "").alias(name)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    pieces = read(formatted.join(split, is_split, "left_semi")).groupBy("conv_id")
+    whole = read(formatted.join(split, is_split, "left_anti")).drop("part")
+    return whole.union(pieces.agg(*sums, in_order("said"), in_order("masked"))).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
