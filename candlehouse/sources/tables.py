@@ -8,20 +8,21 @@ DataFrame that was read earlier keeps its contents.
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlehouse.catalog import Layout, TableSpec
+from candlehouse.functions.dates import utc_date
 from candlehouse.operators.rows import cast_to, changed_rows, conform, keep_first
-from candlehouse.schemas import INT, TEXT, columns
+from candlehouse.schemas import INSTANT, INT, TEXT, columns
 from candlehouse.session import literal_rows
 from candlehouse.sources.files import Pointer, list_names
 from candlehouse.sources.scratch import materialize
@@ -29,8 +30,8 @@ from candlehouse.sources.scratch import materialize
 Partition = tuple[int | str, ...]
 Marks = Mapping[str, Any]
 
-# The keys of a batch of up to so many rows are broadcast, so that no stored row is shuffled.
-_MOST_BROADCAST_KEYS = 1_000_000
+# Up to so many of a batch's days are broadcast, as 8-byte hashes, to filter the stored rows.
+_MOST_BROADCAST_DAYS = 2_000_000
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CSV_OPTIONS = {
     "header": "true",
@@ -112,7 +113,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong in."""
-        return set(_sizes(rows, self._current().layout))
+        return set(_count_by_partition(rows, self._current().layout, F.count("*")))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -128,6 +129,23 @@ class Table:
         in_range = F.col("date_key").between(first_key, last_key)
         return self._rows(current.only(wanted)).where(in_range)
 
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least the current rows whose keys equal a batch's, with times cut to the UTC day.
+
+        However dense its bars, a batch has few such days. They are counted and, if few enough,
+        filter the scan, so that nothing else is shuffled. Otherwise its whole partitions are read.
+        """
+        current = self._current()
+        is_time = {name: current.schema[name].dataType == INSTANT for name in current.keys}
+        day = F.xxhash64(*(utc_date(name) if is_time[name] else name for name in current.keys))
+        sizes = _count_by_partition(batch, current.layout, F.count_distinct(day))
+        strays = set(map(tuple, current.marks.get("strays", ())))
+        touched = current.only(strays | set(sizes))
+        if sum(sizes.values()) > _MOST_BROADCAST_DAYS:
+            return self._rows(touched)
+        days = F.broadcast(batch.select(day.alias("_day")).distinct())
+        return self._rows(touched, lambda rows: rows.join(days, day == F.col("_day"), "left_semi"))
+
     def read_since(self, revision: int) -> tuple[DataFrame, int]:
         """The current rows that were written after a revision, and the current revision."""
         current = self._current()
@@ -171,7 +189,7 @@ class Table:
         look for matches in those partitions too.
         """
         layout = self._current().layout if layout is None else layout
-        strays = sorted(_sizes(rows.where(misfiled), layout)) if misfiled else []
+        strays = sorted(_count_by_partition(rows.where(misfiled or "false"), layout, F.count("*")))
         self.replace(rows, layout=layout, marks={"may_repeat": True, "strays": strays})
 
     def upsert(
@@ -262,35 +280,32 @@ class Table:
             **_OPTIONS[self._format],
         )
 
-    def _rows(self, revision: _Revision) -> DataFrame:
+    def _rows(
+        self, revision: _Revision, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows with their corrections applied. Partitions that have none are only scanned."""
         names, corrections = revision.schema.names, _corrections(revision)
         corrected = set(map(revision.partition, corrections))
-        settled = self._scan(revision, revision.without(corrected).folders).selectExpr(*names)
+        settled = narrow(self._scan(revision, revision.without(corrected).folders))
         if not corrections:
-            return settled
-        base = self._scan(revision, set(revision.only(corrected).folders) - set(corrections))
-        later = self._scan(revision, corrections)
+            return settled.selectExpr(*names)
+        added = set(revision.only(corrected).folders) - set(corrections)
+        base, later = (narrow(self._scan(revision, folders)) for folders in (added, corrections))
         identity = list(dict.fromkeys([*revision.keys, *revision.layout]))
         same = " AND ".join(f"base.{name} = later.{name}" for name in identity)
         outdated = F.expr(f"{same} AND base.write < later.write")
         standing = base.alias("base").join(later.alias("later"), outdated, "left_anti")
         revised = keep_first(later, identity, "write DESC").where("change = 'revised'")
-        return settled.union(standing.selectExpr(*names)).union(revised.selectExpr(*names))
+        return settled.union(standing).union(revised).selectExpr(*names)
 
     def _changes(
         self, current: _Revision, batch: DataFrame, replaces: str, withdraws: str
     ) -> DataFrame:
         """The rows that an upsert must write, each with the kind of its ``change``."""
-        keys, sizes = list(current.keys), _sizes(batch, current.layout)
-        strays = set(map(tuple, current.marks.get("strays", ())))
-        stored = self._rows(current.only(strays | set(sizes)))
-        if sum(sizes.values()) <= _MOST_BROADCAST_KEYS:
-            stored = stored.join(F.broadcast(batch.select(keys)), keys, "left_semi")
         kind = F.expr(f"IF({withdraws}, 'withdrawn', IF(old IS NULL, 'added', 'revised'))")
-        changed = changed_rows(stored, batch, keys, replaces).withColumn("change", kind)
-        changed = changed.where("old IS NOT NULL OR change = 'added'")
-        if not (strays and current.layout):
+        changed = changed_rows(self.read_around(batch), batch, current.keys, replaces)
+        changed = changed.withColumn("change", kind).where("old IS NOT NULL OR change = 'added'")
+        if not (current.marks.get("strays") and current.layout):
             return changed
         home = f"array({', '.join(current.layout.values())})"
         before = changed.where("old IS NOT NULL").selectExpr("old.*", f"{home} AS _home")
@@ -358,10 +373,10 @@ def _corrections(revision: _Revision) -> list[str]:
     return [folder for folder in revision.folders if folder.split("/")[1] != "change=added"]
 
 
-def _sizes(rows: DataFrame, layout: Layout) -> dict[Partition, int]:
-    """How many of these rows belong in each partition: a few entries per month or run."""
+def _count_by_partition(rows: DataFrame, layout: Layout, count: Column) -> dict[Partition, int]:
+    """A count for each partition that these rows belong in: a few entries per month or run."""
     located = rows.groupBy(*map(F.expr, layout.values()))
-    return {tuple(partition): size for *partition, size in located.count().collect()}
+    return {tuple(partition): size for *partition, size in located.agg(count).collect()}
 
 
 def _located(rows: DataFrame, layout: Layout) -> DataFrame:

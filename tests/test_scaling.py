@@ -13,7 +13,7 @@ from candlehouse.operators.rows import conform
 from candlehouse.plans import cube, indicators, ingestion, profiling, reports
 from candlehouse.schemas import BAR_HISTORY, CHART_PAYLOADS, STAGED_BARS
 from candlehouse.sources.inputs import read_input
-from tests.helpers import chart, executed_plan, staged_bars
+from tests.helpers import at, chart, executed_plan, staged_bars
 
 SPLIT_EARLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,15 +75,17 @@ def test_a_hot_symbols_bars_are_staged_by_several_tasks(spark, configure):
     assert "skew=true" in executed_plan(charts.run_bars(parsed))
 
 
-@pytest.mark.parametrize(("limit", "is_filtered_first"), [("10m", True), ("-1", False)])
-def test_touched_days_are_rolled_up_without_shuffling_bars(
-    spark, warehouse, configure, limit, is_filtered_first
+def test_a_late_bar_shuffles_no_other_days_bars_even_in_a_corrected_month(
+    spark, warehouse, configure
 ):
-    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
-    bars = history.store_bars(warehouse, current_bars(staged_bars(spark, {"close": 1.0})))
-    plan = executed_plan(history.touched_days(warehouse, bars))
-    assert (plan.index("partial_") < plan.index("LeftSemi")) == is_filtered_first
-    assert ("BroadcastHashJoin" in plan) == is_filtered_first
+    month = [{"datetime_utc": at(0, hour), "close": 1.0} for hour in range(24 * 30)]
+    history.store_bars(warehouse, current_bars(staged_bars(spark, *month)))
+    late = current_bars(staged_bars(spark, {"run_ts": "r2", "close": 2.0}))
+    late = history.store_bars(warehouse, late)
+
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    days = history.touched_days(warehouse, late)
+    assert max(shuffled_rows(days)) == days.first().bars == 24
 
 
 @pytest.mark.parametrize(

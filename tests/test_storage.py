@@ -63,15 +63,15 @@ def test_an_upsert_overwrites_supplied_columns_only_and_can_be_repeated(spark, t
     assert len({row[0] for row in once}) == 4
 
 
-@pytest.mark.parametrize("most_broadcast_keys", [0, 100])
+@pytest.mark.parametrize("most_broadcast_days", [0, 100])
 def test_an_upsert_writes_only_what_it_changes(
-    spark, table, warehouse, monkeypatch, most_broadcast_keys
+    spark, table, warehouse, monkeypatch, most_broadcast_days
 ):
     def written(by_day):
         rows = rows_written(warehouse, PRICES, lambda: table.upsert(closes(spark, by_day)))
         return [row["date_key"] for row in rows]
 
-    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", most_broadcast_keys)
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_DAYS", most_broadcast_days)
     assert written({20250101: 2.0}) == []
     assert written({20240101: 1.0, 20250101: 9.0, 20250102: 3.0}) == [20250101]
     assert [close for _, close in rows_of(table.read(), "date_key", "close")] == [1, 9, 3]
