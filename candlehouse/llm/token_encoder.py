@@ -51,7 +51,9 @@ class TokenEncoder:
     def _recall(self, words: list[str]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         if len(self._known) > self._most_words:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
+            # Common words turn up early, so the latest ones are the least likely to come again.
+            for _ in range(len(self._known) - self._most_words * 3 // 4):
+                self._known.popitem()
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
         for places in batched(unknown, _WORDS_PER_CALL):
             ids = self._ids("\n".join(["", *(words[place] for place in places), ""]))
