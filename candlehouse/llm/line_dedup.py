@@ -2,7 +2,8 @@
 
 A line's key is the line without surrounding white space and with A-Z in lower case. The 128-bit
 hashes of all keys seen so far lie in levelled, sorted runs. Each run is a bucketed Parquet table,
-so a batch is shuffled once, into those buckets, and merged with the runs where they lie.
+so a batch is shuffled once, into those buckets, and merged with the runs in their stored order.
+Compaction works bucket by bucket too, so no run is ever shuffled.
 """
 
 import string
@@ -15,11 +16,17 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.llm.frames import WHITE_SPACE, Carried, or_empty, shuffle_partitions
+from candlehouse.llm.frames import WHITE_SPACE, Carried, configured, or_empty, shuffle_partitions
 from candlehouse.sources.files import Pointer
 from candlehouse.sources.scratch import materialize, scratch_folder
 
 MIN_CHARS = 10
+# With these, Spark relies on the order and the buckets of stored runs. No result depends on them.
+_STORED_LAYOUT = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.unionOutputPartitioning": "true",
+}
 
 
 class LineIndex:
@@ -65,16 +72,18 @@ class LineIndex:
         revision, stored = self._pointer.read()
         levels, batches = stored.get("levels", [[]]), stored.get("batches", {})
         if batch not in batches:
-            batches[batch] = self._write(self.unseen(lines))
-            levels[0].append(batches[batch])
-            self._compact(levels)
+            with configured(self._spark, _STORED_LAYOUT):
+                batches[batch] = self._write(self.unseen(lines))
+                levels[0].append(batches[batch])
+                self._compact(levels)
             settings = {"min_chars": self._min_chars, "buckets": self._buckets}
             self._pointer.publish(revision, {**settings, "levels": levels, "batches": batches})
         return self._read(batches[batch])
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """What ``claim`` would store. Copies of a line are combined before they are shuffled."""
-        owners = lines.groupBy("line_hash").agg(F.min("doc_id").cast("long").alias("doc_id"))
+        held = lines.where("doc_id IS NOT NULL")
+        owners = held.groupBy("line_hash").agg(F.min("doc_id").cast("long").alias("doc_id"))
         owners = owners.repartition(self._buckets, "line_hash")
         for level in reversed(self.levels()):
             for run in level:
@@ -84,11 +93,13 @@ class LineIndex:
     def _compact(self, levels: list[list[str]]) -> None:
         depth = 0
         while len(levels[depth]) >= self._fanout:
-            merged = reduce(DataFrame.union, map(self._read, levels[depth]))
+            # The filter drops nothing, but Spark doesn't line up the buckets of bare scans.
+            runs = (self._read(run).where("doc_id IS NOT NULL") for run in levels[depth])
+            merged = reduce(DataFrame.union, runs)
             levels[depth], depth = [], depth + 1
             if depth == len(levels):
                 levels.append([])
-            levels[depth].append(self._write(merged.repartition(self._buckets, "line_hash")))
+            levels[depth].append(self._write(merged))
 
     def _write(self, owners: DataFrame) -> str:
         run = uuid4().hex

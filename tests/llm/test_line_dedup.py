@@ -52,6 +52,30 @@ def test_batches_continue_compact_and_can_be_repeated(spark, tmp_path):
     assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2
 
 
+def test_runs_are_neither_sorted_again_nor_shuffled(spark, tmp_path):
+    plans = []
+
+    class Watched(LineIndex):
+        def _write(self, owners):
+            plans.append(executed_plan(owners))
+            return super()._write(owners)
+
+    index, settings = Watched(spark, str(tmp_path), fanout=3, buckets=4), spark.conf.getAll
+    for number in range(3):
+        ids = spark.range(100 * number, 100 * number + 200)
+        lines = ids.selectExpr("id AS doc_id", "unhex(md5(string(id))) AS line_hash")
+        index.claim(lines, str(number))
+    *_, against_two_runs, compaction = plans
+    assert against_two_runs.count("SortMergeJoin") == 2 and against_two_runs.count("Sort [") == 1
+    assert "Exchange" not in compaction
+    assert spark.conf.getAll == settings
+
+    [[], [run]] = index.levels()
+    assert len(list(tmp_path.glob(f"runs/{run}/*.parquet"))) == 4
+    merged = spark.read.parquet(f"{tmp_path}/runs/{run}")
+    assert rows_of(merged, "doc_id") == [(doc_id,) for doc_id in range(400)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     line = "a shared line"
     rows = [(None, line), (1, line), (1, line), (2, f"{line}\nmine"), (2, f"yours\n{line}")]
