@@ -1,8 +1,8 @@
 """Write pages as WARC 1.1 archives, and read such archives in parallel byte ranges.
 
 Each record is a gzip member of its own, as in ordinary ``.warc.gz`` files. A reading task needs no
-index: it scans its range for the gzip magic, validates candidates by decoding them, and owns the
-records that start inside the range, wherever they end.
+index: it scans its range for the gzip magic, validates candidates by decoding their headers and
+checking their ends, and owns the records that start inside the range, wherever they end.
 """
 
 import base64
@@ -12,7 +12,7 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from urllib.parse import quote
@@ -35,7 +35,8 @@ _RECORDS = (
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
+_FORMAT_NAME = b"WARC/"
+_VERSION = re.compile(_FORMAT_NAME + rb"\d+\.\d+\r\n")
 # The name that the WARC standard gives to revisits of an identical payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Deflate copies at most this many bytes in a row unchanged into its output.
@@ -214,22 +215,34 @@ class _Archive:
         return offset >= enough
 
     def _decode(self, start: int) -> _Record | None:
-        """The record at an offset, if an intact gzip member with a WARC header starts there."""
-        inflater, pieces, end = zlib.decompressobj(_GZIP_FORMAT), [], start
-        try:
-            while not inflater.eof and (data := self._read(end, _INFLATE_BYTES)):
-                pieces.append(inflater.decompress(data))
+        """The record at an offset, if an intact gzip member with a WARC header starts there.
+
+        The header is decoded first, and then no more than it announces. So a member that holds
+        something else, or many records, is refused without being inflated.
+        """
+        inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+
+        def inflate_until(is_enough: Callable[[], bool]) -> None:
+            nonlocal end
+            while not (inflater.eof or is_enough()) and (data := self._read(end, _INFLATE_BYTES)):
+                content.extend(inflater.decompress(data))
                 end += len(data) - len(inflater.unused_data)
+
+        try:
+            inflate_until(lambda: _BLANK_LINE in content or not _may_start_record(content))
+            if not _VERSION.match(content):
+                return None
+            fields, rest = _split_header(content)
+            block_start, length = len(content) - len(rest), _integer(fields.get("content-length"))
+            if length is None or length < 0:
+                return None
+            block_end = block_start + length
+            inflate_until(lambda: len(content) > block_end + len(_BLANK_LINE))
         except zlib.error:
             return None
-        content = b"".join(pieces)
-        if not inflater.eof or not _VERSION.match(content):
-            return None
-        fields, rest = _split_header(content)
-        length = _integer(fields.get("content-length"))
-        if length is None or rest[length:] != _BLANK_LINE:
+        if not inflater.eof or content[block_end:] != _BLANK_LINE:
             return None
-        return _Record(start, end, fields, rest[:length])
+        return _Record(start, end, fields, bytes(memoryview(content)[block_start:block_end]))
 
     def _read(self, offset: int, size: int) -> bytes:
         window_end = self._window_start + len(self._window)
@@ -239,6 +252,10 @@ class _Archive:
         return self._window[skipped : skipped + size]
 
 
+def _may_start_record(content: bytes) -> bool:
+    return _FORMAT_NAME.startswith(content[: len(_FORMAT_NAME)])
+
+
 def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
     """The fields of a WARC or HTTP header by lower-case name, and what follows the header."""
     header, _, rest = message.partition(_BLANK_LINE)

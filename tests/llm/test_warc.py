@@ -4,12 +4,14 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from candlehouse.llm import queries
-from candlehouse.llm.warc import read_warc, write_warc
+from candlehouse.llm.warc import CorruptArchiveError, _Archive, read_warc, write_warc
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -72,6 +74,25 @@ def test_damage_fails_the_read(spark, tmp_path, place):
         read_warc(spark, str(tmp_path), split_bytes=9000).collect()
 
 
+@pytest.mark.parametrize("opening", [b"no record", gzip.decompress(member(b"first of many"))])
+def test_a_huge_member_that_is_no_single_record_is_refused_in_little_memory(opening):
+    stream = pa.BufferReader(gzip.compress(opening + bytes(100 << 20), compresslevel=1))
+    tracemalloc.start()
+    try:
+        with pytest.raises(CorruptArchiveError):
+            list(_Archive("whole.warc.gz", stream).owned(0, stream.size()))
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_header_may_take_many_reads(spark, tmp_path):
+    url = f"http://example.org/{random.Random(8).randbytes(50_000).hex()}"
+    write_warc(table(spark, SCHEMA, [(1, url, "page")]), str(tmp_path))
+    records = read_warc(spark, str(tmp_path), split_bytes=5000)
+    assert rows_of(records, "url", "payload") == [(url, b"page")]
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(table(spark, SCHEMA, []), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
