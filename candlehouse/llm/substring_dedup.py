@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlehouse.llm.arrays import blobs, flat_bytes, number_distinct, offsets_of
+from candlehouse.llm.crowds import number_crowds
 from candlehouse.llm.frames import Carried, or_empty, pieces_for
 from candlehouse.llm.words import Words
 
@@ -56,17 +57,16 @@ def dedup_substrings(
     A task holds about ``block_bytes`` of text at a time, plus any longer document.
 
     Null and empty texts have no words and stay as they are. Rows that share an id follow each
-    other in the order of their texts, so a repeated row is a later copy. Rows without an id are
-    neither cut nor the reason for a cut. No rows give no rows.
+    other by a hash of their texts, so a repeated row is a later copy. Rows without an id are
+    neither cut nor the reason for a cut. Both kinds are spread over all blocks, however many they
+    are. No rows give no rows.
     """
     if window < 1 or doublings < 0:
         raise ValueError("window must be positive and doublings not negative")
     spark, carried = docs.sparkSession, Carried(docs, "doc_id", "text")
     size = carried.rows.agg(F.sum(F.octet_length(or_empty("text")) + _ROW_BYTES)).first()[0]
     buckets = pieces_for(spark, size, _BLOCKS_PER_BUCKET * block_bytes)
-    identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    block = F.pmod(identity, F.lit(pieces_for(spark, size, block_bytes)))
-    blocks = carried.rows.withColumn("block", block).groupBy("block")
+    blocks = deal_into_blocks(carried.rows, pieces_for(spark, size, block_bytes)).groupBy("block")
 
     lengths = sorted({math.ceil(window / 2**halvings) for halvings in range(doublings + 1)})
     levels = [_Level(length, buckets, length == window) for length in lengths]
@@ -85,6 +85,12 @@ def dedup_substrings(
     return carried.restore(result, "n_words", "n_removed", "removed_spans")
 
 
+def deal_into_blocks(docs: DataFrame, count: int) -> DataFrame:
+    """Add each row's ``place`` among those of its id, and which of ``count`` blocks it goes to."""
+    placed = number_crowds(docs, "doc_id", [F.xxhash64("text")], most=1)
+    return placed.withColumn("block", F.pmod(F.xxhash64("doc_id", "place"), F.lit(count)))
+
+
 def _ask_about_all(blocks: GroupedData, level: _Level) -> DataFrame:
     def ask(rows: pa.Table) -> pa.Table:
         block = _Block(rows)
@@ -106,7 +112,7 @@ def _ask_about_survivors(
 
 
 def _answer(questions: DataFrame, level: _Level) -> DataFrame:
-    """Flag each key that another block has too; at the last level, only in an earlier document."""
+    """Flag each key that another block has too; at the last level, only in an earlier row."""
 
     def answer(asked: pa.Table) -> pa.Table:
         address = asked.select(["block", "bucket"])
@@ -116,10 +122,9 @@ def _answer(questions: DataFrame, level: _Level) -> DataFrame:
         keys = data.view(level.key_type)
         codes, is_first = number_distinct(keys)
         if level.is_last:
-            owners = flat_bytes(asked["owners"])[0].view(np.int64)
-            earliest = owners[is_first]
-            np.minimum.at(earliest, codes, owners)
-            flags = owners > earliest[codes]
+            ids, places = flat_bytes(asked["owners"])[0].view(np.int64).reshape(-1, 2).T
+            places = np.where(_above_least(ids, codes, is_first), np.iinfo(np.int64).max, places)
+            flags = _above_least(places, codes, is_first)
         else:
             flags = (np.bincount(codes) > 1)[codes]
         return address.append_column("flags", blobs(flags, offsets // keys.itemsize))
@@ -127,6 +132,13 @@ def _answer(questions: DataFrame, level: _Level) -> DataFrame:
     return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
 
 
+def _above_least(values: np.ndarray, codes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """Which values are greater than another of the same code."""
+    least = values[is_first]
+    np.minimum.at(least, codes, values)
+    return values > least[codes]
+
+
 class _Windows:
     """A block's candidate windows, and the order in which it asks about the distinct ones."""
 
@@ -146,8 +158,9 @@ class _Block:
 
     def __init__(self, rows: pa.Table) -> None:
         self.number = rows["block"][0].as_py()
-        order = [("doc_id", "ascending"), ("text", "ascending")]
-        self.rows = rows.drop_columns("block").sort_by(order)
+        rows = rows.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        self.places = rows["place"].to_numpy()
+        self.rows = rows.drop_columns(["place", "block"])
         self.words = Words(self.rows["text"])
         has_id = self.rows["doc_id"].is_valid().to_numpy()
         self.room = self.words.room() * np.repeat(has_id, self.words.counts)
@@ -161,7 +174,8 @@ class _Block:
         if level.is_last:
             ids = self.rows["doc_id"].fill_null(0).to_numpy().astype(np.int64)
             firsts = windows.starts[windows.is_first][windows.order]
-            owners = blobs(ids[self.words.texts()[firsts]], offsets)
+            holders = np.column_stack([ids, self.places])[self.words.texts()[firsts]]
+            owners = blobs(holders.ravel(), 2 * offsets)
         note = pa.array([np.packbits(candidates).tobytes()])
         return pa.table(
             {

@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlehouse.llm import queries, queries_sql
-from candlehouse.llm.substring_dedup import dedup_substrings
+from candlehouse.llm.substring_dedup import deal_into_blocks, dedup_substrings
 from tests.helpers import assert_matches_sql, executed_plan, rows_of
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -56,6 +57,26 @@ def test_layout_spans_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_many_texts_under_few_ids_match_brute_force(spark):
+    source = random.Random(7)
+    passages = [prose(size, size) for size in range(15, 45)]
+    rows = [(n % 3, " ".join(source.choices(passages, k=2))) for n in range(150)] * 2
+    docs = table(spark, "doc_id long, text string", rows).withColumn("place", F.lit(None))
+    order = ["doc_id", F.xxhash64("text")]
+    ids, texts, _ = zip(*docs.orderBy(*order).collect())
+    expected = [(ids[row], *rest) for row, *rest in brute_force(texts, 20)]
+    actual = rows_of(dedup_substrings(docs), "doc_id", "text", "n_words", "n_removed")
+    by_words = [(doc_id, words_of(text), *counts) for doc_id, text, *counts in actual]
+    assert sorted(by_words) == sorted(expected)
+
+
+@pytest.mark.parametrize("doc_id", ["7", "null"])
+def test_copies_of_one_row_are_spread_over_all_blocks(spark, doc_id):
+    copies = spark.range(8000).selectExpr(f"bigint({doc_id}) AS doc_id", "'the same' AS text")
+    sizes = rows_of(deal_into_blocks(copies, 16).groupBy("block").count(), "count")
+    assert len(sizes) == 16 and max(sizes) < (650,)
+
+
 def test_other_columns_of_any_type_pass_through(spark):
     others = ("timestamp_seconds(5)", "map('a', array(1.5))", "struct(1, 'b')", "null", "X'00'")
     docs = spark.range(3).selectExpr("int(id) AS doc_id", "string(id) AS text", *others)
