@@ -12,6 +12,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlehouse.llm.crowds import number_crowds
 from candlehouse.llm.frames import Carried, let, or_empty
 from candlehouse.sources.scratch import materialize
 
@@ -92,27 +93,32 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``text``, ``n_escaped`` (turns) and ``loss_spans``: where the
     content of each turn of the ``loss_roles`` lies, as ``start`` (from 0) and ``length`` in UTF-8
-    bytes. A conversation is split into parts of ``turns_per_part`` turn numbers, so that no row
-    or task must hold a huge one; in order of ``part``, their texts add up to the whole.
+    bytes. A conversation is split into parts of ``turns_per_part`` rows, whatever their turn
+    numbers, so that no row or task must hold a huge one. Parts count from 0, and in that order
+    their texts add up to the whole.
 
     A null role or text is empty. Rows without a turn number come last, ties go by role and text,
     and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
     Nothing is truncated, other columns are ignored, and no rows give no rows.
     """
-    source = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    last = F.lit(2**63 - 1)
-    rendered = Carried(turns, "conv_id", "turn", "role", "text").rows.select(
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    rows = Carried(turns, "conv_id", "turn", "role", "text").rows.select(
+        "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
+    )
+    source, order = F.struct("role", "text"), [F.asc_nulls_last("turn"), F.col("role")]
+    rendered = number_crowds(rows, "conv_id", [*order, F.col("text")], turns_per_part).select(
         "conv_id",
-        F.coalesce(F.expr(f"turn div {turns_per_part:d}"), last).alias("part"),
-        F.coalesce("turn", last).alias("turn"),
-        or_empty("role").alias("role"),
+        F.expr(f"place div {turns_per_part:d}").alias("part"),
+        "turn",
+        "role",
         let(source, lambda turn: _render_until_identical(turn, template)).alias("rendered"),
     )
 
     text = F.col("rendered.text")
     before = (
         Window.partitionBy("conv_id", "part")
-        .orderBy("turn", "role", template.parse(text)[0]["text"])
+        .orderBy(*order, template.parse(text)[0]["text"])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offset = F.coalesce(F.sum(F.octet_length(text)).over(before), F.lit(0))
@@ -149,8 +155,8 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = CHAT_ML) -> Data
     so this, unlike the formatting, needs all parts of a conversation in one row. Only those that
     have several are shuffled for it.
     """
-    counts = formatted.groupBy(F.col("conv_id").alias("split_id")).count()
-    split, is_split = materialize(counts.where("count > 1")), F.expr("conv_id <=> split_id")
+    continued = formatted.where("part > 0").select(F.col("conv_id").alias("split_id"))
+    split, is_split = materialize(continued.distinct()), F.expr("conv_id <=> split_id")
 
     def read(parts: DataFrame) -> DataFrame:
         said = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")

@@ -70,6 +70,16 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     assert "Python" not in executed_plan(digest_chats(formatted))
 
 
+@pytest.mark.parametrize("turn", ["null", "0", "id * 1000000"])
+def test_parts_are_equally_long_whatever_the_turn_numbers(spark, turn):
+    turns = spark.range(1000).selectExpr(
+        "1 AS conv_id", f"bigint({turn}) AS turn", "'user' AS role", "string(id DIV 400) AS text"
+    )
+    formatted = format_chats(turns, turns_per_part=100).orderBy("part")
+    parts = formatted.select("part", CHAT_ML.parse(F.col("text"))["text"]).collect()
+    assert parts == [(part, [str(part // 4)] * 100) for part in range(10)]
+
+
 def test_no_rows_and_no_assistant(spark):
     assert digest_chats(format_chats(table(spark, SCHEMA, []))).count() == 0
     unanswered = digest_chats(format_chats(table(spark, SCHEMA, [(1, 0, "user", "hello")])))
