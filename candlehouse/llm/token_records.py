@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm.arrays import offsets_of, row_chunks, slices_by_size
 from candlehouse.llm.checksums import Crc32c
+from candlehouse.llm.crowds import number_crowds
 from candlehouse.llm.frames import Carried, broadcast, pieces_for
 from candlehouse.llm.shared_files import create_file, new_folder, open_file, task_file_name
 from candlehouse.llm.token_encoder import TokenEncoder
@@ -31,6 +32,8 @@ _HEADER = "<q?B"
 _INDEX = "doc_id long, shard string, offset long, size long, n_tokens long, tokens_before long"
 _ENCODE_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
+# More copies of a row than this may be divided between files. No record or start depends on it.
+_MOST_UNDIVIDED_COPIES = 256
 
 
 class CorruptRecordError(ValueError):
@@ -80,7 +83,8 @@ def write_token_records(
                 tokens += counts.sum()
 
     texts = Carried(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    texts = number_crowds(texts, "doc_id", [F.xxhash64("text")], _MOST_UNDIVIDED_COPIES)
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("place")]
     ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     written = ranged.sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
     written.write.parquet(f"{folder}/index")

@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlehouse.llm import queries
 from candlehouse.llm.checksums import Crc32c
 from candlehouse.llm.token_encoder import TokenEncoder
-from candlehouse.llm.token_records import read_token_records, write_token_records
+from candlehouse.llm.token_records import read_token_index, read_token_records, write_token_records
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -66,6 +67,16 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     assert queries.export_tokens(docs.limit(0)).count() == 0
 
 
+def test_copies_of_one_row_are_divided_between_files(spark, tmp_path):
+    rows = [(1, "first"), *[(2, "the same again")] * 2000, (3, "last")]
+    docs, path = table(spark, "doc_id long, text string", rows), str(tmp_path / "tokens")
+    write_token_records(docs, path, TokenEncoder(vocabulary()), 2, shards=4)
+    sizes = rows_of(read_token_index(spark, path).groupBy("shard").count(), "count")
+    assert len(sizes) == 4 and max(sizes) < (700,)
+    records = read_token_records(spark, path).withColumn("ids", F.crc32("ids"))
+    assert rows_of(records) == brute_force(rows)
+
+
 def test_framing_shuffled_reads_and_damage(spark, tmp_path):
     path, texts = str(tmp_path / "100% tokens"), [prose(n, n) for n in range(60)]
     encoder = TokenEncoder(vocabulary("byte_bpe_50k.json"))
