@@ -48,14 +48,15 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Fit on the documents that ``labels`` (``doc_id``, ``domain``) puts in one of the domains.
 
-    At most ``most_examples`` labels are used, drawn by a hash of their id. A domain without an
-    example is never predicted; without any examples, all domains are equally likely.
+    At most ``most_examples`` labels are used, drawn by a hash of their id. Repeated labels count
+    once, and so do a domain's equal texts. A domain without an example is never predicted; without
+    any examples, all domains are equally likely.
     """
     names = F.array(*map(F.lit, domains))
     numbered = Carried(labels, "doc_id", "domain").rows.select(
         "doc_id", (F.array_position(names, F.col("domain")) - 1).alias("domain")
     )
-    sample = numbered.where("domain >= 0 AND doc_id IS NOT NULL")
+    sample = numbered.where("domain >= 0 AND doc_id IS NOT NULL").distinct()
     sample = sample.orderBy(F.xxhash64("doc_id"), "domain").limit(most_examples)
     examples = Carried(docs, "doc_id", "text").rows.join(F.broadcast(sample), "doc_id")
     shape = (len(domains), 1 << _FEATURE_BITS)
@@ -68,7 +69,7 @@ def fit_domain_classifier(
             np.add.at(counts, domain << _FEATURE_BITS | _features(words), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counted = examples.select("domain", "text").mapInArrow(count, "cell long, n long")
+    counted = examples.select("domain", "text").distinct().mapInArrow(count, "cell long, n long")
     cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(shape)
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()

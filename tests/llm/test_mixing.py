@@ -46,6 +46,17 @@ def test_posteriors_are_soft_for_mixed_texts(classifier):
     assert posteriors[2].sum() == pytest.approx(1)
 
 
+def test_copies_of_a_labelled_row_count_once(spark):
+    def fitted(ids):
+        docs = table(spark, SCHEMA, [(n, text_of(n, **{DOMAINS[n % 3]: 50}), None) for n in ids])
+        labels = table(spark, "doc_id long, domain string", [(n, DOMAINS[n % 3]) for n in ids])
+        return fit_domain_classifier(docs, labels, DOMAINS, most_examples=30)
+
+    plain, crowded = fitted(range(30)), fitted([*range(30), *[4] * 200])
+    assert (crowded.priors == plain.priors).all()
+    assert (crowded.likelihoods == plain.likelihoods).all()
+
+
 @pytest.mark.parametrize("weights", [(1, 1, 2), (10, 9, 1)])
 def test_rates_are_nonnegative_and_meet_both_kinds_of_target(corpus, classifier, weights):
     mixture = fit_mixture(
