@@ -90,8 +90,9 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.select("doc_id", "first").distinct()
     involved = members.select(F.explode(F.array("doc_id", "first")).alias("doc_id"))
     sizes = sketches.select("doc_id", "content", "size")
-    texts = filter_by_ids(texts, involved, "left_semi").join(sizes, ["doc_id", "content"])
-    texts = materialize(texts.dropDuplicates(["doc_id", "content"]).drop("content"))
+    # Repeated rows are combined before the join's shuffle, which would send them all to one task.
+    texts = filter_by_ids(texts, involved, "left_semi").dropDuplicates(["doc_id", "content"])
+    texts = materialize(texts.join(sizes, ["doc_id", "content"]).drop("content"))
     roots = connect(_verify(pairs, texts, similarity))
 
     links = copies.select("doc_id", "first").union(roots)
