@@ -40,6 +40,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Classes such as "has-sidebar" or "comments-open" give a state or topic, not what an element is.
 _STATE_CLASS = re.compile(r"(has|with|no|is|tag|category)[-_].*|.*[-_](open|closed|enabled)")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses numbers of thousands of digits, and eight are already beyond every code point.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -102,7 +104,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._element.is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(text.strip()) if self.in_link else 0
 
     def end_block(self) -> None:

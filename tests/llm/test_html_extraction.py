@@ -50,8 +50,9 @@ LAYOUTS = [
         ('<p hidden>a</p><div style="display: none"><p>b</div><svg><text>c</text></svg>d', ["d"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000 + '<a b="' * 50_000, ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000}; &#0; &#128578;", ["A \ufffd \ufffd 🙂"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_leaf_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
