@@ -4,28 +4,33 @@ A document belongs to its source wholly, and to each domain by a classifier's po
 is the expected number of its copies. Projected gradient descent fits nonnegative rates, starting
 from equal ones, so that the expected token totals match the targets in least squares.
 
-A gradient step moves each rate by the document's memberships times one short vector. So no rate is
-stored: tasks replay the steps on the documents they hold, and Spark sums the resulting totals.
-Tokens are words between ASCII white space.
+A gradient step moves each rate by the document's posteriors times one short vector, plus a term of
+its source. So no rate is stored: tasks replay the steps on the documents they hold, and Spark sums
+the resulting totals. Sources can be any number, so their targets and terms stay in a DataFrame that
+is joined to the documents. Tokens are words between ASCII white space.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlehouse.llm.arrays import blobs, flat_bytes, row_chunks
 from candlehouse.llm.domain_classifier import DomainClassifier
-from candlehouse.llm.frames import Carried, broadcast, with_fields
+from candlehouse.llm.frames import MOST_BROADCAST_IDS, Carried, broadcast, with_fields
 from candlehouse.llm.words import Words
+from candlehouse.session import literal_rows
 from candlehouse.sources.scratch import materialize
 
 # Directions in which documents differ less than this, relative to the strongest, are left alone.
 _WEAKEST_DIRECTION = 1e-4
+# A broadcast join reserves a whole memory page on each executor, however few rows it holds.
+_MOST_INLINED_CELLS = 1000
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,12 @@ class Rates:
     steps: tuple[np.ndarray, ...] = ()
     most: float = np.inf
 
-    def of(self, memberships: np.ndarray) -> np.ndarray:
+    def of(self, posteriors: np.ndarray, source_terms: pa.Array) -> np.ndarray:
         """Replay the steps, projecting onto the allowed rates after each."""
-        rates = earlier = np.full(len(memberships), min(self.start, self.most))
+        terms = source_terms.flatten().to_numpy().reshape(len(posteriors), len(self.steps))
+        rates = earlier = np.full(len(posteriors), min(self.start, self.most), float)
         for taken, step in enumerate(self.steps):
-            moved = _with_momentum(rates, earlier, taken) + memberships @ step
+            moved = _with_momentum(rates, earlier, taken) + posteriors @ step + terms[:, taken]
             rates, earlier = np.clip(moved, 0, self.most), rates
         return rates
 
@@ -49,28 +55,23 @@ class Rates:
 class Mixture:
     """Fitted rates, with the token totals that were wanted and that they are expected to give.
 
-    Totals are listed for the classifier's domains, then the named sources, then all other sources.
+    ``wanted`` and ``expected`` list the classifier's domains. ``sources`` has columns of these
+    names for each ``source``, beside its ``terms``, one per step. Its null source also stands for
+    all that the weights didn't name.
     """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
+    sources: DataFrame
     rates: Rates = Rates(1.0)
     wanted: tuple[float, ...] = ()
     expected: tuple[float, ...] = ()
 
-    def measure(self, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's tokens, and its memberships in the order of the totals."""
-        words = Words(docs["text"])
-        places = pc.index_in(docs["source"], pa.array(self.sources, pa.string()))
-        in_source = np.eye(len(self.sources) + 1)[places.fill_null(len(self.sources)).to_numpy()]
-        return words.counts, np.hstack([self.classifier.posteriors(words), in_source])
-
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: DataFrame | Mapping[str | None, float] | None = None,
     *,
     total_tokens: float | None = None,
     most_copies: float = np.inf,
@@ -79,43 +80,61 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates over all documents, whose ``text`` and ``source`` are read.
 
-    Weights are relative, and what has none is unwanted. The source ``None`` stands for null and
+    Weights are relative, and what has none is unwanted. Those of sources are a mapping, or rows of
+    ``source`` and ``weight``, which add up if repeated. The source ``None`` stands for null and
     unnamed sources; without ``source_weights`` sources don't matter. The weight of a domain or
     source that the corpus lacks goes to the others. ``total_tokens`` defaults to the corpus's own.
 
-    The descent ends when every total is within ``tolerance`` of ``total_tokens`` from its target,
-    or when targets that can't all be met come no closer. The result's totals tell which.
+    The descent ends when each domain's miss, and the sum of all sources' misses, are within
+    ``tolerance`` of ``total_tokens``, or when targets that can't all be met come no closer. The
+    result's totals tell which.
     """
-    source_weights = {None: 1.0} if source_weights is None else source_weights
-    if min([0, *domain_weights.values(), *source_weights.values()]) < 0:
+    named, domains = _weight_table(docs, source_weights), len(classifier.domains)
+    if min([0, *domain_weights.values()]) < 0 or not named.where("weight < 0").isEmpty():
         raise ValueError("weights must not be negative")
-    mixture = Mixture(classifier, tuple(name for name in source_weights if name is not None))
-    weights = [domain_weights.get(name, 0) for name in classifier.domains]
-    weights += [source_weights.get(name, 0) for name in (*mixture.sources, None)]
-    measured, domains = materialize(_measure(docs, mixture)), len(classifier.domains)
-
-    moments = _sum_products(measured, Rates(1.0), np.eye(len(weights)))
-    present = moments[:, :domains].sum(axis=1)
-    if not (tokens := present[:domains].sum()):
-        return mixture
-    total = tokens if total_tokens is None else total_tokens
-    parts = np.split(np.where(present >= 1, weights, 0.0), [domains])
-    wanted = np.concatenate([total * part / (part.sum() or 1) for part in parts])
-
-    # Residuals are weighted by the inverse moments, which makes the best step length exactly 1.
-    scale = np.where(present >= 1, np.maximum(present, 1) ** -0.5, 0)
-    scales = np.outer(scale, scale)
-    inverse = np.linalg.pinv(moments * scales, _WEAKEST_DIRECTION, hermitian=True) * scales
-    rates = Rates(total / tokens, most=most_copies)
-    expected = earlier = present * min(rates.start, most_copies)
-    all_domains = np.arange(len(weights))[:, None] < domains
-    while len(rates.steps) < most_steps and np.abs(wanted - expected).max() > tolerance * total:
-        residual = wanted - _with_momentum(expected, earlier, len(rates.steps))
+    measured = _measure(docs, classifier, named)
+    sources = _source_moments(measured, named, domains)
+
+    tokens, cells = F.col("tokens"), [(a, b) for a in range(domains) for b in range(domains)]
+    shares = [_per_token(F.col("sums")[domain]) for domain in range(domains)]
+    weight = F.when(tokens > 0, F.col("weight")).otherwise(0.0)
+    sums, between, all_weight = sources.agg(
+        _sum_arrays("sums", domains + len(cells)),
+        F.array(*(F.sum(tokens * shares[a] * shares[b]) for a, b in cells)),
+        F.sum(weight),
+    ).first()
+    present, moments = np.split(np.array(sums), [domains])
+    total = float(present.sum() if total_tokens is None else total_tokens)
+    rates = Rates(total / present.sum(), most=most_copies) if present.any() else Rates(1.0)
+    start = float(min(rates.start, most_copies))
+    sources = sources.select(
+        "source",
+        "tokens",
+        F.array(*shares).alias("shares"),
+        (total * weight / (all_weight or 1)).alias("wanted"),
+        (tokens * start).alias("expected"),
+        (tokens * start).alias("earlier"),
+        F.array().cast("array<double>").alias("terms"),
+    )
+    if not present.any():
+        return Mixture(classifier, sources)
+
+    weights = np.where(present >= 1, [domain_weights.get(n, 0) for n in classifier.domains], 0.0)
+    wanted = total * weights / (weights.sum() or 1)
+    inverse, conflicts = _invert(present, *np.reshape([moments, between], (2, domains, domains)))
+    expected = earlier = present * start
+    _, source_miss, _, pull = _progress(sources, domains, 0)
+    while (taken := len(rates.steps)) < most_steps:
+        if max(np.abs(wanted - expected).max(), source_miss) <= tolerance * total:
+            break
+        residual = wanted - _with_momentum(expected, earlier, taken) - pull
         rates = replace(rates, steps=(*rates.steps, inverse @ residual))
-        expected, earlier = _sum_products(measured, rates, all_domains)[:, 0], expected
-        if np.abs(expected - earlier).max() < tolerance * total / 10:
+        sources = _take_step(measured, sources, rates, (conflicts - inverse) @ residual)
+        sums, source_miss, source_change, pull = _progress(sources, domains, taken + 1)
+        expected, earlier = np.array(sums), expected
+        if max(np.abs(expected - earlier).max(), source_change) < tolerance * total / 10:
             break
-    return replace(mixture, rates=rates, wanted=tuple(wanted), expected=tuple(expected))
+    return Mixture(classifier, sources, rates, tuple(wanted), tuple(expected))
 
 
 def rate_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -125,27 +144,32 @@ def rate_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFram
     reruns and repeated rows agree; a null id is hashed like any other. Null and empty texts have
     no tokens and a rate of 0. Tied domains go to the one listed first. No rows give no rows.
     """
-    shared = broadcast(docs.sparkSession, mixture)
+    shared = broadcast(docs.sparkSession, (mixture.classifier, mixture.rates))
 
-    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        fitted, rated = shared.value, []
-        for chunk in row_chunks([pa.record_batch({"text": texts, "source": sources})], "text"):
-            tokens, memberships = fitted.measure(chunk)
-            posteriors = memberships[:, : len(fitted.classifier.domains)]
+    def rate(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        (classifier, rates), rated = shared.value, []
+        for chunk in row_chunks([pa.record_batch({"text": texts, "terms": terms})], "text"):
+            words = Words(chunk["text"])
+            posteriors = classifier.posteriors(words)
             fields = {
-                "n_tokens": tokens,
-                "domain": pa.array(fitted.classifier.domains).take(posteriors.argmax(axis=1)),
+                "n_tokens": words.counts,
+                "domain": pa.array(classifier.domains).take(posteriors.argmax(axis=1)),
                 "posterior": posteriors.max(axis=1).round(6),
-                "rate": (fitted.rates.of(memberships) * (tokens > 0)).round(6),
+                "rate": (rates.of(posteriors, chunk["terms"]) * (words.counts > 0)).round(6),
             }
             rated.append(pa.record_batch(fields).to_struct_array())
         return pa.concat_arrays(rated)
 
+    carried = Carried(docs, "doc_id", "text", "source")
+    rows = _join_sources(carried.rows, mixture.sources.select("source", "terms"))
+    [unnamed] = mixture.sources.where("source IS NULL").select("terms").first()
+    terms = F.coalesce("terms", F.array(*map(F.lit, unnamed)).cast("array<double>"))
     schema = "struct<n_tokens: long, domain: string, posterior: double, rate: double>"
-    fields = F.arrow_udf(rate, schema)("text", F.col("source").cast("string"))
+    fields = F.arrow_udf(rate, schema)("text", terms)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) / 2.0**52
     fields = fields.withField("copies", F.floor(fields["rate"] + draw))
-    return with_fields(docs, fields, "doc_id", "text", "source")
+    rated = with_fields(rows, fields, "doc_id", "text", "terms")
+    return carried.restore(rated, "n_tokens", "domain", "posterior", "rate", "copies")
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -156,51 +180,160 @@ def mix_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     return carried.restore(rated.withColumn("copy", copies))
 
 
-def tempered_source_weights(
-    docs: DataFrame, exponent: float = 0.5, most_sources: int = 64
-) -> dict[str | None, float]:
+def tempered_source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that rein in large sources: their numbers of documents to a power below 1.
 
-    The ``most_sources`` largest are named. All others, and null, share the weight of ``None``.
+    Every ``source``, null too, has a row with its own ``weight``.
     """
     rows = Carried(docs, "source").rows.select(F.col("source").cast("string"))
-    counts = rows.where("source IS NOT NULL").groupBy("source").count()
-    sizes = dict(counts.orderBy(F.desc("count"), "source").limit(most_sources).collect())
-    sizes[None] = rows.count() - sum(sizes.values())
-    return {source: size**exponent for source, size in sizes.items()}
+    return rows.groupBy("source").agg((F.count("*") ** exponent).alias("weight"))
 
 
-def _with_momentum(current: np.ndarray, earlier: np.ndarray, steps_taken: int) -> np.ndarray:
+def _with_momentum[T: (np.ndarray, Column)](current: T, earlier: T, steps_taken: int) -> T:
     """Nesterov's look-ahead. It is linear, so it applies to rates and to their totals alike."""
     return current + (current - earlier) * (steps_taken - 1) / (steps_taken + 2)
 
 
-def _measure(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """All that the descent needs of the documents: their tokens and memberships."""
+def _weight_table(docs: DataFrame, weights: DataFrame | Mapping | None) -> DataFrame:
+    """One row of ``source`` and ``weight`` for each named source, and always one for null."""
+    spark, schema = docs.sparkSession, StructType().add("source", "string").add("weight", "double")
+    if not isinstance(weights, DataFrame):
+        weights = literal_rows(spark, [(None, 1.0)] if weights is None else weights.items(), schema)
+    rows = weights.select(F.col("source").cast("string"), F.col("weight").cast("double"))
+    rows = rows.fillna(0.0).union(literal_rows(spark, [(None, 0.0)], schema))
+    return materialize(rows.groupBy("source").agg(F.sum("weight").alias("weight")))
+
+
+def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, its name as ``named``. Unnamed sources get nulls.
+
+    A table no larger than ``spark.candlehouse.mostBroadcastIds`` ids is broadcast, or if tiny sent
+    with the tasks. Beyond that rows are shuffled, and adaptive execution splits the large sources.
+    """
+    cells = 4 + F.octet_length("source") / 8
+    cells += F.size("terms") if "terms" in sources.columns else 0
+    size = sources.agg(F.sum(cells)).first()[0] or 0
+    few = size <= int(rows.sparkSession.conf.get(MOST_BROADCAST_IDS, "2000000"))
+    named = sources.withColumnRenamed("source", "named")
+    source = F.col("source").cast("string")
+    if few and size <= _MOST_INLINED_CELLS:
+        entries = F.collect_list(F.struct(F.array("named"), F.struct(*named.columns)))
+        found = F.try_element_at(named.agg(F.map_from_entries(entries)).scalar(), F.array(source))
+        return rows.withColumns({name: found[name] for name in named.columns})
+    same = source.eqNullSafe(F.col("named"))
+    return rows.join(F.broadcast(named) if few else named, same, "left")
+
+
+def _measure(docs: DataFrame, classifier: DomainClassifier, named: DataFrame) -> DataFrame:
+    """All that the descent needs of the documents: their source if named, tokens and posteriors."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches, "text"):
-            numbers = np.column_stack(mixture.measure(chunk))
-            offsets = np.arange(len(numbers) + 1) * numbers.shape[1]
-            yield pa.record_batch({"numbers": blobs(numbers.ravel(), offsets)})
+            words = Words(chunk["text"])
+            numbers = np.column_stack([words.counts, classifier.posteriors(words)])
+            packed = blobs(numbers.ravel(), np.arange(len(numbers) + 1) * numbers.shape[1])
+            yield pa.record_batch({"source": chunk["source"], "numbers": packed})
 
     rows = Carried(docs, "text", "source").rows.select("text", F.col("source").cast("string"))
-    return rows.mapInArrow(measure, "numbers binary")
+    rows = _join_sources(rows.mapInArrow(measure, "source string, numbers binary"), named)
+    return materialize(rows.select(F.col("named").alias("source"), "numbers"))
+
+
+def _source_moments(measured: DataFrame, named: DataFrame, domains: int) -> DataFrame:
+    """Each source's ``weight`` and ``tokens``, and their ``sums`` by domain, then domain pair."""
+
+    def products(_: pa.RecordBatch, posteriors: np.ndarray) -> np.ndarray:
+        pairs = posteriors[:, :, None] * posteriors[:, None, :]
+        return np.hstack([posteriors, pairs.reshape(-1, domains**2)])
 
+    sums = _sum_by_source(measured, named, domains, products, domains + domains**2)
+    return materialize(sums.withColumn("tokens", sum(F.col("sums")[n] for n in range(domains))))
 
-def _sum_products(measured: DataFrame, rates: Rates, groups: np.ndarray) -> np.ndarray:
-    """Expected tokens by membership (rows) and by each column's sum of memberships."""
+
+def _invert(
+    present: np.ndarray, moments: np.ndarray, between: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices that turn the domains' residual into their step, and into its unreachable part.
+
+    Residuals are weighted by the inverse moments of all memberships, which makes the best step
+    length exactly 1. Sources don't overlap, so they can be eliminated one by one. That leaves the
+    domains' moments within sources. Where those vanish, the source decides the domain, and their
+    targets share any conflict in least squares.
+    """
+    scale = np.where(present >= 1, np.maximum(present, 1) ** -0.5, 0)
+    lengths = np.linalg.cholesky(np.eye(len(present)) + between * np.outer(scale, scale))
+    basis = np.linalg.solve(lengths, np.diag(scale)).T
+    strengths, turn = np.linalg.eigh(basis.T @ (moments - between) @ basis)
+    # The strongest direction raises all rates alike. Its strength is 2, one per kind of target.
+    is_strong = strengths > 2 * _WEAKEST_DIRECTION
+    strong, weak = basis @ turn[:, is_strong], basis @ turn[:, ~is_strong]
+    return strong / strengths[is_strong] @ strong.T, weak @ weak.T
+
+
+def _progress(sources: DataFrame, domains: int, steps_taken: int) -> Row:
+    """The last step's domain totals; the sources' misses, changes, and residuals by domain."""
+    residual, expected = _residual(steps_taken), F.col("expected")
+    return sources.agg(
+        _sum_arrays("sums", domains) if steps_taken else F.lit(None),
+        F.sum(F.abs(F.col("wanted") - expected)),
+        F.sum(F.abs(expected - F.col("earlier"))),
+        F.array(*(F.sum(residual * F.col("shares")[n]) for n in range(domains))),
+    ).first()
+
+
+def _take_step(
+    measured: DataFrame, sources: DataFrame, rates: Rates, offsets: np.ndarray
+) -> DataFrame:
+    """Give each source its term in the last step of ``rates``, and the totals that follow.
+
+    A term closes the source's residual, and by ``offsets`` makes up for the step of its domains.
+    """
+    term = _per_token(_residual(len(rates.steps) - 1))
+    term += sum(F.col("shares")[n] * offset for n, offset in enumerate(offsets.tolist()))
+    sources = sources.drop("sums").withColumn("terms", F.array_append("terms", term))
+
+    def copies(chunk: pa.RecordBatch, posteriors: np.ndarray) -> np.ndarray:
+        return posteriors * rates.of(posteriors, chunk["terms"])[:, None]
+
+    rows = _join_sources(measured, sources.select("source", "terms")).drop("named")
+    sums = _sum_by_source(rows, sources, len(offsets), copies, len(offsets))
+    expected = sum(F.col("sums")[n] for n in range(len(offsets)))
+    return materialize(sums.withColumns({"earlier": F.col("expected"), "expected": expected}))
+
+
+def _sum_by_source(
+    measured: DataFrame,
+    sources: DataFrame,
+    domains: int,
+    factors: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
+    width: int,
+) -> DataFrame:
+    """Add ``sums`` to each source: its documents' tokens times each of their ``width`` factors."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(groups.shape)
         for chunk in row_chunks(batches, "numbers"):
-            numbers = flat_bytes(chunk["numbers"])[0].view(float).reshape(-1, len(groups) + 1)
-            tokens, memberships = numbers[:, 0], numbers[:, 1:]
-            sums += (memberships.T * tokens * rates.of(memberships)) @ (memberships @ groups)
-        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
-
-    sums = np.zeros(groups.shape)
-    partial = measured.mapInArrow(add_up, "cell long, total double")
-    for cell, total in partial.groupBy("cell").agg(F.sum("total")).collect():
-        sums.flat[cell] = total
-    return sums
+            numbers = flat_bytes(chunk["numbers"])[0].view(float).reshape(-1, domains + 1)
+            names = pc.dictionary_encode(chunk["source"], null_encoding="encode")
+            sums = np.zeros((len(names.dictionary), width))
+            amounts = numbers[:, :1] * factors(chunk, numbers[:, 1:])
+            np.add.at(sums, names.indices.to_numpy(), amounts)
+            lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * width, sums.ravel())
+            yield pa.record_batch({"summed": names.dictionary, "sums": lists})
+
+    partial = measured.mapInArrow(add_up, "summed string, sums array<double>")
+    totals = partial.groupBy("summed").agg(_sum_arrays("sums", width).alias("sums"))
+    joined = sources.join(totals, F.col("source").eqNullSafe(F.col("summed")), "left")
+    zeros = F.array_repeat(F.lit(0.0), width)
+    return joined.select(*sources.columns, F.coalesce("sums", zeros).alias("sums"))
+
+
+def _residual(steps_taken: int) -> Column:
+    return F.col("wanted") - _with_momentum(F.col("expected"), F.col("earlier"), steps_taken)
+
+
+def _per_token(amount: Column) -> Column:
+    return F.coalesce(F.try_divide(amount, "tokens"), F.lit(0.0))
+
+
+def _sum_arrays(name: str, width: int) -> Column:
+    return F.array(*(F.sum(F.col(name)[place]) for place in range(width)))

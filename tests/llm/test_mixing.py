@@ -6,6 +6,7 @@ import pytest
 
 from candlehouse.llm import queries
 from candlehouse.llm.domain_classifier import fit_domain_classifier
+from candlehouse.llm.frames import MOST_BROADCAST_IDS
 from candlehouse.llm.mixing import (
     fit_mixture,
     mix_documents,
@@ -63,17 +64,44 @@ def test_rates_are_nonnegative_and_meet_both_kinds_of_target(corpus, classifier,
         corpus, classifier, dict(zip(DOMAINS, weights)), {"hot": 1, "cold": 1}, total_tokens=2e5
     )
     [rated] = rate_documents(corpus, mixture).toArrow().combine_chunks().to_batches()
-    tokens, memberships = mixture.measure(rated)
+    words, sources = Words(rated["text"]), ("hot", "cold", None)
+    in_source = [[source == name for name in sources] for source in rated["source"].to_pylist()]
+    tokens, memberships = words.counts, np.hstack([classifier.posteriors(words), in_source])
+    by_source = dict(mixture.sources.select("source", "expected").collect())
+    expected = [*mixture.expected, *map(by_source.get, sources)]
     rates, copies = rated["rate"].to_numpy(), rated["copies"].to_numpy()
     wanted = [*(2e5 * weight / sum(weights) for weight in weights), 1e5, 1e5, 0]
     assert rates.min() >= 0 and np.abs(copies - rates).max() < 1
     assert (tokens * rates) @ memberships == pytest.approx(wanted, abs=200)
-    assert (tokens * rates) @ memberships == pytest.approx(mixture.expected, abs=1)
+    assert (tokens * rates) @ memberships == pytest.approx(expected, abs=1)
     assert (tokens * copies) @ memberships == pytest.approx(wanted, abs=6000)
     drawn = sorted(np.repeat(rated["doc_id"].to_numpy(), copies))
     assert [i for (i,) in rows_of(mix_documents(corpus.repartition(7), mixture), "doc_id")] == drawn
 
 
+@pytest.mark.parametrize("most_broadcast", ["2000000", "0"])
+def test_each_of_hundreds_of_sources_gets_its_own_target(
+    spark, classifier, configure, most_broadcast
+):
+    configure({MOST_BROADCAST_IDS: most_broadcast, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = {None: 16, "large": 100, **{f"site{n}": (1, 4, 9)[n % 3] for n in range(300)}}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = table(spark, SCHEMA, [(n, text_of(n, news=32), name) for n, name in enumerate(sources)])
+    mixture = fit_mixture(docs, classifier, {"news": 1}, tempered_source_weights(docs))
+    scale = len(sources) / sum(size**0.5 for size in sizes.values())
+    rates = dict(rate_documents(docs, mixture).select("source", "rate").collect())
+    assert rates == pytest.approx({name: scale / n**0.5 for name, n in sizes.items()}, abs=1e-5)
+
+
+def test_a_source_that_decides_the_domain_shares_the_conflict(spark, classifier):
+    rows = [(n, text_of(n, law=32), "court") for n in range(10)]
+    rows += [(n, text_of(n, news=32), ("paper", None)[n % 2]) for n in range(10, 20)]
+    docs, weights = table(spark, SCHEMA, rows), {"court": 1, "absent": 5, None: 1}
+    mixture = fit_mixture(docs, classifier, {"law": 3, "news": 1}, weights)
+    rates = dict(rate_documents(docs, mixture).select("source", "rate").collect())
+    assert rates == pytest.approx({"court": 1.25, "paper": 0.75, None: 0.75})
+
+
 def test_unreachable_targets_are_approached_and_reported(corpus, classifier):
     mixture = fit_mixture(corpus, classifier, {"law": 1}, most_copies=2)
     assert mixture.expected[0] < mixture.wanted[0] / 2
@@ -85,7 +113,8 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark, classifier):
     rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [(None, text_of(1, law=100_000), "a")] + [(20, text_of(2, news=50_000), "b")] * 2
     docs = with_clashing_columns(table(spark, SCHEMA, rows), "rate", "copies", "copy", "count")
-    assert tempered_source_weights(docs, 1, most_sources=1) == {"b": 2, None: len(ODD_TEXTS) + 1}
+    weights = dict(tempered_source_weights(docs, 1).collect())
+    assert weights == {"a": 1, "b": 2, None: len(ODD_TEXTS)}
     mixture = fit_mixture(docs, classifier, {"news": 1})
     assert rows_of(rate_documents(docs, mixture).where("doc_id < 4"), "rate") == [(0,)] * 4
     mixed = mix_documents(docs, mixture).where("source IS NOT NULL")
