@@ -16,8 +16,6 @@ from candlehouse.llm.words import Words, letter_or_digit
 PATH_SLOTS = 1 << 15
 WORD_SLOTS = 128
 SHAPES = 10
-# A path is described by its innermost elements, so that endless nesting costs no more.
-_PATH_ELEMENTS = 24
 
 
 @dataclass(frozen=True)
@@ -25,11 +23,13 @@ class BlockFeatures:
     """The blocks of some pages, end to end.
 
     Block ``b`` has the tag path number ``paths[b]``. Path ``p`` is a set of hashed tags and class
-    words: the ``path_sizes[p]`` next entries of ``path_slots``.
+    words: the ``path_sizes[p]`` next entries of ``path_slots``, and all those of the earlier path
+    ``path_parents[p]``, unless that is -1. So no depth of nesting makes a block cost more.
     """
 
     page_sizes: np.ndarray
     paths: np.ndarray
+    path_parents: np.ndarray
     path_sizes: np.ndarray
     path_slots: np.ndarray
     vectors: np.ndarray
@@ -37,9 +37,9 @@ class BlockFeatures:
 
 def block_features(pages: Sequence[Sequence[Block]]) -> BlockFeatures:
     """Describe all blocks. A row of ``vectors`` is the hashed word frequencies, then the shape."""
-    blocks, numbers = list(chain.from_iterable(pages)), {}
-    paths = [numbers.setdefault(_path(block.element), len(numbers)) for block in blocks]
-    slots = [_path_slots(path) for path in numbers]
+    blocks = list(chain.from_iterable(pages))
+    paths, tree = _paths(blocks)
+    slots = [sorted(zlib.crc32(mark.encode()) % PATH_SLOTS for mark in marks) for _, marks in tree]
 
     texts = pa.array([block.text for block in blocks], pa.large_string())
     words = Words(pc.ascii_lower(texts), letter_or_digit)
@@ -51,26 +51,44 @@ def block_features(pages: Sequence[Sequence[Block]]) -> BlockFeatures:
     return BlockFeatures(
         np.fromiter(map(len, pages), int),
         np.array(paths, int),
+        np.array([parent for parent, _ in tree], int),
         np.fromiter(map(len, slots), int),
         np.fromiter(chain.from_iterable(slots), int),
         vectors,
     )
 
 
-def _path(element: Element | None) -> tuple:
-    path = []
-    while element and len(path) < _PATH_ELEMENTS:
-        path.append((element.kind, element.names))
-        element = element.parent
-    return tuple(path)
+def _paths(blocks: Sequence[Block]) -> tuple[list[int], list[tuple[int, frozenset[str]]]]:
+    """Each block's path number, and each path as its parent's number and the marks that it adds.
 
-
-def _path_slots(path: tuple) -> list[int]:
+    Blocks come in page order, so every element is entered and left once. This can't be done while
+    parsing, because a form's kind depends on what follows its start tag.
+    """
+    paths, numbers, inherited = [], {}, set()
+    around: dict[Element | None, tuple[int, frozenset[str]]] = {None: (-1, frozenset())}
+    for block in blocks:
+        entered, element = [], block.element
+        while element not in around:
+            entered.append(element)
+            element = element.parent
+        while next(reversed(around)) is not element:
+            _, (_, added) = around.popitem()
+            inherited -= added
+        path = around[element][0]
+        for element in reversed(entered):
+            if added := _marks(element) - inherited:
+                path = numbers.setdefault((path, added), len(numbers))
+                inherited |= added
+            around[element] = path, added
+        leaf = frozenset([f"leaf {block.element.kind}"])
+        paths.append(numbers.setdefault((path, leaf), len(numbers)))
+    return paths, list(numbers)
+
+
+def _marks(element: Element) -> frozenset[str]:
     """The classes of the outermost elements describe the whole page, and are left out."""
-    inner = [(tag, names) for tag, names in path if tag not in ("", "html", "body")]
-    marks = {f"leaf {path[0][0]}", *(f"<{tag}>" for tag, _ in inner)}
-    marks.update(name for _, names in inner for name in names)
-    return sorted(zlib.crc32(mark.encode()) % PATH_SLOTS for mark in marks)
+    is_outermost = element.kind in ("", "html", "body")
+    return frozenset(() if is_outermost else (f"<{element.kind}>", *element.names))
 
 
 def _shapes(page: Sequence[Block]) -> list[tuple]:

@@ -47,6 +47,8 @@ class BlockLabeller:
         of_sums = of_embedded * (1 - states[:, :_WIDTH] ** 2)
         of_paths = np.zeros((len(features.path_sizes), _WIDTH), of_sums.dtype)
         np.add.at(of_paths, features.paths, of_sums)
+        for path in np.flatnonzero(features.path_parents >= 0)[::-1]:
+            of_paths[features.path_parents[path]] += of_paths[path]
         of_slots = np.zeros_like(self.weights["paths"])
         np.add.at(of_slots, features.path_slots, np.repeat(of_paths, features.path_sizes, axis=0))
         return {**gradients, "paths": of_slots, "vectors": features.vectors.T @ of_sums}
@@ -70,6 +72,8 @@ class BlockLabeller:
         """Each block's embedding beside its forward and backward states."""
         slots = self.weights["paths"][features.path_slots]
         paths = np.add.reduceat(slots, offsets_of(features.path_sizes)[:-1])
+        for path in np.flatnonzero(features.path_parents >= 0):
+            paths[path] += paths[features.path_parents[path]]
         embedded = np.tanh(paths[features.paths] + features.vectors @ self.weights["vectors"])
         before, after = places_in(features.page_sizes), places_in(features.page_sizes[::-1])[::-1]
         passes = [

@@ -88,6 +88,25 @@ def test_hand_written_layouts(layout):
     assert main_texts([page], default_labeller()) == ["\n".join(lines)]
 
 
+@pytest.mark.parametrize("depth", [30, 3000])
+@pytest.mark.parametrize("container", ["section id=comments", "aside", "footer"])
+def test_a_container_counts_however_deep_its_text_lies(container, depth):
+    lines = ["A headline", f"{prose(1, 60)}.", f"{prose(2, 35)}."]
+    article = f"<h1>{lines[0]}</h1><p>{lines[1]}<p>{lines[2]}"
+    replies, nesting = "".join(f"<p>{prose(n, 50)}.</p>" for n in range(3, 6)), "<div>" * depth
+    page = f"<article>{nesting}{article}</article><{container}>{nesting}{replies}"
+    assert main_texts([page], default_labeller()) == ["\n".join(lines)]
+
+
+def test_deep_paths_share_the_marks_that_they_inherit():
+    depth = 5000
+    features = block_features([leaf_blocks("".join(f"<x-{n}>text" for n in range(depth)))])
+    path, marks = features.paths[-1], 0
+    while path >= 0:
+        path, marks = features.path_parents[path], marks + features.path_sizes[path]
+    assert marks == depth + 1 and len(features.path_slots) == 2 * depth
+
+
 def test_own_labels_teach_another_notion_of_main_text(spark):
     def page(n):
         return f"<article><p>{prose(n, 30)}</p></article><aside>{prose(-n, 9)}</aside>"
