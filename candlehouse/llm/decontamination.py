@@ -1,8 +1,9 @@
 """Find documents that hold a benchmark item, exactly or lightly edited.
 
-Items are indexed in blocks of bounded size. One block at a time is broadcast and searched for where
-the documents lie, so no frequent passage can overload a task. A single block takes no shuffle;
-with several, the stored matches of the earlier ones are joined to the last pass.
+Tasks index the items in blocks of bounded size, and store each index in the shared checkpoint
+folder. One block at a time is loaded and searched for where the documents lie, so no frequent
+passage can overload a task. With a single block no document is shuffled; with several, the stored
+matches of the earlier ones are joined to the last pass.
 """
 
 import math
@@ -10,16 +11,18 @@ from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.llm.arrays import text_chunks
 from candlehouse.llm.edit_index import EditIndex
-from candlehouse.llm.frames import Carried, broadcast, let, with_fields
-from candlehouse.sources.scratch import materialize
+from candlehouse.llm.frames import Carried, let, with_fields
+from candlehouse.llm.shared_files import create_file, new_folder, open_file
+from candlehouse.sources.scratch import materialize, scratch_folder
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+_MATCHES_TYPE = "array<struct<item_id: long, distance: int>>"
 _ITEM_BYTES = 256
 
 
@@ -46,24 +49,22 @@ def find_contamination(
         raise ValueError("edit_share must be from 0 to 0.3, and recall between 0 and 1")
     carried = Carried(docs, "text")
     rows, content = carried.rows, F.unhex(F.sha2("text", 256)).alias("content")
-    *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
+    searches = [*map(_search, _store_indexes(benchmark, edit_share, recall, block_bytes))]
+    *earlier_searches, last_search = searches or [F.array().cast(_MATCHES_TYPE)]
 
-    def stored_matches(block: DataFrame) -> DataFrame:
-        index = _index(block, edit_share, recall)
-        found = materialize(rows.select(content, F.explode(_search(index)).alias("match")))
-        index.destroy()
-        return found
+    def stored_matches(search: Column) -> DataFrame:
+        return materialize(rows.select(content, F.explode(search).alias("match")))
 
     def verdict(matches: Column) -> Column:
         return F.struct((F.size(matches) > 0).alias("contaminated"), matches.alias("matches"))
 
     earlier = F.array()
-    if earlier_blocks:
-        found = reduce(DataFrame.union, map(stored_matches, earlier_blocks)).groupBy("content")
+    if earlier_searches:
+        found = reduce(DataFrame.union, map(stored_matches, earlier_searches)).groupBy("content")
         found = materialize(found.agg(F.collect_set("match").alias("earlier")))
         rows = rows.select("*", content).join(found, "content", "left")
         earlier = F.coalesce("earlier", earlier)
-    matches = F.sort_array(F.concat(earlier, _search(_index(last_block, edit_share, recall))))
+    matches = F.sort_array(F.concat(earlier, last_search))
     checked = with_fields(rows, let(matches, verdict), "text", "earlier")
     return carried.restore(checked, "contaminated", "matches")
 
@@ -75,28 +76,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return carried.restore(checked.where("NOT contaminated"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items, measured and then dealt into one or more blocks."""
+def _store_indexes(
+    benchmark: DataFrame, edit_share: float, recall: float, block_bytes: int
+) -> list[str]:
+    """Deal the distinct items into blocks. Returns each one's file, with its ids and its index."""
     items = Carried(benchmark, "item_id", "text").rows.where("text IS NOT NULL")
     items = items.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0]
     count = math.ceil((size or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [items.where(block == number) for number in range(count)]
+    folder = new_folder(benchmark.sparkSession, scratch_folder(benchmark.sparkSession, "indexes"))
 
+    def store(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        index = EditIndex(block["text"].combine_chunks(), edit_share, recall)
+        location = f"{folder}/block-{block['block'][0].as_py()}"
+        with create_file(location) as file, pa.CompressedOutputStream(file, "zstd") as stream:
+            stream.write(cloudpickle.dumps((block["item_id"].to_pylist(), index)))
+        return pa.table({"location": [location]})
 
-def _index(block: DataFrame, edit_share: float, recall: float) -> Broadcast:
-    """The ids of a block's items, and their index."""
-    items = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-    index = EditIndex(items["text"].combine_chunks(), edit_share, recall)
-    return broadcast(block.sparkSession, (items["item_id"].to_pylist(), index))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    blocks = items.repartition(count, "block").groupBy("block")
+    return sorted(row.location for row in blocks.applyInArrow(store, "location string").collect())
 
 
-def _search(block: Broadcast) -> Column:
-    """The matches of the ``text`` column in one block of items."""
+def _search(location: str) -> Column:
+    """The matches of the ``text`` column in one stored block, which each task loads once."""
+    loaded = []
 
     def search(texts: pa.Array) -> pa.Array:
-        (ids, index), matches = block.value, []
+        if not loaded:
+            with open_file(location) as file, pa.CompressedInputStream(file, "zstd") as stream:
+                loaded.extend(cloudpickle.loads(stream.read()))
+        (ids, index), matches = loaded, []
         for chunk in text_chunks(texts):
             closest: dict[int, dict[int, int]] = defaultdict(dict)
             for text, item, distance in index.search(chunk):
@@ -105,4 +116,4 @@ def _search(block: Broadcast) -> Column:
                 matches.append([(ids[item], distance) for item, distance in closest[text].items()])
         return pa.array(matches, _MATCHES)
 
-    return F.arrow_udf(search, "array<struct<item_id: long, distance: int>>")("text")
+    return F.arrow_udf(search, _MATCHES_TYPE)("text")

@@ -84,6 +84,25 @@ def test_any_place_case_and_spacing_in_several_blocks(spark):
         assert (row.matches, row.contaminated) == (cases[row.text], bool(cases[row.text]))
 
 
+def test_items_are_indexed_without_being_collected(spark, monkeypatch):
+    items = [(n, prose(n, 20, stem="item")) for n in range(12)]
+    docs, benchmark = documents(spark, (text for _, text in items)), table(spark, ITEMS, items)
+    collected = []
+
+    def recording(action):
+        def record(rows):
+            collected.append(action(rows))
+            return collected[-1]
+
+        return record
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, recording(getattr(type(docs), name)))
+    checked = find_contamination(docs, benchmark, block_bytes=2000)
+    assert not any(text[:30] in str(collected) for _, text in items)
+    assert dict(checked.select("doc_id", "matches").collect()) == {n: [(n, 0)] for n, _ in items}
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     item = prose(1, 20)
     rows = [(None, item), (1, item), (1, item), (2, "clean"), (2, "clean"), (None, None)]
