@@ -102,10 +102,12 @@ def _last_key(warehouse: Warehouse, fact: TableSpec) -> int:
 def _with_actions(
     warehouse: Warehouse, fact: TableSpec, batch: DataFrame, last_old_key: int
 ) -> DataFrame:
+    """Inserted rows are known by their ``fact_key``, so only the others are joined to the batch."""
+    rows, is_new = warehouse.table(fact).read(), F.col("fact_key") > last_old_key
     supplied = batch.selectExpr(*fact.keys, "'updated' AS action")
-    action = F.expr(f"IF(fact_key > {last_old_key}, 'inserted', coalesce(action, 'kept'))")
-    merged = warehouse.table(fact).read().join(supplied, list(fact.keys), "left")
-    return merged.select(*fact.schema.names, action.alias("action"))
+    older = rows.where(~is_new).join(supplied, list(fact.keys), "left").fillna("kept", ["action"])
+    merged = older.unionByName(rows.where(is_new).withColumn("action", F.lit("inserted")))
+    return merged.select(*fact.schema.names, "action")
 
 
 def add_model_columns(warehouse: Warehouse) -> list[str]:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from candlehouse import catalog, schemas
+from candlehouse.jobs import maintenance
 from candlehouse.jobs.load import load_snapshot, load_tables
 from candlehouse.jobs.transform import rebuild_star
+from candlehouse.operators.bars import usable_bars
+from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
 from candlehouse.sources import tables
+from candlehouse.sources.scratch import materialize
 from tests.helpers import asset_list, rows_of, staged_scores
 from tests.test_scaling import shuffled_rows
 
@@ -66,3 +70,25 @@ def test_days_that_a_load_repeats_are_not_merged_again(spark, warehouse, last_wr
     assert max(shuffled_rows(last_write(DAILY.name))) <= 2
     stored = rows_of(warehouse.read(DAILY.name), "date_key", "low", "close")
     assert (len(stored), stored[:2]) == (50, [(20250101, None, 23), (20250102, 47, None)])
+
+
+def hourly_facts(spark, first=0, end=HOURS):
+    bars = usable_bars(hourly_bars(spark, first, end))
+    return materialize(hourly_fact(bars, asset_list(spark, "0")))
+
+
+def large_shuffles(rows):
+    """How many shuffles of a query carry more than a sixth of the bars."""
+    return sum(count > HOURS // 6 for count in shuffled_rows(rows))
+
+
+@pytest.mark.parametrize("date_key", [20250101, 19991231])
+def test_a_merge_shuffles_its_bars_once(spark, warehouse, last_write, configure, date_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = hourly_facts(spark, 0, 10).withColumn("date_key", F.lit(date_key))
+    maintenance.partition_hourly(warehouse, old)
+    merged = maintenance.merge_hourly(warehouse, hourly_facts(spark, 4))
+
+    assert large_shuffles(last_write(HOURLY.name)) == 1
+    actions = rows_of(merged.groupBy("action").count())
+    assert actions == [("inserted", HOURS - 10), ("kept", 4), ("updated", 6)]
