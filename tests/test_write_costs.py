@@ -8,7 +8,7 @@ from candlehouse import catalog, schemas
 from candlehouse.jobs import maintenance
 from candlehouse.jobs.load import load_snapshot, load_tables
 from candlehouse.jobs.transform import rebuild_star
-from candlehouse.operators.bars import usable_bars
+from candlehouse.operators.bars import current_bars, newest_by_month, usable_bars
 from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
 from candlehouse.sources import tables
@@ -92,3 +92,29 @@ def test_a_merge_shuffles_its_bars_once(spark, warehouse, last_write, configure,
     assert large_shuffles(last_write(HOURLY.name)) == 1
     actions = rows_of(merged.groupBy("action").count())
     assert actions == [("inserted", HOURS - 10), ("kept", 4), ("updated", 6)]
+
+
+def test_bars_are_shuffled_once_on_their_way_into_the_warehouse(
+    spark, warehouse, last_write, monkeypatch
+):
+    rebuild(spark, warehouse, models=False)
+    assert large_shuffles(last_write(HOURLY.name)) == 1
+    load_snapshot(warehouse)
+    assert shuffled_rows(last_write(HOURLY.name)) == []
+    assert rows_of(warehouse.read(HOURLY.name), "close") == [(n,) for n in range(HOURS)]
+
+    monkeypatch.setattr(tables, "_FEW_ROWS", 0)
+    bars = warehouse.snapshots.read()[HOURLY.name]
+    assert warehouse.table(HOURLY).without_repeats(bars).isEmpty()
+
+
+def crowded_bar(spark):
+    one_time = F.expr("timestamp_seconds(line_id DIV 1000000)")
+    return hourly_bars(spark, 0, 400_000).withColumn("datetime_utc", one_time)
+
+
+def test_a_crowd_of_copies_is_thinned_before_it_is_sorted_into_ranges(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    bars = current_bars(crowded_bar(spark), newest_by_month)
+    assert max(shuffled_rows(bars)) == 2
+    assert rows_of(bars, "line_id") == [(0,)]
