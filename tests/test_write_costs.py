@@ -1,5 +1,8 @@
 """What the jobs that write may shuffle, scan and store."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -118,3 +121,10 @@ def test_a_crowd_of_copies_is_thinned_before_it_is_sorted_into_ranges(spark, con
     bars = current_bars(crowded_bar(spark), newest_by_month)
     assert max(shuffled_rows(bars)) == 2
     assert rows_of(bars, "line_id") == [(0,)]
+
+
+def test_tables_and_snapshots_are_compressed_tightly(spark, warehouse):
+    bars = warehouse.snapshots.draft().write(HOURLY.name, hourly_facts(spark))
+    warehouse.table(HOURLY).replace(bars)
+    files = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
