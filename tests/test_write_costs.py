@@ -11,7 +11,7 @@ from candlehouse import catalog, schemas
 from candlehouse.jobs import maintenance
 from candlehouse.jobs.load import load_snapshot, load_tables
 from candlehouse.jobs.transform import rebuild_star
-from candlehouse.operators.bars import current_bars, newest_by_month, usable_bars
+from candlehouse.operators.bars import current_bars, newest_by_day, newest_by_month, usable_bars
 from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
 from candlehouse.sources import tables
@@ -128,3 +128,19 @@ def test_tables_and_snapshots_are_compressed_tightly(spark, warehouse):
     warehouse.table(HOURLY).replace(bars)
     files = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_daily_rows_are_built_with_one_shuffle_of_bars(spark, warehouse, last_write, monkeypatch):
+    built = []
+    monkeypatch.setattr(
+        "candlehouse.jobs.transform.materialize",
+        lambda days: built.append(days) or materialize(days),
+    )
+    rebuild(spark, warehouse, hourly=False, models=False)
+    assert shuffled_rows(built[0]) == [50, HOURS]
+    assert rows_of(last_write(DAILY.name), "close") == [(n,) for n in range(23, HOURS, 24)]
+
+
+def test_a_crowded_day_is_not_gathered_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert shuffled_rows(current_bars(crowded_bar(spark), newest_by_day)) == [2]
