@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from candlehouse import catalog, schemas
-from candlehouse.jobs import maintenance
+from candlehouse.jobs import history, maintenance
 from candlehouse.jobs.load import load_snapshot, load_tables
 from candlehouse.jobs.transform import rebuild_star
 from candlehouse.operators.bars import current_bars, newest_by_day, newest_by_month, usable_bars
@@ -144,3 +144,11 @@ def test_daily_rows_are_built_with_one_shuffle_of_bars(spark, warehouse, last_wr
 def test_a_crowded_day_is_not_gathered_in_one_task(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     assert shuffled_rows(current_bars(crowded_bar(spark), newest_by_day)) == [2]
+
+
+def test_a_large_delivery_reads_only_the_late_days_of_old_months(spark, warehouse, monkeypatch):
+    history.store_bars(warehouse, usable_bars(hourly_bars(spark)))
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_DAYS", 5)
+    late, february = hourly_bars(spark, 0, 10, "r2"), hourly_bars(spark, 24 * 31, HOURS, "r2")
+    around = warehouse.table(catalog.BAR_HISTORY).read_around(usable_bars(late.union(february)))
+    assert rows_of(around, "line_id") == [(n,) for n in (*range(24), *range(24 * 31, HOURS))]
