@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlehouse.sources.files import list_names, move
-from candlehouse.sources.scratch import scratch_folder
+from candlehouse.sources.scratch import PARQUET_OPTIONS, scratch_folder
 
 # After an outage, a backlog is worked off in batches of about this size.
 BATCH_BYTES = 256 * 2**30
@@ -38,7 +38,7 @@ def replay(
     delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
     dealt = timed.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0")).drop("_arrival")
     waiting, inbox = f"{scratch_folder(spark, 'replay')}/data", scratch_folder(spark, "inbox")
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    dealt.write.options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(waiting)
     for name in list_names(spark, waiting):
         move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
         query = start(follow(spark, inbox, rows.schema))

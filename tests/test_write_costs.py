@@ -152,3 +152,11 @@ def test_a_large_delivery_reads_only_the_late_days_of_old_months(spark, warehous
     late, february = hourly_bars(spark, 0, 10, "r2"), hourly_bars(spark, 24 * 31, HOURS, "r2")
     around = warehouse.table(catalog.BAR_HISTORY).read_around(usable_bars(late.union(february)))
     assert rows_of(around, "line_id") == [(n,) for n in (*range(24), *range(24 * 31, HOURS))]
+
+
+def test_a_delivery_keeps_the_bars_of_a_day_together(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    history.store_bars(warehouse, usable_bars(hourly_bars(spark, 0, 2)))
+    delivered = history.store_bars(warehouse, usable_bars(hourly_bars(spark, run_ts="r2")))
+    assert shuffled_rows(delivered.select(*schemas.DAY_KEY).distinct()) == [50]
+    assert rows_of(history.read_bars(warehouse), "run_ts") == [("r2",)] * HOURS
