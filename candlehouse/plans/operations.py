@@ -16,7 +16,7 @@ from candlehouse.jobs.load import load_snapshot
 from candlehouse.jobs.summaries import refresh_summaries
 from candlehouse.jobs.transform import snapshot_history
 from candlehouse.operators.bars import current_bars, usable_bars
-from candlehouse.operators.facts import denormalize, hourly_fact
+from candlehouse.operators.facts import denormalize, hourly_fact, with_asset_key
 from candlehouse.operators.reports import control_totals
 from candlehouse.plans.common import transformed_warehouse
 from candlehouse.plans.star import DAILY_COLUMNS, HOURLY_COLUMNS, dim_asset, fact_hourly
@@ -196,10 +196,11 @@ def maintain_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["year", "asset_key"]
     migrated = _yearly_totals(warehouse).selectExpr(*keys, "row_count AS migrated_rows")
 
-    bars, assets = materialize(current_bars(staged)), dim_asset(spark, data_dir)
+    assets = dim_asset(spark, data_dir)
+    bars = materialize(with_asset_key(current_bars(staged), assets).drop("line_id", "symbol"))
     is_newest = F.col("run_ts") == F.lit(staged.agg(F.max("run_ts")).first()[0])
     for delivery in (bars.where(~is_newest), bars.where(is_newest)):
-        maintenance.merge_hourly(warehouse, materialize(hourly_fact(delivery, assets)))
+        maintenance.merge_hourly(warehouse, hourly_fact(delivery, assets))
     totals = migrated.join(_yearly_totals(warehouse), keys, "full")
     return totals.fillna(0, ["migrated_rows", "row_count"])
 

@@ -160,3 +160,13 @@ def test_a_delivery_keeps_the_bars_of_a_day_together(spark, warehouse, configure
     delivered = history.store_bars(warehouse, usable_bars(hourly_bars(spark, run_ts="r2")))
     assert shuffled_rows(delivered.select(*schemas.DAY_KEY).distinct()) == [50]
     assert rows_of(history.read_bars(warehouse), "run_ts") == [("r2",)] * HOURS
+
+
+def test_readers_only_scan_bars_that_no_correction_follows(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = hourly_facts(spark, 0, 10).withColumn("close", F.lit(-1.0))
+    maintenance.partition_hourly(warehouse, old, catalog.BY_YEAR)
+    maintenance.merge_hourly(warehouse, hourly_facts(spark))
+
+    assert max(shuffled_rows(warehouse.read(HOURLY.name))) == 10
+    assert rows_of(warehouse.read(HOURLY.name), "close") == [(n,) for n in range(HOURS)]
