@@ -170,3 +170,16 @@ def test_readers_only_scan_bars_that_no_correction_follows(spark, warehouse, con
 
     assert max(shuffled_rows(warehouse.read(HOURLY.name))) == 10
     assert rows_of(warehouse.read(HOURLY.name), "close") == [(n,) for n in range(HOURS)]
+
+
+def test_one_file_of_archived_documents_can_be_parsed_by_several_tasks(spark, warehouse):
+    # The documents are made up: 20 MB of digits that compress badly.
+    documents = spark.range(0, 1000, numPartitions=1).selectExpr(
+        "'A' AS symbol",
+        "'r1' AS run_ts",
+        "int(id) AS chunk_idx",
+        "to_json(transform(sequence(1, 1000), n -> xxhash64(id, n))) AS payload",
+    )
+    warehouse.raw_charts.write(documents, ["r1"])
+    (file,) = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+    assert file.num_rows == 1000 and file.num_row_groups > 1
