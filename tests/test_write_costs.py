@@ -183,3 +183,9 @@ def test_one_file_of_archived_documents_can_be_parsed_by_several_tasks(spark, wa
     warehouse.raw_charts.write(documents, ["r1"])
     (file,) = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
     assert file.num_rows == 1000 and file.num_row_groups > 1
+
+
+def test_a_large_shard_of_staged_bars_can_be_read_by_several_tasks(spark, warehouse):
+    warehouse.staged_bars.write(usable_bars(hourly_bars(spark, 0, 100_001)).coalesce(1), ["r1"])
+    staged = warehouse.staged_bars.read()
+    assert (staged.count(), len(staged.inputFiles())) == (100_001, 2)
