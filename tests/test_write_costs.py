@@ -16,7 +16,7 @@ from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
 from candlehouse.sources import tables
 from candlehouse.sources.scratch import materialize
-from tests.helpers import asset_list, rows_of, staged_scores
+from tests.helpers import asset_list, executed_plan, rows_of, staged_scores
 from tests.test_scaling import shuffled_rows
 
 HOURLY, DAILY = catalog.FACTS
@@ -189,3 +189,16 @@ def test_a_large_shard_of_staged_bars_can_be_read_by_several_tasks(spark, wareho
     warehouse.staged_bars.write(usable_bars(hourly_bars(spark, 0, 100_001)).coalesce(1), ["r1"])
     staged = warehouse.staged_bars.read()
     assert (staged.count(), len(staged.inputFiles())) == (100_001, 2)
+
+
+def test_wide_rows_are_rounded_in_binary_and_as_by_way_of_text(spark):
+    kinds = {field.name: field.dataType for field in DAILY.schema}
+    kinds = {name: kind for name, kind in kinds.items() if kind.typeName() == "decimal"}
+    odd = "double('nan'), double('inf'), NULL, 1e30, -0D, 9999.9999995D, 1.000000005D, -2.675D"
+    values = f"explode(array({odd}, id * 5e-9, id * -5e-7, id * 5e-5, id * 5e-3, tan(id))) AS value"
+    rows = spark.range(500).selectExpr(values).selectExpr(*(f"value AS {name}" for name in kinds))
+
+    rounded = conform(rows, DAILY.schema).select(*kinds)
+    by_text = rows.select(*(F.col(name).try_cast(kind) for name, kind in kinds.items()))
+    assert rows_of(rounded) == rows_of(by_text)
+    assert "rint(" in executed_plan(rounded)
