@@ -202,3 +202,10 @@ def test_wide_rows_are_rounded_in_binary_and_as_by_way_of_text(spark):
     by_text = rows.select(*(F.col(name).try_cast(kind) for name, kind in kinds.items()))
     assert rows_of(rounded) == rows_of(by_text)
     assert "rint(" in executed_plan(rounded)
+
+
+def test_the_first_delivery_is_shuffled_once(spark, warehouse, last_write):
+    history.store_bars(warehouse, usable_bars(hourly_bars(spark)))
+    assert shuffled_rows(last_write("candlehouse-rows")) == [HOURS]
+    assert shuffled_rows(last_write(catalog.BAR_HISTORY.name)) == []
+    assert rows_of(history.read_bars(warehouse), "line_id") == [(n,) for n in range(HOURS)]
