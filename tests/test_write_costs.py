@@ -11,6 +11,7 @@ from candlehouse import catalog, schemas
 from candlehouse.jobs import history, maintenance
 from candlehouse.jobs.load import load_snapshot, load_tables
 from candlehouse.jobs.transform import rebuild_star
+from candlehouse.operators import dimensions
 from candlehouse.operators.bars import current_bars, newest_by_day, newest_by_month, usable_bars
 from candlehouse.operators.facts import hourly_fact
 from candlehouse.operators.rows import conform
@@ -209,3 +210,14 @@ def test_the_first_delivery_is_shuffled_once(spark, warehouse, last_write):
     assert shuffled_rows(last_write("candlehouse-rows")) == [HOURS]
     assert shuffled_rows(last_write(catalog.BAR_HISTORY.name)) == []
     assert rows_of(history.read_bars(warehouse), "line_id") == [(n,) for n in range(HOURS)]
+
+
+def test_symbols_are_listed_from_the_days_and_not_from_all_bars(spark, warehouse, monkeypatch):
+    build, sizes = dimensions.asset_dimension, []
+    monkeypatch.setattr(
+        dimensions,
+        "asset_dimension",
+        lambda listed, seen: sizes.append(seen.count()) or build(listed, seen),
+    )
+    rebuild(spark, warehouse, hourly=False, models=False)
+    assert sizes == [50]
